@@ -1,0 +1,85 @@
+"""Strict reading of untrusted JSON through Spark's VARIANT type.
+
+``from_json`` cannot tell a list from a string that looks like one, and a plain cast of a variant
+turns ``1.5`` or ``true`` into the integer 1. These expressions parse a text once and then accept a
+value only in the form that its field allows.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+)
+
+# The kind of JSON value that each field type is read from.
+_JSON_KINDS = {
+    LongType(): "BIGINT",
+    BooleanType(): "BOOLEAN",
+    StringType(): "STRING",
+    TimestampType(): "STRING",
+}
+
+
+def parse_object(text: Column) -> Column:
+    """The members of a text that is exactly one JSON object, as a map of variants; else null.
+
+    Spark's parser stops after the first value and ignores what follows. Parsing the text as the
+    first item of a list whose second item is the text's own hash shows that nothing did follow.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def unseal(items: Column) -> Column:
+        intact = F.try_variant_get(items, "$[1]", "bigint") == seal
+        return F.when(intact, F.try_variant_get(items, "$[0]", "map<string,variant>"))
+
+    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
+
+
+def as_list(value: Column) -> Column:
+    """The items of a JSON array; null for any other value."""
+    return value.try_cast("array<variant>")
+
+
+def as_members(value: Column) -> Column:
+    """The members of a JSON object; null for any other value."""
+    return value.try_cast("map<string,variant>")
+
+
+def read_as(variant: str, data_type: DataType) -> Column:
+    """The variant given by a SQL expression, as ``data_type``.
+
+    Keys match exactly and unknown ones are ignored. An absent or unreadable value is null and
+    leaves its neighbours alone. Fractions may be quoted; integers and booleans may not.
+    """
+    return F.expr(_conversion(variant, data_type))
+
+
+def read_member(text: str, key: str, data_type: DataType) -> Column:
+    """One member of the JSON object in the column ``text``, read as by :func:`read_as`."""
+    return read_as(f"try_variant_get(parse_json({text}), '$.{key}')", data_type)
+
+
+def _conversion(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        item = _conversion("item", data_type.elementType)
+        return f"transform(try_cast({value} AS array<variant>), item -> {item})"
+    if isinstance(data_type, StructType):
+        raw = ", ".join(f"`{field.name}`: variant" for field in data_type)
+        members = ", ".join(
+            f"'{field.name}', " + _conversion(f"member.`{field.name}`", field.dataType)
+            for field in data_type
+        )
+        parsed = f"array(try_cast({value} AS struct<{raw}>))"
+        return f"transform({parsed}, member -> named_struct({members}))[0]"
+    if isinstance(data_type, DoubleType):
+        return f"nanvl(try_cast(try_cast({value} AS string) AS double), NULL)"
+    kind, name = _JSON_KINDS[data_type], data_type.simpleString()
+    return f"if(schema_of_variant({value}) = '{kind}', try_cast({value} AS {name}), NULL)"
