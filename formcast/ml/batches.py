@@ -13,8 +13,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Keeps the matrix of some 800 terms within the processor's cache.
-_CHUNK_ROWS = 1024
+# The terms of this many rows exist at a time: 13 MB for 800 terms.
+_CHUNK_ROWS = 2048
+
+# Statistics leave a task in pieces of this many numbers, so that many tasks can add them up.
+_PIECE_SIZE = 4096
 
 # Statistics of two parts of the rows are added, except for these.
 MERGE_RULES = {"low": np.minimum, "high": np.maximum}
@@ -104,7 +107,7 @@ def left_out_errors(
 def summarise_partition(
     work: Sequence[tuple[Design, Summariser]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One partition's statistics for every fold, a row for each line of a matrix.
+    """One partition's statistics for every fold, in pieces; of a matrix only the upper half.
 
     The flag ``fold_<n>`` marks the rows that belong to the n-th item of ``work``.
     """
@@ -119,21 +122,25 @@ def summarise_partition(
                     if total is not part:
                         MERGE_RULES.get(name, np.add)(total, part, out=total)
     for (fold, name), total in totals.items():
-        lines, width = np.atleast_2d(total).shape
-        offsets = np.arange(lines + 1, dtype=np.int32) * width
+        values = total[np.triu_indices_from(total)] if total.ndim == 2 else total
+        starts = range(0, len(values), _PIECE_SIZE)
         yield pa.record_batch(
             {
-                "fold": [fold] * lines,
-                "statistic": [name] * lines,
-                "line": range(lines),
-                "values": pa.ListArray.from_arrays(offsets, total.ravel()),
+                "fold": [fold] * len(starts),
+                "statistic": [name] * len(starts),
+                "start": starts,
+                "values": pa.ListArray.from_arrays([*starts, len(values)], values),
             }
         )
 
 
-def predict(design: Design, weights: np.ndarray, intercept: float, rows: pa.Array) -> pa.Array:
-    """The weighted sum of the terms of each row in a struct array."""
-    predictions = np.empty(len(rows))
-    for part, terms in design.chunks(pa.RecordBatch.from_struct_array(rows)):
-        predictions[part] = intercept + weights @ terms
-    return pa.array(predictions)
+def predictor(design: Design, weights: np.ndarray, intercept: float) -> Callable:
+    """A function that gives the weighted sum of the terms of each row in a struct array."""
+
+    def predict(rows: pa.Array) -> pa.Array:
+        predictions = np.empty(len(rows))
+        for part, terms in design.chunks(pa.RecordBatch.from_struct_array(rows)):
+            predictions[part] = intercept + weights @ terms
+        return pa.array(predictions)
+
+    return predict

@@ -25,16 +25,18 @@ def profiles(
     rows: DataFrame, folds: Sequence[Fold], columns: Sequence[str]
 ) -> dict[Fold, dict[str, Profile]]:
     """For each fold, the profile of every column that has a training value; all in one pass."""
-    statistics = [
-        F.expr(f"array(avg(`{name}`), min(`{name}`), max(`{name}`)) AS `{name}`")
-        for name in columns
-    ]
-    summaries = training_rows(rows, folds).groupBy("fold").agg(*statistics).collect()
-    found = {
-        row.fold: {name: _profile(*row[name]) for name in columns if row[name][0] is not None}
-        for row in summaries
-    }
-    return {fold: found.get(fold.gameweek, {}) for fold in folds}
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    summaries = (
+        training_rows(rows, folds)
+        .selectExpr("fold", f"posexplode(array({values})) AS (place, value)")
+        .dropna()
+        .groupBy("fold", "place")
+        .agg(F.avg("value"), F.min("value"), F.max("value"))
+    )
+    found = {fold.gameweek: {} for fold in folds}
+    for week, place, *statistics in sorted(summaries.collect()):
+        found[week][columns[place]] = _profile(*statistics)
+    return {fold: found[fold.gameweek] for fold in folds}
 
 
 def _profile(mean: float, low: float, high: float) -> Profile:

@@ -120,7 +120,6 @@ class RidgeModel(StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         weights, intercept = np.array(self.learned["weights"]), self.learned["intercept"]
-        predict = partial(batches.predict, self.design, weights, intercept)
-        score = F.arrow_udf(lambda rows: predict(rows), "double", F.ArrowUDFType.SCALAR)
+        score = F.arrow_udf(batches.predictor(self.design, weights, intercept), "double")
         factors = F.struct(*terms.factor_columns([self.design]))
         return dataset.withColumn("prediction", score(factors))

@@ -1,7 +1,7 @@
 """The terms of linear models, and their statistics over the training rows of all folds at once.
 
 Every partition reduces its rows to matrices whose size depends on the number of terms alone. Spark
-adds those up line by line, and only the totals are collected.
+adds those up piece by piece, and only the totals are collected.
 """
 
 from collections import defaultdict
@@ -111,16 +111,17 @@ def summarise(
     )
     parts = inputs.mapInArrow(
         partial(batches.summarise_partition, list(work.values())),
-        "fold long, statistic string, line long, values array<double>",
-    )
-    merged = parts.groupBy("fold", "statistic", "line").agg(
-        Summarizer.metrics("sum", "min", "max").summary(array_to_vector("values")).alias("all")
+        "fold long, statistic string, start long, values array<double>",
     )
+    # A partition has each piece once, so combining before the shuffle would only add to its size.
+    piece = ["fold", "statistic", "start"]
+    summary = Summarizer.metrics("sum", "min", "max").summary(array_to_vector("values"))
+    merged = parts.repartition(*piece).groupBy(*piece).agg(summary.alias("all"))
     total = "CASE statistic WHEN 'low' THEN all.min WHEN 'high' THEN all.max ELSE all.sum END"
-    lines = merged.withColumn("all", vector_to_array(F.expr(total))).toArrow().to_pandas()
+    pieces = merged.withColumn("all", vector_to_array(F.expr(total))).toArrow().to_pandas()
     statistics = defaultdict(dict)
-    for (index, name), matrix in lines.sort_values("line").groupby(["fold", "statistic"]):
-        statistics[folds[index]][name] = np.concatenate(matrix["all"].to_list())
+    for (index, name), group in pieces.sort_values("start").groupby(["fold", "statistic"]):
+        statistics[folds[index]][name] = np.concatenate(group["all"].to_list())
     if empty := [fold.gameweek for fold in folds if fold not in statistics]:
         raise ValueError(f"There are no training rows for folds {empty}")
     return statistics
@@ -144,7 +145,9 @@ def _central(raw: Statistics, centre: np.ndarray) -> Moments:
     offsets = sums / count
     pairs = None
     if "pairs" in raw:
-        pairs = raw["pairs"].reshape(len(sums), -1) - np.outer(sums, offsets)
+        upper = np.zeros((len(sums), len(sums)))
+        upper[np.triu_indices_from(upper)] = raw["pairs"]
+        pairs = upper + np.triu(upper, 1).T - np.outer(sums, offsets)
     return Moments(
         count=count,
         means=centre + offsets,

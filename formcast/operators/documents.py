@@ -32,8 +32,15 @@ SCORING_FIELDS = ("minutes", "total_points")
 ENTRY_TIMELINE = Timeline("id", "gameweek", span=math.inf)
 
 
+def entry_fields(documents: DataFrame) -> list[str]:
+    """The fields that the documents' history entries have."""
+    return documents.schema["history"].dataType.elementType.names
+
+
 def with_history_fields(documents: DataFrame, names: Sequence[str]) -> DataFrame:
     """Cut the history entries down to ``round`` and ``names``, so that no others are read."""
+    if set(entry_fields(documents)) == {"round", *names}:
+        return documents
     return documents.withColumn("history", keep_fields("history", ["round", *names]))
 
 
@@ -83,21 +90,21 @@ def gameweek_entries(documents: DataFrame, players: DataFrame | None = None) ->
     details = [] if players is None else ["team_code", "web_name", "element_type"]
     if players is not None:
         documents = documents.join(players.select("id", *details), "id", "left")
-    entry_fields = documents.schema["history"].dataType.elementType.names
-    following = F.slice("history", 2, F.array_size("history")).alias("next")
-    numbered = documents.select(
+    names = entry_fields(documents)
+    following = F.slice("history", 2, F.array_size("history"))
+    pairs = F.arrays_zip(F.col("history").alias("this"), following.alias("next"))
+    entries = documents.withColumn("first", first_gameweek()).select(
         "id",
         *details,
-        first_gameweek().alias("first"),
-        F.arrays_zip(F.col("history").alias("this"), following).alias("pairs"),
-    ).where(F.col("first").isNotNull())
-    entries = numbered.select("id", *details, "first", F.posexplode("pairs").alias("pos", "pair"))
+        "first",
+        F.posexplode(F.when(F.col("first").isNotNull(), pairs)).alias("pos", "pair"),
+    )
     return entries.select(
         "id",
         (F.col("first") + F.col("pos")).alias("gameweek"),
         *details,
-        *[f"pair.this.{name}" for name in entry_fields if name != "id"],
-        *[F.col(f"pair.next.{f}").alias(label) for f, label in TARGETS.items() if f in entry_fields],
+        *[f"pair.this.{name}" for name in names if name != "id"],
+        *[F.col(f"pair.next.{f}").alias(label) for f, label in TARGETS.items() if f in names],
     )
 
 

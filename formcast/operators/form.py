@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formcast.functions.arrays import array_total, entry_count, last_entry
 from formcast.functions.scalars import appeared
 from formcast.operators.documents import TARGETS
-from formcast.operators.timeline import Timeline, trailing
+from formcast.operators.timeline import Timeline
 
 MATCH_FIELDS = ("minutes", "total_points", "was_home", "opponent_team")
 BASE_COLUMNS = (*MATCH_FIELDS, "appearances")
@@ -34,18 +34,34 @@ def with_rolling_form(
     spans: Sequence[int] = SPANS,
     spread_span: int = SPREAD_SPAN,
 ) -> DataFrame:
-    """Add ``<metric>_mean<span>`` and the sample deviation of points, all over full spans only."""
+    """Add ``<metric>_mean<span>`` and the sample deviation of points, all over full spans only.
 
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        means = {
-            f"{metric}_mean{span}": trailing(F.avg, metric, span, window)
-            for span in spans
-            for metric in metrics
-        }
-        spread = trailing(F.stddev_samp, "total_points", spread_span, window)
-        return {**means, "total_points_std10": spread}
+    They are plain arithmetic on the values of the last few rows. That is null as soon as one value
+    is, and about twice as fast as sliding frames, which aggregate each span anew for every row.
+    """
+    behind = max(*spans, spread_span) - 1
+    lags = {
+        f"_{metric}_{back}": (metric, back)
+        for metric in (*metrics, "total_points")
+        for back in range(1, behind + 1)
+    }
 
-    return timeline.with_neighbours(rows, columns, behind=max(*spans, spread_span) - 1)
+    def lagged(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(metric, back).over(window) for name, (metric, back) in lags.items()}
+
+    def last(metric: str, span: int) -> list[str]:
+        return [metric, *(f"_{metric}_{back}" for back in range(1, span))]
+
+    def mean(metric: str, span: int) -> str:
+        return f"({' + '.join(last(metric, span))}) / {span}"
+
+    centre = mean("total_points", spread_span)
+    squares = " + ".join(f"pow({x} - {centre}, 2)" for x in last("total_points", spread_span))
+    return timeline.with_neighbours(rows, lagged, behind=behind).selectExpr(
+        *rows.columns,
+        *[f"{mean(metric, span)} AS {metric}_mean{span}" for span in spans for metric in metrics],
+        f"sqrt(try_divide({squares}, {spread_span - 1})) AS total_points_std10",
+    )
 
 
 def with_weighted_form(

@@ -33,14 +33,6 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def trailing(
-    statistic: Callable[[str], Column], column: str, rows: int, window: WindowSpec
-) -> Column:
-    """A statistic of the last ``rows`` rows, this one included; null unless all have a value."""
-    frame = window.rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(column).over(frame) == rows, statistic(column).over(frame))
-
-
 def across_segments(
     rows: DataFrame,
     entity: Sequence[str],

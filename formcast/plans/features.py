@@ -10,7 +10,6 @@ from formcast.operators.catalogue import with_next_fixture
 from formcast.operators.cleaning import conform
 from formcast.operators.documents import (
     ENTRY_TIMELINE,
-    SCORING_FIELDS,
     gameweek_entries,
     overall_last_gameweek,
     with_history_fields,
@@ -47,13 +46,13 @@ def fixture_entries(documents: DataFrame, players: DataFrame, teams: DataFrame)
 
 def season_totals(documents: DataFrame, players: DataFrame) -> DataFrame:
     """The documents' totals per club, position and gameweek."""
-    return gameweek_totals(gameweek_entries(with_history_fields(documents, SCORING_FIELDS), players))
+    return gameweek_totals(gameweek_entries(documents, players))
 
 
 def _with_player_form(entries: DataFrame, timeline: Timeline) -> DataFrame:
     """Add a player's own features. Recent form is given as its distance from the season's rate."""
-    rows = form.with_running_rates(form.with_base_columns(entries), timeline)
-    rows = form.with_weighted_form(form.with_rolling_form(rows, timeline), timeline)
+    rows = form.with_weighted_form(form.with_base_columns(entries), timeline)
+    rows = form.with_rolling_form(form.with_running_rates(rows, timeline), timeline)
     recent = [*(f"mean{span}" for span in form.SPANS), "ewma"]
     return rows.withColumns(
         {
@@ -77,11 +76,12 @@ def build_features(
     worked out first, because they also tell the length of the season and how small the rates to
     be joined are. ``carry_across_groups`` gives the legacy club rates.
     """
+    documents = with_history_fields(documents, form.MATCH_FIELDS)
     if totals is None:
         totals = materialise(season_totals(documents, players))
     first, last = totals.agg(F.min("gameweek"), F.max("gameweek")).first()
     timeline = replace(ENTRY_TIMELINE, longest=0 if last is None else last - first + 1)
-    entries = gameweek_entries(with_history_fields(documents, form.MATCH_FIELDS), players)
+    entries = gameweek_entries(documents, players)
     rows = with_next_fixture(_with_player_form(entries, timeline), teams, F.lit(last))
     rows = with_shrunk_estimates(with_group_rates(rows, totals, carry_across_groups))
     return conform(rows, FEATURES)
@@ -89,13 +89,14 @@ def build_features(
 
 def by_gameweek(features: DataFrame) -> DataFrame:
     """Order the rows of each file, so that a fold's scan can skip the other gameweeks' pages."""
-    return features.sortWithinPartitions("gameweek", "id")
+    return features.sortWithinPartitions("gameweek")
 
 
 def publish_features(
     store: Store, documents: DataFrame, players: DataFrame, teams: DataFrame
 ) -> DataFrame:
     """Replace the store's feature table and export the totals of the position groups."""
+    documents = with_history_fields(documents, form.MATCH_FIELDS)
     totals = materialise(season_totals(documents, players))
 
     def write_features() -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from formcast.functions.arrays import array_total, entry_count
+from formcast.functions.json import read_member
 from formcast.functions.scalars import calendar_parts, nan_to_null
-from formcast.functions.variants import read_member
 from formcast.operators.documents import history_summary
 from formcast.operators.responses import check_catalogue_pages, check_player_responses, field_counts
 from formcast.plans import ingest

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.operators.documents import SCORING_FIELDS, newest_documents
 from formcast.operators.form import MATCH_FIELDS
 from formcast.plans.features import build_features, by_gameweek, scoring_rates
+from formcast.schemas import PLAYER_DOCUMENT, with_history_of
 from formcast.sources.scratch import materialise
 from formcast.sources.tables import read_table
 
@@ -18,7 +19,8 @@ _RATE_COLUMNS = (
 
 def current_documents(spark: SparkSession, tables: str, names: Sequence[str]) -> DataFrame:
     """Each player's newest document, with the named fields of its entries."""
-    return newest_documents(read_table(spark, tables, "player_data"), names)
+    schema = with_history_of(PLAYER_DOCUMENT, names)
+    return newest_documents(read_table(spark, tables, "player_data", schema))
 
 
 def feature_sources(

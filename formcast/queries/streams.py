@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from formcast.functions.arrays import entry_count
-from formcast.functions.variants import read_member
+from formcast.functions.json import read_member
 from formcast.ml.folds import labelled
 from formcast.ml.registry import standard_models
 from formcast.operators.documents import SCORING_FIELDS, history_summary

@@ -119,6 +119,13 @@ INPUT_TABLES = {
     "catalogue_fetches": CATALOGUE_FETCH,
 }
 
+
+def with_history_of(document: StructType, names: Iterable[str]) -> StructType:
+    """A document schema whose history entries have only ``round`` and the named fields."""
+    history = fields(ArrayType(subset(MATCH_ENTRY, ["round", *names])), "history")
+    return StructType([field for field in document if field.name != "history"] + history)
+
+
 MATCH_METRICS = _measurable(MATCH_ENTRY)
 PLAYER_METRICS = tuple(name for name in _measurable(PLAYER) if name not in ("id", "team_code"))
 

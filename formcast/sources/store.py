@@ -1,14 +1,21 @@
 """The store: one folder that holds everything the jobs keep and publish."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
-from formcast.schemas import CATALOGUE_LISTS, HISTORY, PLAYER, RETRIEVAL_DATE, fields
+from formcast.schemas import (
+    CATALOGUE_LISTS,
+    HISTORY,
+    PLAYER,
+    RETRIEVAL_DATE,
+    fields,
+    with_history_of,
+)
 from formcast.sources.csv import read_csv, write_csv
 from formcast.sources.files import exists
 from formcast.sources.folders import AppendLog, KeyedTable, checked_name
@@ -124,6 +131,10 @@ class Store:
         """Responses and catalogue entries that could not be used, with the reason."""
         return self.log("quarantine", REJECT)
 
+    def read_documents(self, names: Sequence[str]) -> DataFrame:
+        """The current documents, reading only ``round`` and the named fields of their entries."""
+        return replace(self.documents, schema=with_history_of(STORED_DOCUMENT, names)).read()
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a Parquet table in place of its previous edition, and return it as written."""
         rows.write.mode("overwrite").parquet(self.path(name))

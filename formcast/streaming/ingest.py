@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formcast.operators.cleaning import conform
+from formcast.operators.form import MATCH_FIELDS
 from formcast.plans.features import FEATURE_TABLE, publish_features
 from formcast.plans.ingest import append_documents, upsert_collections, upsert_documents
 from formcast.sources import files
@@ -59,6 +60,6 @@ def refresh_features(
     follow_responses(store, fetches).awaitTermination()
     marker = store.path(f"{FEATURE_TABLE}/_documents_{store.documents.version()}")
     if not files.exists(store.spark, marker):
-        publish_features(store, store.documents.read(), players, teams)
+        publish_features(store, store.read_documents(MATCH_FIELDS), players, teams)
         files.touch(store.spark, marker)
     return store.read_table(FEATURE_TABLE)

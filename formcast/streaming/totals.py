@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from formcast.functions.scalars import appeared
+from formcast.operators.cleaning import without_nans
 from formcast.operators.documents import (
     LOG_RECENCY,
     SCORING_FIELDS,
@@ -20,8 +21,7 @@ from formcast.operators.documents import (
 )
 from formcast.operators.latest import newest
 from formcast.operators.matches import MATCH_KEY, MATCH_RECENCY, player_totals
-from formcast.operators.cleaning import without_nans
-from formcast.schemas import MATCH_ENTRY, MATCH_ROW, RETRIEVAL_DATE, fields, subset
+from formcast.schemas import MATCH_ROW, PLAYER_DOCUMENT, fields, subset, with_history_of
 from formcast.sources.folders import KeyedTable
 from formcast.sources.scratch import cached
 from formcast.sources.store import Store
@@ -29,11 +29,7 @@ from formcast.streaming.feeds import start_job
 
 EXPLORER_METRICS = ("minutes", "total_points", "goals_scored", "assists")
 
-SCORING_DOCUMENT = StructType(
-    fields(LongType(), "doc_id player_id")
-    + RETRIEVAL_DATE
-    + fields(ArrayType(subset(MATCH_ENTRY, ["round", *SCORING_FIELDS])), "history")
-)
+SCORING_DOCUMENT = with_history_of(PLAYER_DOCUMENT, SCORING_FIELDS)
 
 
 class PlayerTotals:
