@@ -1,6 +1,7 @@
 """Base classes for models. Any Spark ML estimator works too; these only save effort.
 
-An estimator is fitted on feature rows with a ``target``. Its model adds a ``prediction`` column.
+An estimator is fitted on feature rows with a ``target``. Its model adds a ``prediction`` column,
+and leaves the rows and their other columns as they are.
 """
 
 from abc import abstractmethod

@@ -3,6 +3,7 @@
 The rows are read once per pass of each model, so they should be a written table.
 """
 
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame
 
 from formcast.ml.base import FoldEstimator
 from formcast.ml.folds import Fold, backtest_folds, usable_folds
-from formcast.ml.trees import BoostedTrees, first_trees
+from formcast.ml.trees import MAX_TASK_ROWS, BoostedTrees, first_trees
 from formcast.operators.unions import union_all
-from formcast.session import run_together
+from formcast.session import MAX_CONCURRENT_JOBS, run_together
 from formcast.sources.folders import checked_name
 
 
@@ -36,31 +37,38 @@ def fit_models(
     """
     spark = rows.sparkSession
     sources = {name: _longest_version(name, estimators) for name in estimators}
+
+    def fit(source: str, some_folds: Sequence[Fold]) -> dict[tuple[str, Fold], Model]:
+        return {
+            (name, fold): model if name == source else first_trees(spark, model, estimator.trees)
+            for fold, model in _fit_folds(estimators[source], rows, some_folds).items()
+            for name, estimator in estimators.items()
+            if sources[name] == source
+        }
+
     tasks = []
-    for name in dict.fromkeys(sources.values()) if folds else ():
-        estimator = estimators[name]
-        if isinstance(estimator, FoldEstimator):
-            tasks.append((name, partial(estimator.fit_folds, rows, folds)))
-        else:
-            tasks += [(name, partial(_fit_alone, estimator, rows, fold)) for fold in folds]
-    results = run_together(spark, [task for _, task in tasks])
-    models = {
-        (name, fold): model
-        for (name, _), fitted in zip(tasks, results, strict=True)
-        for fold, model in fitted.items()
-    }
-    fits = []
-    for name, estimator in estimators.items():
-        for fold in folds:
-            model = models[sources[name], fold]
-            if sources[name] != name:
-                model = first_trees(spark, model, estimator.trees)
-            fits.append(Fit(name, estimator, fold, model))
-    return fits
-
-
-def _fit_alone(estimator: Estimator, rows: DataFrame, fold: Fold) -> dict[Fold, Model]:
-    return {fold: estimator.fit(rows.where(fold.train))}
+    for source in dict.fromkeys(sources.values()):
+        shares_passes = folds and isinstance(estimators[source], FoldEstimator)
+        groups = [folds] if shares_passes else [[fold] for fold in folds]
+        tasks += [partial(fit, source, group) for group in groups]
+    models = ChainMap(*run_together(spark, tasks, _fits_at_once(rows)))
+    return [
+        Fit(name, estimator, fold, models[name, fold])
+        for name, estimator in estimators.items()
+        for fold in folds
+    ]
+
+
+def _fit_folds(estimator: Estimator, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
+    if isinstance(estimator, FoldEstimator):
+        return estimator.fit_folds(rows, folds)
+    return {fold: estimator.fit(rows.where(fold.train)) for fold in folds}
+
+
+def _fits_at_once(rows: DataFrame) -> int:
+    """As many fits as the executors can hold the rows of. A large one keeps them busy by itself."""
+    capacity = rows.sparkSession.sparkContext.defaultParallelism * MAX_TASK_ROWS
+    return max(1, min(MAX_CONCURRENT_JOBS, capacity // max(rows.count(), 1)))
 
 
 def _longest_version(name: str, estimators: Mapping[str, Estimator]) -> str:
@@ -72,24 +80,29 @@ def _longest_version(name: str, estimators: Mapping[str, Estimator]) -> str:
 
 
 def predictions(rows: DataFrame, fits: Sequence[Fit], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per fit and test row: ``model, fold, id``, the kept columns, ``target, prediction``."""
-
-    def labelled(scored: DataFrame, name: str, week: int) -> DataFrame:
-        return scored.selectExpr(
-            f"'{checked_name(name)}' AS model",
-            f"{week}L AS fold",
-            "id",
-            *keep,
-            "double(target) AS target",
-            "double(prediction) AS prediction",
-        )
-
-    def score(fit: Fit) -> DataFrame:
-        return labelled(fit.model.transform(rows.where(fit.fold.test)), fit.name, fit.fold.gameweek)
-
-    if not fits:
-        return labelled(rows.selectExpr("*", "NULL AS prediction"), "none", 0).where("false")
-    return union_all(run_together(rows.sparkSession, [partial(score, fit) for fit in fits]))
+    """A row per fit and test row: ``model, fold, id``, the kept columns, ``target, prediction``."""
+    by_fold = defaultdict(list)
+    for fit in fits:
+        by_fold[fit.fold].append(fit)
+    scored = run_together(rows.sparkSession, [partial(_score, rows, f) for f in by_fold.values()])
+    blank = ["string(NULL) AS model", "bigint(NULL) AS fold", "double(NULL) AS prediction"]
+    stacked = union_all(scored or [rows.selectExpr("*", *blank).limit(0)])
+    return stacked.selectExpr("model", "fold", "id", *keep, "double(target) AS target", "prediction")
+
+
+def _score(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Pass one fold's test rows through all its models, so that they are read only once."""
+    fold = fits[0].fold
+    scored, columns, pairs = rows.where(fold.test), set(rows.columns), []
+    for number, fit in enumerate(fits):
+        column = f"_prediction_{number}"
+        columns.add(column)
+        pairs.append(f"'{checked_name(fit.name)}', double({column})")
+        scored = fit.model.transform(scored).withColumnRenamed("prediction", column)
+        if helpers := set(scored.columns) - columns:
+            scored = scored.drop(*helpers)
+    stack = f"stack({len(pairs)}, {', '.join(pairs)}) AS (model, prediction)"
+    return scored.selectExpr("*", f"{fold.gameweek}L AS fold", stack)
 
 
 def walk_forward(

@@ -13,22 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.ml.folds import ALL_ROWS
 from formcast.ml.inputs import InputVector, profiles
 from formcast.schemas import MODEL_INPUTS
-from formcast.sources.scratch import cached, shared_folder
+from formcast.sources.scratch import shared_folder
 
 SEED = 7
 
 # Stands in for null below every real value, so that a split can set the missing ones apart.
 MISSING = -1e30
 
-# Every level of every tree is a Spark stage. Below the first size a task is mostly overhead; above
-# the second its binned rows take much of an executor's memory.
-_MIN_TASK_ROWS = 25_000
-_MAX_TASK_ROWS = 1_000_000
+# MLlib keeps the binned rows of a fit in memory; this many take about half a gigabyte.
+MAX_TASK_ROWS = 1_000_000
 
 
 class _TreeEnsemble(Estimator):
     """Fits a pipeline of an :class:`InputVector` and an MLlib model of ``trees`` trees."""
 
+    # The fewest rows that are worth a task of their own.
+    min_task_rows: int
+
     def __init__(self, trees: int, depth: int, inputs: Sequence[str]):
         super().__init__()
         self.trees = trees
@@ -48,18 +49,18 @@ class _TreeEnsemble(Estimator):
         shared_folder(dataset.sparkSession)
         train = dataset.where(ALL_ROWS.train)
         vector = InputVector(fills=self._fills(train))
-        with cached(vector.transform(_laid_out(train)).select("features", "target")) as examples:
-            return PipelineModel([vector, self._regressor().fit(examples)])
+        examples = vector.transform(_laid_out(train, self.min_task_rows))
+        return PipelineModel([vector, self._regressor().fit(examples.select("features", "target"))])
 
 
-def _laid_out(train: DataFrame) -> DataFrame:
+def _laid_out(train: DataFrame, min_task_rows: int) -> DataFrame:
     """Spread the rows evenly and in an order of their own.
 
     MLlib draws its samples by partition and position. A layout that depends on the rows alone makes
     a rerun, or a recomputed partition, give the same trees.
     """
     rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(rows / _MIN_TASK_ROWS), cores), math.ceil(rows / _MAX_TASK_ROWS), 1)
+    tasks = max(min(math.ceil(rows / min_task_rows), cores), math.ceil(rows / MAX_TASK_ROWS), 1)
     return train.repartition(tasks, "id", "gameweek").sortWithinPartitions("id", "gameweek")
 
 
@@ -69,6 +70,9 @@ class BoostedTrees(_TreeEnsemble):
     The first tree is the starting estimate and counts in full.
     """
 
+    # Every level of every tree is a stage, so small tasks would be mostly overhead.
+    min_task_rows = 50_000
+
     def __init__(
         self, trees: int, depth: int, rate: float = 0.1, inputs: Sequence[str] = MODEL_INPUTS
     ):
@@ -103,6 +107,9 @@ class Forest(_TreeEnsemble):
     Nulls take the training mean.
     """
 
+    # A stage grows one level of all trees, so even a small task has much to do.
+    min_task_rows = 8_000
+
     def __init__(self, trees: int = 100, depth: int = 3, inputs: Sequence[str] = MODEL_INPUTS):
         super().__init__(trees, depth, inputs)
 

@@ -42,13 +42,15 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Submit independent Spark actions at the same time and return their results in order.
 
     Fitting a model is a chain of short stages that leaves executors idle in between; several
     chains fill each other's gaps. The threads inherit the caller's job group and pool.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
