@@ -107,4 +107,6 @@ class KeyedTable(_ParquetFolders):
         rows = self._scan(live)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return newest(rows, self.keys, self.recency) if len(live) > 1 else rows
+        if len(live) > 1:
+            rows = newest(rows, self.keys, self.recency)
+        return rows.select(self.schema.names)

@@ -7,13 +7,19 @@ readers give the columns of the fetch tables, so the ingest jobs take files and
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 _FILE_NAME = r"^[a-z]+_(\d+)_(\d{8}T\d{6})\.json$"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmss"
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes a file however old it is; Spark's default skips one a week late."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _read_files(spark: SparkSession, folder: str, kind: str, streaming: bool) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
+    reader = stream_reader(spark) if streaming else spark.read
     texts = reader.text(
         folder, wholetext=True, pathGlobFilter=f"{kind}_*.json", recursiveFileLookup=True
     )

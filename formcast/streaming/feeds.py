@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from formcast.sources.landing import stream_reader
 from formcast.sources.scratch import new_folder
 from formcast.sources.store import Store
 
@@ -19,11 +20,8 @@ _FILES_PER_REPLAY_BATCH = 4
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that lie or land in ``folder``, as a stream.
-
-    A file counts however old it is; by default Spark would pass over one that arrives a week late.
-    """
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    """The Parquet files that lie or land in ``folder``, as a stream."""
+    reader = stream_reader(spark).schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
