@@ -1,9 +1,11 @@
 """Models that predict a player's running mean, alone or blended with what similar players score."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from formcast.functions.scalars import shrink
@@ -21,24 +23,18 @@ PRIOR_WEIGHTS = tuple(10 ** (1 + step / 19) for step in range(20))
 MAX_GROUPS = 10_000
 
 
-def prior_means(
-    rows: DataFrame, folds: Sequence[Fold], priors: Sequence[str] = tuple(PRIOR_KEYS)
-) -> DataFrame:
+def prior_means(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """The number and the mean target of the training rows in each fold, prior and group."""
-    keys = ", ".join(f"'{prior}', {PRIOR_KEYS[prior]}" for prior in priors)
+    keys = ", ".join(f"'{prior}', {key}" for prior, key in PRIOR_KEYS.items())
     return (
         training_rows(rows, folds)
-        .selectExpr("fold", "target", f"stack({len(priors)}, {keys}) AS (prior, group_key)")
+        .selectExpr("fold", "target", f"stack({len(PRIOR_KEYS)}, {keys}) AS (prior, group_key)")
         .dropna(subset="group_key")
         .groupBy("fold", "prior", "group_key")
         .agg(F.count("*").alias("train_rows"), F.avg("target").alias("mean_target"))
     )
 
 
-def _blend(prior: Column, weight: Column | float) -> Column:
-    return shrink(F.col("total_points_mean_all"), F.col("appearances_sum_all"), prior, weight)
-
-
 class RunningMean(FoldEstimator):
     """Predicts the player's points per appearance so far, and learns nothing."""
 
@@ -67,39 +63,54 @@ class Shrinkage(FoldEstimator):
         self.weights = sorted(float(weight) for weight in weights)
 
     def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
-        priors = self._priors(rows, folds)
-        errors = self._training_errors(rows, priors)
-        return {
-            fold: ShrinkageModel(
-                **priors[fold],
-                trials=[(k, errors.get((fold.gameweek, k)) or 0.0) for k in self.weights],
+        limit = MAX_GROUPS * len(folds) * len(self.weights)
+        found = defaultdict(list)
+        for row in collect_at_most(self._trials(rows, folds), limit, "trials of group and weight"):
+            found[row.fold].append(row)
+        return {fold: self._model(found[fold.gameweek]) for fold in folds}
+
+    def _trials(self, rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
+        """The prior of each fold and group, and its squared training error under each weight.
+
+        Rows of one group with equally many appearances are blended alike. One pass reduces them
+        to their means and co-moments, which give the error under any prior and weight exactly.
+        """
+        pair = "(target, total_points_mean_all)"
+        moments = ["count", "avgx", "avgy", "sxx", "sxy", "syy"]
+        cells = (
+            training_rows(rows, folds)
+            .selectExpr("*", f"{PRIOR_KEYS[self.prior]} AS key", "appearances_sum_all AS n")
+            .groupBy("fold", "key", "n")
+            .agg(
+                F.count("*").alias("rows"),
+                F.sum("target").alias("points"),
+                *[F.expr(f"regr_{name}{pair} AS {name}") for name in moments],
             )
-            for fold in folds
-        }
-
-    def _priors(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, dict]:
-        means = prior_means(rows, folds, list(dict.fromkeys(["global", self.prior])))
-        key = PRIOR_KEYS[self.prior]
-        priors = {fold.gameweek: {"key": key, "overall": None, "groups": []} for fold in folds}
-        for row in collect_at_most(means, MAX_GROUPS * len(folds), f"{self.prior} means"):
-            if row.prior == "global":
-                priors[row.fold]["overall"] = row.mean_target
-            else:
-                priors[row.fold]["groups"].append((row.group_key, row.mean_target))
-        return {fold: priors[fold.gameweek] for fold in folds}
-
-    def _training_errors(self, rows: DataFrame, priors: dict[Fold, dict]) -> dict[tuple, float]:
-        """The summed squared error of every fold and weight, from one pass."""
-        cases = [f"WHEN {fold.gameweek} THEN {_lookup(**prior)}" for fold, prior in priors.items()]
-        weights = ", ".join(f"{weight!r}D" for weight in self.weights)
-        trials = (
-            training_rows(rows, list(priors))
-            .withColumn("prior", F.expr(f"CASE fold {' '.join(cases)} END"))
-            .withColumn("k", F.expr(f"explode(array({weights}))"))
         )
-        error = _blend(F.col("prior"), F.col("k")) - F.col("target")
-        sums = trials.groupBy("fold", "k").agg(F.sum(error * error)).collect()
-        return {(fold, weight): total for fold, weight, total in sums}
+
+        def mean_per(keys: str) -> str:
+            return f"sum(points) OVER (PARTITION BY {keys}) / sum(rows) OVER (PARTITION BY {keys})"
+
+        trials = cells.selectExpr(
+            "*",
+            f"{mean_per('fold')} AS overall",
+            f"if(key IS NULL, {mean_per('fold')}, {mean_per('fold, key')}) AS prior",
+        ).withColumn("k", F.explode(F.lit(self.weights)))
+        miss_of_means = "count * pow(prior + share * (avgx - prior) - avgy, 2)"
+        scatter = "share * share * sxx - 2 * share * sxy + syy"
+        return (
+            trials.selectExpr("*", "n / (n + k) AS share")
+            .groupBy("fold", "key", "overall", "prior", "k")
+            .agg(F.expr(f"coalesce(sum({miss_of_means} + {scatter}), 0) AS error"))
+        )
+
+    def _model(self, trials: Sequence[Row]) -> Model:
+        return ShrinkageModel(
+            key=PRIOR_KEYS[self.prior],
+            overall=trials[0].overall if trials else None,
+            groups=sorted({(row.key, row.prior) for row in trials if row.key is not None}),
+            trials=[(k, math.fsum(r.error for r in trials if r.k == k)) for k in self.weights],
+        )
 
 
 def _lookup(key: str, overall: float | None, groups: Sequence[tuple[int, float]]) -> str:
@@ -126,4 +137,6 @@ class ShrinkageModel(StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         prior = F.expr(_lookup(*(self.learned[name] for name in ("key", "overall", "groups"))))
-        return dataset.withColumns({"prior": prior, "prediction": _blend(prior, self.weight)})
+        rate, appearances = F.col("total_points_mean_all"), F.col("appearances_sum_all")
+        blend = shrink(rate, appearances, F.col("prior"), self.weight)
+        return dataset.withColumn("prior", prior).withColumn("prediction", blend)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.scalars import add_present, appeared, shrink
 from formcast.operators.timeline import earlier
+from formcast.sources.scratch import materialise
 
 TEAM = ("team_code",)
 TEAM_POSITION = ("team_code", "element_type")
@@ -96,7 +97,8 @@ def with_group_rates(
     for keys, prefix in ((TEAM, "total_points_team"), (TEAM_POSITION, "total_points_team_pos")):
         rates = with_form_rates(group_totals(totals, keys), keys)
         if carry_across_groups:
-            rates = with_carried_rate(rates, keys).withColumn("prior_rate", F.col("carried_rate"))
+            carried = materialise(with_carried_rate(rates, keys))
+            rates = carried.withColumn("prior_rate", F.col("carried_rate"))
         rates = rates.select(
             *keys,
             "gameweek",

@@ -21,9 +21,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` in parallel. Null and NaN become an empty field, and empty text ``""``."""
-    without_nans(rows).write.mode(mode).options(**_DIALECT).csv(path)
+    without_nans(rows).write.options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -23,7 +23,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of the folders in ``path`` that a Spark write has completed."""
+    """Sorted paths of the folders in ``path`` that are marked complete; ``*`` matches any name."""
     file_system, pattern = _locate(spark, f"{path}/*/{SUCCESS_MARKER}")
     markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return sorted(marker.getPath().getParent().toString() for marker in markers)

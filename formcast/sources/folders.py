@@ -1,21 +1,23 @@
-"""Appending and upserting on plain Parquet, safe against reruns and stops half-way.
+"""Replacing, appending and upserting on plain files, safe against reruns and stops half-way.
 
-Every write goes to a new sub-folder and counts once Spark has marked that folder complete. Nothing
-is changed in place or removed, so a reader never meets half a write.
+Every write goes to a new sub-folder and counts once that folder is marked complete. Nothing is
+changed in place or removed, so a reader never meets half a write and a failed one loses nothing.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from formcast.operators.latest import newest
-from formcast.sources.files import finished_folders
+from formcast.sources import files
 from formcast.sources.tables import local_table
 
+Writer = Callable[[str], None]
+
 
 def checked_name(name: str) -> str:
     """``name`` if it can safely stand in a path; an error otherwise."""
@@ -24,6 +26,48 @@ def checked_name(name: str) -> str:
     return name
 
 
+def _attempt(spark: SparkSession, stem: str, write: Writer) -> str:
+    """Write to a folder that no earlier attempt has used, and mark it complete."""
+    folder = f"{stem}.{uuid.uuid4().hex[:12]}"
+    write(folder)
+    files.touch(spark, f"{folder}/{files.SUCCESS_MARKER}")
+    return folder
+
+
+def _label(folder: str) -> str:
+    """The name of a folder without the suffix of its attempt."""
+    return folder.rpartition("/")[2].rpartition(".")[0]
+
+
+@dataclass(frozen=True)
+class Versions:
+    """Numbered versions with one writer. A full version replaces all those before it."""
+
+    spark: SparkSession
+    path: str
+
+    def live(self) -> list[str]:
+        """The folders of the last full version and of the change sets after it."""
+        folders = files.finished_folders(self.spark, self.path)
+        full = [place for place, folder in enumerate(folders) if _label(folder).endswith("full")]
+        return folders[max(full, default=0) :]
+
+    def current(self) -> str:
+        """The folder of the last version."""
+        if live := self.live():
+            return live[-1]
+        raise FileNotFoundError(f"Nothing has been published at {self.path}")
+
+    def number(self) -> int:
+        """The number of the last version, or 0 without one."""
+        return max((int(re.search(r"\d+", _label(name))[0]) for name in self.live()), default=0)
+
+    def add(self, write: Writer, full: bool = True) -> str:
+        """Have ``write`` fill the folder of the next version, and return that folder."""
+        label = f"version={self.number() + 1:010d}-{'full' if full else 'changes'}"
+        return _attempt(self.spark, f"{self.path}/{label}", write)
+
+
 @dataclass(frozen=True, kw_only=True)
 class _ParquetFolders:
     spark: SparkSession
@@ -31,14 +75,8 @@ class _ParquetFolders:
     schema: StructType
     partition_by: Sequence[str] = ()
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        attempt = f"{self.path}/{label}.{uuid.uuid4().hex[:12]}"
-        rows.select(self.schema.names).write.partitionBy(*self.partition_by).parquet(attempt)
-
-    def _finished(self) -> dict[str, str]:
-        """The folder of each label that has been written in full, in the order of the labels."""
-        names = finished_folders(self.spark, self.path)
-        return {name.rpartition(".")[0]: f"{self.path}/{name}" for name in names}
+    def _writer(self, rows: DataFrame) -> Writer:
+        return rows.select(self.schema.names).write.partitionBy(*self.partition_by).parquet
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -50,19 +88,20 @@ class _ParquetFolders:
 class AppendLog(_ParquetFolders):
     """A log that keeps every row it is given, and takes each named load once."""
 
+    def _loads(self) -> dict[str, str]:
+        return {_label(folder): folder for folder in files.finished_folders(self.spark, self.path)}
+
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows``, unless a load of this name is in the log already."""
         label = f"load={checked_name(load)}"
-        if label in self._finished():
-            return
-        if self.partition_by:
+        if label not in self._loads():
             # Gives each partition few files, yet lets several tasks share a crowded one.
-            rows = rows.hint("rebalance", *self.partition_by)
-        self._write(rows, label)
+            balanced = rows.hint("rebalance", *self.partition_by)
+            _attempt(self.spark, f"{self.path}/{label}", self._writer(balanced))
 
     def read(self) -> DataFrame:
         """All rows of all loads."""
-        return self._scan(list(self._finished().values()))
+        return self._scan(list(self._loads().values()))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -70,40 +109,34 @@ class KeyedTable(_ParquetFolders):
     """A table with one writer and one row per key: the greatest by the ``recency`` columns.
 
     Since the rows decide who wins, repeated and late upserts change nothing. An upsert writes only
-    its own rows; after ``max_change_sets`` of them, the next one merges all into a full copy.
+    its own rows; after ``max_change_sets`` of them, the next one merges all into a full version.
     """
 
     keys: Sequence[str]
     recency: Sequence[str]
     max_change_sets: int = 8
 
-    def _live(self) -> dict[str, str]:
-        """The last full copy and the change sets after it."""
-        live = {}
-        for label, folder in self._finished().items():
-            if label.endswith("full"):
-                live.clear()
-            live[label] = folder
-        return live
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
 
     def version(self) -> int:
         """The number of upserts completed so far."""
-        return max((int(re.search(r"\d+", label)[0]) for label in self._finished()), default=0)
+        return self._versions.number()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, or let them replace whole older rows of the same key."""
-        live = list(self._live().values())
+        live = self._versions.live()
         rows = rows.select(self.schema.names)
         merge = len(live) > self.max_change_sets
         if merge:
             rows = rows.unionByName(self._scan(live))
-        kind = "full" if merge or not live else "changes"
-        label = f"version={self.version() + 1:010d}-{kind}"
-        self._write(newest(rows, self.keys, self.recency), label)
+        winners = newest(rows, self.keys, self.recency)
+        self._versions.add(self._writer(winners), full=merge or not live)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; only those found in ``matching``, some key columns, if it is given."""
-        live = list(self._live().values())
+        live = self._versions.live()
         rows = self._scan(live)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")

@@ -1,7 +1,9 @@
 """The store: one folder that holds everything the jobs keep and publish."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.ml.util import DefaultParamsReader
@@ -17,11 +19,13 @@ from formcast.schemas import (
     with_history_of,
 )
 from formcast.sources.csv import read_csv, write_csv
-from formcast.sources.files import exists
-from formcast.sources.folders import AppendLog, KeyedTable, checked_name
+from formcast.sources.files import exists, finished_folders, touch
+from formcast.sources.folders import AppendLog, KeyedTable, Versions, checked_name
 from formcast.sources.scratch import new_folder
 from formcast.sources.tables import local_table
 
+_LOG = logging.getLogger(__name__)
+
 # A row has a ``fetch_id`` if it came from a landed response and none if it was taken over from an
 # earlier table. Nulls order first, so at equal times a response beats a row taken over.
 DOCUMENT_RECENCY = ("retrieval_date", "fetch_id", "doc_id")
@@ -135,46 +139,67 @@ class Store:
         """The current documents, reading only ``round`` and the named fields of their entries."""
         return replace(self.documents, schema=with_history_of(STORED_DOCUMENT, names)).read()
 
+    def _published(self, name: str) -> Versions:
+        return Versions(self.spark, self.path(name))
+
+    def location(self, name: str) -> str:
+        """The folder with the current files of a published table, export, model or prediction."""
+        return self._published(name).current()
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish a Parquet table in place of its previous edition, and return it as written."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Publish a Parquet table that replaces the previous one, and return it as written."""
+        folder = self._published(name).add(rows.write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read_table(self, name: str) -> DataFrame:
         """A table published by :meth:`write_table`."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.location(name))
 
     def export(self, name: str, rows: DataFrame) -> None:
-        """Publish ``rows`` as CSV under ``exports``, in place of the previous export."""
-        write_csv(rows, self.path(f"exports/{name}"), mode="overwrite")
+        """Publish ``rows`` as CSV under ``exports``, replacing the previous export."""
+        self._published(f"exports/{name}").add(partial(write_csv, rows))
 
     def read_export(self, name: str, schema: StructType) -> DataFrame:
         """The rows published by :meth:`export`."""
-        return read_csv(self.spark, self.path(f"exports/{name}"), schema)
+        return read_csv(self.spark, self.location(f"exports/{name}"), schema)
 
     def write_predictions(self, model: str, gameweek: int, rows: DataFrame) -> None:
         """Replace the output of one model and gameweek, even by no rows, and touch no other."""
         self.write_table(f"predictions/{_output(model, gameweek)}", rows.drop("model", "gameweek"))
 
     def read_predictions(self, columns: str) -> DataFrame:
-        """All outputs: ``model``, ``gameweek`` and the ``columns`` declared in DDL.
+        """All current outputs: ``model``, ``gameweek`` and the ``columns`` declared in DDL.
 
         A filter on the model or the gameweek skips the files of the others.
         """
         schema = StructType.fromDDL(f"model string, gameweek bigint, {columns}")
-        if not exists(self.spark, self.path("predictions")):
+        base = self.path("predictions")
+        versions = finished_folders(self.spark, f"{base}/model=*/gameweek=*")
+        current = {folder.rpartition("/")[0]: folder for folder in versions}
+        if not current:
             return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path("predictions")).select(schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*current.values()).select(schema.names)
 
     def save_model(self, name: str, gameweek: int, model: Transformer) -> None:
-        """Save a fitted model under its name and gameweek, in place of an older copy."""
-        path = self.path(f"models/{_output(name, gameweek)}")
-        model.write().session(self.spark).overwrite().save(path)
+        """Save a fitted model under its name and gameweek, replacing an older copy."""
+        writer = model.write().session(self.spark)
+        self._published(f"models/{_output(name, gameweek)}").add(writer.save)
 
     def load_model(self, name: str, gameweek: int) -> Transformer:
         """A saved model, which scores without its training data."""
-        path = self.path(f"models/{_output(name, gameweek)}")
-        return DefaultParamsReader.loadParamsInstance(path, self.spark)
+        folder = self.location(f"models/{_output(name, gameweek)}")
+        return DefaultParamsReader.loadParamsInstance(folder, self.spark)
+
+    def run_once(self, step: str, work: Callable[[], object]) -> None:
+        """Do ``work`` unless a step of this name has been finished in this store before."""
+        marker = self.path(f"runs/{step}.done")
+        if exists(self.spark, marker):
+            _LOG.info("%s is done already", step)
+            return
+        _LOG.info("Starting %s", step)
+        work()
+        touch(self.spark, marker)
 
 
 def _output(model: str, gameweek: int) -> str:

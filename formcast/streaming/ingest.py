@@ -13,7 +13,6 @@ from formcast.operators.cleaning import conform
 from formcast.operators.form import MATCH_FIELDS
 from formcast.plans.features import FEATURE_TABLE, publish_features
 from formcast.plans.ingest import append_documents, upsert_collections, upsert_documents
-from formcast.sources import files
 from formcast.sources.store import STORED_DOCUMENT, Store
 from formcast.streaming.feeds import start_job
 
@@ -58,8 +57,8 @@ def refresh_features(
     if stored is not None and store.documents.version() == 0:
         store.documents.upsert(conform(stored, STORED_DOCUMENT))
     follow_responses(store, fetches).awaitTermination()
-    marker = store.path(f"{FEATURE_TABLE}/_documents_{store.documents.version()}")
-    if not files.exists(store.spark, marker):
-        publish_features(store, store.read_documents(MATCH_FIELDS), players, teams)
-        files.touch(store.spark, marker)
+    store.run_once(
+        f"refresh/features_{store.documents.version()}",
+        lambda: publish_features(store, store.read_documents(MATCH_FIELDS), players, teams),
+    )
     return store.read_table(FEATURE_TABLE)

@@ -43,7 +43,7 @@ def test_a_player_who_joins_late_and_plays_twice_in_a_round(spark, store):
         "target_home": [None] * 5 + [1],
     }
     assert expected == {name: column(rows, name) for name in expected}
-    assert spark.read.csv(store.path(f"exports/{TOTALS_EXPORT}"), header=True).count() == 6
+    assert spark.read.csv(store.location(f"exports/{TOTALS_EXPORT}"), header=True).count() == 6
 
 
 def test_club_rates_with_and_without_carrying(spark):

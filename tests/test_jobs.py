@@ -1,7 +1,5 @@
 """The forecast, validation, holdout and weekly jobs, on a few quick models."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -17,6 +15,7 @@ from formcast.plans import weekly
 from formcast.plans.forecast import forecast_as_of, forecast_next_match, read_forecast
 from formcast.plans.holdout import report_holdout
 from formcast.plans.validation import validate
+from formcast.schemas import MODEL_INPUTS
 from formcast.sources.store import Store
 from tests.comparing import assert_same_table, rows_of
 from tests.league import match, page, response
@@ -35,7 +34,8 @@ def test_saved_models_score_as_the_published_predictions(store, features):
         published = read_forecast(store, 38).where(F.col("model") == name)
         loaded = store.load_model(name, 38).transform(current)
         assert_same_table(*(rows.select("id", "web_name", "prediction") for rows in (published, loaded)))
-    assert Path(store.path("exports/forecast_inputs/gameweek_38/_SUCCESS")).exists()
+    inputs = current.select("id", "web_name", *MODEL_INPUTS)
+    assert_same_table(store.read_export("forecast_inputs/gameweek_38", inputs.schema), inputs)
 
 
 def test_a_rerun_replaces_only_its_models_and_gameweek(store, features):

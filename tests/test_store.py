@@ -63,6 +63,16 @@ def test_a_load_is_appended_once_with_all_its_copies(store, rows):
     assert rows_of(log.read()) == [(1, 1, "a")] * 4
 
 
+def test_a_failed_replacement_leaves_the_previous_table(store, rows):
+    with pytest.raises(FileNotFoundError):
+        store.read_table("table")
+    for value in ("first", "second"):
+        store.write_table("table", rows((1, 1, value)))
+    with pytest.raises(PySparkException, match="stop"):
+        store.write_table("table", rows((1, 1, "third")).selectExpr("string(raise_error('stop')) x"))
+    assert rows_of(store.read_table("table")) == [(1, 1, "second")]
+
+
 def test_csv_keeps_any_text(store, rows):
     texts = [*NAMES, '"', '""', ",", "\n", "\r", "\\", '\\"', "\t", " ", "﻿mark", "a\0b", "x" * 9999]
     original = rows(*[(n, None, text) for n, text in enumerate(texts)]).selectExpr("*", "value AS again")
@@ -74,8 +84,8 @@ def test_csv_keeps_any_text(store, rows):
 def test_csv_writes_utc_times_and_nothing_for_missing_numbers(spark, store):
     moment = datetime(2025, 8, 2, 14, 30, 0, 7, tzinfo=UTC)
     store.export("times", local_table(spark, [(moment, float("nan"))], "at timestamp, x double"))
-    texts = [path.read_text() for path in Path(store.path("exports/times")).glob("*.csv")]
-    assert texts == ["at,x\n2025-08-02T14:30:00.000007Z,\n"]
+    texts = spark.read.text(store.location("exports/times"), wholetext=True)
+    assert rows_of(texts) == [("at,x\n2025-08-02T14:30:00.000007Z,\n",)]
 
 
 def test_an_empty_rerun_replaces_its_own_predictions_only(store, rows):
