@@ -67,7 +67,9 @@ class Design(NamedTuple):
         return products
 
 
-def moments(centre: np.ndarray, all_pairs: bool, terms: np.ndarray, target: np.ndarray) -> Statistics:
+def moments(
+    centre: np.ndarray, all_pairs: bool, terms: np.ndarray, target: np.ndarray
+) -> Statistics:
     """Bounds, sums and sums of products of the terms and, as the last of them, the target.
 
     Summing distances from a ``centre`` near the means keeps large values from swamping a variance.

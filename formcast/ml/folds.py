@@ -51,7 +51,9 @@ def forecast_fold(week: int, min_minutes: float = MIN_MINUTES) -> Fold:
     return Fold(week, backtest_fold(week, min_minutes).train, f"gameweek = {week}")
 
 
-def holdout_fold(week: int = HOLDOUT_WEEK, start: int = 10, include_test_week: bool = False) -> Fold:
+def holdout_fold(
+    week: int = HOLDOUT_WEEK, start: int = 10, include_test_week: bool = False
+) -> Fold:
     """Train on complete rows from ``start`` on, whatever the minutes, and score all of ``week``.
 
     ``include_test_week`` also trains on the rows it scores, as old reports did.
@@ -64,9 +66,8 @@ def holdout_fold(week: int = HOLDOUT_WEEK, start: int = 10, include_test_week: b
 def training_rows(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Each row once for every ``fold`` it trains, so that one aggregate serves all folds."""
     weeks = ", ".join(f"if({fold.train}, {fold.gameweek}L, NULL)" for fold in folds)
-    return any_training(rows, folds).selectExpr("*", f"explode(array({weeks})) AS fold").where(
-        "fold IS NOT NULL"
-    )
+    repeated = any_training(rows, folds).selectExpr("*", f"explode(array({weeks})) AS fold")
+    return repeated.dropna(subset="fold")
 
 
 def any_training(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:

@@ -26,7 +26,7 @@ class ModelRegistry(Mapping[str, Estimator]):
             self.register(name, estimator)
 
     def register(self, name: str, estimator: Estimator) -> "ModelRegistry":
-        """Add anything whose ``fit(rows)`` gives a model whose ``transform`` adds ``prediction``."""
+        """Add an estimator: ``fit(rows)`` gives a model whose ``transform`` adds ``prediction``."""
         taken = {*_RESERVED_NAMES, *(known.lower() for known in self)}
         if checked_name(name).lower() in taken:
             raise ValueError(f"The model name {name!r} is taken")
@@ -50,7 +50,7 @@ class ModelRegistry(Mapping[str, Estimator]):
 
 
 def standard_models() -> ModelRegistry:
-    """The eleven built-in models. Their names are historical: ``polynomial_pca`` reduces nothing."""
+    """The eleven built-in models. Names are historical: ``polynomial_pca`` reduces nothing."""
     return ModelRegistry(
         {
             "xgb": BoostedTrees(trees=64, depth=1),

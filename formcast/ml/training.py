@@ -87,7 +87,8 @@ def predictions(rows: DataFrame, fits: Sequence[Fit], keep: Sequence[str] = ())
     scored = run_together(rows.sparkSession, [partial(_score, rows, f) for f in by_fold.values()])
     blank = ["string(NULL) AS model", "bigint(NULL) AS fold", "double(NULL) AS prediction"]
     stacked = union_all(scored or [rows.selectExpr("*", *blank).limit(0)])
-    return stacked.selectExpr("model", "fold", "id", *keep, "double(target) AS target", "prediction")
+    target = stacked["target"].cast("double")
+    return stacked.select("model", "fold", "id", *keep, target, "prediction")
 
 
 def _score(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:

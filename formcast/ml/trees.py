@@ -153,5 +153,5 @@ def error_curve(model: PipelineModel, rows: DataFrame) -> list[float | None]:
     vector, boosted = model.stages
     if rows.isEmpty():
         return [None] * boosted.getNumTrees
-    examples = vector.transform(rows).select("features", rows["target"].alias(boosted.getLabelCol()))
+    examples = vector.transform(rows).selectExpr("features", f"target AS {boosted.getLabelCol()}")
     return [math.sqrt(error) for error in boosted.evaluateEachIteration(examples, "squared")]

@@ -136,9 +136,10 @@ def approx_percentiles(
         )
         for name in metrics
     ]
+    percent = F.get(F.lit(list(percents)), "index").alias("percent")
     return (
         rows.agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("metric", "entries", F.posexplode("values").alias("index", "value"))
-        .select("metric", F.get(F.lit(list(percents)), "index").alias("percent"), "entries", "value")
+        .select("metric", percent, "entries", "value")
     )

@@ -16,6 +16,7 @@ from formcast.schemas import SEASON_ROUNDS
 from formcast.sources.tables import read_table
 
 _ERRORS = ["errors_leading_to_goal", "errors_leading_to_goal_attempt"]
+_ALL_ERRORS = " + ".join(_ERRORS)
 _PASSES = ["attempted_passes", "completed_passes"]
 _DUELS = ["dribbles", "tackled", "clearances_blocks_interceptions"]
 
@@ -91,7 +92,7 @@ def points_by_round_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def error_leaders(spark: SparkSession, tables: str) -> DataFrame:
     """The five players with most errors that led to a goal or to an attempt at one."""
-    errors = _totals(spark, tables, _ERRORS).selectExpr("element", f"{' + '.join(_ERRORS)} AS errors")
+    errors = _totals(spark, tables, _ERRORS).selectExpr("element", f"{_ALL_ERRORS} AS errors")
     return top(errors.dropna(), [F.desc("errors"), "element"], 5)
 
 
@@ -125,7 +126,7 @@ def metric_fit_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Straight lines through the players' season totals, for four pairs of metrics."""
     attempted, completed = map(F.col, _PASSES)
     pairs = {
-        "errors": (F.col("clearances_blocks_interceptions"), F.expr(" + ".join(_ERRORS))),
+        "errors": (F.col("clearances_blocks_interceptions"), F.expr(_ALL_ERRORS)),
         "tackled": (F.col("dribbles"), F.col("tackled")),
         "passes": (attempted, completed),
         "completion": (attempted, F.try_divide(completed, attempted)),

@@ -17,11 +17,11 @@ from formcast.sources.tables import read_fetches, read_table
 _LOAD = "initial"
 
 
-def _action(was_stored: Column) -> Column:
-    """What an upsert did to a row of the final store."""
+def _action() -> Column:
+    """What an upsert did to a row, which is marked ``stored`` if its key was there before."""
     return (
         F.when(F.col("fetch_id").isNull(), "kept")
-        .when(was_stored, "replaced")
+        .when(F.col("stored"), "replaced")
         .otherwise("inserted")
         .alias("action")
     )
@@ -43,7 +43,7 @@ def ingest_catalogue(spark: SparkSession, tables: str) -> DataFrame:
         store.collections.read()
         .select("collection", "id", "fetch_id", name.alias("name"))
         .join(before, ["collection", "id"], "left")
-        .select("collection", "id", "fetch_id", _action(F.col("stored")), "name")
+        .select("collection", "id", "fetch_id", _action(), "name")
     )
 
 
@@ -57,12 +57,12 @@ def ingest_player_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
     before = log.select("player_id", F.lit(True).alias("stored")).distinct()
     return documents.join(before, "player_id", "left").select(
-        "player_id", _action(F.col("stored")), "retrieval_date", "matches", "total_points", "ict_index"
+        "player_id", _action(), "retrieval_date", "matches", "total_points", "ict_index"
     )
 
 
 def upsert_player_catalogue(spark: SparkSession, tables: str) -> DataFrame:
-    """The typed players table after the landed catalogue pages have replaced or added whole rows."""
+    """The typed players table after the landed pages have replaced or added whole rows."""
     store, players = Store.scratch(spark), read_table(spark, tables, "players")
     ingest.upsert_players(store, read_fetches(spark, tables, "catalogue_fetches"), _LOAD, players)
     identity = ["id", "team_code", "web_name", "element_type", "squad_number"]

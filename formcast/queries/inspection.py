@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +45,8 @@ def shrinkage_weight_search(spark: SparkSession, tables: str) -> DataFrame:
         for fit in _fit_last_fold(rate_rows(spark, tables, labelled()), names)
         for step, (weight, error) in enumerate(fit.model.training_errors.items())
     ]
-    return local_table(spark, trials, "prior string, step int, k double, sse double, chosen boolean")
+    schema = "prior string, step int, k double, sse double, chosen boolean"
+    return local_table(spark, trials, schema)
 
 
 def ridge_penalty_search(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,5 +96,5 @@ def boosting_error_curve(spark: SparkSession, tables: str) -> DataFrame:
 
     fits = _fit_last_fold(rows, BOOSTED_MODELS)
     curves = run_together(spark, [partial(curve, fit) for fit in fits])
-    points = [point for points in curves for point in points]
-    return local_table(spark, points, "model string, trees int, train_rmse double, test_rmse double")
+    schema = "model string, trees int, train_rmse double, test_rmse double"
+    return local_table(spark, chain.from_iterable(curves), schema)

@@ -42,7 +42,7 @@ def flatten_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """How many matches each document added to the player's previous one, and how many it rescored."""
+    """How many matches each document added to the player's previous one, or rescored in it."""
     return documents.successive_changes(read_table(spark, tables, "player_data"))
 
 
@@ -93,7 +93,9 @@ def history_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def panel_complete_rows(spark: SparkSession, tables: str, start: int = 10, end: int = 37) -> DataFrame:
+def panel_complete_rows(
+    spark: SparkSession, tables: str, start: int = 10, end: int = 37
+) -> DataFrame:
     """Store a panel of players, rounds and metrics, and load the complete rows of some rounds."""
     metrics = ["minutes", "total_points", "dribbles", "ict_index"]
     downloads = read_table(spark, tables, "match_history")

@@ -45,7 +45,8 @@ def stream_document_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Keep each player's newest document while the log of documents streams in."""
     store = Store.scratch(spark)
     ingest.follow_documents(store, _replay(spark, tables, "player_data")).awaitTermination()
-    return store.documents.read().select("player_id", "doc_id", "retrieval_date", *history_summary())
+    documents = store.documents.read()
+    return documents.select("player_id", "doc_id", "retrieval_date", *history_summary())
 
 
 def stream_catalogue_upsert(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,8 +5,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from formcast.operators.cleaning import without_nans
-
 # Quotes are doubled as in RFC 4180, which leaves backslashes alone. Naming the line separator stops
 # the parser from rewriting line breaks inside values. Times are ISO text in UTC.
 _DIALECT = {
@@ -22,8 +20,8 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` in parallel. Null and NaN become an empty field, and empty text ``""``."""
-    without_nans(rows).write.options(**_DIALECT).csv(path)
+    """Write ``rows`` in parallel. Null becomes an empty field, and empty text ``""``."""
+    rows.write.options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

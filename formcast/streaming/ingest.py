@@ -17,12 +17,16 @@ from formcast.sources.store import STORED_DOCUMENT, Store
 from formcast.streaming.feeds import start_job
 
 
-def follow_catalogue(store: Store, fetches: DataFrame, interval: str | None = None) -> StreamingQuery:
+def follow_catalogue(
+    store: Store, fetches: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep the store's collections current from a stream of catalogue pages."""
     return start_job(store, "collections", fetches, partial(upsert_collections, store), interval)
 
 
-def follow_responses(store: Store, fetches: DataFrame, interval: str | None = None) -> StreamingQuery:
+def follow_responses(
+    store: Store, fetches: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep the store's documents current from a stream of player responses."""
     return start_job(store, "responses", fetches, partial(upsert_documents, store), interval)
 

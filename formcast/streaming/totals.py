@@ -73,7 +73,9 @@ class TeamTotals:
         self._store = store
         self._clubs = players.select(F.col("id").alias("player_id"), "team_code")
         counted = StructType(SCORING_DOCUMENT.fields + fields(LongType(), "team_code"))
-        self._counted = store.keyed_table("team_totals/counted", counted, ["player_id"], LOG_RECENCY)
+        self._counted = store.keyed_table(
+            "team_totals/counted", counted, ["player_id"], LOG_RECENCY
+        )
         columns = fields(LongType(), " ".join(self._KEYS + self._SUMS))
         self._totals = _totals_table(store, "team_totals/totals", columns, self._KEYS)
 
@@ -108,9 +110,8 @@ class TeamTotals:
     @staticmethod
     def _contributions(documents: DataFrame, sign: int) -> DataFrame:
         """What each entry adds or takes away; ``scores`` counts the points that are not null."""
-        entries = documents.select(
-            "team_code", first_gameweek().alias("first"), "history"
-        ).dropna().select("team_code", "first", F.posexplode("history").alias("pos", "entry"))
+        placed = documents.select("team_code", first_gameweek().alias("first"), "history").dropna()
+        entries = placed.select("team_code", "first", F.posexplode("history").alias("pos", "entry"))
         points = F.col("entry.total_points")
         return entries.select(
             "team_code",

@@ -31,7 +31,8 @@ def _kind(data_type: pa.DataType) -> str:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact columns first, so that rounding cannot reorder them."""
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    inexact = [pa.types.is_floating(field.type) for field in table.schema]
+    order = sorted(range(table.num_columns), key=inexact.__getitem__)
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [(row[i] is None, row[i]) for i in order])
 

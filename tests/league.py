@@ -132,7 +132,7 @@ class _League:
         return [{**self.entry(player, first), "round": first}, *entries[1:]]
 
     def listing(self, player: int) -> dict:
-        draw = self.draw
+        draw, counts = self.draw, ["total_points", "now_cost", "assists", "goals_scored"]
         values = {
             "team_code": draw.choice([2, 2, 2, 5, 9, 14, 30, 77]),
             "element_type": draw.randint(1, 4),
@@ -142,7 +142,7 @@ class _League:
             "selected_by_percent": 0.1,
             "in_dreamteam": draw.random() < 0.2,
             **{name: draw.choice(NAMES) for name in ("web_name", "first_name", "second_name")},
-            **{n: draw.randint(0, 2) for n in ("total_points", "now_cost", "assists", "goals_scored")},
+            **{name: draw.randint(0, 2) for name in counts},
         }
         return {"id": player, **{name: self.maybe(value, 0.08) for name, value in values.items()}}
 
@@ -161,7 +161,7 @@ class _League:
 
 def _as_published(entries: list | None, fraction: str) -> list:
     """Entries as a response carries them: fractions quoted, and an unknown field added."""
-    extra = {"review": {"id": 0, "minutes": 5}, "Minutes": 7}
+    extra = {"notes": {"id": 0, "minutes": 5}, "Minutes": 7}
     return [
         entry and {**entry, **extra, fraction: str(entry.get(fraction)).replace("nan", "n/a")}
         for entry in entries or []

@@ -44,7 +44,7 @@ def test_any_two_match_metrics_and_range(log, snapshots):
     assert rows_of(points) == [(1, "Ann Lee", 3.0, 3.5, 2), (3, None, None, None, 2)]
 
 
-@pytest.mark.parametrize("metric", ["web_name", "kickoff_time", "kickoff_time_formatted", "Minutes"])
+@pytest.mark.parametrize("metric", ["web_name", "kickoff_time", "kickoff_time_formatted", "Bonus"])
 def test_text_and_unknown_fields_are_no_metrics(log, snapshots, metric):
     with pytest.raises(ValueError, match=metric):
         explorer.catalogue_points(snapshots, y=metric)
@@ -76,7 +76,7 @@ def test_lines_through_constant_points(spark):
 @pytest.mark.parametrize("tables", TABLES)
 def test_players_per_range_are_near_the_true_counts(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    played = run_sql(folder, "SELECT element, round FROM match_history WHERE minutes > 0").to_pandas()
+    played = run_sql(folder, "SELECT * FROM match_history WHERE minutes > 0").to_pandas()
     estimates = rows_of(exploration.approx_players_per_range(spark, folder))
     assert [row[:2] for row in estimates] == [(s, e) for s in range(1, 39) for e in range(s, 39)]
     for start, end, players in estimates:

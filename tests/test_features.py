@@ -69,9 +69,12 @@ def test_later_points_change_no_earlier_input(spark, awkward_tables, features):
             first + index > 20, entry.withField("total_points", F.lit(99).cast("long"))
         ).otherwise(entry),
     )
-    altered = build_features(documents.withColumn("history", rescored).repartition(5), players, teams)
-    earlier = [rows.where("gameweek <= 20").select("id", *MODEL_INPUTS) for rows in (altered, features)]
-    assert_same_table(*earlier)
+    documents = documents.withColumn("history", rescored).repartition(5)
+    altered, original = (
+        rows.where("gameweek <= 20").select("id", *MODEL_INPUTS)
+        for rows in (build_features(documents, players, teams), features)
+    )
+    assert_same_table(altered, original)
 
 
 def test_clubs_sharing_a_code_do_not_multiply_rows(spark):

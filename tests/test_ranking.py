@@ -31,7 +31,8 @@ def test_all_rows_are_ranked(scores, order, sorted_ids):
 
 
 def test_equal_scores_are_split_among_slices(scores, order):
-    assert ordered_slices(scores, order).where("score = 500").select("_slice").distinct().count() > 1
+    crowded = ordered_slices(scores, order).where("score = 500")
+    assert crowded.select("_slice").distinct().count() > 1
 
 
 def test_top(scores, order, sorted_ids):

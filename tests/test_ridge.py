@@ -52,7 +52,7 @@ def solver(terms, penalty):
     """The matrix that turns targets into the intercept and the coefficients."""
     padded = np.c_[np.ones(len(terms)), terms]
     normal = padded.T @ padded + np.diag([0] + [penalty] * terms.shape[1])
-    # Some OpenBLAS builds deadlock in ``solve`` once the process has forked, as starting Spark does.
+    # Some OpenBLAS builds deadlock in ``solve`` after the fork that starts Spark.
     return np.linalg.pinv(normal, hermitian=True) @ padded.T
 
 
@@ -93,7 +93,8 @@ def test_coefficients_and_penalty_search(spark, awkward_tables, everything):
     expected = dict(zip(train.columns, weights[1:], strict=True))
     assert {row.feature: row.coefficient for row in named} == pytest.approx(expected, abs=1e-8)
     assert sorted(inspection.ridge_penalty_search(spark, awkward_tables).collect()) == [
-        (p, pytest.approx(left_out_error(train, target, p), rel=1e-9), p == penalty) for p in PENALTIES
+        (p, pytest.approx(left_out_error(train, target, p), rel=1e-9), p == penalty)
+        for p in PENALTIES
     ]
 
 
@@ -101,7 +102,8 @@ def test_best_terms(spark, awkward_tables, everything):
     train, target, _ = matrices(everything, 36, products=True)
     shares = explained(train, target)
     scores = (len(train) - 2) * shares / (1 - shares)
-    ranks, terms, found = zip(*rows_of(design.select_best_terms(spark, awkward_tables)), strict=True)
+    best = rows_of(design.select_best_terms(spark, awkward_tables))
+    ranks, terms, found = zip(*best, strict=True)
     assert ranks == tuple(range(1, 33)) and len(set(terms)) == 32
     assert found == pytest.approx(scores[:32].tolist()) == scores[list(terms)].tolist()
 
@@ -113,11 +115,11 @@ def test_left_out_errors_are_those_of_refitting_without_each_row(spark):
     rows = local_table(spark, np.c_[inputs, target].tolist(), "a double, b double, target double")
     scaled = (inputs - inputs.min(axis=0)) / np.ptp(inputs, axis=0)
     for penalty, error in Ridge(inputs=["a", "b"]).fit(rows).left_out_errors.items():
-        misses = [
-            np.r_[1, scaled[n]] @ solver(np.delete(scaled, n, 0), penalty) @ np.delete(target, n) - y
-            for n, y in enumerate(target)
+        refitted = [
+            np.r_[1, scaled[n]] @ solver(np.delete(scaled, n, 0), penalty) @ np.delete(target, n)
+            for n in range(len(target))
         ]
-        assert error == pytest.approx(np.mean(np.square(misses)), rel=1e-8)
+        assert error == pytest.approx(np.mean(np.square(refitted - target)), rel=1e-8)
 
 
 def test_constant_inputs_weigh_nothing_and_empty_ones_are_dropped(spark):
@@ -138,6 +140,6 @@ def test_one_training_row_predicts_its_target(features, estimator):
 def test_fitting_needs_rows_and_a_bounded_width(spark, features):
     with pytest.raises(ValueError, match="no training rows"):
         Ridge().fit(features.limit(0))
-    crowded = spark.range(3000).selectExpr("id AS team_code", "1 AS target_team", "1 AS element_type")
+    crowded = spark.range(3000).selectExpr(*[f"id AS {name}" for name in CATEGORIES])
     with pytest.raises(ValueError, match="more than 2000"):
         Ridge(one_hot=True).fit(crowded)

@@ -58,8 +58,9 @@ def test_a_load_is_appended_once_with_all_its_copies(store, rows):
     twice = rows((1, 1, "a"), (1, 1, "a"))
     with pytest.raises(PySparkException, match="stop"):
         log.append(twice.selectExpr("id", "time", "string(raise_error('stop')) AS value"), "monday")
-    for load, content in [("monday", twice), ("monday", twice), ("empty", rows()), ("friday", twice)]:
-        log.append(content, load)
+    log.append(rows(), "empty")
+    for load in ("monday", "monday", "friday"):
+        log.append(twice, load)
     assert rows_of(log.read()) == [(1, 1, "a")] * 4
 
 
@@ -69,13 +70,14 @@ def test_a_failed_replacement_leaves_the_previous_table(store, rows):
     for value in ("first", "second"):
         store.write_table("table", rows((1, 1, value)))
     with pytest.raises(PySparkException, match="stop"):
-        store.write_table("table", rows((1, 1, "third")).selectExpr("string(raise_error('stop')) x"))
+        store.write_table("table", rows((1, 1, "x")).selectExpr("string(raise_error('stop')) x"))
     assert rows_of(store.read_table("table")) == [(1, 1, "second")]
 
 
-def test_csv_keeps_any_text(store, rows):
-    texts = [*NAMES, '"', '""', ",", "\n", "\r", "\\", '\\"', "\t", " ", "﻿mark", "a\0b", "x" * 9999]
-    original = rows(*[(n, None, text) for n, text in enumerate(texts)]).selectExpr("*", "value AS again")
+def test_csv_keeps_any_value(store, rows):
+    texts = [*NAMES, *'",\n\r\\\t ', '""', '\\"', "\ufeffmark", "a\0b", "x" * 9999]
+    original = rows(*[(n, None, text) for n, text in enumerate(texts)])
+    original = original.selectExpr("*", "value AS again", "double('NaN') AS nan")
     store.export("texts", rows((99, 99, "replaced")))
     store.export("texts", original)
     assert_same_table(store.read_export("texts", original.schema), original)
@@ -83,7 +85,7 @@ def test_csv_keeps_any_text(store, rows):
 
 def test_csv_writes_utc_times_and_nothing_for_missing_numbers(spark, store):
     moment = datetime(2025, 8, 2, 14, 30, 0, 7, tzinfo=UTC)
-    store.export("times", local_table(spark, [(moment, float("nan"))], "at timestamp, x double"))
+    store.export("times", local_table(spark, [(moment, None)], "at timestamp, x double"))
     texts = spark.read.text(store.location("exports/times"), wholetext=True)
     assert rows_of(texts) == [("at,x\n2025-08-02T14:30:00.000007Z,\n",)]
 

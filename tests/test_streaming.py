@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -64,14 +65,15 @@ def test_player_totals_survive_a_stop(store, awkward_tables, interrupted, stop_a
 
 
 def test_the_log_gets_each_row_once_despite_a_stop(spark, store, awkward_tables, interrupted):
-    interrupted(lambda s: ingest.log_responses(store, s), "player_fetches", AppendLog.append, 3)
+    interrupted(partial(ingest.log_responses, store), "player_fetches", AppendLog.append, 3)
     parsed = parse_player_responses(read_table(spark, awkward_tables, "player_fetches"))
     assert rows_of(store.document_log.read(), "fetch_id") == rows_of(accepted(parsed), "fetch_id")
     assert rows_of(store.quarantine.read(), "fetch_id") == rows_of(rejected(parsed), "fetch_id")
 
 
 def test_streamed_collections_equal_the_batch_job(spark, store, awkward_tables, interrupted):
-    interrupted(lambda s: ingest.follow_catalogue(store, s), "catalogue_fetches", KeyedTable.upsert, 2)
+    follow = partial(ingest.follow_catalogue, store)
+    interrupted(follow, "catalogue_fetches", KeyedTable.upsert, 2)
     batch = Store.scratch(spark)
     upsert_collections(batch, read_table(spark, awkward_tables, "catalogue_fetches"), "all")
     assert_same_table(store.collections.read(), batch.collections.read())
@@ -81,7 +83,8 @@ def test_streamed_collections_equal_the_batch_job(spark, store, awkward_tables,
 def test_a_newer_document_withdraws_all_that_the_older_gave(spark, store):
     def apply(club, doc_id, when, history):
         totals = TeamTotals(store, table(spark, "players", [{"id": 1, "team_code": club}]))
-        totals.apply(table(spark, "player_data", [document(doc_id, 1, when, history)]), f"b{doc_id}")
+        batch = table(spark, "player_data", [document(doc_id, 1, when, history)])
+        totals.apply(batch, f"batch-{doc_id}")
         return rows_of(totals.read())
 
     assert apply(5, 1, 1, [match(1, 90, 4), match(2, 0, 0)]) == [(5, 1, 1, 1, 4), (5, 2, 1, 0, 0)]
@@ -115,6 +118,21 @@ def test_features_are_rebuilt_only_after_something_landed(spark, store, tmp_path
     assert refresh() == [(1, 2), (2, 4)]
 
 
+def test_a_job_with_an_interval_keeps_watching(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = watch_folder(spark, str(landing), PLAYER_FETCH)
+    job = ingest.follow_responses(store, stream, interval="1 second")
+    try:
+        job.processAllAvailable()
+        fetches = table(spark, "player_fetches", [response(1, 7, 0, [])])
+        fetches.write.mode("append").parquet(str(landing))
+        job.processAllAvailable()
+        assert job.isActive and rows_of(store.documents.read(), "player_id") == [(7,)]
+    finally:
+        job.stop()
+
+
 def test_response_files_are_scored_as_they_land(spark, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -56,14 +56,16 @@ def test_rolling_form(spark, matches, timeline):
         for metric in form.FORM_METRICS
         for span in form.SPANS
     }
-    expected["total_points_std10"] = per_player(matches, "total_points", lambda s: s.rolling(5).std())
+    spread = per_player(matches, "total_points", lambda s: s.rolling(5).std())
+    expected["total_points_std10"] = spread
     assert_columns(form.with_rolling_form(shuffled(spark, matches), timeline), matches, expected)
 
 
 def test_running_rates(spark, matches, timeline):
     sums = {f"{c}_sum_all": per_player(matches, c, "cumsum") for c in form.BASE_COLUMNS}
     rate = {"minutes_mean_all": sums["minutes_sum_all"] / (sums["appearances_sum_all"] + 1)}
-    assert_columns(form.with_running_rates(shuffled(spark, matches), timeline), matches, sums | rate)
+    actual = form.with_running_rates(shuffled(spark, matches), timeline)
+    assert_columns(actual, matches, sums | rate)
 
 
 @pytest.mark.parametrize("halflife", [0.3, 10])

@@ -35,10 +35,10 @@ def test_a_model_cut_from_a_longer_one_equals_one_grown_alone(features):
 
 def test_fits_depend_on_neither_layout_nor_test_targets(features):
     models = {"boosted": BoostedTrees(trees=3, depth=2), "forest": Forest(trees=5)}
-    target = F.when(F.col("gameweek") < FOLD.gameweek, F.col("target")).otherwise(F.col("target") * 9)
+    target = F.expr(f"if(gameweek < {FOLD.gameweek}, target, 9 * target)")
     altered = features.withColumn("target", target).repartition(7)
-    first, second = (walk_forward(rows, models, [FOLD]).drop("target") for rows in (features, altered))
-    assert_same_table(first, second)
+    first, second = (walk_forward(rows, models, [FOLD]) for rows in (features, altered))
+    assert_same_table(first.drop("target"), second.drop("target"))
 
 
 def test_the_forest_has_its_shape_and_stays_within_the_targets(features):
