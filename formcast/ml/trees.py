@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from formcast.ml.base import StoredModel
 from formcast.ml.folds import ALL_ROWS
 from formcast.ml.inputs import InputVector, profiles
 from formcast.schemas import MODEL_INPUTS
@@ -113,6 +115,12 @@ class Forest(_TreeEnsemble):
     def __init__(self, trees: int = 100, depth: int = 3, inputs: Sequence[str] = MODEL_INPUTS):
         super().__init__(trees, depth, inputs)
 
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        # Of very few rows a tree may draw none and then predicts 0, so 0 is made to mean "average".
+        mean = dataset.agg(F.avg("target")).first()[0]
+        centred = super()._fit(dataset.withColumn("target", F.col("target") - mean))
+        return PipelineModel([*centred.stages, Offset(amount=mean)])
+
     def _fills(self, train: DataFrame) -> list[tuple[str, float]]:
         found = profiles(train, [ALL_ROWS], self.inputs)[ALL_ROWS]
         return [(name, profile.mean) for name, profile in found.items()]
@@ -127,6 +135,13 @@ class Forest(_TreeEnsemble):
         )
 
 
+class Offset(StoredModel):
+    """Adds a fixed ``amount`` to the prediction."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("prediction", F.col("prediction") + self.learned["amount"])
+
+
 def first_trees(spark: SparkSession, model: PipelineModel, count: int) -> PipelineModel:
     """A boosted model as it stood after ``count`` trees.
 
@@ -142,7 +157,7 @@ def first_trees(spark: SparkSession, model: PipelineModel, count: int) -> Pipeli
 
 def split_counts(model: PipelineModel) -> dict[str, int]:
     """How often a tree model splits on each input that it uses at all."""
-    vector, ensemble = model.stages
+    vector, ensemble = model.stages[:2]
     used = re.findall(r"If \(feature (\d+) ", ensemble.toDebugString)
     names = vector.names
     return dict(Counter(names[int(index)] for index in used))

@@ -43,7 +43,7 @@ def test_fits_depend_on_neither_layout_nor_test_targets(features):
 
 def test_the_forest_has_its_shape_and_stays_within_the_targets(features):
     (fit,) = fit_models(features, {"rf": Forest()}, [FOLD])
-    forest = fit.model.stages[-1]
+    forest = fit.model.stages[1]
     assert forest.getNumTrees == 100 and forest.totalNumNodes <= 100 * 15
     low, high = features.where(FOLD.train).agg(F.min("target"), F.max("target")).first()
     assert fit.model.transform(features).where(~F.col("prediction").between(low, high)).isEmpty()
