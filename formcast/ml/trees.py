@@ -7,13 +7,13 @@ from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.ml.base import StoredModel
 from formcast.ml.folds import ALL_ROWS
 from formcast.ml.inputs import InputVector, profiles
+from formcast.ml.mllib import GBTRegressor, RandomForestRegressor
 from formcast.schemas import MODEL_INPUTS
 from formcast.sources.scratch import shared_folder
 
@@ -143,16 +143,9 @@ class Offset(StoredModel):
 
 
 def first_trees(spark: SparkSession, model: PipelineModel, count: int) -> PipelineModel:
-    """A boosted model as it stood after ``count`` trees.
-
-    PySpark does not expose the constructor that MLlib has for this, so it is called on the JVM.
-    """
+    """A boosted model as it stood after ``count`` trees."""
     vector, boosted = model.stages
-    whole = boosted._java_obj
-    shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures()
-    )
-    return PipelineModel([vector, GBTRegressionModel(shorter)])
+    return PipelineModel([vector, boosted.first(spark, count)])
 
 
 def split_counts(model: PipelineModel) -> dict[str, int]:

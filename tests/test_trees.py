@@ -23,6 +23,7 @@ def test_each_further_tree_corrects_the_rate_of_the_remaining_error(grid):
     assert error_curve(model, grid) == pytest.approx([1, 0.9, 0.81, 0.729])
     assert error_curve(model, grid.limit(0)) == [None] * 4
     assert split_counts(model) == {"a": 1, "b": 3}
+    assert [tree.depth for tree in model.stages[1].trees] == [1] * 4
 
 
 def test_a_model_cut_from_a_longer_one_equals_one_grown_alone(features):
