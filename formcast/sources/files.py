@@ -5,25 +5,26 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Sorted paths of the folders in ``path`` that are marked complete; ``*`` matches any name."""
-    file_system, pattern = _locate(spark, f"{path}/*/{SUCCESS_MARKER}")
+    file_system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().toString() for marker in markers)

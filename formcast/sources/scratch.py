@@ -2,13 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formcast.session import sql_settings
+from formcast.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Otherwise a shuffle's files stay until the garbage collector happens to find its plan.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made the context's checkpoint folder as well.
@@ -31,16 +39,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     Besides cutting the lineage, this tells the optimiser the true size of the rows, so that it
     broadcasts them when they are small and shuffles them when they are not.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """A function like :func:`materialise` whose tables last only as long as the block.
+
+    They lie in a folder that is made for this block and removed with it. Within the block, each
+    step also gives up its shuffle files as soon as it has ended.
+    """
+    folder = new_folder(spark, "work")
+    try:
+        with sql_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
 
 
 @contextmanager

@@ -24,15 +24,19 @@ def read_table(
     return spark.read.schema(schema or INPUT_TABLES[name]).parquet(table_path(folder, name))
 
 
-def read_fetches(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of landed responses, spread over all cores.
+def spread(table: DataFrame) -> DataFrame:
+    """A table that is costly to parse, dealt over all cores.
 
-    JSON compresses so well that a scan of few splits can hide much parsing. A table that has a
-    split for every core is not shuffled.
+    Text compresses so well that a scan of few splits can hide much work. A table that has a split
+    for every core is not shuffled.
     """
-    fetches = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    return fetches.repartition(cores) if fetches.rdd.getNumPartitions() < cores else fetches
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
+def read_fetches(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of landed responses, spread over all cores."""
+    return spread(read_table(spark, folder, name))
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
