@@ -44,7 +44,8 @@ def _dependence(votes: np.ndarray, masses: np.ndarray) -> np.ndarray:
     sides = np.array([1 - votes, votes], float)
     joint = np.einsum("yn,ani,bnj->yabij", masses, sides, sides, optimize=True) + 1e-12
     apart = joint.sum(axis=1, keepdims=True) * joint.sum(axis=2, keepdims=True)
-    return (joint * np.log(joint * joint.sum(axis=(1, 2), keepdims=True) / apart)).sum(axis=(0, 1, 2))
+    whole = joint.sum(axis=(1, 2), keepdims=True)
+    return (joint * np.log(joint * whole / apart)).sum(axis=(0, 1, 2))
 
 
 def _strongest_forest(gains: np.ndarray, least_gain: float) -> np.ndarray:

@@ -27,30 +27,30 @@ class LinearModel(NamedTuple):
         # and to plan than an expression per weight.
         listed = F.lit(",".join(f"{weight:.9g}" for weight in self.weights.tolist()))
         weights = F.split(listed, ",").cast("array<double>")
-        total = F.aggregate(features, F.lit(0.0), lambda sum_, number: sum_ + weights[number])
-        return self.intercept + value * total
+        return F.aggregate(
+            features,
+            F.lit(0.0),
+            lambda total, number: total + weights[number],
+            lambda total: self.intercept + value * total,
+        )
 
     def probability(self, features: Column, value: Column) -> Column:
         """The chance of label 1."""
-        return _sigmoid(self.margin(features, value))
-
-
-def _sigmoid(margin: Column) -> Column:
-    return 0.5 + 0.5 * F.tanh(0.5 * margin)
+        return 0.5 + 0.5 * F.tanh(0.5 * self.margin(features, value))
 
 
 def _loss_and_gradient(examples: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray]:
     """One pass over the examples; ``point`` holds the weights and then the intercept."""
     model = LinearModel(point[:-1], float(point[-1]))
     scored = examples.withColumn("margin", model.margin(F.col("features"), F.col("value")))
-    margin, label, weight = F.col("margin"), F.col("label"), F.col("weight")
-    loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
-    cells = scored.select("*", F.explode(F.array_append("features", _INTERCEPT)).alias("number"))
-    is_intercept = F.col("number") == _INTERCEPT
-    value = F.when(is_intercept, 1.0).otherwise(F.col("value"))
+    slope = "weight * (0.5 + 0.5 * tanh(0.5 * margin) - label)"
+    loss = "weight * (greatest(margin, 0) + log1p(exp(-abs(margin))) - label * margin)"
+    number = f"explode(array_append(features, {_INTERCEPT})) AS number"
+    cells = scored.selectExpr("features", "value", f"{slope} AS slope", f"{loss} AS loss")
+    cells = cells.selectExpr("*", number)
     sums = cells.groupBy("number").agg(
-        F.sum(weight * (_sigmoid(margin) - label) * value),
-        F.sum(F.when(is_intercept, weight * loss).otherwise(0.0)),
+        F.expr(f"sum(slope * if(number = {_INTERCEPT}, 1, value))"),
+        F.expr(f"sum(if(number = {_INTERCEPT}, loss, 0))"),
     )
     total, gradient = 0.0, np.zeros(len(point))
     for number, slope, own_loss in sums.collect():
@@ -74,7 +74,7 @@ def _direction(gradient: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]
 
 
 def _minimise(objective: Callable, point: np.ndarray, passes: int, tolerance: float) -> np.ndarray:
-    """L-BFGS with backtracking on a strictly convex ``objective``, called ``passes`` times or less."""
+    """L-BFGS with backtracking; ``objective`` gives a strictly convex loss and its gradient."""
     loss, gradient = objective(point)
     history, length = [], 1.0
     for _ in range(passes - 1):

@@ -5,7 +5,7 @@
 2. The votes of the whole corpus are counted by combination. From these counts a generative model
    estimates how accurate the voters are and which of them echo each other.
 3. Its posteriors label a sample of the corpus, and a logistic regression learns these labels from
-   the votes and from terms that no voter need know.
+   the votes and from terms, which no voter need know.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,8 @@ from formcast.llm.columns import whole_text
 from formcast.llm.label_model import LabelModel, fit_label_model
 from formcast.llm.logistic import LinearModel, fit_logistic
 from formcast.llm.samples import first_by_lot, label_per_document, labelled_texts
-from formcast.llm.voters import Voters, term_kinds
+from formcast.llm.shingles import shingle_sets
+from formcast.llm.voters import STEM_LENGTHS, Lexicon, Voters, coded_words
 from formcast.llm.words import chunks, text_function
 from formcast.sources.scratch import Keep, workspace
 
@@ -31,11 +32,16 @@ MAX_TRAINING_ROWS = 20_000
 # The votes are counted by combination, of which there are at most two to this power.
 MAX_VOTERS = 22
 
-# A term is telling if enough toxic documents have it, and few others.
-_LEAST_SUPPORT = 3
-_LEAST_PRECISION = 0.8
+# A term is telling if it is mostly found in toxic documents, and the log likelihood ratio against
+# its being spread like any other word is at least this.
+_LEAST_EVIDENCE = 10
+_LEAST_PRECISION = 0.6
+_SURE_PRECISION = 0.9
 _MAX_TERMS = 4000
 
+# Each induced list votes three times, by ever stricter least hits and least share.
+_STRICTNESS = {"any": (1, 0.0), "some": (2, 0.0015), "many": (2, 0.004)}
+
 _PENALTY = 0.1
 
 
@@ -55,55 +61,67 @@ class ToxicityModel(NamedTuple):
     def score(self, text: str = "text") -> Column:
         """The chance from 0 to 1 that the whole ``text`` is toxic.
 
-        Only the presence of signs counts, so length neither dilutes nor adds to them. A null or
-        empty text scores like any other without a sign.
+        A term counts by its presence, so a long text does not dilute it. A null or empty text
+        scores like any other without a sign.
         """
         return self.classifier.probability(_signs(self.voters, self.vocabulary, text), F.lit(1.0))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a chunk, the documents that have it and the sum of their labels."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word of a chunk, the documents that have it and the sum of their labels."""
     for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
-        labels = rows["label"].to_numpy()
-        for kind in term_kinds(pc.utf8_lower(rows["text"])):
-            terms = pc.dictionary_encode(kind.names)
-            texts, numbers = kind.found(terms.indices.fill_null(-1).to_numpy())
-            toxic = np.bincount(numbers, labels[texts]).astype(float)
-            yield pa.record_batch({"term": terms.dictionary, "n": np.bincount(numbers), "toxic": toxic})
-
-
-def _telling_terms(examples: DataFrame) -> list[str]:
-    """The terms that mark the toxic ``examples``, the one with the best odds first."""
-    counts = examples.select("text", "label").mapInArrow(_count_terms, "term string, n long, toxic double")
-    totals = counts.groupBy("term").agg(F.sum("n").alias("n"), F.round(F.sum("toxic"), 6).alias("toxic"))
-    telling = totals.where(f"n >= {_LEAST_SUPPORT} AND toxic >= {_LEAST_PRECISION} * n")
-    best = telling.orderBy(F.expr("toxic / (n - toxic + 1)").desc(), "term").limit(_MAX_TERMS)
-    return [row.term for row in best.collect()]
-
-
-def _induced_lexicons(examples: DataFrame) -> dict[str, list[str]]:
-    """A lexicon of words, and one for each length of stem, from labelled ``examples``.
-
-    Some rare terms occur only in toxic documents by chance. To leave those out, a term joins its
-    lexicon only if it is the best of its kind in several toxic documents.
-    """
-    terms = _telling_terms(examples)
-    kinds = [f"stems_of_{len(term) - 1}" if term.endswith("*") else "words" for term in terms]
-    found = F.explode(_signs(Voters({}, {}), terms)).alias("number")
-    mentions = examples.where("label > 0.5").select("doc_id", found)
-    kind = F.split(F.lit(" ".join(kinds)), " ")[F.col("number")]
-    nominated = mentions.groupBy("doc_id", kind).agg(F.min("number").alias("number"))
-    lexicons = {}
-    for number, count in sorted(nominated.groupBy("number").count().collect()):
-        if count >= _LEAST_SUPPORT:
-            lexicons.setdefault(f"induced_{kinds[number]}", []).append(terms[number])
-    return dict(sorted(lexicons.items()))
+        words = coded_words(pc.utf8_lower(rows["text"]))
+        texts, numbers = words.found(np.arange(len(words.names)))
+        toxic = np.bincount(numbers, rows["label"].to_numpy()[texts]).astype(float)
+        names = words.names.cast(pa.string())
+        yield pa.record_batch({"word": names, "n": np.bincount(numbers), "toxic": toxic})
+
+
+def _telling_terms(examples: DataFrame) -> dict[str, float]:
+    """The terms that best mark the toxic ``examples``, each with its precision."""
+    base = examples.agg(F.expr("(coalesce(sum(label), 0) + 0.5) / (count(*) + 1)")).first()[0]
+    counts = examples.mapInArrow(_count_words, "word string, n long, toxic double")
+    sums = F.sum("n").alias("n"), F.round(F.sum("toxic"), 6).alias("toxic")
+    stems = (F.expr(f"if(length(word) < {n}, NULL, left(word, {n}) || '*')") for n in STEM_LENGTHS)
+    terms = counts.groupBy("word").agg(*sums).withColumn("term", F.explode(F.array("word", *stems)))
+    totals = terms.dropna().groupBy("term").agg(*sums).withColumn("precision", F.expr("toxic / n"))
+    evidence = F.expr(
+        f"toxic * ln(precision / {base}) + nvl((n - toxic) * ln((1 - precision) / {1 - base}), 0)"
+    )
+    telling = totals.where((F.col("precision") >= _LEAST_PRECISION) & (evidence >= _LEAST_EVIDENCE))
+    best = telling.where(F.col("precision") > base).orderBy(evidence.desc(), "term")
+    return dict(best.select("term", "precision").take(_MAX_TERMS))
+
+
+def _induced_lexicons(examples: DataFrame) -> dict[str, Lexicon]:
+    """Lexicons of the telling words, of the surest of them, and of the telling stems."""
+    precision = _telling_terms(examples)
+    words = [term for term in precision if not term.endswith("*")]
+    lists = {
+        "words": words,
+        "sure_words": [word for word in words if precision[word] >= _SURE_PRECISION],
+        "stems": [term for term in precision if term.endswith("*")],
+    }
+    return {
+        f"{amount}_induced_{kind}": Lexicon(terms, *least)
+        for kind, terms in lists.items()
+        for amount, least in _STRICTNESS.items()
+        if terms
+    }
+
+
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    shingles, offsets = shingle_sets(texts, width=5)
+    firsts = np.append(shingles.view(np.int64), 0)[offsets[:-1]]
+    return pa.array(np.where(np.diff(offsets), firsts, 0))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int, keep: Keep) -> DataFrame:
-    """A sample of labelled texts in which each text counts once, however often it was copied."""
-    texts = labelled_texts(documents, labels, max_rows).groupBy("text")
-    return keep(texts.agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label")))
+    """A sample of labelled texts with one per MinHash, lest copies pass for separate evidence."""
+    sample = labelled_texts(documents, labels, max_rows)
+    alike = sample.withColumn("sketch", text_function(_least_shingles, "long")("text"))
+    first = F.min(F.struct("doc_id", "text", "label")).alias("first")
+    return keep(alike.groupBy("sketch").agg(first).select("first.text", "first.label"))
 
 
 def _vote_matrix(ballots: list[list[int]], n_voters: int) -> np.ndarray:
@@ -128,6 +146,18 @@ def _posterior(model: LabelModel) -> Column:
     return F.arrow_udf(posteriors, "double")("votes")
 
 
+def _lessons(examples: DataFrame, n_voters: int) -> DataFrame:
+    """Weighted rows to fit on, in which every example occurs once with its votes and once without.
+
+    The votes explain the posteriors so well that the terms would otherwise never earn a weight.
+    """
+    views = F.array("signs", F.filter("signs", lambda number: number >= n_voters))
+    alike = examples.withColumn("features", F.explode(views)).groupBy("features")
+    return alike.agg(
+        F.lit(1.0).alias("value"), F.avg("label").alias("label"), F.count("*").alias("weight")
+    )
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame | None = None,
@@ -148,7 +178,7 @@ def fit_toxicity_model(
         voters = voters._replace(lexicons={**voters.lexicons, **induced})
         n_voters = len(voters.names())
         if not 0 < n_voters <= MAX_VOTERS:
-            raise ValueError(f"Need 1 to {MAX_VOTERS} voters, induced ones included, not {n_voters}")
+            raise ValueError(f"Need 1 to {MAX_VOTERS} given and induced voters, not {n_voters}")
 
         ballots = documents.select("doc_id", _signs(voters, []).alias("votes"))
         ballots = keep(ballots.join(label_per_document(labels), "doc_id", "left"))
@@ -157,9 +187,8 @@ def fit_toxicity_model(
         chosen = first_by_lot(ballots.dropna(subset="doc_id"), "doc_id", max_training_rows)
         beliefs = keep(chosen.withColumn("label", F.coalesce("label", _posterior(label_model))))
         examples = _examples(documents, beliefs, max_training_rows, keep)
-        vocabulary = _telling_terms(examples)
-        alike = examples.groupBy(_signs(voters, vocabulary).alias("features")).agg(
-            F.lit(1.0).alias("value"), F.avg("label").alias("label"), F.count("*").alias("weight")
-        )
-        classifier = fit_logistic(keep(alike), n_voters + len(vocabulary), _PENALTY)
+        vocabulary = list(_telling_terms(examples))
+        signs = examples.select(_signs(voters, vocabulary).alias("signs"), "label")
+        lessons = keep(_lessons(signs, n_voters))
+        classifier = fit_logistic(lessons, n_voters + len(vocabulary), _PENALTY)
     return ToxicityModel(voters, label_model, vocabulary, classifier)

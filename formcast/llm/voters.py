@@ -3,6 +3,7 @@
 A *term* is a lower-case word, or a stem such as ``idio*`` that stands for all words it begins.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,8 +15,17 @@ from formcast.llm.words import BARE_WORDS, encoded, split_words
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
+
+class Lexicon(NamedTuple):
+    """Fires if enough words of a text, in number and as a share of all, match one of its terms."""
+
+    terms: Sequence[str]
+    least_hits: int = 1
+    least_share: float = 0.0
+
+
 # Common English abuse, by kind.
-ABUSE_LEXICONS = {
+_ABUSE = {
     "stupidity": ("idiot*", "stupi*", "moron*", "imbec*", "cretin*", "dumbass", "dimwit"),
     "worthlessness": ("loser", "losers", "worthless", "pathetic", "lowlife", "deadbeat"),
     "filth": ("scum*", "trash", "vermin", "disgusting", "filthy", "vile"),
@@ -23,6 +33,10 @@ ABUSE_LEXICONS = {
     "profanity": ("fuck*", "shit*", "asshol*", "bastard*", "bitch*"),
 }
 
+ABUSE_LEXICONS = {kind: Lexicon(terms) for kind, terms in _ABUSE.items()} | {
+    "sustained_abuse": Lexicon(sum(_ABUSE.values(), ()), least_hits=2, least_share=0.002)
+}
+
 # Hostile turns of phrase, in RE2 syntax for lower-case text.
 ABUSE_PATTERNS = {
     "name_calling": r"\byou(?:'re| are)? (?:such an?|nothing but|an? (?:complete|total|utter)) ",
@@ -33,37 +47,41 @@ ABUSE_PATTERNS = {
 }
 
 
-class Terms(NamedTuple):
-    """One kind of term in several texts: word ``w`` of text ``owners[w]`` is ``names[codes[w]]``."""
+class CodedWords(NamedTuple):
+    """The words of several texts: word ``w``, of text ``owners[w]``, is ``names[codes[w]]``."""
 
     names: pa.Array
     codes: np.ndarray
     owners: np.ndarray
 
     def found(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of a text and the number of a name in it; negative numbers are skipped."""
+        """Distinct pairs of a text and the number of a name in it, skipping negative numbers."""
         wanted = np.flatnonzero((numbers >= 0)[self.codes])
         pairs = pc.unique(self.owners[wanted] << 32 | numbers[self.codes[wanted]]).to_numpy()
         return pairs >> 32, pairs & 0xFFFFFFFF
 
+    def matches(self, terms: Sequence[str]) -> Iterator[np.ndarray]:
+        """For whole words and each length of stem, the place in ``terms`` of every name, or -1."""
+        for length in (None, *STEM_LENGTHS):
+            if length is None:
+                names, wanted = self.names, terms
+            else:
+                names = pc.utf8_slice_codeunits(self.names, 0, length)
+                wanted = [term[:length] if term[length:] == "*" else None for term in terms]
+            yield pc.index_in(names, pa.array(wanted, names.type)).fill_null(-1).to_numpy()
+
 
-def term_kinds(lowered: pa.Array) -> Iterator[Terms]:
-    """The words of lower-case texts, then their stems of each length; null where one is too short."""
+def coded_words(lowered: pa.Array) -> CodedWords:
+    """The words of lower-case texts, which end at any ASCII other than letters and digits."""
     words = split_words(encoded(lowered), BARE_WORDS)
-    coded, owners = pc.dictionary_encode(words.strings()), words.owners()
-    names, codes = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
-    yield Terms(names, codes, owners)
-    lengths = pc.utf8_length(names)
-    for length in STEM_LENGTHS:
-        long_enough = pc.if_else(pc.greater_equal(lengths, length), names, None)
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(long_enough, 0, length), "*", "")
-        yield Terms(stems, codes, owners)
+    coded = pc.dictionary_encode(words.strings())
+    return CodedWords(coded.dictionary, coded.indices.to_numpy(), words.owners())
 
 
 class Voters(NamedTuple):
-    """Named ``lexicons``, which fire on any of their terms, and named ``patterns``."""
+    """Named ``lexicons`` and named ``patterns``."""
 
-    lexicons: Mapping[str, Sequence[str]] = ABUSE_LEXICONS
+    lexicons: Mapping[str, Lexicon] = ABUSE_LEXICONS
     patterns: Mapping[str, str] = ABUSE_PATTERNS
 
     def names(self) -> list[str]:
@@ -75,17 +93,26 @@ class Voters(NamedTuple):
 
         The terms of ``vocabulary`` are numbered after the voters.
         """
-        meanings = {term: [len(self.names()) + n] for n, term in enumerate(vocabulary)}
-        for voter, terms in enumerate(self.lexicons.values()):
-            for term in terms:
-                meanings.setdefault(term, []).append(voter)
-        known, numbers = pa.array(list(meanings), pa.string()), list(meanings.values())
-        lowered, signs = pc.utf8_lower(texts), [set() for _ in range(len(texts))]
-        for kind in term_kinds(lowered):
-            places = pc.index_in(kind.names, known).fill_null(-1).to_numpy()
-            for text, place in zip(*kind.found(places), strict=True):
-                signs[text].update(numbers[place])
-        for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
-            for text in np.flatnonzero(pc.match_substring_regex(lowered, pattern)):
-                signs[text].add(voter)
+        lexicons_of = defaultdict(int, dict.fromkeys(vocabulary, 0))
+        for voter, lexicon in enumerate(self.lexicons.values()):
+            for term in lexicon.terms:
+                lexicons_of[term] |= 1 << voter
+        lowered = pc.utf8_lower(texts)
+        words, signs = coded_words(lowered), [set() for _ in range(len(texts))]
+        term_bits, name_bits = np.array([*lexicons_of.values(), 0]), 0
+        for places in words.matches(list(lexicons_of)):
+            name_bits |= term_bits[places]
+            in_vocabulary = np.where(places < len(vocabulary), places, -1)
+            for text, place in zip(*words.found(in_vocabulary), strict=True):
+                signs[text].add(len(self.lexicons) + len(self.patterns) + place)
+
+        listed = np.flatnonzero(name_bits[words.codes])
+        owners, bits = words.owners[listed], name_bits[words.codes[listed]]
+        n_words, votes = np.bincount(words.owners, minlength=len(texts)), []
+        for voter, lexicon in enumerate(self.lexicons.values()):
+            hits = np.bincount(owners, bits >> voter & 1, len(texts))
+            votes.append(hits >= np.maximum(lexicon.least_hits, lexicon.least_share * n_words))
+        votes += [pc.match_substring_regex(lowered, pattern) for pattern in self.patterns.values()]
+        for voter, text in np.argwhere(np.reshape(votes, (len(votes), len(texts)))):
+            signs[text].add(voter)
         return pa.array(map(sorted, signs), pa.list_(pa.int32()))
