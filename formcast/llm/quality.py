@@ -38,11 +38,12 @@ def _byte_statistics(texts: list[bytes]) -> dict[str, np.ndarray]:
     counts = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts]
     counts = np.reshape(counts, (len(texts), 256))
     sizes = counts.sum(axis=1)
-    shares = counts / np.maximum(sizes, 1)[:, None]
-    return {
-        "n_bytes": sizes,
-        "byte_entropy": -(shares * np.log2(np.where(counts, shares, 1))).sum(axis=1),
-        **{f"{name}_share": shares[:, list(own)].sum(axis=1) for name, own in _BYTE_CLASSES.items()},
+    divisor = np.maximum(sizes, 1)
+    shares = counts / divisor[:, None]
+    entropy = -(shares * np.log2(np.where(counts, shares, 1))).sum(axis=1)
+    return {"n_bytes": sizes, "byte_entropy": entropy.round(9)} | {
+        f"{name}_share": counts[:, list(members)].sum(axis=1) / divisor
+        for name, members in _BYTE_CLASSES.items()
     }
 
 
