@@ -5,6 +5,8 @@ tables, where it finds ``labels`` and ``benchmark``. All but the last return row
 unchanged. A null text counts as empty, and no documents in give none out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of whose words a twentieth or more are passages of the benchmark."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return rows_where(docs, lambda rows: with_contamination(rows, benchmark), ~F.col("contaminated"))
+    scanned = partial(with_contamination, benchmark=benchmark)
+    return rows_where(docs, scanned, ~F.col("contaminated"))
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def squeezed_sha256(text: Column) -> Column:
     """The hexadecimal SHA-256 of a non-null ``text`` without its ASCII white space."""
 
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(text).hexdigest() for text in _squeezed(texts)], pa.string())
+        return pa.array([hashlib.sha256(own).hexdigest() for own in _squeezed(texts)], pa.string())
 
     return text_function(digests, "string")(text)
 
@@ -99,7 +99,8 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _named(pieces: DataFrame, keep: Keep) -> DataFrame:
     """``pieces`` with a ``name``: the rank of their content among all distinct contents."""
-    ordered = pieces.repartitionByRange("content", "doc_id", "place").sortWithinPartitions("content")
+    ranges = pieces.repartitionByRange("content", "doc_id", "place")
+    ordered = ranges.sortWithinPartitions("content")
     ranked = keep(ordered.mapInArrow(_rank, _RANKED))
     edges = ranked.where(F.col("edge").isNotNull()).select("task", "rank", "edge").collect()
     first_names, name, previous = {}, -1, None
@@ -115,10 +116,11 @@ def _paired(named: DataFrame) -> DataFrame:
     even = F.col("place") % 2 == 0
     names = F.max(F.when(even, F.col("name"))), F.max(F.when(~even, F.col("name")))
     halved = F.expr("(n_pieces + 1) div 2 AS n_pieces"), F.expr("place div 2 AS place")
-    return named.groupBy(*_TEXT, *halved).agg(
+    pairs = named.groupBy(*_TEXT, *halved).agg(
         F.sum(F.when(even, F.col("n_rows"))).alias("n_rows"),
         F.concat_ws(",", *map(F.hex, names)).cast("binary").alias("content"),
-    ).select(*_TEXT, "n_rows", "n_pieces", "place", "content")
+    )
+    return pairs.select(*_TEXT, "n_rows", "n_pieces", "place", "content")
 
 
 def _identities(documents: DataFrame, block_size: int, keep: Keep) -> DataFrame:

@@ -59,11 +59,10 @@ def _goals(cells: DataFrame, level: str, target: Target, budget: float) -> DataF
     levels = cells.groupBy(level).agg(F.sum("tokens").alias("supply")).where("supply > 0")
     levels = levels.withColumn("share", _share(target, F.col(level))).where("share > 0")
     order = Window.orderBy(F.col("supply") / F.col("share"), level)
-    exhausted = F.sum("supply").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    open_shares = F.sum("share").over(order) - F.col("share")
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    open_shares = F.greatest(F.sum("share").over(everything) - open_shares, "share")
-    rates = levels.withColumn("rate", (budget - F.coalesce(exhausted, F.lit(0.0))) / open_shares)
+    used_supply, used_shares = (F.sum(own).over(order) - F.col(own) for own in ("supply", "share"))
+    open_shares = F.greatest(F.sum("share").over(everything) - used_shares, "share")
+    rates = levels.withColumn("rate", (budget - used_supply) / open_shares)
     goal = F.least("supply", F.col("share") * F.max("rate").over(everything))
     return rates.select(level, goal.alias(f"{level}_goal"))
 

@@ -45,7 +45,9 @@ class PersonalData(NamedTuple):
     patterns: DataFrame
 
 
-def _count_patterns(batches: Iterator[pa.RecordBatch], sieve: Broadcast) -> Iterator[pa.RecordBatch]:
+def _count_patterns(
+    batches: Iterator[pa.RecordBatch], sieve: Broadcast
+) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"][part] for batch in batches for part in chunks(batch["text"])):
         patterns = context_patterns(split_words(encoded(texts), CONTEXT_ALPHABET)).ravel()
         passed = sieve.value[patterns >> 6 & _SIEVE_WORDS - 1] >> (patterns & 63) & 1
@@ -69,7 +71,7 @@ def _occurrences(documents: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _confidence(trust: Column) -> Column:
-    """A pattern's smoothed precision if the trust of its distinct instances adds up to ``trust``."""
+    """A pattern's smoothed precision, given the summed ``trust`` of its distinct instances."""
     ordinary = F.col("n_occurrences") - F.col("n_mentions")
     return trust / (trust + _DOUBT * (F.col("n_instances") - trust) + ordinary + 1)
 
@@ -81,7 +83,8 @@ def _bootstrap(
     trusted = seeds
     for _ in range(steps):
         support = edges.join(trusted, "value").groupBy("pattern").agg(F.sum("trust").alias("trust"))
-        scored = patterns.join(support, "pattern").withColumn("confidence", _confidence(F.col("trust")))
+        confidence = _confidence(F.col("trust"))
+        scored = patterns.join(support, "pattern").withColumn("confidence", confidence)
         confident = keep(scored.where(F.col("confidence") >= least))
         vouched = edges.join(confident, "pattern").select("value", "confidence")
         before = trusted

@@ -57,14 +57,13 @@ def _predictions(documents: DataFrame, held_out: Column, score: Column, least: f
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's chance of being drawn into a balanced mixture, and whether it was."""
     documents = with_topic(read_corpus_table(spark, tables, "documents"))
-    described = documents.select("doc_id", "source", "lang", "topic", word_count().alias("n_tokens"))
+    described = documents.select("doc_id", *MIXTURE_TARGETS, word_count().alias("n_tokens"))
     return with_mixture(materialise(described), MIXTURE_TARGETS, fraction=MIXTURE_FRACTION)
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of each document is benchmark text, from which items, and where."""
+    """How much of each document is benchmark text, and from which items."""
     benchmark = read_corpus_table(spark, tables, "benchmark")
-    places = F.transform("passages", lambda run: F.concat_ws(":", run.start, run.end))
     return with_contamination(_documents(spark, tables), benchmark).select(
         "doc_id",
         "n_words",
@@ -72,11 +71,12 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        F.array_join(places, ",").alias("passages"),
     )
 
 
-def token_length_histogram(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+def token_length_histogram(
+    spark: SparkSession, tables: str, tokenizer: str | None = None
+) -> DataFrame:
     """Documents by token count, with totals, quantiles and what each context limit would keep.
 
     The ``tokenizer`` file defaults to ``TOKENIZER_FILE`` in the folder named by ``TOKENIZER_DIR``.
@@ -133,4 +133,5 @@ def shard_placement(spark: SparkSession, tables: str) -> DataFrame:
     """Write the documents as 64 shards in the shared folder, and list what the files hold."""
     placed = with_shard(read_corpus_table(spark, tables, "documents"), SHARDS)
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
-    return write_shards(placed, new_folder(spark, "shards")).select("doc_id", "slot", "shard", n_bytes)
+    written = write_shards(placed, new_folder(spark, "shards"))
+    return written.select("doc_id", "slot", "shard", n_bytes)

@@ -40,7 +40,8 @@ def _hashed_grams(part: str, length: int, width: int) -> Column:
 def _features(width: int) -> tuple[Column, Column]:
     """The feature numbers of ``host`` and ``path``, and a value that evens out their lengths."""
     grams = (_hashed_grams(part, n, width) for part in ("host", "path") for n in GRAM_LENGTHS)
-    return F.concat(*grams), 1 / F.sqrt(len(GRAM_LENGTHS) * (F.length(F.concat("host", "path")) + 1))
+    about_as_many = len(GRAM_LENGTHS) * (F.length(F.concat("host", "path")) + 1)
+    return F.concat(*grams), 1 / F.sqrt(about_as_many)
 
 
 def fit_url_model(
@@ -63,7 +64,7 @@ def fit_url_model(
 
 
 def _longest_rule(rules: Mapping[str, str]) -> Column:
-    """The ``rule`` that fits ``host`` and ``path`` best, with its ``verdict``; null if none fits."""
+    """The ``rule`` that fits ``host`` and ``path`` best, with its ``verdict``; or null."""
     choices = []
     for rule in sorted(rules, key=lambda rule: (-len(rule), rules[rule] != BLOCK, rule)):
         if rules[rule] not in (ALLOW, BLOCK):
