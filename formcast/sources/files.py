@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -23,6 +25,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def last_to_first(spark: SparkSession, path: str) -> Iterator[str]:
+    """The paths in a folder by falling name; only those that are asked for are fetched."""
+    file_system, pattern = locate(spark, f"{path}/*")
+    entries = file_system.globStatus(pattern) or []
+    return (entries[place].getPath().toString() for place in reversed(range(len(entries))))
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Sorted paths of the folders in ``path`` that are marked complete; ``*`` matches any name."""
     file_system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")

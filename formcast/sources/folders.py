@@ -9,7 +9,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formcast.operators.latest import newest
@@ -18,6 +19,11 @@ from formcast.sources.tables import local_table
 
 Writer = Callable[[str], None]
 
+# A version is rewritten or shuffled only once the changes after it have this share of its size.
+_MERGE_SHARE = 0.25
+
+_BUCKET = "key_bucket"
+
 
 def checked_name(name: str) -> str:
     """``name`` if it can safely stand in a path; an error otherwise."""
@@ -34,23 +40,30 @@ def _attempt(spark: SparkSession, stem: str, write: Writer) -> str:
     return folder
 
 
-def _label(folder: str) -> str:
-    """The name of a folder without the suffix of its attempt."""
-    return folder.rpartition("/")[2].rpartition(".")[0]
+def _covered(folder: str) -> range:
+    """The numbers of the versions that a version's folder stands for, its own being the last."""
+    last, first = re.search(r"version=(\d+)-from-(\d+)[^/]*$", folder).groups()
+    return range(int(first), int(last) + 1)
 
 
 @dataclass(frozen=True)
 class Versions:
-    """Numbered versions with one writer. A full version replaces all those before it."""
+    """Numbered versions with one writer. Each replaces all, the last few, or none of the others."""
 
     spark: SparkSession
     path: str
 
     def live(self) -> list[str]:
-        """The folders of the last full version and of the change sets after it."""
-        folders = files.finished_folders(self.spark, self.path)
-        full = [place for place, folder in enumerate(folders) if _label(folder).endswith("full")]
-        return folders[max(full, default=0) :]
+        """The folders that no later one replaces, oldest first. Replaced ones are not opened."""
+        live = []
+        for folder in files.last_to_first(self.spark, self.path):
+            if live and _covered(folder)[-1] >= _covered(live[0])[0]:
+                continue
+            if files.exists(self.spark, f"{folder}/{files.SUCCESS_MARKER}"):
+                live.insert(0, folder)
+                if 1 in _covered(folder):
+                    break
+        return live
 
     def current(self) -> str:
         """The folder of the last version."""
@@ -60,11 +73,15 @@ class Versions:
 
     def number(self) -> int:
         """The number of the last version, or 0 without one."""
-        return max((int(re.search(r"\d+", _label(name))[0]) for name in self.live()), default=0)
+        return max((_covered(folder)[-1] for folder in self.live()), default=0)
+
+    def add(self, write: Writer, keeping: int = 0) -> str:
+        """Have ``write`` fill the folder of the next version, and return that folder.
 
-    def add(self, write: Writer, full: bool = True) -> str:
-        """Have ``write`` fill the folder of the next version, and return that folder."""
-        label = f"version={self.number() + 1:010d}-{'full' if full else 'changes'}"
+        It replaces all live versions but the first ``keeping``.
+        """
+        numbers = [0, *(_covered(folder)[-1] for folder in self.live())]
+        label = f"version={numbers[-1] + 1:010d}-from-{numbers[keeping] + 1}"
         return _attempt(self.spark, f"{self.path}/{label}", write)
 
 
@@ -75,33 +92,31 @@ class _ParquetFolders:
     schema: StructType
     partition_by: Sequence[str] = ()
 
-    def _writer(self, rows: DataFrame) -> Writer:
-        return rows.select(self.schema.names).write.partitionBy(*self.partition_by).parquet
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], condition: Column | None = None) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        reader = self.spark.read.option("basePath", self.path)
+        if condition is None:
+            return reader.schema(self.schema).parquet(*folders).select(self.schema.names)
+        bucketed = StructType(list(self.schema)).add(_BUCKET, "long")
+        return reader.schema(bucketed).parquet(*folders).where(condition).select(self.schema.names)
 
 
 class AppendLog(_ParquetFolders):
     """A log that keeps every row it is given, and takes each named load once."""
 
-    def _loads(self) -> dict[str, str]:
-        return {_label(folder): folder for folder in files.finished_folders(self.spark, self.path)}
-
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows``, unless a load of this name is in the log already."""
-        label = f"load={checked_name(load)}"
-        if label not in self._loads():
+        folder = f"{self.path}/load={checked_name(load)}"
+        if not files.finished_folders(self.spark, folder):
             # Gives each partition few files, yet lets several tasks share a crowded one.
-            balanced = rows.hint("rebalance", *self.partition_by)
-            _attempt(self.spark, f"{self.path}/{label}", self._writer(balanced))
+            balanced = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
+            writer = balanced.write.partitionBy(*self.partition_by)
+            _attempt(self.spark, f"{folder}/attempt=write", writer.parquet)
 
     def read(self) -> DataFrame:
         """All rows of all loads."""
-        return self._scan(list(self._loads().values()))
+        return self._scan(files.finished_folders(self.spark, f"{self.path}/load=*"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -109,17 +124,32 @@ class KeyedTable(_ParquetFolders):
     """A table with one writer and one row per key: the greatest by the ``recency`` columns.
 
     Since the rows decide who wins, repeated and late upserts change nothing. An upsert writes only
-    its own rows; after ``max_change_sets`` of them, the next one merges all into a full version.
+    its own rows. Beyond ``max_change_sets`` of them, it also takes in the latest versions, as far
+    back as they are of like size; so a row is rewritten a logarithmic number of times.
+
+    With ``buckets``, files are laid out by a hash of the first key, and reading a few keys opens
+    only the files of theirs.
     """
 
     keys: Sequence[str]
     recency: Sequence[str]
+    buckets: int | None = None
     max_change_sets: int = 8
 
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
+    def _bucket(self) -> Column:
+        key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets))
+
+    def _large_versions(self, live: Sequence[str]) -> int:
+        """How many of the first versions each outweigh all later ones by far."""
+        sizes = [files.size(self.spark, folder) for folder in live]
+        outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= _MERGE_SHARE * size)
+        return next(outgrown, len(live) - 1)
+
     def version(self) -> int:
         """The number of upserts completed so far."""
         return self._versions.number()
@@ -127,19 +157,38 @@ class KeyedTable(_ParquetFolders):
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, or let them replace whole older rows of the same key."""
         live = self._versions.live()
-        rows = rows.select(self.schema.names)
-        merge = len(live) > self.max_change_sets
-        if merge:
-            rows = rows.unionByName(self._scan(live))
-        winners = newest(rows, self.keys, self.recency)
-        self._versions.add(self._writer(winners), full=merge or not live)
+        keeping = self._large_versions(live) if len(live) > self.max_change_sets else len(live)
+        rows = rows.select(self.schema.names).unionByName(self._scan(live[keeping:]))
+        winners = newest(rows, self.keys, self.recency).select(self.schema.names)
+        folders = list(self.partition_by)
+        if self.buckets:
+            folders.append(_BUCKET)
+            winners = winners.withColumn(_BUCKET, self._bucket()).hint("rebalance", *folders)
+        self._versions.add(winners.write.partitionBy(*folders).parquet, keeping)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those found in ``matching``, some key columns, if it is given."""
+        """The current rows; only those found in ``matching``, some key columns, if it is given.
+
+        Of a first version that is much larger than its changes, only changed keys are shuffled.
+        """
+        wanted = None
+        if matching is not None and self.buckets and self.keys[0] in matching.columns:
+            buckets = matching.select(self._bucket()).distinct().collect()
+            wanted = F.col(_BUCKET).isin([bucket for (bucket,) in buckets])
+
+        def scan(folders: Sequence[str]) -> DataFrame:
+            rows = self._scan(folders, wanted)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return newest(rows, self.keys, self.recency).select(self.schema.names)
+
         live = self._versions.live()
-        rows = self._scan(live)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(live) > 1:
-            rows = newest(rows, self.keys, self.recency)
-        return rows.select(self.schema.names)
+        if len(live) <= 1:
+            return scan(live)
+        if matching is not None or self._large_versions(live) == 0:
+            return merged(scan(live))
+        base, changes = scan(live[:1]), scan(live[1:])
+        changed = [base[key].eqNullSafe(changes[key]) for key in self.keys]
+        contested = base.join(changes, changed, "left_semi").unionByName(changes)
+        return base.join(changes, changed, "left_anti").unionByName(merged(contested))

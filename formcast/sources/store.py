@@ -26,17 +26,15 @@ from formcast.sources.tables import local_table
 
 _LOG = logging.getLogger(__name__)
 
-# A row has a ``fetch_id`` if it came from a landed response and none if it was taken over from an
-# earlier table. Nulls order first, so at equal times a response beats a row taken over.
-DOCUMENT_RECENCY = ("retrieval_date", "fetch_id", "doc_id")
-ENTRY_RECENCY = ("retrieval_date", "fetch_id", "entry_index")
-
-_ENTRY_ORIGIN = (
-    RETRIEVAL_DATE + fields(LongType(), "fetch_id") + fields(IntegerType(), "entry_index")
-)
-STORED_DOCUMENT = StructType(
-    fields(LongType(), "player_id fetch_id doc_id") + RETRIEVAL_DATE + HISTORY
-)
+# A landed response has a ``fetch_id`` or a ``file_name``; a row taken over from an earlier table
+# has neither. Nulls order first, so at equal times a response beats a row taken over.
+RESPONSE_RECENCY = ("retrieval_date", "fetch_id", "file_name")
+DOCUMENT_RECENCY = (*RESPONSE_RECENCY, "doc_id")
+ENTRY_RECENCY = (*RESPONSE_RECENCY, "entry_index")
+
+ORIGIN = RETRIEVAL_DATE + fields(LongType(), "fetch_id") + fields(StringType(), "file_name")
+_ENTRY_ORIGIN = ORIGIN + fields(IntegerType(), "entry_index")
+STORED_DOCUMENT = StructType(fields(LongType(), "player_id doc_id") + ORIGIN + HISTORY)
 STORED_ENTRY = StructType(
     fields(StringType(), "shelf collection")
     + fields(LongType(), "id")
@@ -46,16 +44,16 @@ STORED_ENTRY = StructType(
 STORED_PLAYER = StructType(PLAYER.fields + _ENTRY_ORIGIN)
 LOGGED_DOCUMENT = StructType(STORED_DOCUMENT.fields + fields(DateType(), "retrieval_day"))
 LOGGED_CATALOGUE = StructType(
-    fields(LongType(), "fetch_id snapshot_id")
-    + RETRIEVAL_DATE
+    fields(LongType(), "snapshot_id")
+    + ORIGIN
     + CATALOGUE_LISTS
     + fields(StringType(), "body")
     + fields(DateType(), "retrieval_day")
 )
 REJECT = StructType(
     fields(StringType(), "source")
-    + fields(LongType(), "fetch_id player_id")
-    + RETRIEVAL_DATE
+    + fields(LongType(), "player_id")
+    + ORIGIN
     + fields(StringType(), "reason collection")
     + fields(IntegerType(), "entry_index")
     + fields(StringType(), "body")
@@ -87,6 +85,7 @@ class Store:
         keys: Sequence[str],
         recency: Sequence[str],
         partition_by: Sequence[str] = (),
+        buckets: int | None = None,
     ) -> KeyedTable:
         """A table that is maintained by upserts."""
         return KeyedTable(
@@ -96,6 +95,7 @@ class Store:
             keys=keys,
             recency=recency,
             partition_by=partition_by,
+            buckets=buckets,
         )
 
     def log(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> AppendLog:
@@ -146,6 +146,10 @@ class Store:
         """The folder with the current files of a published table, export, model or prediction."""
         return self._published(name).current()
 
+    def version(self, name: str) -> int:
+        """How often ``name`` has been published."""
+        return self._published(name).number()
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a Parquet table that replaces the previous one, and return it as written."""
         folder = self._published(name).add(rows.write.parquet)
@@ -191,15 +195,21 @@ class Store:
         folder = self.location(f"models/{_output(name, gameweek)}")
         return DefaultParamsReader.loadParamsInstance(folder, self.spark)
 
+    def _marker(self, step: str) -> str:
+        return self.path(f"runs/{step}.done")
+
+    def is_done(self, step: str) -> bool:
+        """Whether :meth:`run_once` has finished a step of this name in this store."""
+        return exists(self.spark, self._marker(step))
+
     def run_once(self, step: str, work: Callable[[], object]) -> None:
         """Do ``work`` unless a step of this name has been finished in this store before."""
-        marker = self.path(f"runs/{step}.done")
-        if exists(self.spark, marker):
+        if self.is_done(step):
             _LOG.info("%s is done already", step)
             return
         _LOG.info("Starting %s", step)
         work()
-        touch(self.spark, marker)
+        touch(self.spark, self._marker(step))
 
 
 def _output(model: str, gameweek: int) -> str:

@@ -1,7 +1,7 @@
 """Totals that stay right while newer rows replace older ones.
 
 A streaming aggregate cannot take back what a replaced row added. These jobs keep the rows that
-count in a narrow table, and each batch shuffles only the players it touches.
+count in a narrow table, and each batch reads only the buckets of the players it touches.
 """
 
 from collections.abc import Sequence
@@ -29,17 +29,21 @@ from formcast.streaming.feeds import start_job
 
 EXPLORER_METRICS = ("minutes", "total_points", "goals_scored", "assists")
 
+STATE_BUCKETS = 16
+
 SCORING_DOCUMENT = with_history_of(PLAYER_DOCUMENT, SCORING_FIELDS)
 
 
 class PlayerTotals:
     """Each player's number of matches and sums of ``metrics``, from a stream of flat match rows."""
 
-    def __init__(self, store: Store, metrics: Sequence[str] = EXPLORER_METRICS):
+    def __init__(
+        self, store: Store, metrics: Sequence[str] = EXPLORER_METRICS, buckets: int = STATE_BUCKETS
+    ):
         self._store, self._metrics = store, metrics
         self.input_schema = subset(MATCH_ROW, [*MATCH_KEY, *MATCH_RECENCY, *metrics])
         self._matches = store.keyed_table(
-            "player_totals/matches", self.input_schema, MATCH_KEY, MATCH_RECENCY
+            "player_totals/matches", self.input_schema, MATCH_KEY, MATCH_RECENCY, buckets=buckets
         )
         columns = fields(LongType(), "element matches") + subset(MATCH_ROW, metrics).fields
         self._totals = _totals_table(store, "player_totals/totals", columns, ["element"])
@@ -69,12 +73,12 @@ class TeamTotals:
     _KEYS = ("team_code", "gameweek")
     _SUMS = ("entries", "appearances", "scores", "total_points")
 
-    def __init__(self, store: Store, players: DataFrame):
+    def __init__(self, store: Store, players: DataFrame, buckets: int = STATE_BUCKETS):
         self._store = store
         self._clubs = players.select(F.col("id").alias("player_id"), "team_code")
         counted = StructType(SCORING_DOCUMENT.fields + fields(LongType(), "team_code"))
         self._counted = store.keyed_table(
-            "team_totals/counted", counted, ["player_id"], LOG_RECENCY
+            "team_totals/counted", counted, ["player_id"], LOG_RECENCY, buckets=buckets
         )
         columns = fields(LongType(), " ".join(self._KEYS + self._SUMS))
         self._totals = _totals_table(store, "team_totals/totals", columns, self._KEYS)

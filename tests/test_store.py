@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from formcast.sources.scratch import CHECKPOINT_SETTING, materialise, shared_folder
+from formcast.sources.scratch import CHECKPOINT_SETTING, materialise, shared_folder, workspace
 from formcast.sources.tables import collect_at_most, local_table
 from tests.comparing import assert_same_table, rows_of
 from tests.league import NAMES
@@ -44,11 +44,36 @@ def test_change_sets_are_merged_before_they_pile_up(keyed, rows):
     assert len({Path(name).parent for name in keyed.read().inputFiles()}) == 2
 
 
+def test_small_upserts_never_rewrite_a_large_base(spark, keyed, rows):
+    keyed.upsert(spark.range(20_000).selectExpr("id", "5L AS time", "sha(string(id)) AS value"))
+    base = set(keyed.read().inputFiles())
+    for time in range(20):
+        keyed.upsert(rows((time, time + 6 * (time > 2), "changed")))
+    current = keyed.read()
+    assert base < set(current.inputFiles())
+    assert len({Path(name).parent for name in current.inputFiles()}) <= 1 + keyed.max_change_sets
+    assert spark.read.parquet(keyed.path).count() < 20_000 + 60
+    assert current.count() == 20_000
+    assert rows_of(current.where("value = 'changed'"), "id") == [(key,) for key in range(3, 20)]
+
+
+def test_reading_a_key_opens_only_its_bucket(keyed, rows):
+    keyed = replace(keyed, buckets=4)
+    keyed.upsert(rows(*[(key, 1, "old") for key in range(40)]))
+    keyed.upsert(rows((7, 2, "new")))
+    assert keyed.read().count() == 40
+    (own,) = Path(keyed.path).glob("version=*2-from-2*/key_bucket=*")
+    for file in Path(keyed.path).glob("*/*/*.parquet"):
+        if file.parent.name != own.name:
+            file.write_text("spoilt on purpose, so that opening it fails")
+    assert rows_of(keyed.read(rows((7, 0, "")).select("id"))) == [(7, 2, "new")]
+
+
 def test_a_write_without_its_success_marker_does_not_count(keyed, rows):
     keyed.upsert(rows((1, 1, "whole")))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     half = rows((1, 9, "half")).write.options(**unmarked)
-    half.parquet(f"{keyed.path}/version=0000000002-changes.stopped")
+    half.parquet(f"{keyed.path}/version=0000000002-from-2.stopped")
     keyed.upsert(rows((2, 1, "whole")))
     assert rows_of(keyed.read(), "value") == [("whole",), ("whole",)]
 
@@ -109,6 +134,15 @@ def test_scratch_tables_go_to_the_configured_folder(spark, rows):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in name for name in files)
 
 
+def test_a_workspace_removes_its_own_tables_and_restores_the_session(spark, rows):
+    lasting, settings = materialise(rows((1, 1, "x"))), spark.conf.getAll
+    before = set(Path(shared_folder(spark)).iterdir())
+    with pytest.raises(InterruptedError), workspace(spark) as keep:
+        assert rows_of(keep(lasting)) == [(1, 1, "x")]
+        raise InterruptedError
+    assert set(Path(shared_folder(spark)).iterdir()) == before and spark.conf.getAll == settings
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
