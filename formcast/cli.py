@@ -22,7 +22,7 @@ from formcast.queries import (
     streams,
 )
 from formcast.session import start_session
-from formcast.sources.landing import read_catalogue_files, read_player_files
+from formcast.sources.landing import catalogue_files, player_files, read_files
 from formcast.sources.store import Store
 
 QUERY_MODULES = (
@@ -103,8 +103,8 @@ def _run_weekly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.tables:
         delivery = read_delivery(spark, options.tables, options.take_over)
     else:
-        pages = read_catalogue_files(spark, options.files)
-        delivery = Delivery(pages, read_player_files(spark, options.files))
+        files = read_files(spark, options.files)
+        delivery = Delivery(catalogue_files(files), player_files(files))
     models = standard_models().only(*(options.models or standard_models()))
     return run_week(Store(spark, options.store), delivery, options.run, models)
 

@@ -27,6 +27,7 @@ TARGETS = {
     "opponent_team": "target_team",
 }
 SCORING_FIELDS = ("minutes", "total_points")
+PLAYER_DETAILS = ("team_code", "web_name", "element_type")
 
 # All entries of a player come out of one row, so they always fit the task that held it.
 ENTRY_TIMELINE = Timeline("id", "gameweek", span=math.inf)
@@ -87,7 +88,7 @@ def gameweek_entries(documents: DataFrame, players: DataFrame | None = None) ->
     They are joined to whole documents, before those multiply into entries.
     """
     documents = documents.select(F.col("player_id").alias("id"), "history")
-    details = [] if players is None else ["team_code", "web_name", "element_type"]
+    details = () if players is None else PLAYER_DETAILS
     if players is not None:
         documents = documents.join(players.select("id", *details), "id", "left")
     names = entry_fields(documents)

@@ -24,7 +24,7 @@ from formcast.operators.group_rates import (
 from formcast.operators.timeline import Timeline
 from formcast.schemas import FEATURES
 from formcast.session import run_together
-from formcast.sources.scratch import materialise
+from formcast.sources.scratch import Keep, materialise, workspace
 from formcast.sources.store import Store
 
 FEATURE_TABLE = "features"
@@ -40,6 +40,7 @@ def scoring_rates(documents: DataFrame, players: DataFrame | None = None) -> Dat
 
 def fixture_entries(documents: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Entries with the next opponent and venue, also where that match is still to be played."""
+    documents = materialise(documents)
     entries = gameweek_entries(documents, players)
     return with_next_fixture(entries, teams, overall_last_gameweek(documents))
 
@@ -63,22 +64,25 @@ def _with_player_form(entries: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def build_features(
+def written_sources(
+    documents: DataFrame, players: DataFrame, keep: Keep = materialise
+) -> tuple[DataFrame, DataFrame]:
+    """The documents, written once and dealt by player, and their written :func:`season_totals`.
+
+    Choosing the documents from a log is costly, and both the totals and the features read them.
+    """
+    documents = keep(documents.select("player_id", "history"))
+    return documents.repartition("player_id"), keep(season_totals(documents, players))
+
+
+def _features(
     documents: DataFrame,
+    totals: DataFrame,
     players: DataFrame,
     teams: DataFrame,
-    totals: DataFrame | None = None,
     carry_across_groups: bool = False,
 ) -> DataFrame:
-    """The 42 feature columns, from one document per player.
-
-    ``totals`` are the written :func:`season_totals`, if the caller has them already. They are
-    worked out first, because they also tell the length of the season and how small the rates to
-    be joined are. ``carry_across_groups`` gives the legacy club rates.
-    """
-    documents = with_history_fields(documents, form.MATCH_FIELDS)
-    if totals is None:
-        totals = materialise(season_totals(documents, players))
+    """The ``totals`` also tell the length of the season, and how small the joined rates are."""
     first, last = totals.agg(F.min("gameweek"), F.max("gameweek")).first()
     timeline = replace(ENTRY_TIMELINE, longest=0 if last is None else last - first + 1)
     entries = gameweek_entries(documents, players)
@@ -87,6 +91,17 @@ def build_features(
     return conform(rows, FEATURES)
 
 
+def build_features(
+    documents: DataFrame, players: DataFrame, teams: DataFrame, carry_across_groups: bool = False
+) -> DataFrame:
+    """The 42 feature columns, from one document per player.
+
+    ``carry_across_groups`` gives the legacy club rates.
+    """
+    sources = written_sources(with_history_fields(documents, form.MATCH_FIELDS), players)
+    return _features(*sources, players, teams, carry_across_groups)
+
+
 def by_gameweek(features: DataFrame) -> DataFrame:
     """Order the rows of each file, so that a fold's scan can skip the other gameweeks' pages."""
     return features.sortWithinPartitions("gameweek")
@@ -96,14 +111,15 @@ def publish_features(
     store: Store, documents: DataFrame, players: DataFrame, teams: DataFrame
 ) -> DataFrame:
     """Replace the store's feature table and export the totals of the position groups."""
-    documents = with_history_fields(documents, form.MATCH_FIELDS)
-    totals = materialise(season_totals(documents, players))
+    with workspace(store.spark) as keep:
+        documents = with_history_fields(documents, form.MATCH_FIELDS)
+        documents, totals = written_sources(documents, players, keep)
 
-    def write_features() -> DataFrame:
-        features = build_features(documents, players, teams, totals)
-        return store.write_table(FEATURE_TABLE, by_gameweek(features))
+        def write_features() -> DataFrame:
+            features = _features(documents, totals, players, teams)
+            return store.write_table(FEATURE_TABLE, by_gameweek(features))
 
-    def export_totals() -> None:
-        store.export(TOTALS_EXPORT, group_totals(totals, TEAM_POSITION))
+        def export_totals() -> None:
+            store.export(TOTALS_EXPORT, group_totals(totals, TEAM_POSITION))
 
-    return run_together(store.spark, [write_features, export_totals])[0]
+        return run_together(store.spark, [write_features, export_totals])[0]

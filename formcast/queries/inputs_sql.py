@@ -218,8 +218,9 @@ def json_scalar(entry: str, key: str, kind: str) -> str:
 
 
 def json_fraction(entry: str, key: str) -> str:
-    """A member of a JSON object if it is a number, quoted or not."""
-    return f"nullif(try_cast({entry} ->> '$.{key}' AS DOUBLE), 'NaN')"
+    """A member of a JSON object if it is a finite number, quoted or not."""
+    number = f"try_cast({entry} ->> '$.{key}' AS DOUBLE)"
+    return f"if(isfinite({number}), {number}, NULL)"
 
 
 def objects_of(table: str) -> str:

@@ -12,14 +12,6 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 24
 
-SQL_DEFAULTS = {
-    # JSON allows a key twice in an object, and the last one counts. Spark would reject the text.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # A megabyte of shuffled documents unfolds into some 70,000 feature rows. With Spark's floor of
-    # that size, a small input would leave most cores idle. Large inputs are not affected.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
-
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the command line and tests; without ``master`` the launcher's one applies."""
@@ -30,17 +22,21 @@ def start_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.enabled": "false",
         # Recording the Python line of every expression costs a second per wide plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A megabyte of shuffled documents unfolds into some 70,000 feature rows. With Spark's floor
+        # of that size, a small input would leave most cores idle. Large inputs are not affected.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
-    spark = builder.config(map=defaults | (settings or {})).getOrCreate()
-    apply_defaults(spark)
-    return spark
+    return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Give a session those of the ``SQL_DEFAULTS`` that its owner has not set."""
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count, unless the session's owner has decided otherwise.
+
+    JSON allows this and Spark would reject the text. Its parser offers no option but the session's.
+    """
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")
 
 
 @contextmanager

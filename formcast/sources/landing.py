@@ -1,16 +1,29 @@
 """Responses that a downloader left as files, one response to a file.
 
-A player response is named ``player_<id>_<time>.json`` and a catalogue page
-``catalogue_<page>_<time>.json``, where the time of retrieval reads like ``20260428T063000``. Both
-readers give the columns of the fetch tables, so the ingest jobs take files and tables alike.
+A player response is named ``player_<id>.<time>.json`` and a catalogue page
+``catalogue_<page>.<time>.json``. The time of retrieval reads like ``2026.4.28.063000``, or like
+``2026.4.28`` for midnight. Every file gives a row of ``file_name``, ``player_id``,
+``retrieval_date`` and ``body``. One with any other name gets no time, for which the ingest jobs
+quarantine it.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-_FILE_NAME = r"^[a-z]+_(\d+)_(\d{8}T\d{6})\.json$"
-_TIME_FORMAT = "yyyyMMdd'T'HHmmss"
+from formcast.sources.files import locate
+from formcast.sources.tables import local_table
+
+# A stream's batch is parsed into the executors' cache, so a long backlog is taken in pieces.
+MAX_BATCH_BYTES = 16 << 30
+
+_FILE = "path string, modificationTime timestamp, length long, content binary"
+_FILE_NAME = (
+    r"\A(player|catalogue)_([0-9]+)\.([0-9]{4})\.([0-9][0-9]?)\.([0-9][0-9]?)"
+    r"(?:\.([0-2][0-9])([0-5][0-9])([0-5][0-9]))?\.json\z"
+)
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
@@ -18,39 +31,61 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def _read_files(spark: SparkSession, folder: str, kind: str, streaming: bool) -> DataFrame:
-    reader = stream_reader(spark) if streaming else spark.read
-    texts = reader.text(
-        folder, wholetext=True, pathGlobFilter=f"{kind}_*.json", recursiveFileLookup=True
-    )
-    name = F.col("_metadata.file_name")
-    time = F.regexp_extract(name, _FILE_NAME, 2)
-    stamped = texts.select(
-        name.alias("file_name"),
-        F.regexp_extract(name, _FILE_NAME, 1).try_cast("long").alias("number"),
-        F.when(time != "", F.to_timestamp_ntz(time, F.lit(_TIME_FORMAT))).alias("retrieval_date"),
-        F.col("value").alias("body"),
+def stamped(files: DataFrame) -> DataFrame:
+    """Rows of a ``file_name`` and a ``body``, with the player and the time that the name tells."""
+    kind, number, *moment = (F.regexp_extract("file_name", _FILE_NAME, n) for n in range(1, 9))
+    number = number.try_cast("long")
+    time = F.try_make_timestamp_ntz(*(F.zeroifnull(part.try_cast("int")) for part in moment))
+    return files.select(
+        "file_name",
+        F.when((kind == "player") & time.isNotNull(), number).alias("player_id"),
+        F.when(number.isNotNull(), time).alias("retrieval_date"),
+        "body",
     )
-    return stamped.where(F.col("number").isNotNull())
 
 
-def read_player_files(
-    spark: SparkSession, folder: str, max_id: int | None = None, streaming: bool = False
-) -> DataFrame:
-    """Player responses below ``folder``, of all players or of those with ids up to ``max_id``."""
-    fetches = _read_files(spark, folder, "player", streaming).select(
-        F.xxhash64("file_name").alias("fetch_id"),
-        F.col("number").alias("player_id"),
-        "retrieval_date",
-        "body",
-    )
-    return fetches if max_id is None else fetches.where(F.col("player_id") <= max_id)
+def _contents(reader, folder: str) -> DataFrame:
+    files = reader.format("binaryFile").schema(_FILE).load(folder, recursiveFileLookup=True)
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return files.select(name, F.col("content").cast("string").alias("body"))
 
 
-def read_catalogue_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Catalogue pages below ``folder``. Within one download, a later page has the greater id."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", epoch, F.col("retrieval_date"))
-    return _read_files(spark, folder, "catalogue", streaming).select(
-        (F.shiftleft(seconds, 30) + F.col("number")).alias("fetch_id"), "retrieval_date", "body"
-    )
+def _skipped(contents: DataFrame, folder: str) -> DataFrame:
+    spark = contents.sparkSession
+    file_system, pattern = locate(spark, f"{folder}/[._]*")
+    hidden = [entry for entry in file_system.globStatus(pattern) or [] if entry.isFile()]
+    names = [entry.getPath().getName() for entry in hidden]
+    names += [unquote(uri.rpartition("/")[2]) for uri in contents.inputFiles()]
+    listed = local_table(spark, zip(names), "file_name string")
+    return listed.exceptAll(contents.select("file_name")).withColumn("body", F.lit(""))
+
+
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's readers pass over, with an empty body.
+
+    Those are the ones of zero bytes, and those in ``folder`` itself that begin with ``.`` or ``_``.
+    """
+    return stamped(_skipped(_contents(spark.read, folder), folder))
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below ``folder``."""
+    contents = _contents(spark.read, folder)
+    return stamped(contents.unionByName(_skipped(contents, folder)))
+
+
+def watch_files(spark: SparkSession, folder: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The files that lie or land below ``folder`` as a stream, less :func:`skipped_files`."""
+    reader = stream_reader(spark).option("maxBytesPerTrigger", batch_bytes)
+    return stamped(_contents(reader, folder))
+
+
+def catalogue_files(files: DataFrame) -> DataFrame:
+    """The files whose name begins like that of a catalogue page."""
+    return files.where(F.col("file_name").startswith("catalogue_")).drop("player_id")
+
+
+def player_files(files: DataFrame, max_id: int | None = None) -> DataFrame:
+    """All other files, misnamed ones included; with ``max_id``, none of a player beyond it."""
+    others = files.where(~F.col("file_name").startswith("catalogue_"))
+    return others if max_id is None else others.where(f"nvl(player_id <= {max_id:d}, true)")

@@ -8,7 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formcast.schemas import INPUT_TABLES
-from formcast.session import apply_defaults
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,7 +19,6 @@ def read_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
     """An input table with its declared schema, or with only the fields of a narrower one."""
-    apply_defaults(spark)
     return spark.read.schema(schema or INPUT_TABLES[name]).parquet(table_path(folder, name))
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from formcast.sources.landing import stream_reader
+from formcast.sources.files import size
+from formcast.sources.landing import MAX_BATCH_BYTES, stream_reader
 from formcast.sources.scratch import new_folder
 from formcast.sources.store import Store
 
@@ -32,9 +33,11 @@ def replay_table(
 ) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` batches, to backfill a store.
 
-    A stream advances by whole files. A table of enough files is read in place; one of fewer is
-    first copied, row for row, into more files in the scratch folder.
+    A large table gets more, to keep them near ``MAX_BATCH_BYTES``. A stream advances by whole
+    files. A table of enough files is read in place; one of fewer is first copied, row for row, into
+    more files in the scratch folder.
     """
+    batches = max(batches, math.ceil(size(spark, path) / MAX_BATCH_BYTES))
     table = spark.read.schema(schema).parquet(path)
     files = len(table.inputFiles())
     if files < batches:

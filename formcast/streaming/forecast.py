@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StructType
 
+from formcast.operators.cleaning import conform
 from formcast.operators.documents import SCORING_FIELDS
 from formcast.operators.form import with_closing_rate
 from formcast.operators.responses import parse_player_responses
 from formcast.plans.ingest import PLAYER_SOURCE, route
-from formcast.schemas import MATCH_ENTRY, RETRIEVAL_DATE, fields, subset
-from formcast.sources.store import Store
+from formcast.schemas import MATCH_ENTRY, fields, subset
+from formcast.sources.store import ORIGIN, RESPONSE_RECENCY, Store
 from formcast.streaming.feeds import start_job
 
 _PREDICTION = StructType(
-    fields(LongType(), "player_id fetch_id") + RETRIEVAL_DATE + fields(DoubleType(), "prediction")
+    fields(LongType(), "player_id") + ORIGIN + fields(DoubleType(), "prediction")
 )
 
 
@@ -28,7 +29,7 @@ class LiveForecast:
     def __init__(self, store: Store, model: Model):
         self._store, self._model = store, model
         self._latest = store.keyed_table(
-            "live_predictions", _PREDICTION, ["player_id"], ["retrieval_date", "fetch_id"]
+            "live_predictions", _PREDICTION, ["player_id"], RESPONSE_RECENCY
         )
 
     def follow(self, fetches: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -39,7 +40,8 @@ class LiveForecast:
         """Score one batch at the last entry of every response, and quarantine the invalid ones."""
 
         def score(documents: DataFrame) -> None:
-            self._latest.upsert(self._model.transform(with_closing_rate(documents)))
+            scored = self._model.transform(with_closing_rate(documents))
+            self._latest.upsert(conform(scored, _PREDICTION))
 
         parsed = parse_player_responses(fetches, subset(MATCH_ENTRY, SCORING_FIELDS))
         route(self._store, parsed, PLAYER_SOURCE, load, score)

@@ -7,12 +7,20 @@ drop nothing for being late. See :func:`~formcast.streaming.feeds.start_job` for
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formcast.operators.cleaning import conform
+from formcast.operators.documents import PLAYER_DETAILS
 from formcast.operators.form import MATCH_FIELDS
 from formcast.plans.features import FEATURE_TABLE, publish_features
-from formcast.plans.ingest import append_documents, upsert_collections, upsert_documents
+from formcast.plans.ingest import (
+    append_documents,
+    upsert_collections,
+    upsert_documents,
+    upsert_files,
+)
+from formcast.sources.landing import skipped_files, watch_files
 from formcast.sources.store import STORED_DOCUMENT, Store
 from formcast.streaming.feeds import start_job
 
@@ -31,6 +39,20 @@ def follow_responses(
     return start_job(store, "responses", fetches, partial(upsert_documents, store), interval)
 
 
+def follow_files(store: Store, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the store's collections and documents current from a folder of response files.
+
+    A stream gives no row for an empty or hidden file, so each batch looks for new ones of those.
+    """
+
+    def upsert(files: DataFrame, load: str) -> None:
+        known = store.quarantine.read().select("file_name")
+        skipped = skipped_files(store.spark, folder).join(known, "file_name", "left_anti")
+        upsert_files(store, files.unionByName(skipped), load)
+
+    return start_job(store, "files", watch_files(store.spark, folder), upsert, interval)
+
+
 def follow_documents(store: Store, log: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the store's documents current from a stream of documents that are parsed already."""
 
@@ -45,6 +67,12 @@ def log_responses(store: Store, fetches: DataFrame, interval: str | None = None)
     return start_job(store, "document_log", fetches, partial(append_documents, store), interval)
 
 
+def _fingerprint(rows: DataFrame) -> int:
+    """A number that changes with any value in ``rows``, but not with their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+    return int(rows.agg(F.sum(row_hash)).first()[0] or 0)
+
+
 def refresh_features(
     store: Store,
     fetches: DataFrame,
@@ -56,13 +84,20 @@ def refresh_features(
 
     An empty store first takes over the ``stored`` documents. One new document moves the rates of a
     whole club, so the features are rebuilt in full, but only once all batches are in, and only if
-    they were not built from this very version of the documents.
+    they were not built from this very version of the documents and these very players and teams.
     """
     if stored is not None and store.documents.version() == 0:
         store.documents.upsert(conform(stored, STORED_DOCUMENT))
     follow_responses(store, fetches).awaitTermination()
-    store.run_once(
-        f"refresh/features_{store.documents.version()}",
-        lambda: publish_features(store, store.read_documents(MATCH_FIELDS), players, teams),
-    )
+    catalogue = _fingerprint(players.select("id", *PLAYER_DETAILS)), _fingerprint(teams)
+    inputs = "_".join(map(str, [store.documents.version(), *catalogue]))
+
+    def marker(features_version: int) -> str:
+        return f"refresh/features_{features_version}_of_{inputs}"
+
+    current = store.version(FEATURE_TABLE)
+    if not store.is_done(marker(current)):
+        documents = store.read_documents(MATCH_FIELDS)
+        rebuild = partial(publish_features, store, documents, players, teams)
+        store.run_once(marker(current + 1), rebuild)
     return store.read_table(FEATURE_TABLE)

@@ -213,6 +213,7 @@ def awkward_league(seed: int = 11) -> dict[str, list[dict]]:
     contents = [
         *({"elements": _as_published(league.listings(), "form"), "round": 3} for _ in range(9)),
         {"elements": [*odd_entries, {"id": 2, "total_points": "3"}], "teams": teams[:2]},
+        {"elements": [{"id": 501, "total_points": 3.0, "form": "inf", "web_name": {"a": 1}}]},
         {"round-list": [{"id": 1, "name": "a"}, {"id": 1, "name": "b"}], "phases": []},
         {"": [{"id": 1}], "a/b=c": [{"id": 1}], "Elements": [{"id": 1, "name": "upper case"}]},
         *BROKEN_BODIES,

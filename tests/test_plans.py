@@ -32,7 +32,7 @@ def test_features_stay_in_the_jvm_and_shuffle_players_once(spark, season_tables,
     text = plan(build_features(*feature_sources(spark, season_tables)))
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", text)
     assert len(re.findall(r"hashpartitioning\((player_)?id#", text)) == 1
-    assert "goals_scored" not in text
+    assert "goals_scored" not in text and "player_data" not in text
 
 
 def test_a_much_polled_player_is_reduced_before_the_shuffle(spark, season_tables, plan):

@@ -16,7 +16,7 @@ from formcast.plans.ingest import upsert_collections
 from formcast.queries import streams_sql
 from formcast.schemas import INPUT_TABLES, PLAYER_FETCH
 from formcast.sources.folders import AppendLog, KeyedTable
-from formcast.sources.landing import read_player_files
+from formcast.sources.landing import watch_files
 from formcast.sources.store import Store
 from formcast.sources.tables import read_table, table_path
 from formcast.streaming import ingest
@@ -118,6 +118,18 @@ def test_features_are_rebuilt_only_after_something_landed(spark, store, tmp_path
     assert refresh() == [(1, 2), (2, 4)]
 
 
+def test_a_changed_fixture_reaches_the_features_without_a_new_document(spark, store, tmp_path):
+    (tmp_path / "landing").mkdir()
+    stream = watch_folder(spark, str(tmp_path / "landing"), PLAYER_FETCH)
+    stored = table(spark, "player_data", [document(1, 1, 5, [match(1, 90, 1)])])
+    players = table(spark, "players", [{"id": 1, "team_code": 3}])
+    for opponent in (5, 9, 5):
+        club = {"id": 1, "code": 3, "next_event_fixture": [{"opponent": opponent}]}
+        teams = table(spark, "teams", [club])
+        features = ingest.refresh_features(store, stream, players, teams, stored)
+        assert rows_of(features, "target_team") == [(opponent,)]
+
+
 def test_a_job_with_an_interval_keeps_watching(spark, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -141,9 +153,9 @@ def test_response_files_are_scored_as_they_land(spark, store, tmp_path):
     def land(name, history, modified):
         (landing / name).write_text(response(0, 0, 0, history)["body"])
         os.utime(landing / name, (modified, modified))
-        live.follow(read_player_files(spark, str(landing), streaming=True)).awaitTermination()
+        live.follow(watch_files(spark, str(landing))).awaitTermination()
         return rows_of(live.read(), "player_id", "prediction")
 
-    assert land("player_7_20260302T000000.json", [match(1, 90, 6)], 1.7e9) == [(7, 3)]
-    assert land("player_7_20260301T000000.json", [match(1, 90, 0)], 1.7e9) == [(7, 3)]
-    assert land("player_8_20260301T000000.json", [], 1e9) == [(7, 3), (8, None)]
+    assert land("player_7.2026.3.2.json", [match(1, 90, 6)], 1.7e9) == [(7, 3)]
+    assert land("player_7.2026.3.1.json", [match(1, 90, 0)], 1.7e9) == [(7, 3)]
+    assert land("player_8.2026.3.1.json", [], 1e9) == [(7, 3), (8, None)]
