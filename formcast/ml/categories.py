@@ -10,9 +10,14 @@ CATEGORIES = {"opponent": "target_team", "team": "team_code", "position": "eleme
 MISSING_LEVEL = 999
 
 
+def level_sql(category: str) -> str:
+    """SQL for a row's level of a category, as a whole number."""
+    return f"coalesce(bigint({CATEGORIES[category]}), {MISSING_LEVEL}L)"
+
+
 def level(category: str) -> Column:
-    """A row's level of a category, as a whole number."""
-    return F.coalesce(F.col(CATEGORIES[category]).cast("long"), F.lit(MISSING_LEVEL))
+    """:func:`level_sql` as a column."""
+    return F.expr(level_sql(category))
 
 
 def levels(rows: DataFrame) -> DataFrame:

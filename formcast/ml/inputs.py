@@ -1,5 +1,7 @@
 """Filling, scaling and assembling model inputs by statistics of the training rows alone."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,42 +11,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.ml.base import FoldEstimator, StoredModel
-from formcast.ml.folds import Fold, training_rows
+from formcast.ml.folds import Fold, any_training
 from formcast.schemas import MODEL_INPUTS
 
 
 class Profile(NamedTuple):
-    """The mean and the bounds of a column's training values."""
+    """The mean, the bounds and the number of a column's training values."""
 
     mean: float
     low: float
     high: float
+    count: int
 
 
 def profiles(
     rows: DataFrame, folds: Sequence[Fold], columns: Sequence[str]
 ) -> dict[Fold, dict[str, Profile]]:
-    """For each fold, the profile of every column that has a training value; all in one pass."""
+    """For each fold, the profile of every column that has a training value.
+
+    Rows are summed once per set of folds that they train, and each fold adds up its sets.
+    """
     values = ", ".join(f"double(`{name}`)" for name in columns)
+    trained = ", ".join(f"if({fold.train}, 'y', 'n')" for fold in folds)
     summaries = (
-        training_rows(rows, folds)
-        .selectExpr("fold", f"posexplode(array({values})) AS (place, value)")
+        any_training(rows, folds)
+        .selectExpr(f"concat({trained}) AS folds", f"posexplode(array({values})) AS (place, value)")
         .dropna()
-        .groupBy("fold", "place")
-        .agg(F.avg("value"), F.min("value"), F.max("value"))
+        .groupBy("place", "folds")
+        .agg(F.sum("value"), F.min("value"), F.max("value"), F.count("*"))
     )
-    found = {fold.gameweek: {} for fold in folds}
-    for week, place, *statistics in sorted(summaries.collect()):
-        found[week][columns[place]] = _profile(*statistics)
-    return {fold: found[fold.gameweek] for fold in folds}
+    parts = {fold: defaultdict(list) for fold in folds}
+    for place, flags, *statistics in sorted(summaries.collect()):
+        for fold, flag in zip(folds, flags, strict=True):
+            if flag == "y":
+                parts[fold][columns[place]].append(statistics)
+    return {fold: {name: _profile(own) for name, own in parts[fold].items()} for fold in folds}
 
 
-def _profile(mean: float, low: float, high: float) -> Profile:
+def _profile(parts: Sequence[Sequence[float]]) -> Profile:
+    sums, lows, highs, counts = zip(*parts, strict=True)
+    low, high, count = min(lows), max(highs), sum(counts)
     # Rounding can push the mean of a constant off its value, and scaling would blow that up.
-    return Profile(min(max(mean, low), high), low, high)
+    return Profile(min(max(math.fsum(sums) / count, low), high), low, high, count)
 
 
-def _filled(name: str, value: float) -> str:
+def filled(name: str, value: float) -> str:
+    """SQL for a column as a double, with ``value`` in place of null."""
     return f"coalesce(double(`{name}`), {value!r}D)"
 
 
@@ -65,8 +77,8 @@ class InputScalerModel(StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scaled = dict.fromkeys(self.learned["inputs"], "double(NULL)")
-        for name, (mean, low, high) in self.learned["profiles"].items():
-            scaled[name] = f"({_filled(name, mean)} - {low!r}D) / {(high - low) or 1.0!r}D"
+        for name, (mean, low, high, _) in self.learned["profiles"].items():
+            scaled[name] = f"({filled(name, mean)} - {low!r}D) / {(high - low) or 1.0!r}D"
         return dataset.withColumns({name: F.expr(value) for name, value in scaled.items()})
 
 
@@ -79,5 +91,5 @@ class InputVector(StoredModel):
         return [name for name, _ in self.learned["fills"]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = ", ".join(_filled(name, value) for name, value in self.learned["fills"])
+        values = ", ".join(filled(name, value) for name, value in self.learned["fills"])
         return dataset.withColumn("features", array_to_vector(F.expr(f"array({values})")))

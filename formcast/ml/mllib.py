@@ -24,7 +24,10 @@ class GBTRegressionModel(_TreesOnDemand, regression.GBTRegressionModel):
         shorter = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
             whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures()
         )
-        return GBTRegressionModel(shorter)
+        model = self._copyValues(GBTRegressionModel(shorter))
+        model.set(model.maxIter, count)
+        model._transfer_params_to_java()
+        return model
 
 
 class RandomForestRegressionModel(_TreesOnDemand, regression.RandomForestRegressionModel):

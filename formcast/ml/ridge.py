@@ -12,14 +12,18 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.ml import batches, terms
+from formcast.ml import batches, categories, terms
 from formcast.ml.base import FoldEstimator, StoredModel
 from formcast.ml.batches import Design, Summariser
 from formcast.ml.folds import Fold
+from formcast.ml.inputs import filled
 from formcast.schemas import MODEL_INPUTS
 
 PENALTIES = (0.1, 1.0, 10.0)
 
+# A sum of more terms is too long for Spark to compile well, and is computed with numpy instead.
+_MAX_EXPRESSION_TERMS = 128
+
 
 class Ridge(FoldEstimator):
     """Minimises squared error plus a penalty times the squared coefficients; the intercept is free.
@@ -27,6 +31,9 @@ class Ridge(FoldEstimator):
     Nulls take the training mean, and every term is scaled by its training range. ``one_hot`` turns
     the categories into indicators, ``products`` adds squares and pairwise products, and ``keep``
     retains only that many terms, those most correlated with the target.
+
+    A fit holds a few square matrices of all terms per fold, in each task and where it was started.
+    ``max_terms`` guards that memory: more terms are an error, and none is ever left out.
     """
 
     def __init__(
@@ -36,6 +43,7 @@ class Ridge(FoldEstimator):
         keep: int | None = None,
         penalties: Sequence[float] = PENALTIES,
         inputs: Sequence[str] = MODEL_INPUTS,
+        max_terms: int = terms.MAX_TERMS,
     ):
         super().__init__()
         if min(penalties) <= 0:
@@ -45,9 +53,12 @@ class Ridge(FoldEstimator):
         self.keep = keep
         self.penalties = [float(penalty) for penalty in penalties]
         self.inputs = inputs
+        self.max_terms = max_terms
 
     def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
-        designs = terms.designs(rows, folds, self.inputs, self.one_hot, self.products)
+        designs = terms.designs(
+            rows, folds, self.inputs, self.one_hot, self.products, self.max_terms
+        )
         if self.keep is not None:
             designs = terms.keep_strongest(rows, designs, self.keep)
         paths = {
@@ -118,7 +129,17 @@ class RidgeModel(StoredModel):
         scaled = np.multiply(self.learned["weights"], self.learned["ranges"])
         return dict(zip(self.design.names(), scaled.tolist(), strict=True))
 
+    def _formula(self) -> str:
+        design = self.design
+        factors = ["1D", *(filled(name, value) for name, value in design.fills)]
+        factors += [f"double({categories.level_sql(name)} = {n}L)" for name, n in design.indicators]
+        weighted = zip(self.learned["weights"], design.terms, strict=True)
+        summands = [f"{weight!r}D * {factors[a]} * {factors[b]}" for weight, (a, b) in weighted]
+        return " + ".join([f"{self.learned['intercept']!r}D", *summands])
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if len(self.design.terms) <= _MAX_EXPRESSION_TERMS:
+            return dataset.withColumn("prediction", F.expr(self._formula()))
         weights, intercept = np.array(self.learned["weights"]), self.learned["intercept"]
         score = F.arrow_udf(batches.predictor(self.design, weights, intercept), "double")
         factors = F.struct(*terms.factor_columns([self.design]))

@@ -1,17 +1,17 @@
 """Models that predict a player's running mean, alone or blended with what similar players score."""
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.scalars import shrink
 from formcast.ml.base import FoldEstimator, StoredModel
 from formcast.ml.folds import Fold, training_rows
-from formcast.sources.tables import collect_at_most
+from formcast.sources.scratch import materialise
 
 # What each prior groups the training rows by.
 PRIOR_KEYS = {"global": "0L", "team": "team_code", "position": "element_type"}
@@ -19,9 +19,6 @@ PRIOR_KEYS = {"global": "0L", "team": "team_code", "position": "element_type"}
 # The number of appearances that a prior may be worth: 10 to 100, evenly spaced in the logarithm.
 PRIOR_WEIGHTS = tuple(10 ** (1 + step / 19) for step in range(20))
 
-# A model carries one mean per club or position, so their number is checked.
-MAX_GROUPS = 10_000
-
 
 def prior_means(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """The number and the mean target of the training rows in each fold, prior and group."""
@@ -35,6 +32,47 @@ def prior_means(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     )
 
 
+def training_cells(train: DataFrame) -> DataFrame:
+    """Reduce training rows with a ``fold`` and a group ``key`` to all that a fit needs of them.
+
+    Rows of one group with equally many appearances are blended alike. Their means and co-moments
+    give the error under any prior and weight exactly. Each cell has its group's mean as ``prior``,
+    and one cell of each group ``is_first``.
+    """
+    pair = "(target, total_points_mean_all)"
+    moments = ["count", "avgx", "avgy", "sxx", "sxy", "syy"]
+    cells = train.groupBy("fold", "key", F.col("appearances_sum_all").alias("n")).agg(
+        F.count("*").alias("rows"),
+        F.sum("target").alias("points"),
+        *[F.expr(f"regr_{name}{pair} AS {name}") for name in moments],
+    )
+    group = Window.partitionBy("fold", "key")
+    mean = F.sum("points").over(group) / F.sum("rows").over(group)
+    return cells.select(
+        "*",
+        F.when(F.col("key").isNotNull(), mean).alias("prior"),
+        (F.row_number().over(group.orderBy("n")) == 1).alias("is_first"),
+    )
+
+
+def weight_trials(cells: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Each fold's ``overall`` mean target, and its squared training ``error`` per weight ``k``."""
+    means = cells.groupBy("fold").agg(F.expr("sum(points) / sum(rows) AS overall"))
+    trials = cells.join(means, "fold").withColumn("k", F.explode(F.lit(list(weights))))
+    miss_of_means = "count * pow(mean + share * (avgx - mean) - avgy, 2)"
+    scatter = "share * share * sxx - 2 * share * sxy + syy"
+    return (
+        trials.selectExpr("*", "n / (n + k) AS share", "coalesce(prior, overall) AS mean")
+        .groupBy("fold", "overall", "k")
+        .agg(F.expr(f"coalesce(sum({miss_of_means} + {scatter}), 0) AS error"))
+    )
+
+
+def blended(prior: Column, weight: Column | float) -> Column:
+    """A row's running mean, drawn towards a ``prior`` that is worth ``weight`` appearances."""
+    return shrink(F.col("total_points_mean_all"), F.col("appearances_sum_all"), prior, weight)
+
+
 class RunningMean(FoldEstimator):
     """Predicts the player's points per appearance so far, and learns nothing."""
 
@@ -63,67 +101,50 @@ class Shrinkage(FoldEstimator):
         self.weights = sorted(float(weight) for weight in weights)
 
     def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
-        limit = MAX_GROUPS * len(folds) * len(self.weights)
-        found = defaultdict(list)
-        for row in collect_at_most(self._trials(rows, folds), limit, "trials of group and weight"):
-            found[row.fold].append(row)
-        return {fold: self._model(found[fold.gameweek]) for fold in folds}
-
-    def _trials(self, rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
-        """The prior of each fold and group, and its squared training error under each weight.
-
-        Rows of one group with equally many appearances are blended alike. One pass reduces them
-        to their means and co-moments, which give the error under any prior and weight exactly.
-        """
-        pair = "(target, total_points_mean_all)"
-        moments = ["count", "avgx", "avgy", "sxx", "sxy", "syy"]
-        cells = (
-            training_rows(rows, folds)
-            .selectExpr("*", f"{PRIOR_KEYS[self.prior]} AS key", "appearances_sum_all AS n")
-            .groupBy("fold", "key", "n")
-            .agg(
-                F.count("*").alias("rows"),
-                F.sum("target").alias("points"),
-                *[F.expr(f"regr_{name}{pair} AS {name}") for name in moments],
-            )
-        )
-
-        def mean_per(keys: str) -> str:
-            return f"sum(points) OVER (PARTITION BY {keys}) / sum(rows) OVER (PARTITION BY {keys})"
-
-        trials = cells.selectExpr(
-            "*",
-            f"{mean_per('fold')} AS overall",
-            f"if(key IS NULL, {mean_per('fold')}, {mean_per('fold, key')}) AS prior",
-        ).withColumn("k", F.explode(F.lit(self.weights)))
-        miss_of_means = "count * pow(prior + share * (avgx - prior) - avgy, 2)"
-        scatter = "share * share * sxx - 2 * share * sxy + syy"
-        return (
-            trials.selectExpr("*", "n / (n + k) AS share")
-            .groupBy("fold", "key", "overall", "prior", "k")
-            .agg(F.expr(f"coalesce(sum({miss_of_means} + {scatter}), 0) AS error"))
-        )
-
-    def _model(self, trials: Sequence[Row]) -> Model:
-        return ShrinkageModel(
-            key=PRIOR_KEYS[self.prior],
-            overall=trials[0].overall if trials else None,
-            groups=sorted({(row.key, row.prior) for row in trials if row.key is not None}),
-            trials=[(k, math.fsum(r.error for r in trials if r.k == k)) for k in self.weights],
-        )
-
-
-def _lookup(key: str, overall: float | None, groups: Sequence[tuple[int, float]]) -> str:
-    """SQL for a row's prior: the mean of its group, or the overall mean for any other key."""
-    fallback = "double(NULL)" if overall is None else f"{overall!r}D"
-    if not groups:
-        return fallback
-    means = ", ".join(f"{group}L, {mean!r}D" for group, mean in groups)
-    return f"coalesce(try_element_at(map({means}), {key}), {fallback})"
+        key = PRIOR_KEYS[self.prior]
+        train = training_rows(rows, folds).withColumn("key", F.expr(key))
+        cells = materialise(training_cells(train))
+        overall, trials = {}, defaultdict(lambda: dict.fromkeys(self.weights, 0.0))
+        for row in weight_trials(cells, self.weights).collect():
+            overall[row.fold], trials[row.fold][row.k] = row.overall, row.error
+
+        def model(week: int) -> Model:
+            priors = cells.where(f"is_first AND fold = {week}").select("key", "prior")
+            learned = {"key": key, "overall": overall.get(week), "trials": [*trials[week].items()]}
+            return ShrinkageModel(priors, **learned)
+
+        return {fold: model(fold.gameweek) for fold in folds}
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.priors.write.parquet(f"{path}/priors")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> "ShrinkageModel":
+        model = super().load(path)
+        model.priors = self.sparkSession.read.parquet(f"{path}/priors")
+        return model
 
 
 class ShrinkageModel(StoredModel):
-    """A fitted :class:`Shrinkage`. It adds the ``prior`` it used beside the prediction."""
+    """A fitted :class:`Shrinkage`. It adds the ``prior`` it used beside the prediction.
+
+    The means of its groups stay in the table ``priors``, so there may be any number of them.
+    """
+
+    def __init__(self, priors: DataFrame | None = None, **learned):
+        super().__init__(**learned)
+        self.priors = priors
+
+    def write(self) -> _Writer:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> _Reader:
+        return _Reader(cls)
 
     @property
     def training_errors(self) -> dict[float, float]:
@@ -136,7 +157,10 @@ class ShrinkageModel(StoredModel):
         return min(self.training_errors, key=self.training_errors.get)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        prior = F.expr(_lookup(*(self.learned[name] for name in ("key", "overall", "groups"))))
-        rate, appearances = F.col("total_points_mean_all"), F.col("appearances_sum_all")
-        blend = shrink(rate, appearances, F.col("prior"), self.weight)
-        return dataset.withColumn("prior", prior).withColumn("prediction", blend)
+        key, prior = self.learned["key"], F.lit(self.learned["overall"]).cast("double")
+        if key != PRIOR_KEYS["global"]:
+            means = self.priors.toDF("_key", "_mean")
+            dataset = dataset.join(means, F.expr(f"{key} = _key"), "left")
+            prior = F.coalesce("_mean", prior)
+        scores = {"prior": prior, "prediction": blended(prior, self.weight)}
+        return dataset.withColumns(scores).drop("_key", "_mean")

@@ -25,7 +25,7 @@ from formcast.sources.tables import collect_at_most, local_table
 
 STRONGEST_TERMS = 32
 
-# A fit holds a square matrix of all terms for each fold; at this width that is 32 MB.
+# A fit holds a square matrix of all terms for each fold; at this default that is 32 MB.
 MAX_TERMS = 2000
 
 # A squared correlation this close to 1 is a perfect fit up to rounding.
@@ -54,9 +54,9 @@ class Moments:
         return sorted(zip(terms.tolist(), explained.tolist()), key=lambda term: -term[1])
 
 
-def indicator_levels(rows: DataFrame) -> list[tuple[str, int]]:
+def indicator_levels(rows: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[str, int]]:
     """The categories and levels that occur in ``rows``, in the order of their indicators."""
-    found = collect_at_most(categories.levels(rows), MAX_TERMS, "opponents, clubs and positions")
+    found = collect_at_most(categories.levels(rows), max_terms, "opponents, clubs and positions")
     order = list(categories.CATEGORIES)
     pairs = [(row.category, row.level) for row in found]
     return sorted(pairs, key=lambda pair: (order.index(pair[0]), pair[1]))
@@ -68,13 +68,15 @@ def designs(
     inputs: Sequence[str] = MODEL_INPUTS,
     one_hot: bool = False,
     products: bool = False,
+    max_terms: int = MAX_TERMS,
 ) -> dict[Fold, Design]:
     """Each fold's terms: the inputs that have training values, filled with their training mean.
 
     ``one_hot`` replaces the categories by indicators. Those cover the levels of all ``rows``, so
     that every fold has the same ones. ``products`` adds the product of every two terms and squares.
+    More than ``max_terms`` terms are an error.
     """
-    indicators = indicator_levels(rows) if one_hot else []
+    indicators = indicator_levels(rows, max_terms) if one_hot else []
     if one_hot:
         inputs = [name for name in inputs if name not in categories.CATEGORIES.values()]
     planned = {}
@@ -83,8 +85,8 @@ def designs(
         terms = [(0, factor) for factor in factors]
         if products:
             terms += combinations_with_replacement(factors, 2)
-        if len(terms) > MAX_TERMS:
-            raise ValueError(f"A linear model can have {MAX_TERMS} terms, not {len(terms)}")
+        if len(terms) > max_terms:
+            raise ValueError(f"The model has {len(terms)} terms; raise max_terms from {max_terms}")
         planned[fold] = Design([(name, p.mean) for name, p in found.items()], indicators, terms)
     return planned
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 
 from formcast.ml.base import FoldEstimator
 from formcast.ml.folds import Fold, backtest_folds, usable_folds
-from formcast.ml.trees import MAX_TASK_ROWS, BoostedTrees, first_trees
+from formcast.ml.trees import BoostedTrees, first_trees, fits_at_once
 from formcast.operators.unions import union_all
-from formcast.session import MAX_CONCURRENT_JOBS, run_together
+from formcast.session import run_together
 from formcast.sources.folders import checked_name
 
 
@@ -51,7 +51,7 @@ def fit_models(
         shares_passes = folds and isinstance(estimators[source], FoldEstimator)
         groups = [folds] if shares_passes else [[fold] for fold in folds]
         tasks += [partial(fit, source, group) for group in groups]
-    models = ChainMap(*run_together(spark, tasks, _fits_at_once(rows)))
+    models = ChainMap(*run_together(spark, tasks, fits_at_once(spark, rows.count() * len(folds))))
     return [
         Fit(name, estimator, fold, models[name, fold])
         for name, estimator in estimators.items()
@@ -65,12 +65,6 @@ def _fit_folds(estimator: Estimator, rows: DataFrame, folds: Sequence[Fold]) ->
     return {fold: estimator.fit(rows.where(fold.train)) for fold in folds}
 
 
-def _fits_at_once(rows: DataFrame) -> int:
-    """As many fits as the executors can hold the rows of. A large one keeps them busy by itself."""
-    capacity = rows.sparkSession.sparkContext.defaultParallelism * MAX_TASK_ROWS
-    return max(1, min(MAX_CONCURRENT_JOBS, capacity // max(rows.count(), 1)))
-
-
 def _longest_version(name: str, estimators: Mapping[str, Estimator]) -> str:
     estimator = estimators[name]
     if not isinstance(estimator, BoostedTrees):

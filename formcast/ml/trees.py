@@ -4,18 +4,21 @@ import math
 import re
 from abc import abstractmethod
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.ml.base import StoredModel
-from formcast.ml.folds import ALL_ROWS
-from formcast.ml.inputs import InputVector, profiles
+from formcast.ml.base import FoldEstimator, StoredModel
+from formcast.ml.folds import Fold, any_training
+from formcast.ml.inputs import InputVector, Profile, profiles
 from formcast.ml.mllib import GBTRegressor, RandomForestRegressor
 from formcast.schemas import MODEL_INPUTS
-from formcast.sources.scratch import shared_folder
+from formcast.session import MAX_CONCURRENT_JOBS, run_together
+from formcast.sources.scratch import cached, shared_folder
 
 SEED = 7
 
@@ -25,8 +28,17 @@ MISSING = -1e30
 # MLlib keeps the binned rows of a fit in memory; this many take about half a gigabyte.
 MAX_TASK_ROWS = 1_000_000
 
+# Up to this many tasks, a fit has small ones; beyond, they fill up before any is added.
+_SMALL_TASKS = 64
 
-class _TreeEnsemble(Estimator):
+
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """As many fits as the executors can hold the rows of. A large one keeps them busy by itself."""
+    capacity = spark.sparkContext.defaultParallelism * MAX_TASK_ROWS
+    return max(1, min(MAX_CONCURRENT_JOBS, capacity // max(n_rows, 1)))
+
+
+class _TreeEnsemble(FoldEstimator):
     """Fits a pipeline of an :class:`InputVector` and an MLlib model of ``trees`` trees."""
 
     # The fewest rows that are worth a task of their own.
@@ -38,32 +50,48 @@ class _TreeEnsemble(Estimator):
         self.depth = depth
         self.inputs = tuple(inputs)
 
-    @abstractmethod
-    def _fills(self, train: DataFrame) -> list[tuple[str, float]]:
-        """The inputs to use, each with its stand-in for null."""
+    def _profiled(self) -> Sequence[str]:
+        """The inputs whose training means the fit needs."""
+        return ()
 
     @abstractmethod
-    def _regressor(self) -> Estimator:
-        """The MLlib estimator."""
-
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        # MLlib cuts the lineage of its iterations only if the context has a checkpoint folder.
-        shared_folder(dataset.sparkSession)
-        train = dataset.where(ALL_ROWS.train)
-        vector = InputVector(fills=self._fills(train))
-        examples = vector.transform(_laid_out(train, self.min_task_rows))
-        return PipelineModel([vector, self._regressor().fit(examples.select("features", "target"))])
+    def _grow(self, train: DataFrame, found: Mapping[str, Profile]) -> PipelineModel:
+        """Fit on rows that are laid out already, given their profiles."""
 
+    def _tasks(self, n_rows: int) -> int:
+        """A power of two, so that folds of like size share a layout."""
+        small = min(math.ceil(n_rows / self.min_task_rows), _SMALL_TASKS)
+        return 1 << (max(small, math.ceil(n_rows / MAX_TASK_ROWS)) - 1).bit_length()
 
-def _laid_out(train: DataFrame, min_task_rows: int) -> DataFrame:
-    """Spread the rows evenly and in an order of their own.
+    def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
+        """Profile all folds in one pass, lay their rows out once per size, and grow side by side.
 
-    MLlib draws its samples by partition and position. A layout that depends on the rows alone makes
-    a rerun, or a recomputed partition, give the same trees.
-    """
-    rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(rows / min_task_rows), cores), math.ceil(rows / MAX_TASK_ROWS), 1)
-    return train.repartition(tasks, "id", "gameweek").sortWithinPartitions("id", "gameweek")
+        MLlib draws its samples by partition and position. A fold's layout depends on nothing but
+        its own rows, so neither the cluster nor the other folds change its trees.
+        """
+        spark = rows.sparkSession
+        # MLlib cuts the lineage of its iterations only if the context has a checkpoint folder.
+        shared_folder(spark)
+        found = profiles(rows, folds, ["target", *self._profiled()])
+        if empty := [fold.gameweek for fold in folds if "target" not in found[fold]]:
+            raise ValueError(f"There are no training rows for folds {empty}")
+        sizes = {fold: found[fold]["target"].count for fold in folds}
+        with ExitStack() as layouts:
+            fits = {}
+            for tasks in sorted(set(map(self._tasks, sizes.values())), reverse=True):
+                alike = [fold for fold in folds if self._tasks(sizes[fold]) == tasks]
+                dealt = any_training(rows, alike).repartition(tasks, "id", "gameweek")
+                layout = layouts.enter_context(cached(dealt.sortWithinPartitions("id", "gameweek")))
+                for fold in alike:
+                    fits[fold] = partial(self._grow, layout.where(fold.train), found[fold])
+            models = run_together(spark, fits.values(), fits_at_once(spark, max(sizes.values())))
+        return dict(zip(fits, models, strict=True))
+
+
+def _stages(train: DataFrame, fills: list[tuple[str, float]], regressor: Estimator) -> list[Model]:
+    vector = InputVector(fills=fills)
+    examples = vector.transform(train.dropna(subset="target")).select("features", "target")
+    return [vector, regressor.fit(examples)]
 
 
 class BoostedTrees(_TreeEnsemble):
@@ -89,18 +117,16 @@ class BoostedTrees(_TreeEnsemble):
             and other.trees >= self.trees
         )
 
-    def _fills(self, train: DataFrame) -> list[tuple[str, float]]:
-        return [(name, MISSING) for name in self.inputs]
-
-    def _regressor(self) -> Estimator:
+    def _grow(self, train: DataFrame, found: Mapping[str, Profile]) -> PipelineModel:
         # MLlib fits trees to the gradient of the squared error, which is twice the residual.
-        return GBTRegressor(
+        regressor = GBTRegressor(
             labelCol="target",
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.rate / 2,
             seed=SEED,
         )
+        return PipelineModel(_stages(train, [(name, MISSING) for name in self.inputs], regressor))
 
 
 class Forest(_TreeEnsemble):
@@ -115,24 +141,24 @@ class Forest(_TreeEnsemble):
     def __init__(self, trees: int = 100, depth: int = 3, inputs: Sequence[str] = MODEL_INPUTS):
         super().__init__(trees, depth, inputs)
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        # Of very few rows a tree may draw none and then predicts 0, so 0 is made to mean "average".
-        mean = dataset.agg(F.avg("target")).first()[0]
-        centred = super()._fit(dataset.withColumn("target", F.col("target") - mean))
-        return PipelineModel([*centred.stages, Offset(amount=mean)])
-
-    def _fills(self, train: DataFrame) -> list[tuple[str, float]]:
-        found = profiles(train, [ALL_ROWS], self.inputs)[ALL_ROWS]
-        return [(name, profile.mean) for name, profile in found.items()]
+    def _profiled(self) -> Sequence[str]:
+        return self.inputs
 
-    def _regressor(self) -> Estimator:
-        return RandomForestRegressor(
+    def _grow(self, train: DataFrame, found: Mapping[str, Profile]) -> PipelineModel:
+        regressor = RandomForestRegressor(
             labelCol="target",
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="all",
             seed=SEED,
         )
+        # The last digits of a mean depend on how its sum was split among tasks.
+        means = {name: float(f"{profile.mean:.10g}") for name, profile in found.items()}
+        # Of very few rows a tree may draw none and then predicts 0, so 0 is made to mean "average".
+        average = means.pop("target")
+        centred = train.withColumn("target", F.col("target") - average)
+        stages = _stages(centred, list(means.items()), regressor)
+        return PipelineModel([*stages, Offset(amount=average)])
 
 
 class Offset(StoredModel):

@@ -82,7 +82,7 @@ def tree_split_counts(spark: SparkSession, tables: str) -> DataFrame:
 def top_model_features(spark: SparkSession, tables: str) -> DataFrame:
     """The five inputs with most splits, or the highest coefficients, in the last fold's models."""
     fits = _fit_last_fold(model_rows(spark, tables), [*BOOSTED_MODELS, "linear"])
-    return top_features(importances(spark, fits))
+    return top_features(importances(spark, fits)).drop("fold")
 
 
 def boosting_error_curve(spark: SparkSession, tables: str) -> DataFrame:

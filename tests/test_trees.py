@@ -1,6 +1,7 @@
 """The tree models learn at the stated rate, handle nulls, and can be repeated."""
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from formcast.ml.folds import backtest_fold
@@ -42,6 +43,19 @@ def test_fits_depend_on_neither_layout_nor_test_targets(features):
     assert_same_table(first.drop("target"), second.drop("target"))
 
 
+def test_large_fits_depend_on_neither_the_cores_nor_the_other_folds(spark, monkeypatch):
+    rows = spark.range(66_000).selectExpr("id", "id % 21 gameweek", "sin(id) a", "cos(3 * id) b")
+    rows = rows.selectExpr("*", "round(4 * a * b + tan(id) % 3) AS target", "90 AS target_minutes")
+    assert rows.where(FOLD.train).count() > BoostedTrees.min_task_rows
+    models = {"boosted": BoostedTrees(3, 2, inputs="ab"), "forest": Forest(4, inputs="ab")}
+    runs = []
+    for cores, folds in ((1, [FOLD]), (6, [backtest_fold(19), FOLD])):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scored = walk_forward(rows.repartition(cores), models, folds)
+        runs.append(scored.where(F.col("fold") == FOLD.gameweek))
+    assert_same_table(*runs)
+
+
 def test_the_forest_has_its_shape_and_stays_within_the_targets(features):
     (fit,) = fit_models(features, {"rf": Forest()}, [FOLD])
     forest = fit.model.stages[1]
