@@ -1,6 +1,7 @@
 """The forecast, validation, holdout and weekly jobs, on a few quick models."""
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -12,7 +13,7 @@ from formcast.ml.folds import backtest_folds, holdout_fold
 from formcast.ml.registry import ModelRegistry, standard_models
 from formcast.ml.trees import BoostedTrees, Forest
 from formcast.plans import weekly
-from formcast.plans.forecast import forecast_as_of, forecast_next_match, read_forecast
+from formcast.plans.forecast import forecast_as_of, forecast_next_match, publish_csv, read_forecast
 from formcast.plans.holdout import report_holdout
 from formcast.plans.validation import validate
 from formcast.schemas import MODEL_INPUTS
@@ -35,6 +36,9 @@ def test_saved_models_score_as_the_published_predictions(store, features):
         loaded = store.load_model(name, 38).transform(current)
         columns = ["id", "web_name", "prediction"]
         assert_same_table(published.select(columns), loaded.select(columns))
+    cut = store.load_model("short", 38).stages[1]
+    settings = cut.getMaxIter(), cut.getMaxDepth(), cut.getStepSize(), cut.getLabelCol()
+    assert settings == (2, 2, 0.05, "target")
     inputs = current.select("id", "web_name", *MODEL_INPUTS)
     assert_same_table(store.read_export("forecast_inputs/gameweek_38", inputs.schema), inputs)
 
@@ -48,11 +52,32 @@ def test_a_rerun_replaces_only_its_models_and_gameweek(store, features):
     assert rerun == [("a", 30, False), ("a", 31, True), ("b", 30, False), ("b", 31, False)]
 
 
+def test_csv_outputs_hold_the_forecasts_and_a_rerun_replaces_its_own(store, features, tmp_path):
+    folder = tmp_path / "published"
+    forecast_next_match(store, features, {"a": LastPoints(), "b": VenueMean()})
+    published = publish_csv(store, str(folder), "ab", 38)
+    assert_same_table(published.drop("output"), read_forecast(store, 38).drop("target"))
+    assert rows_of(published.select("output").distinct()) == [("a_gw38.csv",), ("b_gw38.csv",)]
+    headers = {part.read_text().splitlines()[0] for part in folder.glob("*/*/part-*.csv")}
+    assert headers == {"id,web_name,prediction"}
+
+    untouched = set(folder.glob("b_gw38.csv/*/*"))
+    altered = features.withColumn("total_points", F.lit(99.0))
+    forecast_next_match(store, altered, {"a": LastPoints()})
+    assert {row.prediction for row in publish_csv(store, str(folder), "a", 38).collect()} == {99}
+    assert set(folder.glob("b_gw38.csv/*/*")) == untouched
+
+
+def test_no_earlier_fold_stands_in_for_the_importances_of_an_unusable_one(store, features):
+    report = validate(store, features, {"short": BoostedTrees(2, 2)}, backtest_folds([20, 50]))
+    assert report.top_features.isEmpty() and rows_of(report.fold_scores, "fold") == [(20,)]
+
+
 def test_validation_reports_agree_with_its_predictions(store, features):
     assembler = VectorAssembler(inputCols=["bayes_global"], outputCol="features")
     plain_spark = Pipeline(stages=[assembler, LinearRegression(labelCol="target", regParam=0.01)])
     models = quick_models().register("plain-spark", plain_spark)
-    report = validate(store, features, models, backtest_folds([1, 20, 36, 50]))
+    report = validate(store, features, models, backtest_folds([1, 50, 20, 36]))
     scored = report.predictions.toPandas().eval("error = (prediction - target) ** 2")
     assert set(scored.fold) == {20, 36}
     by_fold = scored.pivot_table("error", "fold", "model") ** 0.5
@@ -65,6 +90,7 @@ def test_validation_reports_agree_with_its_predictions(store, features):
     assert {(r.fold, r.id): r.prediction for r in report.ensemble.collect()} == pytest.approx(means)
     assert {row.model for row in report.top_features.collect()} == {"linear", "long", "short"}
     exported = store.read_export("importances", report.top_features.drop("rank").schema)
+    assert {row.fold for row in exported.collect()} == {36}
     assert exported.where("model = 'long'").agg(F.sum("importance")).first()[0] == 12
 
 
@@ -74,11 +100,14 @@ def test_holdout_lists_and_keeps_its_week_out_of_training(store, features):
 
     assert weeks(holdout_fold()) == (10, 36)
     assert weeks(holdout_fold(include_test_week=True)) == (10, 37)
-    report = report_holdout(store, features, quick_models().only("linear"))
+    report = report_holdout(store, features, quick_models().only("linear", "short"))
     best = features.where("gameweek = 37").orderBy(F.desc("target"), "id").limit(10)
-    assert rows_of(report.top_scorers, "id", "target") == rows_of(best, "id", "target")
-    sizes = [abs(value) for _, value in rows_of(report.top_features, "rank", "importance")]
+    assert rows_of(report.top_scorers, "id", "target") == sorted(rows_of(best, "id", "target") * 2)
+    leading = rows_of(report.top_features, "model", "rank", "importance")
+    sizes = [abs(value) for model, _, value in leading if model == "linear"]
+    splits = [value for model, _, value in leading if model == "short"]
     assert len(sizes) == 10 and sizes == sorted(sizes, reverse=True)
+    assert sum(splits) == 6 and splits == sorted(splits, reverse=True)
 
 
 @pytest.mark.parametrize("name", ["linear", "LINEAR", "prediction", "../up", "it's", ""])
@@ -96,9 +125,11 @@ def test_a_week_stopped_after_every_stage_ends_as_an_unbroken_one(
     spark, store, awkward_tables, monkeypatch
 ):
     delivery = weekly.read_delivery(spark, awkward_tables, take_over=True)
-    models, unbroken = standard_models().only("bayes_team_prior"), Store.scratch(spark)
+    models = standard_models().only("bayes_team_prior", "rf").register("trees", BoostedTrees(2, 1))
+    unbroken, calls = Store.scratch(spark), []
     expected = weekly.run_week(unbroken, delivery, "week-1", models)
-    stages, calls = ["ingest", "rebuild_features", "forecast_next_match", "validate"], []
+    stages = ["ingest", "rebuild_features", "forecast_next_match", "publish_csv", "validate"]
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
 
     def stopping_once(name, work):
         def stage(*arguments):
@@ -127,12 +158,14 @@ def test_command_line_runs_two_weeks_from_files(spark, tmp_path):
         history = [match(number, 90, 6) for number in range(1, week + 2)]
         listing = page(0, 0, {"elements": [{"id": 7, "web_name": f"Name {week}"}]})
         fetch = response(0, 7, 0, history)
-        (landing / f"player_7_2026030{week}T120000.json").write_text(fetch["body"])
-        (landing / f"catalogue_1_2026030{week}T120000.json").write_text(listing["body"])
+        (landing / f"player_7.2026.3.{week}.120000.json").write_text(fetch["body"])
+        (landing / f"catalogue_1.2026.3.{week}.120000.json").write_text(listing["body"])
         folders = [f"--store={tmp_path}/store", f"--files={landing}", f"--output={landing}-out"]
         main(["weekly", f"--run=week-{week}", "--models", "simple_mean", *folders])
     forecast = spark.read.parquet(f"{landing}-out")
     assert rows_of(forecast, "gameweek", "web_name", "prediction") == [(3, "Name 2", 4.5)]
+    published = {path.name for path in (tmp_path / "store" / weekly.FORECAST_EXPORTS).iterdir()}
+    assert published == {"simple_mean_gw2.csv", "simple_mean_gw3.csv"}
 
 
 def test_command_line_lists_queries_and_passes_parameters(spark, awkward_tables, capsys):
