@@ -38,7 +38,9 @@ def _postings(groups: DataFrame, *others: str) -> DataFrame:
     """One row per group and prefix shingle; ``rest`` counts the shingles from this one on."""
     rows = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
     rest = (F.col("n_shared") - F.col("place")).cast("long").alias("rest")
-    return rows.select("shingle", F.struct("leader", "size", "n_shared", rest, *others).alias("at"))
+    previous = F.get("prefix", F.col("place") - 1).alias("previous")
+    at = F.struct("leader", "size", "n_shared", rest, previous, *others)
+    return rows.select("shingle", at.alias("at"))
 
 
 def _reaches(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -55,7 +57,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` of nodes ``left`` and ``right`` whose sets are similar enough."""
     checked = pairs
     for side in ("left", "right"):
-        own = sets.select(F.col("node").alias(side), F.struct("size", "shared").alias(f"{side}_set"))
+        own = sets.select("node", F.struct("size", "shared")).toDF(side, f"{side}_set")
         checked = checked.join(own, side)
     overlap = F.size(F.array_intersect("left_set.shared", "right_set.shared")).cast("long")
     sizes = F.col("left_set.size") + F.col("right_set.size")
@@ -79,6 +81,7 @@ def _unconnected_group_pairs(groups: DataFrame, percent: int, keep: Keep) -> Dat
 
     Of the groups that have a shingle, those in its commonest component are *insiders*. The join key
     has a lane in which insiders never meet each other. More lanes share out a frequent shingle.
+    Groups that also share the previous shingle have met there, and are not paired again.
     """
     postings = _postings(groups, "component")
     per_component = postings.groupBy("shingle", "at.component").count()
@@ -96,10 +99,11 @@ def _unconnected_group_pairs(groups: DataFrame, percent: int, keep: Keep) -> Dat
     # The smaller set of a pair must have the shingle early enough to match one of its own size.
     smaller = postings.where(_may_link(F.col("at"), F.col("at"), percent))
     smaller = smaller.select("shingle", own_lane.alias("lane"), F.col("at").alias("left"))
-    larger = postings.select("shingle", F.explode(visited).alias("lane"), F.col("at").alias("right"))
+    larger = postings.select("shingle", F.explode(visited), "at").toDF("shingle", "lane", "right")
 
     pairs = smaller.join(larger, ["shingle", "lane"]).where(
         F.expr("left.component != right.component AND left.size <= right.size")
+        & F.expr("nvl(left.previous != right.previous, true)")
         & _may_link(F.col("left"), F.col("right"), percent)
     )
     ends = [F.struct(f"{side}.leader", f"{side}.component") for side in ("left", "right")]
