@@ -29,7 +29,7 @@ from formcast.llm.words import (
     split_words,
 )
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _COUNTS = "block int, bucket int, keys array<int>, counts array<int>"
 _PROFILES = "doc_id long, size long, set_key binary, group_key binary, shared array<long>"
@@ -59,9 +59,8 @@ def _counters(shingles: np.ndarray, buckets: int) -> np.ndarray:
 
     Two shingles may share a counter. Both then seem more frequent, which costs work but no link.
     """
-    return ((((shingles >> 32) * np.uint64(buckets)) >> 32 << 32) | (shingles & 0xFFFFFFFF)).view(
-        np.int64
-    )
+    bucket = ((shingles >> 32) * np.uint64(buckets)) >> 32
+    return (bucket << 32 | shingles & 0xFFFFFFFF).view(np.int64)
 
 
 def _count_rows(blocks, buckets, offsets, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
@@ -129,7 +128,8 @@ def _profile_block(
             profiles.append((size, _digest(size, own), _digest(size, prefix), own[order]))
     types = pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())
     columns = map(pa.array, zip(*profiles, strict=True), types)
-    return pa.table([block["doc_id"], *columns], ["doc_id", "size", "set_key", "group_key", "shared"])
+    names = ["doc_id", "size", "set_key", "group_key", "shared"]
+    return pa.table([block["doc_id"], *columns], names)
 
 
 def shingle_profiles(
