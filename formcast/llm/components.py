@@ -32,8 +32,8 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     low, high = F.least("left", "right").alias("low"), F.greatest("left", "right").alias("high")
     edges = keep(links.select(low, high).where("low < high").distinct())
     while not _is_star_forest(edges):
-        large = _with_parent(edges, "low", keep).select(F.col("parent").alias("low"), "high")
-        child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-        small = _with_parent(keep(large), "high", keep)
-        edges = keep(small.select(F.col("parent").alias("low"), child.alias("high")).distinct())
+        child = F.expr("if(low = parent, high, low) AS high")
+        small = _with_parent(edges, "high", keep).select(F.col("parent").alias("low"), child)
+        large = _with_parent(small, "low", keep).select(F.col("parent").alias("low"), "high")
+        edges = keep(large.distinct())
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
