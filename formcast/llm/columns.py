@@ -56,5 +56,6 @@ def rows_where(
 ) -> DataFrame:
     """The ``rows`` that meet ``condition`` once annotated, with their own columns unchanged."""
     saved = [unused_name(rows, f"saved{place}_") for place in range(len(rows.columns))]
-    copies = (rows[place].alias(name) for place, name in enumerate(saved))
+    quoted = (F.col(f"`{name.replace('`', '``')}`") for name in rows.columns)
+    copies = (column.alias(name) for column, name in zip(quoted, saved, strict=True))
     return annotate(rows.select("*", *copies)).where(condition).select(saved).toDF(*rows.columns)
