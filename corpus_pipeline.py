@@ -2,9 +2,13 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the input
 tables, where it finds ``labels`` and ``benchmark``. All but the last return rows of their input,
-unchanged. A null text counts as empty, and no documents in give none out.
+unchanged, whatever further columns it has. Texts are read whole and null counts as empty. A
+repeated row is cut to one by the second stage, and no documents in give none out.
+
+``python corpus_pipeline.py TABLES OUTPUT`` runs all stages and writes a folder per shard.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +27,9 @@ from formcast.llm.queries import (
     read_corpus_table,
     read_labels,
 )
-from formcast.llm.sharding import arrange_by_shard, with_shard
+from formcast.llm.sharding import arrange_by_shard, with_shard, write_shards
 from formcast.llm.topics import with_topic
+from formcast.session import start_session
 from formcast.sources.scratch import materialise, workspace
 
 
@@ -78,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
         return materialise(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(start_session(), options.tables), options.output)

@@ -101,6 +101,9 @@ def with_contamination(
     as half-open ranges of words and of code points in the original text. ``item_ids`` are sorted,
     distinct strings; an item without an id hits words but is not listed.
 
+    Every row is judged by itself and by its whole text; a null or empty one has no words. No rows
+    give none, an empty benchmark hits nothing, and only columns named like a result are replaced.
+
     A benchmark of over ``automaton_text_bytes`` is dealt into parts of about that size. Each part
     costs a scan and a scratch copy of the documents, so raise the bound as far as memory allows.
     The result does not depend on it.

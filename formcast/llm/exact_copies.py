@@ -148,6 +148,9 @@ def with_exact_copies(documents: DataFrame, block_size: int = BLOCK_SIZE) -> Dat
     not depend on how the input is partitioned. Of a group, the row with the most code points stays,
     then the one with the smallest ``doc_id``; a null id comes last. Repeated rows all count towards
     ``group_size``. Nothing tells them apart, so they are all ``kept`` or none is.
+
+    A longer text only adds a level per doubling. No rows give none, and other columns stay as they
+    are unless they are named like a result.
     """
     if block_size < 1:
         raise ValueError("A block needs at least one byte")

@@ -145,7 +145,8 @@ def with_mixture(
 
     Null, negative and non-finite token counts are 0; such documents are drawn like the rest of
     their cell. The draw depends only on ``doc_id`` and ``seed``, so a rerun repeats it, and rows of
-    a cell with the same id, or with none, share their fate.
+    a cell with the same id, or with none, share their fate. The text is not read. No rows give
+    none, and only columns named like a result are replaced.
     """
     if not targets or not 0 < fraction <= 1:
         raise ValueError("Mixing needs a target, and a fraction above 0 and up to 1")

@@ -111,6 +111,9 @@ def find_personal_data(
     A pattern needs ``least_instances`` distinct values and a confidence of ``least_confidence``,
     over all its occurrences in the corpus; copies of a document add no evidence. Trust travels at
     most ``steps`` patterns away from a seed, and weakens with each.
+
+    Texts are read whole. Each row gets the spans of its own text, also if its ``doc_id`` is null or
+    repeated. No rows give none, and only a column named ``spans`` is replaced.
     """
     if steps < 1:
         raise ValueError("Bootstrapping needs at least one step")

@@ -101,7 +101,8 @@ def fit_quality_model(
 
     The executors compute the statistics of at most ``max_training_rows`` labelled documents, and
     only these numbers are collected. Null labels and ids are ignored, and labels that disagree are
-    averaged. Without any label every text scores 0.5.
+    averaged. A repeated row counts once, and other columns are not read. Without any labelled
+    document every text scores 0.5.
     """
     statistics = text_function(_listed, "array<double>")("text").alias("statistics")
     examples = labelled_texts(documents, labels, max_training_rows)

@@ -50,7 +50,8 @@ def with_shard(
     """Add the ``slot`` that the ``key`` column hashes to and the ``shard`` that owns it.
 
     A row costs one hash and one lookup, and nothing is shuffled. Rows with the same key, null
-    included, land on the same shard. The text plays no part unless it is the key.
+    included, land on the same shard. The text plays no part unless it is the key. No rows give
+    none, and only columns named like a result are replaced.
     """
     slot, owner = unused_name(documents, "slot"), unused_name(documents, "owner")
     entries = enumerate(lookup_table(shards, table_size))

@@ -72,7 +72,8 @@ def with_token_count(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The file is a ``.tiktoken`` rank file, a tokenizers ``.json`` or a sentencepiece ``.model``. It
     is read here and broadcast, so executors need not see it. No special token is added, and one
-    that is spelled out in a text counts as ordinary text.
+    that is spelled out in a text counts as ordinary text. Every row is counted by itself. No rows
+    give none, and only a column named ``n_tokens`` is replaced.
     """
     path = Path(tokenizer_file)
     if path.suffix not in _LOADERS:

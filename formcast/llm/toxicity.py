@@ -168,7 +168,8 @@ def fit_toxicity_model(
 
     Lexicons are induced from at most ``max_training_rows`` labelled documents, and the classifier
     is fitted on as many; the label model sees all. Null labels and ids are ignored. Where no voter
-    ever fires and no label is 1, every text scores near 0; without documents, one half.
+    ever fires and no label is 1, every text scores near 0; without documents, one half. Repeated
+    texts count once in the samples, and other columns are not read.
     """
     voters = voters or Voters()
     if labels is None:

@@ -85,7 +85,8 @@ def with_url_verdicts(pages: DataFrame, model: LinearModel, rules: Mapping[str,
     hand, while long lists belong among the model's examples.
 
     Where no rule fits, a ``block_score`` above one half blocks. A null or malformed URL has an
-    empty host and path, and is scored by the model's intercept.
+    empty host and path, and is scored by the model's intercept. Every row is judged by itself and
+    by its whole URL. No rows give none, and only columns named like a result are replaced.
     """
     scored = pages.withColumns(host_and_path(F.col("url")))
     scored = scored.withColumn("block_score", model.probability(*_features(len(model.weights))))
