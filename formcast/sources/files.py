@@ -31,9 +31,9 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def last_to_first(spark: SparkSession, path: str) -> Iterator[str]:
-    """The paths in a folder by falling name; only those that are asked for are fetched."""
-    file_system, pattern = locate(spark, f"{path}/*")
+def last_to_first(spark: SparkSession, glob: str) -> Iterator[str]:
+    """The paths that match, by falling name; only those that are asked for are fetched."""
+    file_system, pattern = locate(spark, glob)
     entries = file_system.globStatus(pattern) or []
     return (entries[place].getPath().toString() for place in reversed(range(len(entries))))
 

@@ -56,7 +56,7 @@ class Versions:
     def live(self) -> list[str]:
         """The folders that no later one replaces, oldest first. Replaced ones are not opened."""
         live = []
-        for folder in files.last_to_first(self.spark, self.path):
+        for folder in files.last_to_first(self.spark, f"{self.path}/version=*"):
             if live and _covered(folder)[-1] >= _covered(live[0])[0]:
                 continue
             if files.exists(self.spark, f"{folder}/{files.SUCCESS_MARKER}"):
