@@ -101,13 +101,13 @@ def _unconnected_group_pairs(groups: DataFrame, percent: int, keep: Keep) -> Dat
     smaller = smaller.select("shingle", own_lane.alias("lane"), F.col("at").alias("left"))
     larger = postings.select("shingle", F.explode(visited), "at").toDF("shingle", "lane", "right")
 
+    first, second = (F.struct(f"{side}.leader", f"{side}.component") for side in ("left", "right"))
     pairs = smaller.join(larger, ["shingle", "lane"]).where(
-        F.expr("left.component != right.component AND left.size <= right.size")
-        & F.expr("nvl(left.previous != right.previous, true)")
+        F.expr("left.component != right.component AND nvl(left.previous != right.previous, true)")
+        & (F.expr("left.size < right.size") | F.expr("left.size = right.size") & (first < second))
         & _may_link(F.col("left"), F.col("right"), percent)
     )
-    ends = [F.struct(f"{side}.leader", f"{side}.component") for side in ("left", "right")]
-    return pairs.select(F.least(*ends).alias("first"), F.greatest(*ends).alias("second")).distinct()
+    return pairs.select(first.alias("first"), second.alias("second")).distinct()
 
 
 def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
