@@ -1,26 +1,29 @@
 """Finding passages of a benchmark in documents, with one Aho-Corasick automaton.
 
 Both sides are normalised alike: A to Z are lower-cased, and ASCII other than letters and digits
-separates words. The automaton holds every *window* of consecutive words of the benchmark, so one
-scan of a document finds all of them, however many there are. Nothing is shuffled.
+separates words. The automaton reads a word at a time and holds every *window* of consecutive words
+of the benchmark, so one scan of a document finds all of them. Nothing is shuffled.
 """
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.columns import unused_name, whole_text, with_fields
-from formcast.llm.words import BARE_WORDS, encoded, text_function
+from formcast.llm.automaton import FOREIGN, Automaton, build_automaton
+from formcast.llm.columns import attach, row_key, unused_name, whole_text, with_fields
+from formcast.llm.words import BARE_WORDS, encoded, offsets_of, split_words, text_function
 from formcast.sources.scratch import materialise
 
-# Windows overlap, so an automaton takes about 500 times the bytes of its items in every worker.
-AUTOMATON_TEXT_BYTES = 400_000
+# Windows overlap, so an automaton takes about 35 times the bytes of its items in every worker.
+AUTOMATON_TEXT_BYTES = 6_000_000
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -29,26 +32,43 @@ _PASSAGES = f"array<struct<{', '.join(f'{name}: long' for name in _PASSAGE_FIELD
 _FINDINGS = f"struct<n_words: long, passages: {_PASSAGES}, item_ids: array<string>>"
 
 
-def _normalised(words: list[bytes]) -> str:
-    """Words with one space around each, and a character per byte, so matches are whole words."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, one range after another."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
-def build_automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    """An automaton from each window of the ``(id, text)`` items to its word count and their ids."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = text.encode().translate(BARE_WORDS).split()
-        for first in range(min(len(words), max(len(words) - window + 1, 1))):
-            owners[_normalised(words[first : first + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for phrase, item_ids in owners.items():
-        automaton.add_word(phrase, (phrase.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
+class _Windows(NamedTuple):
+    """The windows of some items, in an ``automaton`` whose symbols are places in ``vocabulary``.
+
+    Window ``n`` ends in ``states[n]``, which are sorted, and is of item ``item_ids[owners[n]]``.
+    """
+
+    vocabulary: pa.Array
+    automaton: Automaton
+    states: np.ndarray
+    owners: np.ndarray
+    item_ids: list[str | None]
+
+    def ids_at(self, states: np.ndarray) -> set[str]:
+        """The ids of the items that have a window ending in one of ``states``."""
+        firsts, ends = np.searchsorted(self.states, np.unique(states) + np.array([[0], [1]]))
+        owners = np.unique(self.owners[_ranges(firsts, ends - firsts)])
+        return {self.item_ids[owner] for owner in owners} - {None}
+
+
+def _windows(items: pa.Table, window: int) -> _Windows:
+    words = split_words(encoded(items["text"]), BARE_WORDS)
+    coded, n_words = pc.dictionary_encode(words.strings()), words.counts()
+    n_windows = np.minimum(n_words, np.maximum(n_words - window + 1, 1))
+    owners = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)
+    starts, lengths = _ranges(words.offsets[:-1], n_windows), np.minimum(n_words, window)[owners]
+    automaton, states = build_automaton(coded.indices.to_numpy(), starts, lengths)
+    order, ids = np.argsort(states), items["item_id"].to_pylist()
+    return _Windows(coded.dictionary, automaton, states[order].astype(np.int64), owners[order], ids)
 
 
-def _passages(text: bytes, hits: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+def _passages(text: bytes, hits: list[list[int]]) -> list[tuple[int, int, int, int]]:
     """Ranges of words joined where they touch, each with its range of code points in ``text``."""
     runs = []
     for first, end in sorted(hits):
@@ -60,26 +80,29 @@ def _passages(text: bytes, hits: list[tuple[int, int]]) -> list[tuple[int, int,
     return [(first, end, places[first][0], places[end - 1][1]) for first, end in runs]
 
 
-def _scan(text: bytes, automaton: ahocorasick.Automaton, earlier: dict | None) -> tuple:
-    """The findings in one text, merged with those of ``earlier`` automata."""
-    words = text.translate(BARE_WORDS).split()
-    line = _normalised(words)
-    hits = [(old["first_word"], old["end_word"]) for old in earlier["passages"]] if earlier else []
-    owners = {frozenset(earlier["item_ids"])} if earlier else set()
-    position = n_passed = 0
-    for last, (length, item_ids) in automaton.iter(line) if len(automaton) else ():
-        position, n_passed = last, n_passed + line.count(" ", position, last)
-        hits.append((n_passed - length, n_passed))
-        owners.add(item_ids)
-    return len(words), _passages(text, hits), sorted(frozenset().union(*owners))
-
-
-def _findings(items: DataFrame, window: int, earlier: Column) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(build_automaton(items.collect(), window))
-
+def _scan(texts: list[bytes], windows: _Windows, earlier: list[dict | None]) -> list[tuple]:
+    """The findings in each text, merged with those of ``earlier`` automata."""
+    words = split_words(texts, BARE_WORDS)
+    symbols = pc.index_in(words.strings(), windows.vocabulary).fill_null(FOREIGN).to_numpy()
+    # A foreign symbol after each text keeps a match from running on into the next.
+    matches = windows.automaton.matches(np.insert(symbols, words.offsets[1:], FOREIGN))
+    origins = words.offsets[:-1] + np.arange(len(texts))
+    per_text = np.split(matches, np.searchsorted(matches[:, 0], origins[1:]))
+    findings = []
+    for n, n_words in enumerate(words.counts().tolist()):
+        hits, item_ids = [], set()
+        if len(own := per_text[n]):
+            hits, item_ids = (own[:, :2] - origins[n]).tolist(), windows.ids_at(own[:, 2])
+        if old := earlier[n]:
+            hits += [[run["first_word"], run["end_word"]] for run in old["passages"]]
+            item_ids.update(old["item_ids"])
+        findings.append((n_words, _passages(texts[n], hits), sorted(item_ids)))
+    return findings
+
+
+def _findings(windows: Broadcast, earlier: Column) -> Column:
     def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
-        pairs = zip(encoded(texts), before.to_pylist(), strict=True)
-        return pa.array([_scan(text, shared.value, old) for text, old in pairs], before.type)
+        return pa.array(_scan(encoded(texts), windows.value, before.to_pylist()), before.type)
 
     return text_function(scan, _FINDINGS)(whole_text(), earlier)
 
@@ -105,8 +128,8 @@ def with_contamination(
     give none, an empty benchmark hits nothing, and only columns named like a result are replaced.
 
     A benchmark of over ``automaton_text_bytes`` is dealt into parts of about that size. Each part
-    costs a scan and a scratch copy of the documents, so raise the bound as far as memory allows.
-    The result does not depend on it.
+    costs a scan, and only the findings of documents with hits are written in between. The result
+    does not depend on the bound.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -115,13 +138,20 @@ def with_contamination(
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_parts = math.ceil(n_bytes / automaton_text_bytes)
 
-    name = unused_name(documents, "findings")
-    found = F.col(name)
-    scanned = documents.withColumn(name, F.lit(None).cast(_FINDINGS))
-    for part in range(n_parts):
+    def windows_of(part: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        scanned = materialise(scanned) if part else scanned
-        scanned = scanned.withColumn(name, _findings(own, window, found))
+        return documents.sparkSession.sparkContext.broadcast(_windows(own.toArrow(), window))
+
+    name = unused_name(documents, "findings")
+    found, key = F.col(name), [value.alias(field) for field, value in row_key().items()]
+    marked = documents.withColumn(name, F.lit(None).cast(_FINDINGS))
+    for windows in map(windows_of, range(1, n_parts)):
+        # Filtered as an array, since a filter on rows would have the texts scanned twice.
+        with_hits = F.filter(F.array(_findings(windows, found)), lambda f: F.size(f.passages) > 0)
+        hits = materialise(marked.select(*key, F.explode(with_hits).alias(name)).distinct())
+        marked = attach(documents, hits, **row_key())
+        windows.destroy()
+    scanned = marked.withColumn(name, _findings(windows_of(0), found))
 
     none = F.lit(0).cast("long")
     n_hit = F.aggregate(found["passages"], none, lambda n, run: n + run.end_word - run.first_word)

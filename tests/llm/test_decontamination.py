@@ -5,7 +5,7 @@ import pytest
 
 from formcast.llm.decontamination import with_contamination
 from formcast.sources.tables import local_table
-from tests.llm.corpus import collect_intact, documents, plan_of
+from tests.llm.corpus import collect_intact, documents, plan_of, prose
 
 
 def benchmark(spark, items):
@@ -75,3 +75,21 @@ def test_empty_tables(spark):
     assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == (2, 0, [], False)
     nothing = with_contamination(documents(spark, []), benchmark(spark, [(1, "a")]))
     assert collect_intact(nothing) == []
+
+
+def test_a_window_does_not_run_from_one_document_into_the_next(spark):
+    rows = [(1, "so red"), (2, None), (3, "fox ran"), (4, "red"), (5, "fox"), (6, "Red fox")]
+    one_task = documents(spark, rows).coalesce(1)
+    found = with_contamination(one_task, benchmark(spark, [(1, "red fox")]))
+    assert [row.doc_id for row in found.collect() if row.n_hit] == [6]
+
+
+def test_megabytes_of_items_need_one_scan_and_no_join(spark):
+    rng = random.Random(2)
+    items = [(n, prose(rng, 40)) for n in range(9000)]
+    rows = [(1, f"{prose(rng, 90)} {items[4321][1]}"), (2, prose(rng, 500))]
+    result = with_contamination(documents(spark, rows), benchmark(spark, items))
+    assert sum(len(text) for _, text in items) > 2_000_000
+    found = [(row.n_hit, row.item_ids) for row in sorted(result.collect())]
+    assert found == [(40, ["4321"]), (0, [])]
+    assert plan_of(result).count("ArrowEvalPython") == 1 and "Join" not in plan_of(result)
