@@ -119,6 +119,6 @@ def _mentions_in(text: bytes) -> list[tuple]:
 
 def find_mentions(texts: pa.Array) -> pa.Array:
     """For each text its ``MENTIONS``: spans in code points, lower-case values and contexts."""
-    marked = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, None)
-    found = [_mentions_in(text) if text else [] for text in encoded(marked)]
+    pairs = zip(encoded(texts), pc.match_substring_regex(texts, "[0-9@]").to_pylist(), strict=True)
+    found = [_mentions_in(text) if marked else [] for text, marked in pairs]
     return pa.array(found, pa.list_(_MENTION))

@@ -43,6 +43,11 @@ def test_known_formats_match_like_their_plain_patterns(text):
     assert [span for span in known if span[0] != LEARNED_KIND] == plain_spans(text)
 
 
+def test_a_slice_of_a_batch_has_the_mentions_of_its_own_texts():
+    texts = pa.array(["an opening text", "mail a@b.example", "plain", "host 10.0.0.1"])
+    assert find_mentions(texts[1:]).to_pylist() == find_mentions(texts).to_pylist()[1:]
+
+
 def test_endless_runs_hide_nothing():
     texts = [unit * 200_000 + " a@b.example" for unit in ("a", "7", "1.", "+1", "a@", "1 ")]
     for mentions in find_mentions(pa.array(texts)).to_pylist():
@@ -90,3 +95,10 @@ def test_odd_rows_and_redaction(spark):
 def test_no_documents_give_no_rows(spark):
     found = find_personal_data(documents(spark, []))
     assert collect_intact(found.documents) == [] and found.patterns.isEmpty()
+
+
+def test_every_chunk_of_a_batch_of_several_megabytes_gets_its_own_spans(spark):
+    texts = [f"{'wörd ' * (4000 + n)}user{n}@mail.example 10.0.0.{n}" for n in range(150)]
+    texts[::7] = ["nothing to find"] * len(texts[::7])
+    found = find_personal_data(documents(spark, enumerate(texts)).coalesce(1)).documents
+    assert [row.spans for row in found.orderBy("doc_id").collect()] == [*map(plain_spans, texts)]

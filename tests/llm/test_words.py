@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formcast.llm.shingles import shingle_sets
+from formcast.llm.voters import Voters
 from formcast.llm.words import BARE_WORDS, SPACED_WORDS, chunks, split_words
 
 TEXTS = st.lists(st.text("abAB1 \t\n.é\0\xa0😀", max_size=60), max_size=6)
@@ -41,3 +42,13 @@ def test_chunks_cover_all_texts_once():
     texts = pa.array(["x" * 700_000, "", "y" * 3_000_000, "z"])
     assert [text for part in chunks(texts) for text in texts[part]] == list(texts)
     assert len(list(chunks(texts))) > 1
+
+
+@settings(deadline=None)
+@given(TEXTS, TEXTS)
+def test_a_later_chunk_of_a_batch_is_read_like_a_batch_of_its_own(before, texts):
+    # The insult is made up, so that a voter has something to fire on.
+    texts = [*texts, "Shut up, clown"]
+    chunk, alone = pa.array([*before, *texts])[len(before) :], pa.array(texts)
+    assert Voters().signs(chunk, ["ab", "b"]) == Voters().signs(alone, ["ab", "b"])
+    assert all(map(np.array_equal, shingle_sets(chunk, 2), shingle_sets(alone, 2)))
