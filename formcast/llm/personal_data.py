@@ -101,7 +101,11 @@ def _ordered_spans(mentions: DataFrame) -> DataFrame:
 
 
 def find_personal_data(
-    documents: DataFrame, least_confidence: float = 0.7, least_instances: int = 3, steps: int = 5
+    documents: DataFrame,
+    least_confidence: float = 0.7,
+    least_instances: int = 3,
+    steps: int = 5,
+    known: DataFrame | None = None,
 ) -> PersonalData:
     """Add ``spans`` to ``documents``: a ``kind``, ``start`` and exclusive ``end`` in code points.
 
@@ -110,7 +114,8 @@ def find_personal_data(
 
     A pattern needs ``least_instances`` distinct values and a confidence of ``least_confidence``,
     over all its occurrences in the corpus; copies of a document add no evidence. Trust travels at
-    most ``steps`` patterns away from a seed, and weakens with each.
+    most ``steps`` patterns away from a seed, and weakens with each. ``known`` may list further
+    seeds in a column ``value``, such as customer numbers; their case and nulls are ignored.
 
     Texts are read whole. Each row gets the spans of its own text, also if its ``doc_id`` is null or
     repeated. No rows give none, and only a column named ``spans`` is replaced.
@@ -121,7 +126,9 @@ def find_personal_data(
     found = F.inline(text_function(find_mentions, MENTIONS)(whole_text()))
     with workspace(documents.sparkSession) as keep:
         mentions = keep(documents.select(*key, "text").select(*row_key(), found))
-        seeds = mentions.where(F.col("kind") != LEARNED_KIND).select("value").distinct()
+        seeds = mentions.where(F.col("kind") != LEARNED_KIND).select("value")
+        if known is not None:
+            seeds = seeds.union(known.select(F.lower(F.col("value").cast("string"))))
         contexts = mentions.select("value", F.inline("contexts"))
         edges = keep(contexts.groupBy("pattern", "phrase", "value").count())
         patterns = edges.groupBy("pattern", "phrase").agg(
@@ -132,7 +139,7 @@ def find_personal_data(
         patterns = keep(patterns.join(_occurrences(documents, patterns), "pattern").where(hopeful))
 
         edges = keep(edges.join(patterns, "pattern", "left_semi").select("pattern", "value"))
-        seeds = keep(seeds.withColumn("trust", F.lit(1.0)))
+        seeds = keep(seeds.distinct().withColumn("trust", F.lit(1.0)))
         trusted, confident = _bootstrap(edges, patterns, seeds, least_confidence, steps, keep)
         spans = materialise(_ordered_spans(mentions.join(trusted, "value", "left_semi")))
         learned = materialise(confident.select("phrase", "confidence", "n_instances"))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from formcast.llm.identifiers import LEARNED_KIND, find_mentions
 from formcast.llm.personal_data import find_personal_data, redacted_text
+from formcast.sources.tables import local_table
 from tests.llm.corpus import collect_intact, documents
 
 
@@ -75,6 +76,15 @@ def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(spark):
     assert {"reach me at", "badge"} <= phrases and not {"at", "the", "only here"} & phrases
 
 
+def test_given_seeds_lead_to_others_of_their_kind(spark):
+    texts = [f"Patient number PT-{7100 + n} was seen" for n in range(8)] + ["Take road B-27001"]
+    values = [(f"Pt-{7100 + n}",) for n in range(5)] * 2 + [(None,), ("unseen-1",)]
+    known = local_table(spark, values, "value string")
+    found = find_personal_data(documents(spark, enumerate(texts)), known=known).documents
+    spans = [row.spans for row in found.orderBy("doc_id").collect()]
+    assert spans == [[(LEARNED_KIND, 15, 22)]] * 8 + [[]]
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [
         (1, None, ""),
