@@ -37,6 +37,9 @@ _DOUBT = 0.25
 # The sieve that spares counting every phrase of the corpus has 64 bits for each of these words.
 _SIEVE_WORDS = 1 << 18
 
+# Ordinary words precede a seed now and then. This share of the corpus shows up most of them.
+PILOT_SHARE = 0.005
+
 
 class PersonalData(NamedTuple):
     """The ``documents`` with their ``spans``, and the confident ``patterns`` that were learned."""
@@ -56,7 +59,7 @@ def _count_patterns(
 
 
 def _occurrences(documents: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often any word follows each of the ``patterns``, and a few others, in the whole corpus.
+    """How often any word follows each of the ``patterns``, and a few others, in ``documents``.
 
     There may be too many patterns to broadcast, so a bit set of fixed size stands in for them. It
     lets all of them through, and ever more others the fuller it is.
@@ -76,6 +79,21 @@ def _confidence(trust: Column) -> Column:
     return trust / (trust + _DOUBT * (F.col("n_instances") - trust) + ordinary + 1)
 
 
+def _hopeful_patterns(
+    documents: DataFrame, patterns: DataFrame, least: float, pilot_share: float, keep: Keep
+) -> DataFrame:
+    """The ``patterns`` that could become confident, with ``n_occurrences`` in all ``documents``.
+
+    More occurrences only lower a confidence. So what a pilot count over some documents rules out,
+    the full count would rule out too, and the commonest patterns need not be counted everywhere.
+    """
+    best = _confidence(F.col("n_instances"))
+    pilot = patterns.join(_occurrences(documents.sample(pilot_share, seed=0), patterns), "pattern")
+    refuted = pilot.where(F.when(F.col("n_occurrences") > F.col("n_mentions"), best) < least)
+    patterns = keep(patterns.join(refuted.select("pattern"), "pattern", "left_anti"))
+    return keep(patterns.join(_occurrences(documents, patterns), "pattern").where(best >= least))
+
+
 def _bootstrap(
     edges: DataFrame, patterns: DataFrame, seeds: DataFrame, least: float, steps: int, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
@@ -106,6 +124,7 @@ def find_personal_data(
     least_instances: int = 3,
     steps: int = 5,
     known: DataFrame | None = None,
+    pilot_share: float = PILOT_SHARE,
 ) -> PersonalData:
     """Add ``spans`` to ``documents``: a ``kind``, ``start`` and exclusive ``end`` in code points.
 
@@ -116,6 +135,7 @@ def find_personal_data(
     over all its occurrences in the corpus; copies of a document add no evidence. Trust travels at
     most ``steps`` patterns away from a seed, and weakens with each. ``known`` may list further
     seeds in a column ``value``, such as customer numbers; their case and nulls are ignored.
+    ``pilot_share`` of the documents are read once more to save work; it never changes the result.
 
     Texts are read whole. Each row gets the spans of its own text, also if its ``doc_id`` is null or
     repeated. No rows give none, and only a column named ``spans`` is replaced.
@@ -135,8 +155,7 @@ def find_personal_data(
             F.count("*").alias("n_instances"), F.sum("count").alias("n_mentions")
         )
         patterns = keep(patterns.where(F.col("n_instances") >= least_instances))
-        hopeful = _confidence(F.col("n_instances")) >= least_confidence
-        patterns = keep(patterns.join(_occurrences(documents, patterns), "pattern").where(hopeful))
+        patterns = _hopeful_patterns(documents, patterns, least_confidence, pilot_share, keep)
 
         edges = keep(edges.join(patterns, "pattern", "left_semi").select("pattern", "value"))
         seeds = keep(seeds.distinct().withColumn("trust", F.lit(1.0)))

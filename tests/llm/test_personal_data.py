@@ -3,11 +3,12 @@
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formcast.llm.identifiers import LEARNED_KIND, find_mentions
-from formcast.llm.personal_data import find_personal_data, redacted_text
+from formcast.llm.personal_data import PILOT_SHARE, find_personal_data, redacted_text
 from formcast.sources.tables import local_table
 from tests.llm.corpus import collect_intact, documents
 
@@ -55,7 +56,8 @@ def test_endless_runs_hide_nothing():
         assert [own["value"] for own in mentions if own["kind"] == "email"] == ["a@b.example"]
 
 
-def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(spark):
+@pytest.mark.parametrize("pilot_share", [PILOT_SHARE, 0.5, 1.0])
+def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(spark, pilot_share):
     handles = [f"KD-{4100 + n}" for n in range(9)]
     texts = [f"Please reach me at user{n}@mail.example today" for n in range(30)]
     texts += [f"Or reach me at {handle}." for handle in handles]
@@ -64,7 +66,7 @@ def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(spark):
     clean = ["We met at noon, at home, at last"] * 20 + ["Look at ISO-9001", "See part AB-123456"]
     texts += [f"the 10.0.0.{n}" for n in range(4)] + ["the end of the day"] * 3 + clean
     texts += ["the B-52000 flew"] + ["only here 10.1.1.1"] * 30 + ["only here XY-12345"]
-    found = find_personal_data(documents(spark, enumerate(texts)))
+    found = find_personal_data(documents(spark, enumerate(texts)), pilot_share=pilot_share)
     learned = [
         row.text[span.start : span.end]
         for row in collect_intact(found.documents)
