@@ -3,22 +3,23 @@
 A *margin* is a column such as the source, and a *cell* is one combination of the levels of all
 margins. The corpus is reduced to the tokens of each cell. Raking then scales the cells' weights to
 meet one margin after another until they settle. A weight, capped at 1, is the probability with
-which each document of the cell is drawn. Only DataFrame functions are used, and no cell is
-collected, so there may be any number of sources.
+which each document of the cell is drawn. Only DataFrame functions are used. No cell is
+collected and no task needs all those of a level, so there may be any number of sources.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.columns import attach
-from formcast.sources.scratch import materialise, workspace
+from formcast.sources.scratch import Keep, materialise, workspace
 
-_CELLS_PER_TASK = 200_000
-_SWEEPS_PER_JOB = 5
+# Up to this many cells are raked in one task. That saves jobs and gives the same weights.
+_FEW_CELLS = 200_000
+_SWEEPS_PER_CHECK = 5
 
 # Targets that contradict each other drive weights apart for ever; these bounds keep them finite.
 _LEAST_WEIGHT, _MOST_WEIGHT = 1e-30, 1e30
@@ -50,40 +51,67 @@ def _share(target: Target, level: Column) -> Column:
     return F.coalesce(*shares, F.lit(0.0))
 
 
-def _goals(cells: DataFrame, level: str, target: Target, budget: float) -> DataFrame:
+def _goals(cells: DataFrame, level: str, target: Target, budget: float, keep: Keep) -> DataFrame:
     """The tokens wanted of each level. What a scarce level cannot give, the others share.
 
-    Levels run out in the order of supply per share. If those before a level give all they have,
-    the rest give at some rate per share; the greatest of these rates is the true one.
+    All levels give at one rate per share, or all they have. Each pass sets aside those that run out
+    at the present rate and raises it for the rest, until no further level runs out.
     """
     levels = cells.groupBy(level).agg(F.sum("tokens").alias("supply")).where("supply > 0")
-    levels = levels.withColumn("share", _share(target, F.col(level))).where("share > 0")
-    order = Window.orderBy(F.col("supply") / F.col("share"), level)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    used_supply, used_shares = (F.sum(own).over(order) - F.col(own) for own in ("supply", "share"))
-    open_shares = F.greatest(F.sum("share").over(everything) - used_shares, "share")
-    rates = levels.withColumn("rate", (budget - used_supply) / open_shares)
-    goal = F.least("supply", F.col("share") * F.max("rate").over(everything))
-    return rates.select(level, goal.alias(f"{level}_goal"))
+    levels = keep(levels.withColumn("share", _share(target, F.col(level))).where("share > 0"))
+    supply, share, rate = F.col("supply"), F.col("share"), 0.0
+    while True:
+        scarce = supply <= share * rate
+        sums = F.sum(F.when(scarce, supply).otherwise(0.0)), F.sum(F.when(~scarce, share))
+        given, open_shares = levels.agg(*sums).first()
+        if not open_shares or (budget - given) / open_shares <= rate * (1 + 1e-12):
+            return levels.select(level, F.least(supply, share * rate).alias(f"{level}_goal"))
+        rate = (budget - given) / open_shares
 
 
 def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
-def _rake(cells: DataFrame, level: str) -> DataFrame:
-    """Scale the weights of each level towards its goal.
+def _level_sums() -> dict[str, Column]:
+    """The tokens expected of a level, and those of its cells that could give more."""
+    expected = F.col("tokens") * _probability()
+    return {"drawn": F.sum(expected), "growing": F.sum(F.when(F.col("weight") < 1, expected))}
+
+
+def _raked_weight(level: str, drawn: Column, growing: Column) -> Column:
+    """A cell's weight, scaled towards the goal of its level.
 
     Cells that are already drawn whole can give no more, so the others make up a shortfall.
     """
-    same, goal, weight = Window.partitionBy(level), F.col(f"{level}_goal"), F.col("weight")
-    expected = F.col("tokens") * _probability()
-    drawn = F.sum(expected).over(same)
-    growing = F.sum(F.when(weight < 1, expected)).over(same)
+    goal = F.col(f"{level}_goal")
     factor = F.when(goal > drawn, 1 + F.try_divide(goal - drawn, growing))
     factor = F.coalesce(factor.otherwise(F.try_divide(goal, drawn)), F.lit(1.0))
-    bounded = F.greatest(F.least(weight * factor, F.lit(_MOST_WEIGHT)), F.lit(_LEAST_WEIGHT))
-    return cells.withColumn("weight", bounded)
+    return F.greatest(F.least(F.col("weight") * factor, F.lit(_MOST_WEIGHT)), F.lit(_LEAST_WEIGHT))
+
+
+def _sweep_few(cells: DataFrame, levels: Iterable[str], keep: Keep) -> DataFrame:
+    """Rake cells that fit one task several times over, in one job without a shuffle."""
+    weights = [
+        _raked_weight(level, *(n.over(Window.partitionBy(level)) for n in _level_sums().values()))
+        for level in levels
+    ]
+    cells = cells.coalesce(1)
+    for weight in weights * _SWEEPS_PER_CHECK:
+        cells = cells.withColumn("weight", weight)
+    return keep(cells)
+
+
+def _sweep_many(cells: DataFrame, levels: Iterable[str], keep: Keep) -> DataFrame:
+    """The same for any number of cells: each task sums its own, and the totals are joined back."""
+    sums = [total.alias(name) for name, total in _level_sums().items()]
+    for _ in range(_SWEEPS_PER_CHECK):
+        for level in levels:
+            summed = attach(cells, keep(cells.groupBy(level).agg(*sums)), **{level: F.col(level)})
+            weight = _raked_weight(level, *map(F.col, _level_sums()))
+            cells = summed.withColumn("weight", weight).select(cells.columns)
+        cells = keep(cells)
+    return cells
 
 
 def _levels(targets: Mapping[str, Target]) -> dict[str, Column]:
@@ -110,17 +138,13 @@ def _calibrated_cells(
                 cells = cells.where(_share(target, F.col(level)) > 0)
         wanted = cells
         for level, target in zip(levels, targets.values(), strict=True):
-            goals = keep(_goals(wanted, level, target, fraction * (total or 0.0)))
+            goals = _goals(wanted, level, target, fraction * (total or 0.0), keep)
             cells = attach(cells, goals, **{level: F.col(level)})
         cells = keep(cells.withColumn("weight", F.lit(float(fraction))))
 
-        # Cells that fit one task are raked there without any shuffle.
-        tasks = max(1, math.ceil(n_cells / _CELLS_PER_TASK))
-        for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_JOB)):
-            cells = cells.coalesce(tasks).withColumn("before", _probability())
-            for level in [*levels] * _SWEEPS_PER_JOB:
-                cells = _rake(cells, level)
-            cells = keep(cells)
+        sweep = _sweep_few if n_cells <= _FEW_CELLS else _sweep_many
+        for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_CHECK)):
+            cells = sweep(cells.withColumn("before", _probability()), levels, keep)
             if cells.where(F.abs(_probability() - F.col("before")) > tolerance).count() == 0:
                 break
         return materialise(cells.select(*levels, _probability().alias("probability")))
