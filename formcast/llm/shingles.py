@@ -14,7 +14,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.columns import whole_text
@@ -132,6 +132,11 @@ def _profile_block(
     return pa.table([block["doc_id"], *columns], names)
 
 
+def block_number(n_blocks: int) -> Column:
+    """A document's block. The copies of one text are spread out, and so are the texts of one id."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+
+
 def shingle_profiles(
     documents: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -146,8 +151,7 @@ def shingle_profiles(
     n_bytes = texts.agg(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0] or 0
     cores = documents.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_bytes / block_bytes), cores)
-    place = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    blocks = texts.withColumn("block", F.pmod(place, F.lit(n_blocks)).cast("int")).groupBy("block")
+    blocks = texts.withColumn("block", block_number(n_blocks)).groupBy("block")
 
     count = partial(_count_block, width=width, buckets=n_blocks)
     profile = partial(_profile_block, width=width, buckets=n_blocks, percent=percent)

@@ -6,6 +6,7 @@ import pytest
 from formcast.llm import near_copies
 from formcast.llm.components import connected_components
 from formcast.llm.near_copies import drop_near_copies, near_copy_components
+from formcast.llm.shingles import block_number
 from formcast.sources.scratch import workspace
 from formcast.sources.tables import local_table
 from tests.comparing import rows_of
@@ -73,6 +74,14 @@ def test_the_second_pass_alone_finds_every_link(spark, monkeypatch):
     assert rows_of(found) == sorted(brute_force(rows, width=3, percent=85))
 
 
+@pytest.mark.parametrize("hot", ["id", "null id", "text"])
+def test_no_block_gathers_the_rows_of_a_hot_id_or_text(spark, hot):
+    ids = {"id": [7] * 2000, "null id": [None] * 2000, "text": range(2000)}[hot]
+    rows = [(doc_id, "one text" if hot == "text" else f"text {n}") for n, doc_id in enumerate(ids)]
+    sizes = [size for _, size in documents(spark, rows).groupBy(block_number(20)).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 150
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(3).sample(range(500), 100)
     links = local_table(spark, itertools.pairwise(nodes), "left long, right long")
