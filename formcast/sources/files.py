@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,32 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that means the same place on every executor."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they are there already."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make ``content`` all that a small file holds."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(bytearray(content))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """All that a small file holds."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
