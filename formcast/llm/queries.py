@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from formcast.llm.columns import whole_text
 from formcast.llm.decontamination import with_contamination
+from formcast.llm.divergence import audit_sources
 from formcast.llm.exact_copies import squeezed_sha256, with_exact_copies
+from formcast.llm.filter_audit import audit_filters
+from formcast.llm.filter_rules import standard_filters, text_measures
 from formcast.llm.identifiers import KNOWN_FORMATS
 from formcast.llm.mixing import Tempered, with_mixture, word_count
 from formcast.llm.near_copies import near_copy_components
@@ -19,6 +22,7 @@ from formcast.llm.personal_data import find_personal_data
 from formcast.llm.quality import fit_quality_model, quality_score
 from formcast.llm.samples import in_fold
 from formcast.llm.sharding import with_shard, write_shards
+from formcast.llm.token_archive import write_token_archive
 from formcast.llm.token_counts import length_histogram, with_token_count
 from formcast.llm.topics import with_topic
 from formcast.llm.toxicity import fit_toxicity_model
@@ -29,6 +33,8 @@ LEAST_QUALITY = 0.5
 LEAST_TOXICITY = 0.3
 SHARDS = range(64)
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+ARCHIVE_TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 # Half of all tokens are drawn, with large sources, languages and topics held back.
 MIXTURE_FRACTION = 0.5
@@ -49,6 +55,12 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_corpus_table(spark, tables, "documents"))
 
 
+def _tokenizer_path(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder of {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _predictions(documents: DataFrame, held_out: Column, score: Column, least: float) -> DataFrame:
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
@@ -81,7 +93,7 @@ def token_length_histogram(
 
     The ``tokenizer`` file defaults to ``TOKENIZER_FILE`` in the folder named by ``TOKENIZER_DIR``.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = tokenizer or _tokenizer_path(TOKENIZER_FILE)
     return length_histogram(with_token_count(_documents(spark, tables), tokenizer))
 
 
@@ -135,3 +147,35 @@ def shard_placement(spark: SparkSession, tables: str) -> DataFrame:
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
     written = write_shards(placed, new_folder(spark, "shards"))
     return written.select("doc_id", "slot", "shard", n_bytes)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """Each source's distance from the others of its language, and its ten most telling terms."""
+    return audit_sources(_documents(spark, tables))
+
+
+def archived_token_ids(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all token ids as an archive in the shared folder, and sum up what its files hold.
+
+    The ``tokenizer`` file defaults to ``ARCHIVE_TOKENIZER_FILE`` in the folder ``TOKENIZER_DIR``.
+    """
+    tokenizer = tokenizer or _tokenizer_path(ARCHIVE_TOKENIZER_FILE)
+    documents, folder = read_corpus_table(spark, tables, "documents"), new_folder(spark, "tokens")
+    stored = write_token_archive(documents, folder, tokenizer, END_OF_DOCUMENT).read()
+    return stored.selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What the five standard filters, lettered A to E, remove from each source in every order."""
+    marks = read_corpus_table(spark, tables, "labels").groupBy("doc_id").agg(
+        F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic")
+    )
+    audit = audit_filters(
+        text_measures(_documents(spark, tables)).join(marks, "doc_id", "left"),
+        dict(zip("ABCDE", standard_filters().values(), strict=True)),
+        {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+        part="part",
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", ""))

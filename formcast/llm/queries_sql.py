@@ -73,3 +73,80 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM (SELECT doc_id, min(node) AS component_id FROM reached GROUP BY doc_id)
 JOIN sets USING (doc_id)
 """
+
+SOURCE_DIVERGENCE = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+uses AS (SELECT row, lang, source, unnest(terms) AS term FROM texts),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT row) >= 10),
+groups AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, count(row)::HUGEINT AS n
+    FROM groups JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // (sum(n + 2) OVER own) AS p,
+        1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 2)
+            // (sum(n) OVER (PARTITION BY lang) + 2 * count(*) OVER own) AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT lang, a.source, b.source AS item FROM groups a JOIN groups b USING (lang))
+    LEFT JOIN distances USING (lang, source, item) WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+verdicts AS (
+    SELECT doc_id, part, list_filter([
+        if(len(words) < 50, 'A', NULL),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', NULL),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', NULL),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)
+    ], lambda name: name IS NOT NULL) AS failed
+    FROM texts
+),
+steps AS (
+    SELECT filter_order, unnest(range(1, 6))::INT AS step FROM orders WHERE len(filter_order) = 5
+),
+fates AS (
+    SELECT *, list_contains(failed, filter_order[step]) AS fails,
+        coalesce(list_min(list_transform(failed, lambda own: instr(filter_order, own))), 6) AS exit
+    FROM verdicts LEFT JOIN labels USING (doc_id), steps
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (exit > step) AS kept,
+    count(*) FILTER (exit = step) AS removed,
+    count(*) FILTER (fails AND exit < step) AS redundant,
+    count(*) FILTER (fails AND len(failed) = 1) AS unique_fails,
+    count(*) FILTER (exit = step AND quality = 1) AS good_lost,
+    count(*) FILTER (exit = step AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step
+"""

@@ -12,8 +12,14 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def first_by_lot(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, chosen by a hash of ``key`` whatever the order of the input."""
-    return rows.orderBy(F.xxhash64(key), key).limit(max_rows)
+    """At most ``max_rows`` rows, chosen by a hash of ``key`` whatever the order of the input.
+
+    The rows are counted first. Only those whose hash is low enough to stand a chance, about twice
+    as many as wanted, then meet in the task that chooses.
+    """
+    lot, share = F.xxhash64(key), (2 * max_rows + 100) / max(rows.count(), 1)
+    likely = rows if share >= 1 else rows.where(lot < int((2 * share - 1) * 2**63))
+    return likely.orderBy(lot, key).limit(max_rows)
 
 
 def label_per_document(labels: DataFrame) -> DataFrame:

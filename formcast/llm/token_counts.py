@@ -10,10 +10,6 @@ from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-import regex
-import sentencepiece
-import tiktoken
-import tokenizers
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +28,9 @@ LengthOf = Callable[[str], int]
 
 
 def _rank_file_length(vocabulary: bytes) -> LengthOf:
+    import regex
+    import tiktoken
+
     entries = map(bytes.split, vocabulary.strip().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
 
@@ -52,6 +51,8 @@ def _rank_file_length(vocabulary: bytes) -> LengthOf:
 
 
 def _json_length(vocabulary: bytes) -> LengthOf:
+    import tokenizers
+
     tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -60,10 +61,13 @@ def _json_length(vocabulary: bytes) -> LengthOf:
 
 
 def _piece_model_length(vocabulary: bytes) -> LengthOf:
+    import sentencepiece
+
     processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
     return lambda text: len(processor.encode(text))
 
 
+# Each loader imports its own library, so that only the one in use needs to be installed.
 _LOADERS = {".tiktoken": _rank_file_length, ".json": _json_length, ".model": _piece_model_length}
 
 

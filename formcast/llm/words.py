@@ -27,10 +27,10 @@ SPACED_WORDS = alphabet(WHITE_SPACE)
 BARE_WORDS = alphabet(ASCII_NON_ALPHANUMERIC)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, of about a megabyte each; at least one."""
+def chunks(texts: pa.Array, n_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, of about ``n_bytes`` each; at least one."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // _CHUNK_BYTES)) + 1).tolist()
+    cuts = (np.flatnonzero(np.diff(ends // n_bytes)) + 1).tolist()
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 
@@ -54,6 +54,12 @@ def offsets_of(counts) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, one range after another."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection of 64-bit values that scatters every bit."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
