@@ -10,7 +10,12 @@ from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import DataFrame
 
 from formcast.ml.folds import ALL_ROWS, Fold
@@ -40,3 +45,33 @@ class StoredModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def learned(self) -> dict[str, Any]:
         """The values found by fitting."""
         return self.getOrDefault(self.state)
+
+
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/{self.instance.table_name}")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> "TableModel":
+        model = super().load(path)
+        model.table = self.sparkSession.read.parquet(f"{path}/{model.table_name}")
+        return model
+
+
+class TableModel(StoredModel):
+    """A model that has also learned a ``table`` of any size, which is saved as ``table_name``."""
+
+    table_name: str
+
+    def __init__(self, table: DataFrame | None = None, **learned: Any):
+        super().__init__(**learned)
+        self.table = table
+
+    def write(self) -> _TableWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> _TableReader:
+        return _TableReader(cls)

@@ -4,7 +4,7 @@ This module is sent to the executors by value, so they need numpy and Arrow but
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -109,7 +109,7 @@ def left_out_errors(
 def summarise_partition(
     work: Sequence[tuple[Design, Summariser]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One partition's statistics for every fold, in pieces; of a matrix only the upper half.
+    """One partition's statistics for every fold, in :func:`pieces`.
 
     The flag ``fold_<n>`` marks the rows that belong to the n-th item of ``work``.
     """
@@ -123,6 +123,11 @@ def summarise_partition(
                     total = totals.setdefault((fold, name), part)
                     if total is not part:
                         MERGE_RULES.get(name, np.add)(total, part, out=total)
+    yield from pieces(totals)
+
+
+def pieces(totals: Mapping[tuple[int, str], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Statistics by a number and a name, as rows; of a matrix only the upper half."""
     for (fold, name), total in totals.items():
         values = total[np.triu_indices_from(total)] if total.ndim == 2 else total
         starts = range(0, len(values), _PIECE_SIZE)
@@ -146,3 +151,64 @@ def predictor(design: Design, weights: np.ndarray, intercept: float) -> Callable
         return pa.array(predictions)
 
     return predict
+
+
+class Scaled(NamedTuple):
+    """A row as the constant 1, then its terms and target less ``means``, times ``scales``."""
+
+    design: Design
+    means: np.ndarray
+    scales: np.ndarray
+
+    def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Consecutive runs of the batch's rows, each with its matrix of these values by rows."""
+        target = batch["target"].to_numpy()
+        for rows, terms in self.design.chunks(batch):
+            values = (np.vstack([terms, target[rows]]) - self.means[:, None]) * self.scales[:, None]
+            yield batch[rows], np.vstack([np.ones(values.shape[1]), values])
+
+
+def _sums(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["sums"].flatten().to_numpy().reshape(len(rows), -1).T
+
+
+def level_sums(scaled: Scaled, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial ``sums`` of the scaled rows of each ``level``, the first of which counts them."""
+    for rows, values in (chunk for batch in batches for chunk in scaled.chunks(batch)):
+        levels, places = np.unique(rows["level"].to_numpy(), return_inverse=True)
+        sums = np.zeros((len(levels), len(values)))
+        np.add.at(sums, places, values.T)
+        lists = pa.ListArray.from_arrays(range(0, sums.size + 1, len(values)), sums.ravel())
+        yield pa.record_batch({"level": levels, "sums": lists})
+
+
+def level_products(
+    penalties: Sequence[float], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per penalty, the part of the products of any two scaled values that the levels explain."""
+    totals = {}
+    for sums in map(_sums, filter(len, batches)):
+        for number, penalty in enumerate(penalties):
+            explained = sums / (sums[0] + penalty) @ sums.T
+            totals[number, "pairs"] = totals.get((number, "pairs"), 0) + explained
+    yield from pieces(totals)
+
+
+def level_errors(
+    scaled: Scaled,
+    penalties: Sequence[float],
+    inverses: Sequence[np.ndarray],
+    solutions: Sequence[np.ndarray],
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """As :func:`left_out_errors`, for rows that come with the ``sums`` of their level."""
+    errors = np.zeros(len(penalties))
+    for rows, values in (chunk for batch in batches for chunk in scaled.chunks(batch)):
+        sums = _sums(rows)
+        for number, penalty in enumerate(penalties):
+            own_share = 1 / (sums[0] + penalty)
+            rest = values - sums * own_share
+            leverage = own_share + (inverses[number] @ rest[:-1] * rest[:-1]).sum(axis=0)
+            residuals = rest[-1] - solutions[number] @ rest[:-1]
+            errors[number] += np.square(residuals / (1 - leverage)).sum()
+    yield from pieces({(0, "errors"): errors})

@@ -6,7 +6,7 @@ from pyspark.ml import Estimator
 
 from formcast.ml.ridge import Ridge
 from formcast.ml.shrinkage import RunningMean, Shrinkage
-from formcast.ml.terms import STRONGEST_TERMS
+from formcast.ml.terms import MAX_TERMS, STRONGEST_TERMS
 from formcast.ml.trees import BoostedTrees, Forest
 from formcast.sources.folders import checked_name
 
@@ -49,17 +49,20 @@ class ModelRegistry(Mapping[str, Estimator]):
         return len(self._estimators)
 
 
-def standard_models() -> ModelRegistry:
-    """The eleven built-in models. Names are historical: ``polynomial_pca`` reduces nothing."""
+def standard_models(max_terms: int = MAX_TERMS) -> ModelRegistry:
+    """The eleven built-in models. Names are historical: ``polynomial_pca`` reduces nothing.
+
+    ``max_terms`` bounds the memory of the three ridge regressions; see :class:`Ridge`.
+    """
     return ModelRegistry(
         {
             "xgb": BoostedTrees(trees=64, depth=1),
             "xgb2": BoostedTrees(trees=64, depth=2),
             "xgb3": BoostedTrees(trees=128, depth=2),
             "rf": Forest(trees=100, depth=3),
-            "linear": Ridge(one_hot=True),
-            "polynomial_pca": Ridge(products=True),
-            "polynomial_fs": Ridge(products=True, keep=STRONGEST_TERMS),
+            "linear": Ridge(one_hot=True, max_terms=max_terms),
+            "polynomial_pca": Ridge(products=True, max_terms=max_terms),
+            "polynomial_fs": Ridge(products=True, keep=STRONGEST_TERMS, max_terms=max_terms),
             "simple_mean": RunningMean(),
             "bayes_global_prior": Shrinkage("global"),
             "bayes_team_prior": Shrinkage("team"),

@@ -9,15 +9,18 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.ml import batches, categories, terms
-from formcast.ml.base import FoldEstimator, StoredModel
+from formcast.ml.base import FoldEstimator, StoredModel, TableModel
 from formcast.ml.batches import Design, Summariser
 from formcast.ml.folds import Fold
 from formcast.ml.inputs import filled
+from formcast.ml.sparse_ridge import fit_sparse
 from formcast.schemas import MODEL_INPUTS
+from formcast.sources.scratch import materialise
+from formcast.sources.tables import local_table
 
 PENALTIES = (0.1, 1.0, 10.0)
 
@@ -33,7 +36,9 @@ class Ridge(FoldEstimator):
     retains only that many terms, those most correlated with the target.
 
     A fit holds a few square matrices of all terms per fold, in each task and where it was started.
-    ``max_terms`` guards that memory: more terms are an error, and none is ever left out.
+    ``max_terms`` guards that memory: more terms are an error, and none is ever left out. Beyond
+    ``dense_levels`` indicators, a model without ``products`` and ``keep`` fits its widest category
+    sparsely. That gives the same model, and the category may have any number of levels.
     """
 
     def __init__(
@@ -44,6 +49,7 @@ class Ridge(FoldEstimator):
         penalties: Sequence[float] = PENALTIES,
         inputs: Sequence[str] = MODEL_INPUTS,
         max_terms: int = terms.MAX_TERMS,
+        dense_levels: int = terms.DENSE_LEVELS,
     ):
         super().__init__()
         if min(penalties) <= 0:
@@ -54,17 +60,25 @@ class Ridge(FoldEstimator):
         self.penalties = [float(penalty) for penalty in penalties]
         self.inputs = inputs
         self.max_terms = max_terms
+        self.dense_levels = dense_levels if keep is None and not products else None
 
     def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
-        designs = terms.designs(
-            rows, folds, self.inputs, self.one_hot, self.products, self.max_terms
-        )
+        inputs, indicators, widest = self.inputs, [], None
+        if self.one_hot:
+            inputs = [name for name in inputs if name not in categories.CATEGORIES.values()]
+            indicators, widest = terms.indicator_levels(rows, self.max_terms, self.dense_levels)
+        designs = terms.designs(rows, folds, inputs, indicators, self.products, self.max_terms)
         if self.keep is not None:
             designs = terms.keep_strongest(rows, designs, self.keep)
-        paths = {
-            fold: _PenaltyPath(designs[fold], moments, self.penalties)
-            for fold, moments in terms.moments(rows, designs, all_pairs=True).items()
-        }
+        moments = terms.moments(rows, designs, all_pairs=True)
+        problems = {fold: (designs[fold], moments[fold], self.penalties) for fold in folds}
+        if widest:
+            levels = materialise(rows.select(categories.level(widest).alias("level")).distinct())
+            return {
+                fold: _sparse_model(rows.where(fold.train), widest, levels, *problem)
+                for fold, problem in problems.items()
+            }
+        paths = {fold: _PenaltyPath(*problem) for fold, problem in problems.items()}
         # A single row has no others to be predicted from.
         work = {fold: (p.design, p.left_out_errors()) for fold, p in paths.items() if p.count > 1}
         found = terms.summarise(rows, work) if work else {}
@@ -74,14 +88,35 @@ class Ridge(FoldEstimator):
         }
 
 
+def _learned(
+    design: Design,
+    moments: terms.Moments,
+    penalties: Sequence[float],
+    errors: np.ndarray | None,
+    weights: np.ndarray,
+    intercept: float,
+) -> dict:
+    return {
+        "design": design._asdict(),
+        "weights": weights.tolist(),
+        "intercept": float(intercept),
+        "ranges": moments.ranges[:-1].tolist(),
+        "penalty": penalties[0 if errors is None else errors.argmin()],
+        "trials": [] if errors is None else [*zip(penalties, (errors / moments.count).tolist())],
+    }
+
+
+def _sparse_model(train: DataFrame, category: str, levels: DataFrame, *problem) -> "RidgeModel":
+    effects, *found = fit_sparse(train, category, levels, *problem)
+    return SparseRidgeModel(effects, category=category, **_learned(*problem, *found))
+
+
 class _PenaltyPath:
     """One fold's solutions for all penalties, from one eigendecomposition of its scaled moments."""
 
     def __init__(self, design: Design, moments: terms.Moments, penalties: Sequence[float]):
-        self.design, self.penalties = design, penalties
-        self.count, self.means, self.ranges = moments.count, moments.means, moments.ranges[:-1]
-        # Scaling a constant term by zero takes it out of the fit.
-        scale = np.divide(1, self.ranges, out=np.zeros_like(self.ranges), where=self.ranges > 0)
+        self.design, self.moments, self.penalties = design, moments, penalties
+        self.count, self.means, scale = moments.count, moments.means, moments.scales
         spreads, directions = np.linalg.eigh(moments.pairs[:-1, :-1] * np.outer(scale, scale))
         self.axes = directions.T * scale
         self.gains = 1 / np.add.outer(penalties, spreads.clip(min=0))
@@ -93,16 +128,10 @@ class _PenaltyPath:
         )
 
     def best_model(self, errors: np.ndarray | None) -> "RidgeModel":
-        best = 0 if errors is None else int(errors.argmin())
-        weights = self.weights[best]
-        return RidgeModel(
-            design=self.design._asdict(),
-            weights=weights.tolist(),
-            intercept=float(self.means[-1] - weights @ self.means[:-1]),
-            ranges=self.ranges.tolist(),
-            penalty=self.penalties[best],
-            trials=[] if errors is None else [*zip(self.penalties, (errors / self.count).tolist())],
-        )
+        weights = self.weights[0 if errors is None else errors.argmin()]
+        intercept = self.means[-1] - weights @ self.means[:-1]
+        problem = self.design, self.moments, self.penalties
+        return RidgeModel(**_learned(*problem, errors, weights, intercept))
 
 
 class RidgeModel(StoredModel):
@@ -129,6 +158,10 @@ class RidgeModel(StoredModel):
         scaled = np.multiply(self.learned["weights"], self.learned["ranges"])
         return dict(zip(self.design.names(), scaled.tolist(), strict=True))
 
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """Each ``feature`` with its ``coefficient`` on that scale."""
+        return local_table(spark, self.coefficients.items(), "feature string, coefficient double")
+
     def _formula(self) -> str:
         design = self.design
         factors = ["1D", *(filled(name, value) for name, value in design.fills)]
@@ -144,3 +177,23 @@ class RidgeModel(StoredModel):
         score = F.arrow_udf(batches.predictor(self.design, weights, intercept), "double")
         factors = F.struct(*terms.factor_columns([self.design]))
         return dataset.withColumn("prediction", score(factors))
+
+
+class SparseRidgeModel(TableModel, RidgeModel):
+    """A fitted :class:`Ridge` whose ``table`` has the ``effect`` of each ``level`` of a category.
+
+    Those are in its :meth:`coefficient_table` only. A level that it lacks has no effect.
+    """
+
+    table_name = "effects"
+
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        indicator = F.concat_ws("_", F.lit(self.learned["category"]), "level")
+        return super().coefficient_table(spark).union(self.table.select(indicator, "effect"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        own_level = categories.level(self.learned["category"]) == F.col("_level")
+        effects = self.table.toDF("_level", "_effect")
+        scored = super()._transform(dataset).join(effects, own_level, "left")
+        prediction = F.col("prediction") + F.zeroifnull("_effect")
+        return scored.withColumn("prediction", prediction).drop(*effects.columns)

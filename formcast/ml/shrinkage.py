@@ -4,12 +4,11 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml import Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.scalars import shrink
-from formcast.ml.base import FoldEstimator, StoredModel
+from formcast.ml.base import FoldEstimator, StoredModel, TableModel
 from formcast.ml.folds import Fold, training_rows
 from formcast.sources.scratch import materialise
 
@@ -116,35 +115,18 @@ class Shrinkage(FoldEstimator):
         return {fold: model(fold.gameweek) for fold in folds}
 
 
-class _Writer(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.priors.write.parquet(f"{path}/priors")
-
-
-class _Reader(DefaultParamsReader):
-    def load(self, path: str) -> "ShrinkageModel":
-        model = super().load(path)
-        model.priors = self.sparkSession.read.parquet(f"{path}/priors")
-        return model
-
-
-class ShrinkageModel(StoredModel):
+class ShrinkageModel(TableModel):
     """A fitted :class:`Shrinkage`. It adds the ``prior`` it used beside the prediction.
 
     The means of its groups stay in the table ``priors``, so there may be any number of them.
     """
 
-    def __init__(self, priors: DataFrame | None = None, **learned):
-        super().__init__(**learned)
-        self.priors = priors
-
-    def write(self) -> _Writer:
-        return _Writer(self)
+    table_name = "priors"
 
-    @classmethod
-    def read(cls) -> _Reader:
-        return _Reader(cls)
+    @property
+    def priors(self) -> DataFrame:
+        """The ``prior`` of each ``key``."""
+        return self.table
 
     @property
     def training_errors(self) -> dict[float, float]:

@@ -5,7 +5,7 @@ adds those up piece by piece, and only the totals are collected.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
@@ -28,6 +28,9 @@ STRONGEST_TERMS = 32
 # A fit holds a square matrix of all terms for each fold; at this default that is 32 MB.
 MAX_TERMS = 2000
 
+# With more levels than this, the category that has most of them gets no terms but a table.
+DENSE_LEVELS = 256
+
 # A squared correlation this close to 1 is a perfect fit up to rounding.
 _PERFECT_FIT = 1 - 1e-12
 
@@ -46,6 +49,12 @@ class Moments:
     with_target: np.ndarray
     pairs: np.ndarray | None
 
+    @property
+    def scales(self) -> np.ndarray:
+        """What maps each term's range onto 1. A constant term gets 0, and so drops out of a fit."""
+        ranges = self.ranges[:-1]
+        return np.divide(1, ranges, out=np.zeros_like(ranges), where=ranges > 0)
+
     def ranked_terms(self) -> list[tuple[int, float]]:
         """Index and squared correlation with the target of each term that has one, best first."""
         varies = (self.ranges > 0) & (self.squares > 0)
@@ -54,31 +63,38 @@ class Moments:
         return sorted(zip(terms.tolist(), explained.tolist()), key=lambda term: -term[1])
 
 
-def indicator_levels(rows: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[str, int]]:
-    """The categories and levels that occur in ``rows``, in the order of their indicators."""
-    found = collect_at_most(categories.levels(rows), max_terms, "opponents, clubs and positions")
+def indicator_levels(
+    rows: DataFrame, max_terms: int = MAX_TERMS, dense_levels: int | None = None
+) -> tuple[list[tuple[str, int]], str | None]:
+    """The categories and levels that occur in ``rows``, in the order of their indicators.
+
+    If there are more than ``dense_levels``, the widest category is left out and named instead.
+    """
+    levels, widest = categories.levels(rows), None
+    found = [] if dense_levels is None else levels.limit(dense_levels + 1).collect()
+    if dense_levels is not None and len(found) > dense_levels:
+        widest = max(levels.groupBy("category").count().collect(), key=lambda row: row[::-1])[0]
+        levels = levels.where(F.col("category") != widest)
+    if dense_levels is None or widest:
+        found = collect_at_most(levels, max_terms, "levels that need a term; raise max_terms")
     order = list(categories.CATEGORIES)
     pairs = [(row.category, row.level) for row in found]
-    return sorted(pairs, key=lambda pair: (order.index(pair[0]), pair[1]))
+    return sorted(pairs, key=lambda pair: (order.index(pair[0]), pair[1])), widest
 
 
 def designs(
     rows: DataFrame,
     folds: Sequence[Fold],
     inputs: Sequence[str] = MODEL_INPUTS,
-    one_hot: bool = False,
+    indicators: Sequence[tuple[str, int]] = (),
     products: bool = False,
     max_terms: int = MAX_TERMS,
 ) -> dict[Fold, Design]:
     """Each fold's terms: the inputs that have training values, filled with their training mean.
 
-    ``one_hot`` replaces the categories by indicators. Those cover the levels of all ``rows``, so
-    that every fold has the same ones. ``products`` adds the product of every two terms and squares.
-    More than ``max_terms`` terms are an error.
+    Every fold has the same ``indicators``. ``products`` adds the product of every two terms and
+    squares. More than ``max_terms`` terms are an error.
     """
-    indicators = indicator_levels(rows, max_terms) if one_hot else []
-    if one_hot:
-        inputs = [name for name in inputs if name not in categories.CATEGORIES.values()]
     planned = {}
     for fold, found in profiles(rows, folds, inputs).items():
         factors = range(1, 1 + len(found) + len(indicators))
@@ -111,10 +127,16 @@ def summarise(
         F.expr("double(target) AS target"),
         *[F.expr(f"({fold.train}) AS fold_{index}") for index, fold in enumerate(folds)],
     )
-    parts = inputs.mapInArrow(
-        partial(batches.summarise_partition, list(work.values())),
-        "fold long, statistic string, start long, values array<double>",
-    )
+    found = add_up(inputs, partial(batches.summarise_partition, list(work.values())))
+    if empty := [fold.gameweek for index, fold in enumerate(folds) if index not in found]:
+        raise ValueError(f"There are no training rows for folds {empty}")
+    return {fold: found[index] for index, fold in enumerate(folds)}
+
+
+def add_up(rows: DataFrame, summarise_partition: Callable) -> dict[int, Statistics]:
+    """The totals of the :func:`~formcast.ml.batches.pieces` that each partition is reduced to."""
+    schema = "fold long, statistic string, start long, values array<double>"
+    parts = rows.mapInArrow(summarise_partition, schema)
     # A partition has each piece once, so combining before the shuffle would only add to its size.
     piece = ["fold", "statistic", "start"]
     summary = Summarizer.metrics("sum", "min", "max").summary(array_to_vector("values"))
@@ -123,10 +145,15 @@ def summarise(
     pieces = merged.withColumn("all", vector_to_array(F.expr(total))).toArrow().to_pandas()
     statistics = defaultdict(dict)
     for (index, name), group in pieces.sort_values("start").groupby(["fold", "statistic"]):
-        statistics[folds[index]][name] = np.concatenate(group["all"].to_list())
-    if empty := [fold.gameweek for fold in folds if fold not in statistics]:
-        raise ValueError(f"There are no training rows for folds {empty}")
-    return statistics
+        statistics[index][name] = np.concatenate(group["all"].to_list())
+    return dict(statistics)
+
+
+def symmetric(upper_half: np.ndarray, width: int) -> np.ndarray:
+    """The symmetric matrix that has the given upper half, row by row."""
+    upper = np.zeros((width, width))
+    upper[np.triu_indices(width)] = upper_half
+    return upper + np.triu(upper, 1).T
 
 
 def moments(
@@ -147,9 +174,7 @@ def _central(raw: Statistics, centre: np.ndarray) -> Moments:
     offsets = sums / count
     pairs = None
     if "pairs" in raw:
-        upper = np.zeros((len(sums), len(sums)))
-        upper[np.triu_indices_from(upper)] = raw["pairs"]
-        pairs = upper + np.triu(upper, 1).T - np.outer(sums, offsets)
+        pairs = symmetric(raw["pairs"], len(sums)) - np.outer(sums, offsets)
     return Moments(
         count=count,
         means=centre + offsets,

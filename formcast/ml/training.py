@@ -3,8 +3,8 @@
 The rows are read once per pass of each model, so they should be a written table.
 """
 
-from collections import ChainMap, defaultdict
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -28,49 +28,70 @@ class Fit(NamedTuple):
     model: Model
 
 
+Deliver = Callable[[Mapping[tuple[str, Fold], Model]], None]
+
+
 def fit_models(
-    rows: DataFrame, estimators: Mapping[str, Estimator], folds: Sequence[Fold]
+    rows: DataFrame,
+    estimators: Mapping[str, Estimator],
+    folds: Sequence[Fold],
+    finished: Container[tuple[str, int]] = (),
+    on_fitted: Callable[[list[Fit]], None] | None = None,
 ) -> list[Fit]:
     """Fit every estimator on the training rows of every fold, side by side.
 
-    A boosted model that is the beginning of a longer one is cut from that one, not grown again.
+    The ``finished`` pairs of a name and a fold's gameweek are left out. ``on_fitted`` gets the fits
+    as they become ready, while others still run. Boosted models share their prepared rows, and one
+    that is the beginning of a longer one is cut from that one, not grown again.
     """
-    spark = rows.sparkSession
-    sources = {name: _longest_version(name, estimators) for name in estimators}
-
-    def fit(source: str, some_folds: Sequence[Fold]) -> dict[tuple[str, Fold], Model]:
-        return {
-            (name, fold): model if name == source else first_trees(spark, model, estimator.trees)
-            for fold, model in _fit_folds(estimators[source], rows, some_folds).items()
-            for name, estimator in estimators.items()
-            if sources[name] == source
-        }
-
-    tasks = []
-    for source in dict.fromkeys(sources.values()):
-        shares_passes = folds and isinstance(estimators[source], FoldEstimator)
-        groups = [folds] if shares_passes else [[fold] for fold in folds]
-        tasks += [partial(fit, source, group) for group in groups]
-    models = ChainMap(*run_together(spark, tasks, fits_at_once(spark, rows.count() * len(folds))))
-    return [
-        Fit(name, estimator, fold, models[name, fold])
-        for name, estimator in estimators.items()
-        for fold in folds
-    ]
-
-
-def _fit_folds(estimator: Estimator, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
+    spark, fits = rows.sparkSession, {}
+
+    def deliver(models: Mapping[tuple[str, Fold], Model]) -> None:
+        ready = [Fit(name, estimators[name], fold, model) for (name, fold), model in models.items()]
+        if on_fitted is not None:
+            on_fitted(ready)
+        fits.update(zip(models, ready, strict=True))
+
+    boosted, others = defaultdict(dict), []
+    for name, estimator in estimators.items():
+        due = [fold for fold in folds if (name, fold.gameweek) not in finished]
+        if type(estimator) is BoostedTrees:
+            for fold in due:
+                boosted[fold, estimator.inputs][name] = estimator
+        elif isinstance(estimator, FoldEstimator) and due:
+            others.append(partial(_fit_folds, rows, name, estimator, due, deliver))
+        else:
+            others += [partial(_fit_folds, rows, name, estimator, [fold], deliver) for fold in due]
+    # The boosted models take longest, so they start first.
+    slow = [partial(_grow_together, rows, own, fold, deliver) for (fold, _), own in boosted.items()]
+    run_together(spark, slow + others, fits_at_once(spark, rows.count() * len(folds)))
+    return [fits[name, fold] for name in estimators for fold in folds if (name, fold) in fits]
+
+
+def _fit_folds(
+    rows: DataFrame, name: str, estimator: Estimator, folds: Sequence[Fold], deliver: Deliver
+) -> None:
     if isinstance(estimator, FoldEstimator):
-        return estimator.fit_folds(rows, folds)
-    return {fold: estimator.fit(rows.where(fold.train)) for fold in folds}
-
-
-def _longest_version(name: str, estimators: Mapping[str, Estimator]) -> str:
-    estimator = estimators[name]
-    if not isinstance(estimator, BoostedTrees):
-        return name
-    versions = [other for other in estimators if estimator.begins(estimators[other])]
-    return max(versions, key=lambda other: estimators[other].trees)
+        models = estimator.fit_folds(rows, folds)
+    else:
+        models = {fold: estimator.fit(rows.where(fold.train)) for fold in folds}
+    deliver({(name, fold): model for fold, model in models.items()})
+
+
+def _grow_together(
+    rows: DataFrame, estimators: Mapping[str, BoostedTrees], fold: Fold, deliver: Deliver
+) -> None:
+    spark, cut_from = rows.sparkSession, defaultdict(list)
+    examples = next(iter(estimators.values())).prepare(rows.where(fold.train))
+    for name, estimator in estimators.items():
+        longest = max(filter(estimator.begins, estimators.values()), key=lambda other: other.trees)
+        cut_from[longest].append(name)
+
+    def grow(longest: BoostedTrees, names: Sequence[str]) -> None:
+        model = longest.grow(examples)
+        deliver({(name, fold): first_trees(spark, model, estimators[name].trees) for name in names})
+
+    run_together(spark, [partial(grow, *chain) for chain in cut_from.items()])
 
 
 def predictions(rows: DataFrame, fits: Sequence[Fit], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,36 +1,37 @@
-"""Boosted trees and random forests on the feature table, grown by MLlib."""
+"""Boosted trees and random forests on the feature table, grown by MLlib.
+
+MLlib draws its samples by partition and position. The layout of a fit's rows depends on nothing but
+those rows, so the same rows give the same trees on any cluster.
+"""
 
 import math
-import re
-from abc import abstractmethod
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
-from functools import partial
-
-from pyspark.ml import Estimator, Model, PipelineModel
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.ml.base import FoldEstimator, StoredModel
-from formcast.ml.folds import Fold, any_training
-from formcast.ml.inputs import InputVector, Profile, profiles
+from formcast.ml.base import StoredModel
+from formcast.ml.bins import BINS, BinnedInputs, fit_bins
+from formcast.ml.folds import ALL_ROWS
+from formcast.ml.inputs import InputVector, profiles
 from formcast.ml.mllib import GBTRegressor, RandomForestRegressor
 from formcast.schemas import MODEL_INPUTS
-from formcast.session import MAX_CONCURRENT_JOBS, run_together
-from formcast.sources.scratch import cached, shared_folder
+from formcast.session import MAX_CONCURRENT_JOBS
+from formcast.sources.scratch import shared_folder
 
 SEED = 7
 
-# Stands in for null below every real value, so that a split can set the missing ones apart.
-MISSING = -1e30
-
 # MLlib keeps the binned rows of a fit in memory; this many take about half a gigabyte.
 MAX_TASK_ROWS = 1_000_000
 
 # Up to this many tasks, a fit has small ones; beyond, they fill up before any is added.
 _SMALL_TASKS = 64
 
+_NO_ROWS = "There are no training rows"
+
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     """As many fits as the executors can hold the rows of. A large one keeps them busy by itself."""
@@ -38,98 +39,74 @@ def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(MAX_CONCURRENT_JOBS, capacity // max(n_rows, 1)))
 
 
-class _TreeEnsemble(FoldEstimator):
-    """Fits a pipeline of an :class:`InputVector` and an MLlib model of ``trees`` trees."""
+def _laid_out(rows: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:
+    """Only ``features`` and ``target``, in a fixed layout.
+
+    Each of a fit's hundreds of stages ships its lineage to every task, so that is cut here.
+    """
+    shared_folder(rows.sparkSession)
+    small = min(math.ceil(n_rows / min_task_rows), _SMALL_TASKS)
+    dealt = rows.repartition(max(small, math.ceil(n_rows / MAX_TASK_ROWS)), "id", "gameweek")
+    return dealt.sortWithinPartitions("id", "gameweek").select("features", "target").checkpoint()
 
-    # The fewest rows that are worth a task of their own.
-    min_task_rows: int
 
-    def __init__(self, trees: int, depth: int, inputs: Sequence[str]):
-        super().__init__()
-        self.trees = trees
-        self.depth = depth
-        self.inputs = tuple(inputs)
-
-    def _profiled(self) -> Sequence[str]:
-        """The inputs whose training means the fit needs."""
-        return ()
-
-    @abstractmethod
-    def _grow(self, train: DataFrame, found: Mapping[str, Profile]) -> PipelineModel:
-        """Fit on rows that are laid out already, given their profiles."""
-
-    def _tasks(self, n_rows: int) -> int:
-        """A power of two, so that folds of like size share a layout."""
-        small = min(math.ceil(n_rows / self.min_task_rows), _SMALL_TASKS)
-        return 1 << (max(small, math.ceil(n_rows / MAX_TASK_ROWS)) - 1).bit_length()
-
-    def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
-        """Profile all folds in one pass, lay their rows out once per size, and grow side by side.
-
-        MLlib draws its samples by partition and position. A fold's layout depends on nothing but
-        its own rows, so neither the cluster nor the other folds change its trees.
-        """
-        spark = rows.sparkSession
-        # MLlib cuts the lineage of its iterations only if the context has a checkpoint folder.
-        shared_folder(spark)
-        found = profiles(rows, folds, ["target", *self._profiled()])
-        if empty := [fold.gameweek for fold in folds if "target" not in found[fold]]:
-            raise ValueError(f"There are no training rows for folds {empty}")
-        sizes = {fold: found[fold]["target"].count for fold in folds}
-        with ExitStack() as layouts:
-            fits = {}
-            for tasks in sorted(set(map(self._tasks, sizes.values())), reverse=True):
-                alike = [fold for fold in folds if self._tasks(sizes[fold]) == tasks]
-                dealt = any_training(rows, alike).repartition(tasks, "id", "gameweek")
-                layout = layouts.enter_context(cached(dealt.sortWithinPartitions("id", "gameweek")))
-                for fold in alike:
-                    fits[fold] = partial(self._grow, layout.where(fold.train), found[fold])
-            models = run_together(spark, fits.values(), fits_at_once(spark, max(sizes.values())))
-        return dict(zip(fits, models, strict=True))
-
-
-def _stages(train: DataFrame, fills: list[tuple[str, float]], regressor: Estimator) -> list[Model]:
-    vector = InputVector(fills=fills)
-    examples = vector.transform(train.dropna(subset="target")).select("features", "target")
-    return [vector, regressor.fit(examples)]
-
-
-class BoostedTrees(_TreeEnsemble):
-    """Trees that each correct ``rate`` of the error left by those before. Inputs may be null.
-
-    The first tree is the starting estimate and counts in full.
+class Examples(NamedTuple):
+    """Training ``rows`` that are ready for MLlib, and the ``bins`` that they were put in."""
+
+    bins: BinnedInputs
+    rows: DataFrame
+
+
+class BoostedTrees(Estimator):
+    """Trees that each correct ``rate`` of the error left by those before.
+
+    The first tree is the starting estimate and counts in full. Every split learns on which side its
+    input's nulls belong; if the input has none in training, they go with the low values.
     """
 
-    # Every level of every tree is a stage, so small tasks would be mostly overhead.
+    # The fewest rows that are worth a task of their own, since every level of a tree is a stage.
     min_task_rows = 50_000
 
     def __init__(
         self, trees: int, depth: int, rate: float = 0.1, inputs: Sequence[str] = MODEL_INPUTS
     ):
-        super().__init__(trees, depth, inputs)
-        self.rate = rate
+        super().__init__()
+        self.trees, self.depth, self.rate, self.inputs = trees, depth, rate, tuple(inputs)
 
-    def begins(self, other: Estimator) -> bool:
+    def begins(self, other: "BoostedTrees") -> bool:
         """Whether this model's trees are the first trees of ``other``."""
-        return (
-            type(other) is type(self)
-            and (other.depth, other.rate, other.inputs) == (self.depth, self.rate, self.inputs)
-            and other.trees >= self.trees
-        )
-
-    def _grow(self, train: DataFrame, found: Mapping[str, Profile]) -> PipelineModel:
+        alike = (other.depth, other.rate, other.inputs) == (self.depth, self.rate, self.inputs)
+        return alike and other.trees >= self.trees
+
+    def prepare(self, train: DataFrame) -> Examples:
+        """What :meth:`grow` needs, of this model and of any other with the same inputs."""
+        train = train.dropna(subset="target")
+        counts = ", ".join(f"count(`{name}`)" for name in ("target", *self.inputs))
+        n_rows, *n_values = train.selectExpr(f"array({counts})").first()[0]
+        if n_rows == 0:
+            raise ValueError(_NO_ROWS)
+        bins = fit_bins(train, n_rows, dict(zip(self.inputs, n_values, strict=True)))
+        rows = _laid_out(bins.with_bins(train), n_rows, self.min_task_rows)
+        return Examples(bins, rows.withColumn("features", array_to_vector("features")))
+
+    def grow(self, examples: Examples) -> PipelineModel:
+        """A pipeline of the bins and an MLlib model."""
         # MLlib fits trees to the gradient of the squared error, which is twice the residual.
         regressor = GBTRegressor(
             labelCol="target",
             maxIter=self.trees,
             maxDepth=self.depth,
+            maxBins=BINS + 1,
             stepSize=self.rate / 2,
             seed=SEED,
         )
-        return PipelineModel(_stages(train, [(name, MISSING) for name in self.inputs], regressor))
+        return PipelineModel([examples.bins, regressor.fit(examples.rows)])
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        return self.grow(self.prepare(dataset))
 
 
-class Forest(_TreeEnsemble):
+class Forest(Estimator):
     """The mean of trees grown on bootstrap samples, trying all inputs at every split.
 
     Nulls take the training mean.
@@ -139,12 +116,13 @@ class Forest(_TreeEnsemble):
     min_task_rows = 8_000
 
     def __init__(self, trees: int = 100, depth: int = 3, inputs: Sequence[str] = MODEL_INPUTS):
-        super().__init__(trees, depth, inputs)
-
-    def _profiled(self) -> Sequence[str]:
-        return self.inputs
+        super().__init__()
+        self.trees, self.depth, self.inputs = trees, depth, tuple(inputs)
 
-    def _grow(self, train: DataFrame, found: Mapping[str, Profile]) -> PipelineModel:
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        found = profiles(dataset, [ALL_ROWS], ["target", *self.inputs])[ALL_ROWS]
+        if not found:
+            raise ValueError(_NO_ROWS)
         regressor = RandomForestRegressor(
             labelCol="target",
             numTrees=self.trees,
@@ -156,9 +134,10 @@ class Forest(_TreeEnsemble):
         means = {name: float(f"{profile.mean:.10g}") for name, profile in found.items()}
         # Of very few rows a tree may draw none and then predicts 0, so 0 is made to mean "average".
         average = means.pop("target")
-        centred = train.withColumn("target", F.col("target") - average)
-        stages = _stages(centred, list(means.items()), regressor)
-        return PipelineModel([*stages, Offset(amount=average)])
+        centred = dataset.where(ALL_ROWS.train).withColumn("target", F.col("target") - average)
+        vector = InputVector(fills=list(means.items()))
+        rows = _laid_out(vector.transform(centred), found["target"].count, self.min_task_rows)
+        return PipelineModel([vector, regressor.fit(rows), Offset(amount=average)])
 
 
 class Offset(StoredModel):
@@ -170,22 +149,14 @@ class Offset(StoredModel):
 
 def first_trees(spark: SparkSession, model: PipelineModel, count: int) -> PipelineModel:
     """A boosted model as it stood after ``count`` trees."""
-    vector, boosted = model.stages
-    return PipelineModel([vector, boosted.first(spark, count)])
-
-
-def split_counts(model: PipelineModel) -> dict[str, int]:
-    """How often a tree model splits on each input that it uses at all."""
-    vector, ensemble = model.stages[:2]
-    used = re.findall(r"If \(feature (\d+) ", ensemble.toDebugString)
-    names = vector.names
-    return dict(Counter(names[int(index)] for index in used))
+    bins, boosted = model.stages
+    return PipelineModel([bins, boosted.first(spark, count)])
 
 
 def error_curve(model: PipelineModel, rows: DataFrame) -> list[float | None]:
     """A boosted model's root mean squared error on ``rows`` after each of its trees."""
-    vector, boosted = model.stages
+    bins, boosted = model.stages
     if rows.isEmpty():
         return [None] * boosted.getNumTrees
-    examples = vector.transform(rows).selectExpr("features", f"target AS {boosted.getLabelCol()}")
+    examples = bins.transform(rows).selectExpr("features", f"target AS {boosted.getLabelCol()}")
     return [math.sqrt(error) for error in boosted.evaluateEachIteration(examples, "squared")]

@@ -5,6 +5,7 @@ from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.ml import trees
 from formcast.ml.folds import (
@@ -15,10 +16,12 @@ from formcast.ml.folds import (
     usable_folds,
 )
 from formcast.ml.importances import importances, top_features
+from formcast.ml.nodes import NODES, node_table
 from formcast.ml.registry import BOOSTED_MODELS, standard_models
 from formcast.ml.shrinkage import PRIOR_KEYS, prior_means
 from formcast.ml.training import Fit, fit_models
 from formcast.operators.documents import SCORING_FIELDS, gameweek_entries
+from formcast.operators.unions import union_all
 from formcast.queries.inputs import current_documents, model_rows, rate_rows
 from formcast.session import run_together
 from formcast.sources.store import Store
@@ -61,12 +64,12 @@ def ridge_penalty_search(spark: SparkSession, tables: str) -> DataFrame:
 
 def ridge_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     """Export the named coefficients of the last fold's linear model, on its scaled inputs."""
-    rows = [
-        (feature, coefficient, fit.model.penalty)
+    named = [
+        fit.model.coefficient_table(spark).withColumn("alpha", F.lit(fit.model.penalty))
         for fit in _fit_last_fold(model_rows(spark, tables), ["linear"], min_train=2)
-        for feature, coefficient in fit.model.coefficients.items()
     ]
-    coefficients = local_table(spark, rows, "feature string, coefficient double, alpha double")
+    nothing = local_table(spark, [], "feature string, coefficient double, alpha double")
+    coefficients = union_all([nothing, *named])
     Store.scratch(spark).export("coefficients", coefficients)
     return coefficients
 
@@ -79,6 +82,19 @@ def tree_split_counts(spark: SparkSession, tables: str) -> DataFrame:
     return counts
 
 
+def boosted_tree_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every split and leaf of the last fold's boosted models, with the side that nulls take."""
+    rows = model_rows(spark, tables, labelled())
+
+    def described(fit: Fit) -> DataFrame:
+        table = node_table(fit.model, rows.where(fit.fold.train))
+        return table.withColumn("model", F.lit(fit.name))
+
+    fits = _fit_last_fold(rows, BOOSTED_MODELS)
+    nothing = local_table(spark, [], f"model string, {NODES}")
+    return union_all([nothing, *run_together(spark, [partial(described, fit) for fit in fits])])
+
+
 def top_model_features(spark: SparkSession, tables: str) -> DataFrame:
     """The five inputs with most splits, or the highest coefficients, in the last fold's models."""
     fits = _fit_last_fold(model_rows(spark, tables), [*BOOSTED_MODELS, "linear"])

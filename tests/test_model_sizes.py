@@ -3,8 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.ml.ridge import Ridge
+from formcast.ml.folds import backtest_fold
+from formcast.ml.registry import standard_models
+from formcast.ml.ridge import Ridge, SparseRidgeModel
 from formcast.ml.shrinkage import Shrinkage
+from formcast.operators.cleaning import conform
+from formcast.schemas import FEATURES
+from tests.comparing import assert_same_table, rows_of
 
 
 def test_the_priors_of_20000_clubs_are_fitted_saved_and_applied_as_a_table(spark, store):
@@ -29,3 +34,33 @@ def test_the_width_of_a_ridge_is_a_parameter_and_a_narrow_one_scores_in_the_jvm(
     model = Ridge(products=True, inputs=inputs, max_terms=9).fit(features)
     model.transform(features).explain()
     assert len(model.coefficients) == 9 and "Python" not in capsys.readouterr().out
+
+
+def test_a_sparse_category_gives_the_dense_model(spark, features):
+    fold = backtest_fold(20)
+    rows = features.withColumn("team_code", F.expr("if(gameweek > 30, -5, nullif(id % 47, 3))"))
+    dense, sparse = (
+        Ridge(one_hot=True, dense_levels=most).fit_folds(rows, [fold])[fold] for most in (999, 9)
+    )
+    assert isinstance(sparse, SparseRidgeModel) and not isinstance(dense, SparseRidgeModel)
+    assert sparse.left_out_errors == pytest.approx(dense.left_out_errors, rel=1e-9)
+    assert_same_table(sparse.coefficient_table(spark), dense.coefficient_table(spark))
+    unseen = rows.withColumn("team_code", F.expr("team_code + 40"))
+    assert_same_table(sparse.transform(unseen), dense.transform(unseen))
+
+
+def test_one_row_with_a_sparse_category_predicts_its_target(features):
+    single = features.where("target IS NOT NULL").orderBy("id", "gameweek").limit(1)
+    predicted = Ridge(one_hot=True, dense_levels=0).fit(single).transform(features)
+    assert rows_of(predicted.select("prediction").distinct()) == rows_of(single, "target")
+
+
+def test_the_standard_linear_model_fits_saves_and_applies_5000_clubs(spark, store):
+    club = "if(id % 3 = 0, 0, id % 5000) AS team_code"
+    rows = spark.range(60_000).selectExpr(club, "id % 91 AS minutes")
+    rows = conform(rows.withColumn("target", F.expr("team_code % 7 + minutes / 30")), FEATURES)
+    store.save_model("linear", 1, standard_models()["linear"].fit(rows))
+    model = store.load_model("linear", 1)
+    assert len(repr(model.learned)) < 2000 and model.penalty == 0.1
+    assert model.coefficient_table(spark).where("feature LIKE 'team%'").count() == 5000
+    assert model.transform(rows).where("abs(prediction - target) < 0.05").count() == 60_000

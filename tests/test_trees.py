@@ -1,12 +1,14 @@
 """The tree models learn at the stated rate, handle nulls, and can be repeated."""
 
+import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from formcast.ml.folds import backtest_fold
+from formcast.ml.nodes import node_table, split_counts
 from formcast.ml.training import fit_models, walk_forward
-from formcast.ml.trees import BoostedTrees, Forest, error_curve, split_counts
+from formcast.ml.trees import BoostedTrees, Forest, error_curve
 from tests.comparing import assert_same_table, rows_of
 
 FOLD = backtest_fold(20)
@@ -27,6 +29,57 @@ def test_each_further_tree_corrects_the_rate_of_the_remaining_error(grid):
     assert [tree.depth for tree in model.stages[1].trees] == [1] * 4
 
 
+@pytest.mark.parametrize(("like", "null_left"), [(9, False), (0, True)])
+def test_a_stump_puts_the_nulls_with_the_values_that_they_resemble(spark, like, null_left):
+    rows = spark.range(60).selectExpr("id", "1 gameweek", "if(id < 50, id % 10, NULL) a")
+    rows = rows.selectExpr("*", f"double(nvl(a, {like}) > 6) AS target")
+    model = BoostedTrees(trees=1, depth=1, inputs=["a"]).fit(rows)
+    assert model.transform(rows).where("prediction != target").isEmpty()
+    assert rows_of(node_table(model, rows)) == [
+        (1, 1, "a", 6, null_left, 60, None),
+        (1, 2, None, None, None, 35 + 10 * null_left, 0),
+        (1, 3, None, None, None, 25 - 10 * null_left, 1),
+    ]
+
+
+def replayed(nodes, train):
+    """The predictions of a table of nodes, checking each node against the rows that reach it."""
+
+    def fit_of(residuals, *sides):
+        return sum(residuals[side].sum() ** 2 / side.sum() for side in sides if side.any())
+
+    predicted = np.zeros(len(train))
+    for tree, own in nodes.sort_values("node").groupby("tree"):
+        residuals, reaching = train.target.to_numpy() - predicted, {1: np.ones(len(train), bool)}
+        for node in own.itertuples():
+            here = reaching.pop(node.node)
+            assert node.entries == here.sum() > 0
+            if node.feature is None:
+                rate = 1 if tree == 1 else 0.1
+                assert node.value == pytest.approx(rate * residuals[here].mean(), abs=1e-9, rel=0)
+                predicted[here] += node.value
+                continue
+            values = train[node.feature].to_numpy(float)
+            left = np.where(np.isnan(values), node.null_left, values <= node.threshold + 1e-9)
+            chosen, flipped = ((here & s, here & ~s) for s in (left, left ^ np.isnan(values)))
+            assert fit_of(residuals, *flipped) <= fit_of(residuals, *chosen) + 1e-9
+            reaching[2 * node.node], reaching[2 * node.node + 1] = chosen
+        assert not reaching
+    return predicted
+
+
+def test_the_nodes_of_a_fit_on_sampled_bins_give_its_predictions(spark):
+    inputs = "if(id % 7 = 0, NULL, sin(id)) a", "nullif(id % 5, 2) / 10 b", "double(NULL) c"
+    rows = spark.range(30_000).selectExpr("id", "1 gameweek", *inputs)
+    target = "pow(nvl(a, 0.4), 2) + nvl(b, 1) * nvl(a, 0.2) + cos(9 * id) AS target"
+    rows = rows.selectExpr("*", target)
+    model = BoostedTrees(trees=6, depth=3, inputs="abc").fit(rows)
+    nodes, scored = node_table(model, rows).toPandas(), model.transform(rows).drop("features")
+    scored = scored.toArrow().to_pandas()
+    assert replayed(nodes, scored) == pytest.approx(scored.prediction.to_numpy(), abs=1e-12)
+    assert set(nodes.null_left) == {True, False, None} and set(split_counts(model)) == {"a", "b"}
+
+
 def test_a_model_cut_from_a_longer_one_equals_one_grown_alone(features):
     short, long = BoostedTrees(trees=3, depth=2), BoostedTrees(trees=6, depth=2)
     together = walk_forward(features, {"short": short, "long": long}, [FOLD])
