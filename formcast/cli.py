@@ -90,7 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     weekly.add_argument("--models", nargs="+", choices=list(standard_models()), help="default: all")
     weekly.set_defaults(job=_run_weekly)
 
-    for command in (query, weekly):
+    compact = commands.add_parser("compact", help="merge the small files of a store's logs")
+    compact.add_argument("--store", required=True, help="folder that keeps the logs")
+    compact.set_defaults(job=_run_compaction)
+
+    for command in (query, weekly, compact):
         command.add_argument("--output", help="new folder to write the result to as Parquet")
     return parser
 
@@ -109,6 +113,12 @@ def _run_weekly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_week(Store(spark, options.store), delivery, options.run, models)
 
 
+def _run_compaction(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = Store(spark, options.store)
+    store.compact_logs()
+    return store.document_log.file_counts().orderBy("retrieval_day")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()

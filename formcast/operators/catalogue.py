@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.arrays import first_entry, keep_fields, last_entry
 from formcast.operators.latest import newest
 
 
-def _players_of_run(snapshots: DataFrame, run: Column, names: Sequence[str]) -> DataFrame:
-    pages = snapshots.where(F.col("retrieval_date") == snapshots.agg(run).scalar())
-    entries = pages.select("snapshot_id", keep_fields("elements", ["id", *names])).select(
-        "snapshot_id", F.posexplode("elements").alias("entry_index", "entry")
+def _listings(pages: DataFrame, names: Sequence[str], *runs: str) -> DataFrame:
+    """The last entry of each player in each group of pages that are equal in ``runs``."""
+    entries = pages.select(*runs, "snapshot_id", keep_fields("elements", ["id", *names])).select(
+        *runs, "snapshot_id", F.posexplode("elements").alias("entry_index", "entry")
     )
-    listed = entries.select("snapshot_id", "entry_index", "entry.*").dropna(subset="id")
-    return newest(listed, ["id"], ["snapshot_id", "entry_index"]).drop("entry_index")
+    listed = entries.select(*runs, "snapshot_id", "entry_index", "entry.*").dropna(subset="id")
+    return newest(listed, ["id", *runs], ["snapshot_id", "entry_index"]).drop("entry_index")
+
+
+def _players_of_run(snapshots: DataFrame, run: Column, names: Sequence[str]) -> DataFrame:
+    return _listings(snapshots.where(F.col("retrieval_date") == snapshots.agg(run).scalar()), names)
 
 
 def first_catalogue(snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -28,6 +32,42 @@ def latest_catalogue(snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
     return _players_of_run(snapshots, F.max("retrieval_date"), names)
 
 
+def catalogue_periods(snapshots: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each player's periods in which the named fields stayed the same, null being a value too.
+
+    A period lasts from ``valid_from`` until just before ``valid_to``, where the next one starts;
+    the last has no end. ``runs`` counts the downloads that list the player in it, and one that
+    misses the player changes nothing. Listings are reduced to one per download before the window.
+    """
+    career = Window.partitionBy("id").orderBy("retrieval_date")
+    whole = career.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*names)
+    marks = {
+        "_starts": ~values.eqNullSafe(F.lag(values).over(career)),
+        "_runs_left": F.count("*").over(whole) - F.row_number().over(career) + 1,
+    }
+    starts = _listings(snapshots, names, "retrieval_date").withColumns(marks).where("_starts")
+    return starts.select(
+        "id",
+        F.col("retrieval_date").alias("valid_from"),
+        F.lead("retrieval_date").over(career).alias("valid_to"),
+        *names,
+        (F.col("_runs_left") - F.lead("_runs_left", default=0).over(career)).alias("runs"),
+    )
+
+
+def with_known_values(rows: DataFrame, periods: DataFrame, player: str, time: str) -> DataFrame:
+    """Add the fields of the :func:`catalogue_periods` that held for a ``player`` at a ``time``.
+
+    They are null before the player's first listing, so that no row learns of the future.
+    """
+    bounds = ["id", "valid_from", "valid_to"]
+    known = periods.withColumn("_period", F.struct(*bounds)).drop(*bounds, "runs")
+    period, moment = F.col("_period"), F.col(time)
+    holds = (period["valid_from"] <= moment) & F.coalesce(moment < period["valid_to"], F.lit(True))
+    return rows.join(known, (F.col(player) == period["id"]) & holds, "left").drop("_period")
+
+
 def snapshots_with_any_above(snapshots: DataFrame, metric: str, threshold: float) -> DataFrame:
     """The whole snapshots in which some player's ``metric`` exceeds ``threshold``."""
     return snapshots.where(F.exists(F.col("elements")[metric], lambda value: value > threshold))
@@ -58,10 +98,10 @@ def with_next_fixture(entries: DataFrame, teams: DataFrame, last_gameweek: Colum
     )
     fixtures = newest(fixtures, ["team_code"], ["id"]).drop("id")
     is_last = F.col("gameweek") == last_gameweek
-    patched = entries.join(fixtures, "team_code", "left").withColumns(
-        {
-            "target_team": F.when(is_last, F.col("next_opponent")).otherwise(F.col("target_team")),
-            "target_home": F.when(is_last, F.col("next_is_home")).otherwise(F.col("target_home")),
-        }
-    )
-    return patched.select(entries.columns)
+    patches = {
+        target: F.when(is_last, F.col(coming).cast(entries.schema[target].dataType)).otherwise(
+            F.col(target)
+        )
+        for target, coming in (("target_team", "next_opponent"), ("target_home", "next_is_home"))
+    }
+    return entries.join(fixtures, "team_code", "left").withColumns(patches).select(entries.columns)

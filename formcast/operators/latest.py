@@ -26,3 +26,18 @@ def newest(
     winner = F.max_by(F.struct(*values), F.struct(*recency)).alias("_newest")
     kept = groups.agg(winner, *aggregates)
     return kept.select(*keys, "_newest.*", *kept.columns[len(keys) + 1 :])
+
+
+def unsurpassed(
+    rows: DataFrame, rivals: DataFrame, keys: Sequence[str], recency: Sequence[str], keep_ties: bool
+) -> DataFrame:
+    """The ``rows`` that are greater by ``recency`` than all ``rivals`` of their key, or as great.
+
+    The rivals, of which a key may have only a few, are hashed partition by partition. So the rows
+    are not sorted, and stay where they are if they are dealt by ``keys`` already.
+    """
+    named = [F.col(key).alias(f"_rival_{key}") for key in keys]
+    narrow = rivals.select(*named, F.struct(*recency).alias("_rival")).hint("shuffle_hash")
+    own, rival = F.struct(*recency), F.col("_rival")
+    same_key = [F.col(key) == F.col(f"_rival_{key}") for key in keys]
+    return rows.join(narrow, [*same_key, rival > own if keep_ties else rival >= own], "left_anti")

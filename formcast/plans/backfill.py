@@ -22,7 +22,8 @@ from formcast.operators.documents import (
 from formcast.operators.latest import newest
 from formcast.plans.features import scoring_rates
 from formcast.schemas import fields
-from formcast.sources.folders import AppendLog, KeyedTable
+from formcast.sources.keyed import KeyedTable
+from formcast.sources.logs import AppendLog
 from formcast.sources.scratch import Keep, workspace
 from formcast.sources.store import Store
 

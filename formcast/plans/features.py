@@ -21,7 +21,6 @@ from formcast.operators.group_rates import (
     with_group_rates,
     with_shrunk_estimates,
 )
-from formcast.operators.timeline import Timeline
 from formcast.schemas import FEATURES
 from formcast.session import run_together
 from formcast.sources.scratch import Keep, materialise, workspace
@@ -50,8 +49,12 @@ def season_totals(documents: DataFrame, players: DataFrame) -> DataFrame:
     return gameweek_totals(gameweek_entries(documents, players))
 
 
-def _with_player_form(entries: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add a player's own features. Recent form is given as its distance from the season's rate."""
+def with_player_form(entries: DataFrame, longest: int) -> DataFrame:
+    """Add a player's own features, given that no player has more than ``longest`` entries.
+
+    Recent form is given as its distance from the season's rate.
+    """
+    timeline = replace(ENTRY_TIMELINE, longest=longest)
     rows = form.with_weighted_form(form.with_base_columns(entries), timeline)
     rows = form.with_rolling_form(form.with_running_rates(rows, timeline), timeline)
     recent = [*(f"mean{span}" for span in form.SPANS), "ewma"]
@@ -75,18 +78,18 @@ def written_sources(
     return documents.repartition("player_id"), keep(season_totals(documents, players))
 
 
-def _features(
-    documents: DataFrame,
-    totals: DataFrame,
-    players: DataFrame,
-    teams: DataFrame,
-    carry_across_groups: bool = False,
-) -> DataFrame:
-    """The ``totals`` also tell the length of the season, and how small the joined rates are."""
+def _season_form(documents: DataFrame, totals: DataFrame, players: DataFrame) -> DataFrame:
+    """The ``totals`` tell the length of the season."""
     first, last = totals.agg(F.min("gameweek"), F.max("gameweek")).first()
-    timeline = replace(ENTRY_TIMELINE, longest=0 if last is None else last - first + 1)
-    entries = gameweek_entries(documents, players)
-    rows = with_next_fixture(_with_player_form(entries, timeline), teams, F.lit(last))
+    longest = 0 if last is None else last - first + 1
+    return with_player_form(gameweek_entries(documents, players), longest)
+
+
+def _with_clubs(
+    rows: DataFrame, totals: DataFrame, teams: DataFrame, carry_across_groups: bool = False
+) -> DataFrame:
+    """Complete the players' form by the coming fixtures and the rates in the written ``totals``."""
+    rows = with_next_fixture(rows, teams, totals.agg(F.max("gameweek")).scalar())
     rows = with_shrunk_estimates(with_group_rates(rows, totals, carry_across_groups))
     return conform(rows, FEATURES)
 
@@ -98,8 +101,8 @@ def build_features(
 
     ``carry_across_groups`` gives the legacy club rates.
     """
-    sources = written_sources(with_history_fields(documents, form.MATCH_FIELDS), players)
-    return _features(*sources, players, teams, carry_across_groups)
+    documents, totals = written_sources(with_history_fields(documents, form.MATCH_FIELDS), players)
+    return _with_clubs(_season_form(documents, totals, players), totals, teams, carry_across_groups)
 
 
 def by_gameweek(features: DataFrame) -> DataFrame:
@@ -107,6 +110,20 @@ def by_gameweek(features: DataFrame) -> DataFrame:
     return features.sortWithinPartitions("gameweek")
 
 
+def publish_with_clubs(
+    store: Store, rows: DataFrame, totals: DataFrame, teams: DataFrame
+) -> DataFrame:
+    """Publish ``rows`` of player form as the feature table, and export their written ``totals``."""
+
+    def write_features() -> DataFrame:
+        return store.write_table(FEATURE_TABLE, by_gameweek(_with_clubs(rows, totals, teams)))
+
+    def export_totals() -> None:
+        store.export(TOTALS_EXPORT, group_totals(totals, TEAM_POSITION))
+
+    return run_together(store.spark, [write_features, export_totals])[0]
+
+
 def publish_features(
     store: Store, documents: DataFrame, players: DataFrame, teams: DataFrame
 ) -> DataFrame:
@@ -114,12 +131,4 @@ def publish_features(
     with workspace(store.spark) as keep:
         documents = with_history_fields(documents, form.MATCH_FIELDS)
         documents, totals = written_sources(documents, players, keep)
-
-        def write_features() -> DataFrame:
-            features = _features(documents, totals, players, teams)
-            return store.write_table(FEATURE_TABLE, by_gameweek(features))
-
-        def export_totals() -> None:
-            store.export(TOTALS_EXPORT, group_totals(totals, TEAM_POSITION))
-
-        return run_together(store.spark, [write_features, export_totals])[0]
+        return publish_with_clubs(store, _season_form(documents, totals, players), totals, teams)

@@ -44,6 +44,15 @@ _CARRIED = f"""{ENTRIES}, {CLUBS}, {POSITIONS},
 
 FEATURE_TABLE = f"WITH {FEATURE_ROWS} SELECT * FROM features"
 
+FEATURE_CSV_HANDOFF = f"""
+WITH {FEATURE_ROWS}
+SELECT row_number() OVER (ORDER BY id, gameweek) - 1 AS row_index,
+    CASE WHEN gameweek = max(gameweek) OVER () THEN 'forecast'
+        WHEN target IS NOT NULL AND target_minutes > 60 THEN 'train' ELSE 'unused' END AS split,
+    *
+FROM features
+"""
+
 LEGACY_FEATURE_TABLE = f"""
 WITH {_CARRIED}, {FIXTURES}, {features_with("carried_clubs", "carried_positions")}
 SELECT * FROM features

@@ -58,6 +58,13 @@ def first_catalogue_players(spark: SparkSession, tables: str) -> DataFrame:
     return catalogue.first_catalogue(read_table(spark, tables, "player_details"), names)
 
 
+def player_catalogue_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Write each player's periods of unchanged club, position and price."""
+    snapshots = read_table(spark, tables, "player_details")
+    periods = catalogue.catalogue_periods(snapshots, ["team_code", "element_type", "now_cost"])
+    return Store.scratch(spark).write_table("catalogue_periods", periods)
+
+
 def catalogues_with_active_players(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue snapshots in which someone has played over a minute, with all their players."""
     snapshots = read_table(spark, tables, "player_details")

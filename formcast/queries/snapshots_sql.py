@@ -54,6 +54,30 @@ SELECT id, snapshot_id, web_name, team_code, element_type, minutes, total_points
 FROM catalogue
 """
 
+PLAYER_CATALOGUE_HISTORY = """
+WITH listings AS (
+    SELECT e.id, retrieval_date, e.team_code, e.element_type, e.now_cost
+    FROM (
+        SELECT snapshot_id, retrieval_date, unnest(elements) AS e,
+            unnest(range(len(elements))) AS place
+        FROM player_details
+    )
+    WHERE e.id IS NOT NULL
+    QUALIFY row_number()
+        OVER (PARTITION BY e.id, retrieval_date ORDER BY snapshot_id DESC, place DESC) = 1
+),
+-- Within a period, a listing's place among the player's and among those of its values rise alike.
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieval_date) - row_number()
+        OVER (PARTITION BY id, team_code, element_type, now_cost ORDER BY retrieval_date) AS island
+    FROM listings
+)
+SELECT id, min(retrieval_date) AS valid_from,
+    lead(min(retrieval_date)) OVER (PARTITION BY id ORDER BY min(retrieval_date)) AS valid_to,
+    team_code, element_type, now_cost, count(*) AS runs
+FROM islands GROUP BY id, team_code, element_type, now_cost, island
+"""
+
 CATALOGUES_WITH_ACTIVE_PLAYERS = """
 SELECT snapshot_id, retrieval_date, len(elements) AS entries,
     list_transform(elements, lambda e: e.id) AS player_ids

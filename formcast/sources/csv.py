@@ -1,9 +1,23 @@
-"""CSV with a header, written so that every value reads back as it was."""
+"""CSV with a header, written so that every value reads back as it was.
 
+An output is a folder of parts that any CSV tool can open. The parts have fixed names, so writing an
+output again replaces their contents and never has to remove a file.
+"""
+
+import csv
 import uuid
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StructField, StructType
+
+from formcast.operators.ranking import page
+from formcast.sources import files
+from formcast.sources.scratch import temporary_folder
+from formcast.sources.tables import local_table
+from formcast.sources.task_files import copy_files
 
 # Quotes are doubled as in RFC 4180, which leaves backslashes alone. Naming the line separator stops
 # the parser from rewriting line breaks inside values. Times are ISO text in UTC.
@@ -18,17 +32,98 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_STATE_FILE = "_STATE"
+_REPLACING, _COMPLETE = b"replacing\n", b"complete\n"
+
+
+def _staged_parts(rows: DataFrame, staging: str, name: str) -> list[str]:
+    rows.write.options(**_DIALECT).csv(f"{staging}/{name}")
+    return [f"/{name}/{part}" for part in files.names(rows.sparkSession, f"{staging}/{name}")]
+
+
+def write_csv(rows: DataFrame, path: str, index: str | None = None) -> None:
+    """Make ``rows`` all that the output at ``path`` holds. Null is an empty field, no text ``""``.
+
+    The column ``index`` comes first, under an empty name.
+
+    The rows are written in full to the scratch folder before the executors copy them into place, so
+    a job that fails leaves the previous output as it was. Parts that are not needed any more keep
+    only their header. ``_STATE`` reads ``complete`` except during the copy; if that is cut short,
+    :func:`read_csv` refuses the output until it has been written again. A folder that holds
+    anything but such an output is never written to.
+    """
+    spark, state = rows.sparkSession, f"{path}/{_STATE_FILE}"
+    present = files.names(spark, path)
+    if present and not files.exists(spark, state):
+        raise FileExistsError(f"{path} holds files that are no CSV output")
+    if index is not None:
+        rows = rows.select(F.col(index).alias(""), "*").drop(index)
+    with temporary_folder(spark) as staging:
+        parts = _staged_parts(rows, staging, "rows")
+        n_parts = max(len(parts), sum(name.startswith("part-") for name in present))
+        blank = _staged_parts(rows.limit(0), staging, "header")[0] if n_parts > len(parts) else None
+        targets = (f"/part-{number:06d}.csv" for number in range(n_parts))
+        copies = zip_longest(parts, targets, fillvalue=blank)
+        source_uri, target_uri = files.qualified(spark, staging), files.qualified(spark, path)
+        copy = partial(copy_files, source_uri=source_uri, target_uri=target_uri)
+
+        files.write_bytes(spark, state, _REPLACING)
+        work = local_table(spark, copies, "path string, target string")
+        work.mapInArrow(copy, work.schema).write.format("noop").mode("append").save()
+        files.write_bytes(spark, state, _COMPLETE)
+
+
+def _has_line_breaks(lines: DataFrame) -> bool:
+    """A record goes on past the end of a line exactly if that line leaves a quote open."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    index: str | None = None,
+    index_type: DataType = LongType(),
+    first: int | None = None,
+    multi_line: bool | None = None,
+) -> DataFrame:
+    """Read a CSV file or a folder of them; a wrong header or a malformed value is an error.
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` in parallel. Null becomes an empty field, and empty text ``""``."""
-    rows.write.options(**_DIALECT).csv(path)
+    Without a ``schema``, types are inferred. With ``index``, the first column gets that name
+    whatever its header says, and the schema describes the others. ``first`` keeps only so many
+    records, in the order of the files' names and lines.
 
+    Many tasks share a large file unless some value holds a line break. Finding that out takes a
+    quick scan, which telling ``multi_line`` saves.
+    """
+    state = f"{path}/{_STATE_FILE}"
+    if files.exists(spark, state) and files.read_bytes(spark, state) != _COMPLETE:
+        raise OSError(f"{path} is being replaced, or its replacement was cut short")
+    lines = spark.read.text(path, lineSep="\n")
+    header = next((line.value for line in lines.take(1)), "")
+    if multi_line is None:
+        # Line by line, Spark would skip a lone value that is all white space.
+        multi_line = "," not in header or _has_line_breaks(lines)
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what :func:`write_csv` wrote; a wrong header or a malformed value is an error."""
     # An empty field is null whatever this marker is. The default marker would also catch ``""``.
-    unused_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(
-        path, multiLine=True, nullValue=unused_marker, enforceSchema=False, mode="FAILFAST"
+    null_marker = uuid.uuid4().hex
+    if schema is not None and index is not None and header:
+        label = null_marker if header.startswith(",") else next(csv.reader([header]))[0]
+        schema = StructType([StructField(label, index_type), *schema])
+    rows = spark.read.options(**_DIALECT).csv(
+        path,
+        schema,
+        inferSchema=schema is None,
+        enforceSchema=schema is None,
+        multiLine=multi_line,
+        lineSep="\r\n" if header.endswith("\r") else "\n",
+        nullValue=null_marker,
+        mode="FAILFAST",
     )
+    names = rows.columns if index is None else [index, *rows.columns[1:]]
+    if first is not None:
+        place = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()"
+        placed = rows.selectExpr("struct(*) AS record", f"struct({place}) AS place")
+        rows = page(placed, ["place"], 0, first).select("record.*")
+    return rows.toDF(*names)

@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, from the root on."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a URI that means the same place on every executor."""
     file_system, location = locate(spark, path)
@@ -58,6 +64,14 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, less the hidden ones; none if there is no such folder."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    found = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in found if not name.startswith((".", "_")))
+
+
 def last_to_first(spark: SparkSession, glob: str) -> Iterator[str]:
     """The paths that match, by falling name; only those that are asked for are fetched."""
     file_system, pattern = locate(spark, glob)

@@ -1,4 +1,4 @@
-"""Replacing, appending and upserting on plain files, safe against reruns and stops half-way.
+"""Versioned folders of plain files, safe against reruns and stops half-way.
 
 Every write goes to a new sub-folder and counts once that folder is marked complete. Nothing is
 changed in place or removed, so a reader never meets half a write and a failed one loses nothing.
@@ -10,20 +10,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formcast.operators.latest import newest
 from formcast.sources import files
 from formcast.sources.tables import local_table
 
 Writer = Callable[[str], None]
 
-# A version is rewritten or shuffled only once the changes after it have this share of its size.
-_MERGE_SHARE = 0.25
-
-_BUCKET = "key_bucket"
-
 
 def checked_name(name: str) -> str:
     """``name`` if it can safely stand in a path; an error otherwise."""
@@ -32,7 +25,7 @@ def checked_name(name: str) -> str:
     return name
 
 
-def _attempt(spark: SparkSession, stem: str, write: Writer) -> str:
+def attempt(spark: SparkSession, stem: str, write: Writer) -> str:
     """Write to a folder that no earlier attempt has used, and mark it complete."""
     folder = f"{stem}.{uuid.uuid4().hex[:12]}"
     write(folder)
@@ -53,10 +46,15 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def live(self) -> list[str]:
-        """The folders that no later one replaces, oldest first. Replaced ones are not opened."""
+    def live(self, after: int = 0) -> list[str]:
+        """The folders that no later one replaces, oldest first. Replaced ones are not opened.
+
+        Those that stand for no version ``after`` the given one are left out.
+        """
         live = []
         for folder in files.last_to_first(self.spark, f"{self.path}/version=*"):
+            if _covered(folder)[-1] <= after:
+                break
             if live and _covered(folder)[-1] >= _covered(live[0])[0]:
                 continue
             if files.exists(self.spark, f"{folder}/{files.SUCCESS_MARKER}"):
@@ -75,120 +73,30 @@ class Versions:
         """The number of the last version, or 0 without one."""
         return max((_covered(folder)[-1] for folder in self.live()), default=0)
 
-    def add(self, write: Writer, keeping: int = 0) -> str:
+    def add(self, write: Writer, keeping: int = 0, note: str = "") -> str:
         """Have ``write`` fill the folder of the next version, and return that folder.
 
-        It replaces all live versions but the first ``keeping``.
+        It replaces all live versions but the first ``keeping``. The ``note`` joins its name.
         """
         numbers = [0, *(_covered(folder)[-1] for folder in self.live())]
         label = f"version={numbers[-1] + 1:010d}-from-{numbers[keeping] + 1}"
-        return _attempt(self.spark, f"{self.path}/{label}", write)
+        return attempt(self.spark, f"{self.path}/{label}{note}", write)
 
 
 @dataclass(frozen=True, kw_only=True)
-class _ParquetFolders:
+class ParquetFolders:
+    """A table whose rows lie in several Parquet folders below ``path``."""
+
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
 
-    def _scan(self, folders: Sequence[str], condition: Column | None = None) -> DataFrame:
-        if not folders:
-            return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.option("basePath", self.path)
-        if condition is None:
-            return reader.schema(self.schema).parquet(*folders).select(self.schema.names)
-        bucketed = StructType(list(self.schema)).add(_BUCKET, "long")
-        return reader.schema(bucketed).parquet(*folders).where(condition).select(self.schema.names)
-
-
-class AppendLog(_ParquetFolders):
-    """A log that keeps every row it is given, and takes each named load once."""
-
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add ``rows``, unless a load of this name is in the log already."""
-        folder = f"{self.path}/load={checked_name(load)}"
-        if not files.finished_folders(self.spark, folder):
-            # Gives each partition few files, yet lets several tasks share a crowded one.
-            balanced = rows.select(self.schema.names).hint("rebalance", *self.partition_by)
-            writer = balanced.write.partitionBy(*self.partition_by)
-            _attempt(self.spark, f"{folder}/attempt=write", writer.parquet)
-
-    def read(self) -> DataFrame:
-        """All rows of all loads."""
-        return self._scan(files.finished_folders(self.spark, f"{self.path}/load=*"))
-
-
-@dataclass(frozen=True, kw_only=True)
-class KeyedTable(_ParquetFolders):
-    """A table with one writer and one row per key: the greatest by the ``recency`` columns.
-
-    Since the rows decide who wins, repeated and late upserts change nothing. An upsert writes only
-    its own rows. Beyond ``max_change_sets`` of them, it also takes in the latest versions, as far
-    back as they are of like size; so a row is rewritten a logarithmic number of times.
-
-    With ``buckets``, files are laid out by a hash of the first key, and reading a few keys opens
-    only the files of theirs.
-    """
-
-    keys: Sequence[str]
-    recency: Sequence[str]
-    buckets: int | None = None
-    max_change_sets: int = 8
-
-    @property
-    def _versions(self) -> Versions:
-        return Versions(self.spark, self.path)
-
-    def _bucket(self) -> Column:
-        key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets))
-
-    def _large_versions(self, live: Sequence[str]) -> int:
-        """How many of the first versions each outweigh all later ones by far."""
-        sizes = [files.size(self.spark, folder) for folder in live]
-        outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= _MERGE_SHARE * size)
-        return next(outgrown, len(live) - 1)
-
-    def version(self) -> int:
-        """The number of upserts completed so far."""
-        return self._versions.number()
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, or let them replace whole older rows of the same key."""
-        live = self._versions.live()
-        keeping = self._large_versions(live) if len(live) > self.max_change_sets else len(live)
-        rows = rows.select(self.schema.names).unionByName(self._scan(live[keeping:]))
-        winners = newest(rows, self.keys, self.recency).select(self.schema.names)
-        folders = list(self.partition_by)
-        if self.buckets:
-            folders.append(_BUCKET)
-            winners = winners.withColumn(_BUCKET, self._bucket()).hint("rebalance", *folders)
-        self._versions.add(winners.write.partitionBy(*folders).parquet, keeping)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those found in ``matching``, some key columns, if it is given.
-
-        Of a first version that is much larger than its changes, only changed keys are shuffled.
-        """
-        wanted = None
-        if matching is not None and self.buckets and self.keys[0] in matching.columns:
-            buckets = matching.select(self._bucket()).distinct().collect()
-            wanted = F.col(_BUCKET).isin([bucket for (bucket,) in buckets])
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            rows = self._scan(folders, wanted)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        def merged(rows: DataFrame) -> DataFrame:
-            return newest(rows, self.keys, self.recency).select(self.schema.names)
-
-        live = self._versions.live()
-        if len(live) <= 1:
-            return scan(live)
-        if matching is not None or self._large_versions(live) == 0:
-            return merged(scan(live))
-        base, changes = scan(live[:1]), scan(live[1:])
-        changed = [base[key].eqNullSafe(changes[key]) for key in self.keys]
-        contested = base.join(changes, changed, "left_semi").unionByName(changes)
-        return base.join(changes, changed, "left_anti").unionByName(merged(contested))
+    def _scan(
+        self, folders: Sequence[str], *columns: Column, base: str | None = None, extra: str = ""
+    ) -> DataFrame:
+        """The rows in ``folders`` with further ``columns``, which may read ``extra`` fields."""
+        schema = StructType([*self.schema, *(StructType.fromDDL(extra) if extra else ())])
+        reader = self.spark.read.schema(schema).option("basePath", base or self.path)
+        rows = reader.parquet(*folders) if folders else local_table(self.spark, [], schema)
+        return rows.select(*self.schema.names, *columns)

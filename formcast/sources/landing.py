@@ -7,19 +7,18 @@ A player response is named ``player_<id>.<time>.json`` and a catalogue page
 quarantine it.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from formcast.sources.files import locate
-from formcast.sources.tables import local_table
+from formcast.sources.files import absolute
+from formcast.sources.listing import list_files, with_content
 
 # A stream's batch is parsed into the executors' cache, so a long backlog is taken in pieces.
 MAX_BATCH_BYTES = 16 << 30
 
 _FILE = "path string, modificationTime timestamp, length long, content binary"
+_HIDDEN_PATH = r"/[._]|\._COPYING_(/|\z)"
 _FILE_NAME = (
     r"\A(player|catalogue)_([0-9]+)\.([0-9]{4})\.([0-9][0-9]?)\.([0-9][0-9]?)"
     r"(?:\.([0-2][0-9])([0-5][0-9])([0-5][0-9]))?\.json\z"
@@ -44,40 +43,32 @@ def stamped(files: DataFrame) -> DataFrame:
     )
 
 
-def _contents(reader, folder: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_FILE).load(folder, recursiveFileLookup=True)
+def _responses(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1).alias("file_name")
-    return files.select(name, F.col("content").cast("string").alias("body"))
-
+    return stamped(files.select(name, F.col("content").cast("string").alias("body")))
 
-def _skipped(contents: DataFrame, folder: str) -> DataFrame:
-    spark = contents.sparkSession
-    file_system, pattern = locate(spark, f"{folder}/[._]*")
-    hidden = [entry for entry in file_system.globStatus(pattern) or [] if entry.isFile()]
-    names = [entry.getPath().getName() for entry in hidden]
-    names += [unquote(uri.rpartition("/")[2]) for uri in contents.inputFiles()]
-    listed = local_table(spark, zip(names), "file_name string")
-    return listed.exceptAll(contents.select("file_name")).withColumn("body", F.lit(""))
 
+def read_listed(listed: DataFrame, folder: str) -> DataFrame:
+    """The files below ``folder`` that rows of :func:`~formcast.sources.listing.list_files` name."""
+    return _responses(with_content(listed, folder))
 
-def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's readers pass over, with an empty body.
 
-    Those are the ones of zero bytes, and those in ``folder`` itself that begin with ``.`` or ``_``.
-    """
-    return stamped(_skipped(_contents(spark.read, folder), folder))
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below ``folder`` as of now, listed and read by the executors."""
+    return read_listed(list_files(spark, folder), folder)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below ``folder``."""
-    contents = _contents(spark.read, folder)
-    return stamped(contents.unionByName(_skipped(contents, folder)))
+def unwatched(listed: DataFrame) -> DataFrame:
+    """The listed files that a stream passes over: empty ones, and those with a hidden path."""
+    return listed.where((F.col("size") == 0) | F.col("path").rlike(_HIDDEN_PATH))
 
 
 def watch_files(spark: SparkSession, folder: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The files that lie or land below ``folder`` as a stream, less :func:`skipped_files`."""
+    """The files that lie or land below ``folder`` as a stream, less the :func:`unwatched`."""
     reader = stream_reader(spark).option("maxBytesPerTrigger", batch_bytes)
-    return stamped(_contents(reader, folder))
+    files = reader.format("binaryFile").schema(_FILE).load(folder, recursiveFileLookup=True)
+    below = F.substr("path", F.lit(len(absolute(spark, folder)) + 1))
+    return _responses(files.where(~below.rlike(_HIDDEN_PATH)))
 
 
 def catalogue_files(files: DataFrame) -> DataFrame:

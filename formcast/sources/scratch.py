@@ -54,21 +54,27 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Keep]:
-    """A function like :func:`materialise` whose tables last only as long as the block.
-
-    They lie in a folder that is made for this block and removed with it. Within the block, each
-    step also gives up its shuffle files as soon as it has ended.
-    """
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is made for a block and removed with it."""
     folder = new_folder(spark, "work")
     try:
-        with sql_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
-            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         file_system, location = locate(spark, folder)
         file_system.delete(location, True)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """A function like :func:`materialise` whose tables last only as long as the block.
+
+    They lie in a :func:`temporary_folder`. Within the block, each step also gives up its shuffle
+    files as soon as it has ended.
+    """
+    with temporary_folder(spark) as folder, sql_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are computed again."""

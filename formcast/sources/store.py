@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.ml.util import DefaultParamsReader
@@ -19,8 +18,10 @@ from formcast.schemas import (
     with_history_of,
 )
 from formcast.sources.csv import read_csv, write_csv
-from formcast.sources.files import exists, finished_folders, touch
-from formcast.sources.folders import AppendLog, KeyedTable, Versions, checked_name
+from formcast.sources.files import exists, finished_folders, last_to_first, touch
+from formcast.sources.folders import Versions, checked_name
+from formcast.sources.keyed import KeyedTable
+from formcast.sources.logs import AppendLog
 from formcast.sources.scratch import new_folder
 from formcast.sources.tables import local_table
 
@@ -135,15 +136,24 @@ class Store:
         """Responses and catalogue entries that could not be used, with the reason."""
         return self.log("quarantine", REJECT)
 
+    def compact_logs(self, least_loads: int = 1) -> None:
+        """Merge the small files of each log that has taken ``least_loads`` since the last time."""
+        for log in (self.document_log, self.catalogue_log, self.quarantine):
+            log.compact(least_loads=least_loads)
+
+    def documents_with(self, names: Sequence[str]) -> KeyedTable:
+        """The documents, for reading only ``round`` and the named fields of their entries."""
+        return replace(self.documents, schema=with_history_of(STORED_DOCUMENT, names))
+
     def read_documents(self, names: Sequence[str]) -> DataFrame:
-        """The current documents, reading only ``round`` and the named fields of their entries."""
-        return replace(self.documents, schema=with_history_of(STORED_DOCUMENT, names)).read()
+        """The current :meth:`documents_with` the named fields."""
+        return self.documents_with(names).read()
 
     def _published(self, name: str) -> Versions:
         return Versions(self.spark, self.path(name))
 
     def location(self, name: str) -> str:
-        """The folder with the current files of a published table, export, model or prediction."""
+        """The folder with the current files of a published table, model or prediction."""
         return self._published(name).current()
 
     def version(self, name: str) -> int:
@@ -161,11 +171,11 @@ class Store:
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Publish ``rows`` as CSV under ``exports``, replacing the previous export."""
-        self._published(f"exports/{name}").add(partial(write_csv, rows))
+        write_csv(rows, self.path(f"exports/{name}"))
 
-    def read_export(self, name: str, schema: StructType) -> DataFrame:
+    def read_export(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The rows published by :meth:`export`."""
-        return read_csv(self.spark, self.location(f"exports/{name}"), schema)
+        return read_csv(self.spark, self.path(f"exports/{name}"), schema)
 
     def write_predictions(self, model: str, gameweek: int, rows: DataFrame) -> None:
         """Replace the output of one model and gameweek, even by no rows, and touch no other."""
@@ -202,6 +212,11 @@ class Store:
         """Whether :meth:`run_once` has finished a step of this name in this store."""
         return exists(self.spark, self._marker(step))
 
+    def last_done(self, steps: str) -> str | None:
+        """The greatest name for which the step ``<steps>/<name>`` is done, if any is."""
+        marker = next(last_to_first(self.spark, self._marker(f"{steps}/*")), None)
+        return marker and marker.rpartition("/")[2].removesuffix(".done")
+
     def run_once(self, step: str, work: Callable[[], object]) -> None:
         """Do ``work`` unless a step of this name has been finished in this store before."""
         if self.is_done(step):

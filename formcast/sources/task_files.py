@@ -7,7 +7,8 @@ is sent to the executors by value, so they do not need this package.
 import re
 import shutil
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.fs
@@ -15,8 +16,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCH_BYTES = 32 << 20
-
 
 def open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system of a fully qualified Hadoop URI, and the path within it."""
@@ -37,22 +36,21 @@ def list_folders(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
             )
 
 
-def read_contents(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    """Each ``path`` below ``uri`` with its ``content``, which is null if the file has gone."""
-    file_system, root = open_folder(uri)
-    for batch in batches:
-        start, contents, held = 0, [], 0
-        for end, path in enumerate(batch["path"].to_pylist(), 1):
-            try:
+def content_reader(uri: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from paths below ``uri`` to the bytes of their files; null for a missing one."""
+
+    def read_all(paths: pa.Array) -> pa.Array:
+        file_system, root = open_folder(uri)
+
+        def read(path: str) -> bytes | None:
+            with suppress(FileNotFoundError):
                 with file_system.open_input_stream(root + path, compression=None) as file:
-                    contents.append(file.read())
-                held += len(contents[-1])
-            except FileNotFoundError:
-                contents.append(None)
-            if held >= _BATCH_BYTES or end == len(batch):
-                columns = [batch["path"][start:end], pa.array(contents, pa.binary())]
-                yield pa.record_batch(columns, ["path", "content"])
-                start, contents, held = end, [], 0
+                    return file.read()
+            return None
+
+        return pa.array(map(read, paths.to_pylist()), pa.binary())
+
+    return read_all
 
 
 def copy_files(

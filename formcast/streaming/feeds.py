@@ -14,6 +14,9 @@ from formcast.sources.store import Store
 
 REPLAY_BATCHES = 3
 
+# Every batch adds small files to the logs it writes to; they are merged after this many.
+LOADS_PER_COMPACTION = 50
+
 # Few enough files to keep their overhead small, yet enough for a batch to be read in parallel.
 _FILES_PER_REPLAY_BATCH = 4
 
@@ -60,10 +63,12 @@ def start_job(
     batch that was cut short comes again under the same ``load`` name, which is how the store takes
     it just once. The checkpoint lies in the store, so that the two cannot get out of step.
     """
+
+    def take(rows: DataFrame, number: int) -> None:
+        apply_batch(rows, f"{job}-{number:010d}")
+        if (number + 1) % LOADS_PER_COMPACTION == 0:
+            store.compact_logs()
+
     writer = stream.writeStream.option("checkpointLocation", store.path(f"checkpoints/{job}"))
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return (
-        writer.foreachBatch(lambda rows, number: apply_batch(rows, f"{job}-{number:010d}"))
-        .trigger(**trigger)
-        .start()
-    )
+    return writer.foreachBatch(take).trigger(**trigger).start()

@@ -9,20 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from formcast.operators.cleaning import conform
-from formcast.operators.documents import PLAYER_DETAILS
-from formcast.operators.form import MATCH_FIELDS
-from formcast.plans.features import FEATURE_TABLE, publish_features
 from formcast.plans.ingest import (
     append_documents,
     upsert_collections,
     upsert_documents,
     upsert_files,
 )
-from formcast.sources.landing import skipped_files, watch_files
+from formcast.plans.refresh import refresh_feature_table
+from formcast.sources.landing import read_listed, unwatched, watch_files
+from formcast.sources.listing import list_files
+from formcast.sources.scratch import workspace
 from formcast.sources.store import STORED_DOCUMENT, Store
-from formcast.streaming.feeds import start_job
+from formcast.streaming.feeds import LOADS_PER_COMPACTION, start_job
 
 
 def follow_catalogue(
@@ -39,17 +40,44 @@ def follow_responses(
     return start_job(store, "responses", fetches, partial(upsert_documents, store), interval)
 
 
+def upsert_unwatched_files(store: Store, folder: str) -> None:
+    """Take each file of ``folder`` that a stream passes over, once.
+
+    New ones are first entered in a ledger as one numbered sweep. A sweep that was stopped is thus
+    repeated with the very same files.
+    """
+    ledger = store.log("unwatched_files", StructType.fromDDL("sweep int, path string, size long"))
+
+    def take(sweep: int) -> None:
+        def upsert() -> None:
+            listed = ledger.read().where(F.col("sweep") == sweep)
+            upsert_files(store, read_listed(listed, folder), f"sweep-{sweep}")
+
+        store.run_once(f"sweeps/{sweep}", upsert)
+
+    if last := len(ledger.loads()):
+        take(last)
+    with workspace(store.spark) as keep:
+        found = unwatched(list_files(store.spark, folder, keep))
+        new = found.join(ledger.read(), "path", "left_anti")
+        if new.isEmpty():
+            return
+        ledger.append(new.withColumn("sweep", F.lit(last + 1)), f"sweep-{last + 1}")
+    take(last + 1)
+    ledger.compact(least_loads=LOADS_PER_COMPACTION)
+
+
 def follow_files(store: Store, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the store's collections and documents current from a folder of response files.
 
-    A stream gives no row for an empty or hidden file, so each batch looks for new ones of those.
+    Empty and hidden files are looked for when the job starts and with every batch.
     """
 
     def upsert(files: DataFrame, load: str) -> None:
-        known = store.quarantine.read().select("file_name")
-        skipped = skipped_files(store.spark, folder).join(known, "file_name", "left_anti")
-        upsert_files(store, files.unionByName(skipped), load)
+        upsert_files(store, files, load)
+        upsert_unwatched_files(store, folder)
 
+    upsert_unwatched_files(store, folder)
     return start_job(store, "files", watch_files(store.spark, folder), upsert, interval)
 
 
@@ -67,12 +95,6 @@ def log_responses(store: Store, fetches: DataFrame, interval: str | None = None)
     return start_job(store, "document_log", fetches, partial(append_documents, store), interval)
 
 
-def _fingerprint(rows: DataFrame) -> int:
-    """A number that changes with any value in ``rows``, but not with their order."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
-    return int(rows.agg(F.sum(row_hash)).first()[0] or 0)
-
-
 def refresh_features(
     store: Store,
     fetches: DataFrame,
@@ -82,22 +104,10 @@ def refresh_features(
 ) -> DataFrame:
     """Upsert the responses that landed since the last call, and return up-to-date features.
 
-    An empty store first takes over the ``stored`` documents. One new document moves the rates of a
-    whole club, so the features are rebuilt in full, but only once all batches are in, and only if
-    they were not built from this very version of the documents and these very players and teams.
+    An empty store first takes over the ``stored`` documents. The features are refreshed once all
+    batches are in, and only the players with a newer document have their form computed again.
     """
     if stored is not None and store.documents.version() == 0:
         store.documents.upsert(conform(stored, STORED_DOCUMENT))
     follow_responses(store, fetches).awaitTermination()
-    catalogue = _fingerprint(players.select("id", *PLAYER_DETAILS)), _fingerprint(teams)
-    inputs = "_".join(map(str, [store.documents.version(), *catalogue]))
-
-    def marker(features_version: int) -> str:
-        return f"refresh/features_{features_version}_of_{inputs}"
-
-    current = store.version(FEATURE_TABLE)
-    if not store.is_done(marker(current)):
-        documents = store.read_documents(MATCH_FIELDS)
-        rebuild = partial(publish_features, store, documents, players, teams)
-        store.run_once(marker(current + 1), rebuild)
-    return store.read_table(FEATURE_TABLE)
+    return refresh_feature_table(store, players, teams)

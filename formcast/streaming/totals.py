@@ -22,7 +22,7 @@ from formcast.operators.documents import (
 from formcast.operators.latest import newest
 from formcast.operators.matches import MATCH_KEY, MATCH_RECENCY, player_totals
 from formcast.schemas import MATCH_ROW, PLAYER_DOCUMENT, fields, subset, with_history_of
-from formcast.sources.folders import KeyedTable
+from formcast.sources.keyed import KeyedTable
 from formcast.sources.scratch import cached
 from formcast.sources.store import Store
 from formcast.streaming.feeds import start_job

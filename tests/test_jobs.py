@@ -58,14 +58,44 @@ def test_csv_outputs_hold_the_forecasts_and_a_rerun_replaces_its_own(store, feat
     published = publish_csv(store, str(folder), "ab", 38)
     assert_same_table(published.drop("output"), read_forecast(store, 38).drop("target"))
     assert rows_of(published.select("output").distinct()) == [("a_gw38.csv",), ("b_gw38.csv",)]
-    headers = {part.read_text().splitlines()[0] for part in folder.glob("*/*/part-*.csv")}
+    headers = {part.read_text().splitlines()[0] for part in folder.glob("*/part-*.csv")}
     assert headers == {"id,web_name,prediction"}
 
-    untouched = set(folder.glob("b_gw38.csv/*/*"))
+    def other_output():
+        return {part: part.stat().st_mtime_ns for part in (folder / "b_gw38.csv").iterdir()}
+
+    untouched = other_output()
     altered = features.withColumn("total_points", F.lit(99.0))
     forecast_next_match(store, altered, {"a": LastPoints()})
     assert {row.prediction for row in publish_csv(store, str(folder), "a", 38).collect()} == {99}
-    assert set(folder.glob("b_gw38.csv/*/*")) == untouched
+    assert other_output() == untouched
+    plain = store.spark.read.csv(f"{folder}/a_gw38.csv", header=True, multiLine=True, escape='"')
+    assert plain.columns == ["id", "web_name", "prediction"]
+    expected = features.where("gameweek = 38").selectExpr("string(id)", "'99.0'")
+    assert rows_of(plain, "id", "prediction") == rows_of(expected)
+
+
+def test_a_stopped_validation_fits_only_what_was_unfinished(spark, store, features, monkeypatch):
+    models = standard_models().only("linear").register("stumps", BoostedTrees(2, 1))
+    models.register("short", BoostedTrees(2, 2)).register("long", BoostedTrees(3, 2))
+    folds, grow, grown = backtest_folds([20, 36]), BoostedTrees.grow, []
+    unbroken = validate(Store.scratch(spark), features, models, folds)
+    unfinished = (1, features.where(folds[1].train).count())
+
+    def stopping_once(estimator, examples):
+        grown.append(fit := (estimator.depth, examples.rows.count()))
+        if fit == unfinished and grown.count(fit) == 1:
+            raise InterruptedError
+        return grow(estimator, examples)
+
+    monkeypatch.setattr(BoostedTrees, "grow", stopping_once)
+    with pytest.raises(InterruptedError):
+        validate(store, features, models, folds, "week-1")
+    monkeypatch.setattr(models["linear"], "fit_folds", None)
+    resumed = validate(store, features, models, folds, "week-1")
+    assert grown[4:] == [unfinished]
+    for table in ("predictions", "fold_scores", "top_features"):
+        assert_same_table(getattr(resumed, table), getattr(unbroken, table))
 
 
 def test_no_earlier_fold_stands_in_for_the_importances_of_an_unusable_one(store, features):

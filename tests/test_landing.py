@@ -7,7 +7,8 @@ import pytest
 
 from formcast.plans.ingest import file_accounts, upsert_files
 from formcast.sources.landing import player_files, read_files
-from formcast.streaming.ingest import follow_files
+from formcast.sources.listing import list_files, with_content
+from formcast.streaming.ingest import follow_files, upsert_unwatched_files
 from tests.comparing import rows_of
 from tests.league import document, match, table
 
@@ -46,15 +47,21 @@ FILES = {
     "player_7.2026.4.9 (1) 100% é.json": (history(1), MISNAMED),
     "empty notes+%20.txt": ("", MISNAMED),
     ".player_7.2026.4.9.json": (history(1), MISNAMED),
+    "week2/_player_4.2026.4.9.json": (history(1), MISNAMED),
+    "week2/player_4.2026.4.9.json._COPYING_": (history(1), MISNAMED),
+    "_late/player_5.2026.4.3.json": (history(6), (5, MIDNIGHT, "accepted", 1, 6)),
+    "_day=1/player_6.2026.4.3.json": ("[]", (6, MIDNIGHT, "not_object", 0, None)),
+    "week2/.a/b/player_3.2026.4.3.json": ("", (3, MIDNIGHT, "empty", 0, None)),
 }
 
 
 @pytest.fixture
 def landing(tmp_path):
-    (tmp_path / "landing" / "week2").mkdir(parents=True)
+    folder = tmp_path / "_hidden é" / "landing"
     for name, (body, _) in FILES.items():
-        (tmp_path / "landing" / name).write_text(body)
-    return tmp_path / "landing"
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(body)
+    return folder
 
 
 def assert_accounted_for(store, files):
@@ -82,6 +89,28 @@ def test_a_stream_accounts_for_every_file_once(spark, store, landing):
     assert_accounted_for(store, read_files(spark, str(landing)))
 
 
+def test_hidden_namesakes_are_each_taken_once_despite_a_stop(store, tmp_path, monkeypatch):
+    def land(name):
+        (tmp_path / "landing" / name).mkdir(parents=True)
+        (tmp_path / "landing" / name / "_note").write_text(name)
+        upsert_unwatched_files(store, str(tmp_path / "landing"))
+
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr("formcast.sources.store.touch", lambda *_: 1 / 0)
+        land("monday")
+    land("friday")
+    assert rows_of(store.quarantine.read(), "body") == [("friday",), ("monday",)]
+
+
+def test_the_listing_is_a_table_and_files_are_opened_only_on_demand(spark, landing, capsys):
+    listed = list_files(spark, str(landing))
+    assert rows_of(listed) == sorted((f"/{name}", len(body)) for name, (body, _) in FILES.items())
+    read_files(spark, str(landing)).drop("body").explain()
+    assert "Python" not in capsys.readouterr().out
+    gone = with_content(listed.limit(1), str(landing / "elsewhere"))
+    assert rows_of(gone, "content") == [(None,)]
+
+
 def test_a_bound_on_ids_leaves_out_nothing_else(spark, landing):
     files = read_files(spark, str(landing))
     beyond = player_files(files).exceptAll(player_files(files, max_id=650))

@@ -111,7 +111,7 @@ def test_csv_keeps_any_value(store, rows):
 def test_csv_writes_utc_times_and_nothing_for_missing_numbers(spark, store):
     moment = datetime(2025, 8, 2, 14, 30, 0, 7, tzinfo=UTC)
     store.export("times", local_table(spark, [(moment, None)], "at timestamp, x double"))
-    texts = spark.read.text(store.location("exports/times"), wholetext=True)
+    texts = spark.read.text(store.path("exports/times"), wholetext=True)
     assert rows_of(texts) == [("at,x\n2025-08-02T14:30:00.000007Z,\n",)]
 
 

@@ -15,8 +15,9 @@ from formcast.plans.features import FEATURE_TABLE
 from formcast.plans.ingest import upsert_collections
 from formcast.queries import streams_sql
 from formcast.schemas import INPUT_TABLES, PLAYER_FETCH
-from formcast.sources.folders import AppendLog, KeyedTable
+from formcast.sources.keyed import KeyedTable
 from formcast.sources.landing import watch_files
+from formcast.sources.logs import AppendLog
 from formcast.sources.store import Store
 from formcast.sources.tables import read_table, table_path
 from formcast.streaming import ingest

@@ -144,3 +144,32 @@ def test_shrinkage_weight_search(spark, tables):
     assert errors["global"] == pytest.approx((41 / 11 - 4) ** 2 + (44 / 12 - 6) ** 2 + 4)
     assert errors["team"] == pytest.approx((51 / 11 - 4) ** 2 + (54 / 12 - 6) ** 2 + 4)
     assert rows_of(trials.where("chosen AND prior = 'global'"), "step") == [(19,)]
+
+
+def test_priors_average_the_long_next_matches_before_each_fold(spark, tmp_path):
+    season = [match(10, 90, 9), match(11, 90, 2), match(12, 60, 50), match(13, 61, 7)]
+    log = [document(1, 1, 0, season), document(2, 2, 0, [match(11, 0, 0), match(12, 90, 5)])]
+    league = {"player_data": log, "players": [{"id": 1, "team_code": 8}]}
+    means = inspection.group_prior_means(spark, write_tables(tmp_path, league)).where("fold < 20")
+    assert rows_of(means, "fold", "prior", "group_key", "train_rows", "mean_target") == [
+        (12, "global", 0, 2, 3.5),
+        (12, "team", 8, 1, 2),
+        (16, "global", 0, 3, 14 / 3),
+        (16, "team", 8, 2, 4.5),
+    ]
+
+
+def test_the_best_scores_stand_beside_the_running_mean(spark, tables):
+    best = forecasts.top_actual_scores(spark, tables, gameweek=35)
+    assert rows_of(best, "rank", "id", "score", "prediction") == [(1, 1, 6, 2), (2, 2, 2, 4)]
+
+
+def test_passers_rank_by_attempts_and_need_a_completion_rate(spark, tmp_path):
+    passes = [(1, 10, 5), (1, 10, None), (2, 20, 20), (3, 0, 0), (4, 30, None), (5, 40, 10)]
+    rows = [
+        played(who, pos, 0, (1, 90, 0), [0] * 4) | {"attempted_passes": a, "completed_passes": c}
+        for pos, (who, a, c) in enumerate(passes)
+    ]
+    league = write_tables(tmp_path, {"match_history": rows})
+    ranking = exploration.pass_completion_ranking(spark, league)
+    assert rows_of(ranking) == [(1, 2, 20, 0.25), (2, 3, 20, 1), (5, 1, 40, 0.25)]
