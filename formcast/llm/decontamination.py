@@ -7,23 +7,23 @@ of the benchmark, so one scan of a document finds all of them. Nothing is shuffl
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.automaton import FOREIGN, Automaton, build_automaton
 from formcast.llm.columns import attach, row_key, unused_name, whole_text, with_fields
-from formcast.llm.words import BARE_WORDS, encoded, offsets_of, split_words, text_function
+from formcast.llm.shared_arrays import share
+from formcast.llm.words import BARE_WORDS, encoded, ranges, split_words, text_function
 from formcast.sources.scratch import materialise
 
-# Windows overlap, so an automaton takes about 35 times the bytes of its items in every worker.
-AUTOMATON_TEXT_BYTES = 6_000_000
+# Windows overlap, so an automaton takes about 35 times the bytes of its items, once per executor.
+AUTOMATON_TEXT_BYTES = 64_000_000
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -32,12 +32,6 @@ _PASSAGES = f"array<struct<{', '.join(f'{name}: long' for name in _PASSAGE_FIELD
 _FINDINGS = f"struct<n_words: long, passages: {_PASSAGES}, item_ids: array<string>>"
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """So many consecutive numbers from each start, one range after another."""
-    offsets = offsets_of(counts)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
-
-
 class _Windows(NamedTuple):
     """The windows of some items, in an ``automaton`` whose symbols are places in ``vocabulary``.
 
@@ -48,24 +42,36 @@ class _Windows(NamedTuple):
     automaton: Automaton
     states: np.ndarray
     owners: np.ndarray
-    item_ids: list[str | None]
+    item_ids: pa.Array
 
     def ids_at(self, states: np.ndarray) -> set[str]:
         """The ids of the items that have a window ending in one of ``states``."""
         firsts, ends = np.searchsorted(self.states, np.unique(states) + np.array([[0], [1]]))
-        owners = np.unique(self.owners[_ranges(firsts, ends - firsts)])
-        return {self.item_ids[owner] for owner in owners} - {None}
+        owners = np.unique(self.owners[ranges(firsts, ends - firsts)])
+        return set(self.item_ids.take(owners).drop_null().to_pylist())
 
 
-def _windows(items: pa.Table, window: int) -> _Windows:
+def _window_arrays(items: pa.Table, window: int) -> dict:
+    """The fields of the items' :class:`_Windows` and of their automaton."""
     words = split_words(encoded(items["text"]), BARE_WORDS)
     coded, n_words = pc.dictionary_encode(words.strings()), words.counts()
     n_windows = np.minimum(n_words, np.maximum(n_words - window + 1, 1))
     owners = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)
-    starts, lengths = _ranges(words.offsets[:-1], n_windows), np.minimum(n_words, window)[owners]
+    starts, lengths = ranges(words.offsets[:-1], n_windows), np.minimum(n_words, window)[owners]
     automaton, states = build_automaton(coded.indices.to_numpy(), starts, lengths)
-    order, ids = np.argsort(states), items["item_id"].to_pylist()
-    return _Windows(coded.dictionary, automaton, states[order].astype(np.int64), owners[order], ids)
+    order = np.argsort(states)
+    return automaton._asdict() | {
+        "vocabulary": coded.dictionary,
+        "states": states[order].astype(np.int64),
+        "owners": owners[order],
+        "item_ids": items["item_id"].combine_chunks(),
+    }
+
+
+def _windows(arrays: dict[str, pa.Array]) -> _Windows:
+    automaton = Automaton(*(arrays[name].to_numpy() for name in Automaton._fields))
+    states, owners = arrays["states"].to_numpy(), arrays["owners"].to_numpy()
+    return _Windows(arrays["vocabulary"], automaton, states, owners, arrays["item_ids"])
 
 
 def _passages(text: bytes, hits: list[list[int]]) -> list[tuple[int, int, int, int]]:
@@ -100,9 +106,9 @@ def _scan(texts: list[bytes], windows: _Windows, earlier: list[dict | None]) ->
     return findings
 
 
-def _findings(windows: Broadcast, earlier: Column) -> Column:
+def _findings(arrays: Callable, earlier: Column) -> Column:
     def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
-        return pa.array(_scan(encoded(texts), windows.value, before.to_pylist()), before.type)
+        return pa.array(_scan(encoded(texts), _windows(arrays()), before.to_pylist()), before.type)
 
     return text_function(scan, _FINDINGS)(whole_text(), earlier)
 
@@ -138,9 +144,9 @@ def with_contamination(
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_parts = math.ceil(n_bytes / automaton_text_bytes)
 
-    def windows_of(part: int) -> Broadcast:
+    def windows_of(part: int) -> Callable:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        return documents.sparkSession.sparkContext.broadcast(_windows(own.toArrow(), window))
+        return share(documents.sparkSession, _window_arrays(own.toArrow(), window))
 
     name = unused_name(documents, "findings")
     found, key = F.col(name), [value.alias(field) for field, value in row_key().items()]
@@ -150,7 +156,6 @@ def with_contamination(
         with_hits = F.filter(F.array(_findings(windows, found)), lambda f: F.size(f.passages) > 0)
         hits = materialise(marked.select(*key, F.explode(with_hits).alias(name)).distinct())
         marked = attach(documents, hits, **row_key())
-        windows.destroy()
     scanned = marked.withColumn(name, _findings(windows_of(0), found))
 
     none = F.lit(0).cast("long")

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from formcast.llm import shared_arrays
 from formcast.llm.decontamination import with_contamination
 from formcast.sources.tables import local_table
 from tests.llm.corpus import collect_intact, documents, plan_of, prose
@@ -84,7 +85,9 @@ def test_a_window_does_not_run_from_one_document_into_the_next(spark):
     assert [row.doc_id for row in found.collect() if row.n_hit] == [6]
 
 
-def test_megabytes_of_items_need_one_scan_and_no_join(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30], ids=["mapped", "broadcast"])
+def test_megabytes_of_items_need_one_scan_and_no_join(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(shared_arrays, "_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(2)
     items = [(n, prose(rng, 40)) for n in range(9000)]
     rows = [(1, f"{prose(rng, 90)} {items[4321][1]}"), (2, prose(rng, 500))]
