@@ -6,15 +6,25 @@ parents are estimated together by expectation maximisation; the parents form the
 the voters' mutual information given the label (Friedman, Geiger and Goldszmidt, 1997).
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from formcast.llm.boosting import sigmoid
+from formcast.llm.convergence import check_converged
 
 NO_PARENT = -1
 
 _PSEUDO_COUNT = 0.25
+_TOLERANCE = 1e-5
+
+# Up to this many combinations times voters are fitted in memory, with the same result.
+_LOCAL_VOTES = 2_000_000
 
 
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
@@ -39,10 +49,15 @@ class LabelModel(NamedTuple):
         return sigmoid(np.log(self.prior / (1 - self.prior)) + present - absent)
 
 
-def _dependence(votes: np.ndarray, masses: np.ndarray) -> np.ndarray:
+def _joint(together: np.ndarray) -> np.ndarray:
+    """The mass of each label, vote of one voter and vote of another, for any two voters."""
+    both, everything = together[:, :-1, :-1], together[:, -1:, -1:]
+    one, other = together[:, :-1, -1:] - both, together[:, -1:, :-1] - both
+    return np.moveaxis([[everything - one - other - both, other], [one, both]], 2, 0).clip(1e-12)
+
+
+def _dependence(joint: np.ndarray) -> np.ndarray:
     """The log likelihood that is gained by letting one voter of each pair depend on the other."""
-    sides = np.array([1 - votes, votes], float)
-    joint = np.einsum("yn,ani,bnj->yabij", masses, sides, sides, optimize=True) + 1e-12
     apart = joint.sum(axis=1, keepdims=True) * joint.sum(axis=2, keepdims=True)
     whole = joint.sum(axis=(1, 2), keepdims=True)
     return (joint * np.log(joint * whole / apart)).sum(axis=(0, 1, 2))
@@ -60,21 +75,44 @@ def _strongest_forest(gains: np.ndarray, least_gain: float) -> np.ndarray:
     return parents
 
 
-def _estimate(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) -> LabelModel:
-    masses = counts * np.array([1 - beliefs, beliefs])
+def _estimate(together: np.ndarray) -> LabelModel:
+    joint, masses, fired = _joint(together), together[:, -1, -1], together[:, -1, :-1]
     # By the Bayesian information criterion, an edge's two more rates must gain this much.
-    parents = _strongest_forest(_dependence(votes, masses), np.log(counts.sum() + 2))
-    given = _parent_votes(votes, parents)[..., None] == [0, 1]
-    asked = np.einsum("yn,njp->yjp", masses, given)
-    fired = np.einsum("yn,njp->yjp", masses, given * votes[..., None])
+    parents = _strongest_forest(_dependence(joint), np.log(masses.sum() + 2))
+    given = joint[:, :, :, parents, np.arange(len(parents))]
+    # A voter without a parent is like one whose parent never fires.
+    merged = np.stack([given.sum(axis=1), np.zeros_like(given[:, 1])], axis=1)
+    given = np.where(parents == NO_PARENT, merged, given)
+    rates = (given[:, :, 1] + _PSEUDO_COUNT) / (given.sum(axis=2) + 2 * _PSEUDO_COUNT)
     return LabelModel(
-        (masses[1].sum() + _PSEUDO_COUNT) / (counts.sum() + 2 * _PSEUDO_COUNT),
+        (masses[1] + _PSEUDO_COUNT) / (masses.sum() + 2 * _PSEUDO_COUNT),
         parents,
-        (fired + _PSEUDO_COUNT) / (asked + 2 * _PSEUDO_COUNT),
-        (masses[1] @ votes + _PSEUDO_COUNT) / (counts @ votes + 2 * _PSEUDO_COUNT),
+        rates.swapaxes(1, 2),
+        (fired[1] + _PSEUDO_COUNT) / (fired.sum(axis=0) + 2 * _PSEUDO_COUNT),
     )
 
 
+def _fired_together(
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, model: LabelModel | None
+) -> np.ndarray:
+    """By label, the expected rows on which any two voters fire; a further voter always does."""
+    guesses = 1 - 0.25 ** votes.sum(axis=1) if model is None else model.posteriors(votes)
+    beliefs = np.where(np.isnan(labels), guesses, labels)
+    padded = np.column_stack([votes, np.ones(len(votes))])
+    return np.array([padded.T * (counts * share) @ padded for share in (1 - beliefs, beliefs)])
+
+
+def _maximise(expect: Callable[[LabelModel | None], np.ndarray], max_steps: int) -> LabelModel:
+    together = expect(None)
+    for _ in range(max_steps):
+        model = _estimate(together)
+        before, together = together, expect(model)
+        if (moved := (np.abs(together - before) / (before.sum(axis=0) + 1)).max()) <= _TOLERANCE:
+            break
+    check_converged("The change of the label model", moved, _TOLERANCE)
+    return model
+
+
 def fit_label_model(
     votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, max_steps: int = 200
 ) -> LabelModel:
@@ -83,11 +121,41 @@ def fit_label_model(
     ``labels`` is NaN where the label is unknown, which may be everywhere. The search starts from
     the belief that a row which no voter fires on has label 0.
     """
-    unknown = np.isnan(labels)
-    beliefs = np.where(unknown, 1 - 0.25 ** votes.sum(axis=1), labels)
-    for _ in range(max_steps):
-        model = _estimate(votes, counts, beliefs)
-        before, beliefs = beliefs, np.where(unknown, model.posteriors(votes), labels)
-        if np.allclose(before, beliefs, atol=1e-5):
-            break
-    return model
+    return _maximise(partial(_fired_together, votes, counts, labels), max_steps)
+
+
+def vote_matrix(ballots: pa.Array, n_voters: int) -> np.ndarray:
+    """Lists of the voters that fire, as rows of 0 and 1."""
+    votes = np.zeros((len(ballots), n_voters), np.intp)
+    rows = np.repeat(np.arange(len(ballots)), pc.list_value_length(ballots).to_numpy())
+    votes[rows, pc.list_flatten(ballots).to_numpy()] = 1
+    return votes
+
+
+def _unpacked(tallies: pa.RecordBatch | pa.Table, n_voters: int) -> tuple[np.ndarray, ...]:
+    counts, labels = (tallies[name].to_numpy(zero_copy_only=False) for name in ("n", "label"))
+    return vote_matrix(tallies["votes"], n_voters), counts, labels
+
+
+def fit_on_tallies(tallies: DataFrame, n_voters: int, max_steps: int = 200) -> LabelModel:
+    """:func:`fit_label_model` on a written table of ``votes``, their count ``n`` and a ``label``.
+
+    With many voters, nearly every document has a combination of its own. Each step then is a pass
+    over the table, of which only the sums for each pair of voters are collected.
+    """
+    if tallies.count() * n_voters <= _LOCAL_VOTES:
+        table = tallies.coalesce(1).sortWithinPartitions("votes", "label").toArrow()
+        return fit_label_model(*_unpacked(table, n_voters), max_steps)
+
+    def expect(model: LabelModel | None) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum((_fired_together(*_unpacked(own, n_voters), model) for own in batches), 0.0)
+            yield pa.record_batch({"place": np.arange(np.size(sums)), "mass": np.ravel(sums)})
+
+        parts = tallies.mapInArrow(add_up, "place long, mass double")
+        places, masses = parts.groupBy("place").sum("mass").toArrow().columns
+        together = np.zeros((2, n_voters + 1, n_voters + 1))
+        together.flat[places.to_numpy()] = masses.to_numpy()
+        return together
+
+    return _maximise(expect, max_steps)

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcast.llm.convergence import check_converged
 from formcast.sources.scratch import cached
 
 _FEATURES_PER_TASK = 1_000_000
@@ -87,6 +88,7 @@ def _minimise(objective: Callable, point: np.ndarray, passes: int, tolerance: fl
             continue
         history.append((move, new_gradient - gradient))
         point, loss, gradient, length = point + move, new_loss, new_gradient, 1.0
+    check_converged("The steepest slope of the log loss", np.abs(gradient).max(), tolerance)
     return point
 
 
@@ -98,7 +100,8 @@ def fit_logistic(
     An example has ``features``, an array of numbers below ``width``; the ``value`` that each of
     them has; a ``label`` from 0 to 1, which may be a fraction; and a ``weight``. Each pass is one
     aggregation, of which at most ``width + 1`` sums are collected. The fit ends when no slope
-    exceeds ``tolerance``, or after ``passes``. Without examples every probability is one half.
+    exceeds ``tolerance``, or with a warning after ``passes``. Without examples every probability is
+    one half.
     """
     with cached(examples):
         n_features = examples.agg(F.sum(F.size("features") + 1)).first()[0] or 1

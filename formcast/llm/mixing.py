@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.columns import attach
+from formcast.llm.convergence import check_converged
 from formcast.sources.scratch import Keep, materialise, workspace
 
 # Up to this many cells are raked in one task. That saves jobs and gives the same weights.
@@ -145,8 +146,10 @@ def _calibrated_cells(
         sweep = _sweep_few if n_cells <= _FEW_CELLS else _sweep_many
         for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_CHECK)):
             cells = sweep(cells.withColumn("before", _probability()), levels, keep)
-            if cells.where(F.abs(_probability() - F.col("before")) > tolerance).count() == 0:
+            moved = cells.agg(F.max(F.abs(_probability() - F.col("before")))).first()[0] or 0.0
+            if moved <= tolerance:
                 break
+        check_converged("The change of the raked probabilities", moved, tolerance)
         return materialise(cells.select(*levels, _probability().alias("probability")))
 
 
@@ -165,15 +168,16 @@ def with_mixture(
     in ``targets`` as its target says: by weights per level, or :class:`Tempered`. Null is a level
     like any other, and a level that has no weight is never drawn. No document is drawn twice, so a
     level that is too scarce for its share is taken whole. If the margins cannot all be met, the
-    last one named has its way.
+    last one named has its way. If a probability still moves by more than ``tolerance`` after
+    ``max_sweeps``, there is a warning that says by how much.
 
     Null, negative and non-finite token counts are 0; such documents are drawn like the rest of
     their cell. The draw depends only on ``doc_id`` and ``seed``, so a rerun repeats it, and rows of
     a cell with the same id, or with none, share their fate. The text is not read. No rows give
     none, and only columns named like a result are replaced.
     """
-    if not targets or not 0 < fraction <= 1:
-        raise ValueError("Mixing needs a target, and a fraction above 0 and up to 1")
+    if not targets or max_sweeps < 1 or not 0 < fraction <= 1:
+        raise ValueError("Mixing needs a target, a sweep, and a fraction above 0 and up to 1")
     cells = _calibrated_cells(documents, targets, tokens, fraction, max_sweeps, tolerance)
     probability = F.coalesce("probability", F.lit(0.0))
     lot = F.xxhash64(F.lit(f"mixture {seed}"), F.col("doc_id").cast("long"))

@@ -15,11 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.columns import whole_text
-from formcast.llm.label_model import LabelModel, fit_label_model
+from formcast.llm.label_model import LabelModel, fit_on_tallies, vote_matrix
 from formcast.llm.logistic import LinearModel, fit_logistic
 from formcast.llm.samples import first_by_lot, label_per_document, labelled_texts
 from formcast.llm.shingles import shingle_sets
@@ -29,21 +29,19 @@ from formcast.sources.scratch import Keep, workspace
 
 MAX_TRAINING_ROWS = 20_000
 
-# The votes are counted by combination, of which there are at most two to this power.
-MAX_VOTERS = 22
-
 # A term is telling if it is mostly found in toxic documents, and the log likelihood ratio against
 # its being spread like any other word is at least this.
 _LEAST_EVIDENCE = 10
 _LEAST_PRECISION = 0.6
 _SURE_PRECISION = 0.9
-_MAX_TERMS = 4000
 
 # Each induced list votes three times, by ever stricter least hits and least share.
 _STRICTNESS = {"any": (1, 0.0), "some": (2, 0.0015), "many": (2, 0.004)}
 
 _PENALTY = 0.1
 
+_FAMILY = ["family", "relatives"]
+
 
 def _signs(voters: Voters, vocabulary: list[str], text: str = "text") -> Column:
     find = text_function(partial(voters.signs, vocabulary=vocabulary), "array<int>")
@@ -68,20 +66,31 @@ class ToxicityModel(NamedTuple):
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word of a chunk, the documents that have it and the sum of their labels."""
+    """For each word and family of a chunk, the texts that have it and the sum of their labels."""
     for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
         words = coded_words(pc.utf8_lower(rows["text"]))
         texts, numbers = words.found(np.arange(len(words.names)))
-        toxic = np.bincount(numbers, rows["label"].to_numpy()[texts]).astype(float)
-        names = words.names.cast(pa.string())
-        yield pa.record_batch({"word": names, "n": np.bincount(numbers), "toxic": toxic})
+        uses = pa.table(rows.select([*_FAMILY, "label"]).take(texts)).append_column("n", [numbers])
+        grouped = uses.group_by([*_FAMILY, "n"], use_threads=False)
+        sums = grouped.aggregate([("label", "count"), ("label", "sum")])
+        word = words.names.cast(pa.string()).take(sums["n"])
+        columns = [*sums.select(_FAMILY).columns, word, sums["label_count"], sums["label_sum"]]
+        yield from pa.table(columns, [*_FAMILY, "word", "n", "toxic"]).to_batches()
 
 
 def _telling_terms(examples: DataFrame) -> dict[str, float]:
-    """The terms that best mark the toxic ``examples``, each with its precision."""
+    """All terms that mark the toxic ``examples``, each with its precision.
+
+    Near copies are no separate evidence for what they share. So a word that most texts of a family
+    have counts once for it, with their mean label. Any other word counts for every text.
+    """
     base = examples.agg(F.expr("(coalesce(sum(label), 0) + 0.5) / (count(*) + 1)")).first()[0]
-    counts = examples.mapInArrow(_count_words, "word string, n long, toxic double")
+    schema = "family long, relatives long, word string, n long, toxic double"
     sums = F.sum("n").alias("n"), F.round(F.sum("toxic"), 6).alias("toxic")
+    counts = examples.mapInArrow(_count_words, schema).repartition("word")
+    counts = counts.groupBy("word", *_FAMILY).agg(*sums)
+    copies = F.expr("if(relatives > 1 AND 2 * n > relatives, n, 1)")
+    counts = counts.withColumns({name: F.col(name) / copies for name in ("n", "toxic")})
     stems = (F.expr(f"if(length(word) < {n}, NULL, left(word, {n}) || '*')") for n in STEM_LENGTHS)
     terms = counts.groupBy("word").agg(*sums).withColumn("term", F.explode(F.array("word", *stems)))
     totals = terms.dropna().groupBy("term").agg(*sums).withColumn("precision", F.expr("toxic / n"))
@@ -90,7 +99,7 @@ def _telling_terms(examples: DataFrame) -> dict[str, float]:
     )
     telling = totals.where((F.col("precision") >= _LEAST_PRECISION) & (evidence >= _LEAST_EVIDENCE))
     best = telling.where(F.col("precision") > base).orderBy(evidence.desc(), "term")
-    return dict(best.select("term", "precision").take(_MAX_TERMS))
+    return dict(best.select("term", "precision").collect())
 
 
 def _induced_lexicons(examples: DataFrame) -> dict[str, Lexicon]:
@@ -117,31 +126,20 @@ def _least_shingles(texts: pa.Array) -> pa.Array:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int, keep: Keep) -> DataFrame:
-    """A sample of labelled texts with one per MinHash, lest copies pass for separate evidence."""
-    sample = labelled_texts(documents, labels, max_rows)
-    alike = sample.withColumn("sketch", text_function(_least_shingles, "long")("text"))
-    first = F.min(F.struct("doc_id", "text", "label")).alias("first")
-    return keep(alike.groupBy("sketch").agg(first).select("first.text", "first.label"))
-
+    """A sample of distinct labelled texts. Those of one MinHash are a ``family`` of ``relatives``.
 
-def _vote_matrix(ballots: list[list[int]], n_voters: int) -> np.ndarray:
-    votes = np.zeros((len(ballots), n_voters), np.intp)
-    for row, fired in enumerate(ballots):
-        votes[row, fired] = 1
-    return votes
-
-
-def _label_model(ballots: DataFrame, n_voters: int) -> LabelModel:
-    tallies = ballots.groupBy("votes", F.round("label").alias("label")).agg(F.count("*").alias("n"))
-    tallies = sorted(tallies.collect(), key=repr)
-    votes = _vote_matrix([row.votes for row in tallies], n_voters)
-    counts, labels = (np.array([row[name] for row in tallies], float) for name in ("n", "label"))
-    return fit_label_model(votes, counts, labels)
+    A text without any other relative is in family 0.
+    """
+    sample = labelled_texts(documents, labels, max_rows)
+    sketched = sample.withColumn("sketch", text_function(_least_shingles, "long")("text"))
+    texts = sketched.groupBy("sketch", "text").agg(F.avg("label").alias("label"))
+    texts = texts.withColumn("relatives", F.count("*").over(Window.partitionBy("sketch")))
+    return keep(texts.withColumn("family", F.expr("if(relatives > 1, sketch, 0)")).drop("sketch"))
 
 
 def _posterior(model: LabelModel) -> Column:
     def posteriors(ballots: pa.Array) -> pa.Array:
-        return pa.array(model.posteriors(_vote_matrix(ballots.to_pylist(), len(model.parents))))
+        return pa.array(model.posteriors(vote_matrix(ballots, len(model.parents))))
 
     return F.arrow_udf(posteriors, "double")("votes")
 
@@ -167,9 +165,12 @@ def fit_toxicity_model(
     """Train on ``documents``, of which ``labels`` (``doc_id``, ``label``) may mark some as 0 or 1.
 
     Lexicons are induced from at most ``max_training_rows`` labelled documents, and the classifier
-    is fitted on as many; the label model sees all. Null labels and ids are ignored. Where no voter
-    ever fires and no label is 1, every text scores near 0; without documents, one half. Repeated
-    texts count once in the samples, and other columns are not read.
+    is fitted on as many; the label model sees all. There may be any number of voters, and every
+    telling term of the samples is used.
+
+    Null labels and ids are ignored. Where no voter ever fires and no label is 1, every text scores
+    near 0; without documents, one half. Equal texts count once in the samples, with their mean
+    label, and every different text trains. Other columns are not read.
     """
     voters = voters or Voters()
     if labels is None:
@@ -178,12 +179,13 @@ def fit_toxicity_model(
         induced = _induced_lexicons(_examples(documents, labels, max_training_rows, keep))
         voters = voters._replace(lexicons={**voters.lexicons, **induced})
         n_voters = len(voters.names())
-        if not 0 < n_voters <= MAX_VOTERS:
-            raise ValueError(f"Need 1 to {MAX_VOTERS} given and induced voters, not {n_voters}")
+        if n_voters == 0:
+            raise ValueError("No voter is given, and none could be induced")
 
         ballots = documents.select("doc_id", _signs(voters, []).alias("votes"))
         ballots = keep(ballots.join(label_per_document(labels), "doc_id", "left"))
-        label_model = _label_model(ballots, n_voters)
+        alike = ballots.groupBy("votes", F.round("label").alias("label"))
+        label_model = fit_on_tallies(keep(alike.agg(F.count("*").alias("n"))), n_voters)
 
         chosen = first_by_lot(ballots.dropna(subset="doc_id"), "doc_id", max_training_rows)
         beliefs = keep(chosen.withColumn("label", F.coalesce("label", _posterior(label_model))))

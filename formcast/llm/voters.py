@@ -3,7 +3,6 @@
 A *term* is a lower-case word, or a stem such as ``idio*`` that stands for all words it begins.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -93,24 +92,28 @@ class Voters(NamedTuple):
 
         The terms of ``vocabulary`` are numbered after the voters.
         """
-        lexicons_of = defaultdict(int, dict.fromkeys(vocabulary, 0))
-        for voter, lexicon in enumerate(self.lexicons.values()):
-            for term in lexicon.terms:
-                lexicons_of[term] |= 1 << voter
+        terms = {term: place for place, term in enumerate(vocabulary)}
+        listings = [
+            [terms.setdefault(term, len(terms)) for term in lexicon.terms]
+            for lexicon in self.lexicons.values()
+        ]
+        has_term = np.zeros((len(terms) + 1, len(listings)), bool)
+        for voter, listing in enumerate(listings):
+            has_term[listing, voter] = True
         lowered = pc.utf8_lower(texts)
         words, signs = coded_words(lowered), [set() for _ in range(len(texts))]
-        term_bits, name_bits = np.array([*lexicons_of.values(), 0]), 0
-        for places in words.matches(list(lexicons_of)):
-            name_bits |= term_bits[places]
+        has_name = np.zeros((len(words.names), len(listings)), bool)
+        for places in words.matches(list(terms)):
+            has_name |= has_term[places]
             in_vocabulary = np.where(places < len(vocabulary), places, -1)
             for text, place in zip(*words.found(in_vocabulary), strict=True):
                 signs[text].add(len(self.lexicons) + len(self.patterns) + place)
 
-        listed = np.flatnonzero(name_bits[words.codes])
-        owners, bits = words.owners[listed], name_bits[words.codes[listed]]
+        listed = np.flatnonzero(has_name.any(axis=1)[words.codes])
+        owners, matched = words.owners[listed], has_name[words.codes[listed]]
         n_words, votes = np.bincount(words.owners, minlength=len(texts)), []
         for voter, lexicon in enumerate(self.lexicons.values()):
-            hits = np.bincount(owners, bits >> voter & 1, len(texts))
+            hits = np.bincount(owners, matched[:, voter], len(texts))
             votes.append(hits >= np.maximum(lexicon.least_hits, lexicon.least_share * n_words))
         votes += [pc.match_substring_regex(lowered, pattern) for pattern in self.patterns.values()]
         for voter, text in np.argwhere(np.reshape(votes, (len(votes), len(texts)))):

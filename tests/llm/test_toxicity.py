@@ -1,12 +1,17 @@
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from formcast.llm.label_model import NO_PARENT, fit_label_model
+from formcast.llm import label_model, toxicity
+from formcast.llm.convergence import NotConverged
+from formcast.llm.label_model import NO_PARENT, fit_label_model, fit_on_tallies
 from formcast.llm.toxicity import fit_toxicity_model
-from formcast.llm.voters import Voters
+from formcast.llm.voters import Lexicon, Voters
+from formcast.sources.scratch import materialise
+from formcast.sources.tables import local_table
 from tests.llm.corpus import collect_intact, documents, labels, prose
 
 # The abuse in these tests is made up; so is the language of the second list.
@@ -30,6 +35,68 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert echoed < 0.5 < independent
 
 
+def plain_posteriors(votes, beliefs, parents):
+    """One step of expectation maximisation, counted row by row."""
+
+    def likelihood(row, masses):
+        chance = (sum(masses) + 0.25) / (len(votes) + 0.5)
+        for voter, parent in enumerate(parents):
+            alike = masses * (True if parent == NO_PARENT else votes[:, parent] == row[parent])
+            chance *= (alike[votes[:, voter] == row[voter]].sum() + 0.25) / (alike.sum() + 0.5)
+        return chance
+
+    return [1 / (1 + likelihood(row, 1 - beliefs) / likelihood(row, beliefs)) for row in votes]
+
+
+def test_posteriors_equal_plain_counting_whether_summed_in_memory_or_by_spark(spark, monkeypatch):
+    rng = np.random.default_rng(15)
+    truth = rng.random(300) < 0.3
+    votes = (rng.random((300, 60)) < np.where(truth, 0.12, 0.02)[:, None]).astype(int)
+    votes[:, 1] = votes[:, 0]
+    known = np.where(np.arange(300) < 40, truth, np.nan)
+    rows = [(np.flatnonzero(own), 1, None if math.isnan(y) else y) for own, y in zip(votes, known)]
+    tallies = local_table(spark, rows, "votes array<int>, n long, label double")
+    beliefs = np.where(np.isnan(known), 1 - 0.25 ** votes.sum(axis=1), known)
+    for local_votes in (math.inf, 0):
+        monkeypatch.setattr(label_model, "_LOCAL_VOTES", local_votes)
+        with pytest.warns(NotConverged):
+            first, second = (fit_on_tallies(tallies, 60, max_steps=steps) for steps in (1, 2))
+        once = np.where(np.isnan(known), plain_posteriors(votes, beliefs, first.parents), known)
+        twice = plain_posteriors(votes, once, second.parents)
+        assert second.posteriors(votes) == pytest.approx(twice) and second.parents[1] == 0
+
+
+def test_seventy_lexicons_all_vote(spark):
+    rng = random.Random(16)
+    voters = Voters({f"list{n}": Lexicon([f"slur{n}", f"slur{n + 1}"]) for n in range(70)})
+    rows = [(n, prose(rng, 30)) for n in range(300)]
+    rows += [(300 + n, " ".join(f"slur{rng.randrange(71)}" for _ in range(9))) for n in range(90)]
+    model = fit_toxicity_model(documents(spark, rows), voters=voters)
+    assert len(model.label_model.parents) == 75 and model.label_model.precisions[:70].min() > 0.9
+    score = scores(documents(spark, rows), model)
+    assert all((own >= 0.3) == (n >= 300) for n, own in score.items())
+
+
+def test_texts_with_one_footer_all_train_but_what_they_share_counts_once(spark):
+    rng = random.Random(17)
+    footer, rant = prose(rng, 60), f"{prose(rng, 900)} innocent"
+    rows = [(f"comment {n} {'kind' if n % 5 else 'grubnik'} {footer}", n % 5) for n in range(1000)]
+    rows += [(f"{rant} copy{n}", 0) for n in range(30)] + rows[:1] * 9
+    corpus = documents(spark, [(n, text) for n, (text, _) in enumerate(rows)])
+    given = labels(spark, [(n, int(not clean)) for n, (_, clean) in enumerate(rows)])
+    examples = toxicity._examples(corpus, given, 20_000, materialise)
+    assert examples.selectExpr("count(*)", "sum(label)").first() == (1030, 230)
+    assert [term for term in toxicity._telling_terms(examples) if "*" not in term] == ["grubnik"]
+
+
+def test_all_of_5000_telling_terms_count(spark):
+    rng, terms = random.Random(18), [f"x{n}" for n in range(5000)]
+    rows = [(n, " ".join(rng.sample(terms, 5000)) if n < 8 else prose(rng, 9)) for n in range(200)]
+    given = labels(spark, [(n, int(n < 8)) for n in range(200)])
+    examples = toxicity._examples(documents(spark, rows), given, 20_000, materialise)
+    assert set(terms) <= set(toxicity._telling_terms(examples))
+
+
 def test_voters_fire_on_words_stems_and_patterns():
     voters = Voters()
     texts = ["IDIOTS, all of them", "Shut up, loser!", "a closer look at trashy art", ""]
