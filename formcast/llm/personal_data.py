@@ -5,6 +5,9 @@ and phone numbers are the *seeds*. The words before a seed, such as "reach me at
 Patterns and the *instances* that follow them form a graph in which trust flows both ways: a pattern
 is confident if what follows it is mostly trusted, and whatever looks like an identifier and follows
 a confident pattern is trusted in turn. It is then marked wherever else it occurs, too.
+
+Long random strings are *hints*. They may be secrets, so they lend trust to patterns as seeds do,
+but they are marked only once a confident pattern vouches for them.
 """
 
 from collections.abc import Iterator
@@ -34,8 +37,13 @@ KINDS = (*KNOWN_FORMATS, LEARNED_KIND)
 # An ordinary word after a pattern counts fully against it, an untrusted look-alike only this much.
 _DOUBT = 0.25
 
-# The sieve that spares counting every phrase of the corpus has 64 bits for each of these words.
-_SIEVE_WORDS = 1 << 18
+# Keys and access tokens: a run of 32 or more letters and digits that has both, in lower case.
+KEY_FORMAT = r"(?<![a-z0-9])(?=[a-z]*+[0-9])(?=[0-9]*+[a-z])[a-z0-9]{32}"
+
+# The sieve that spares counting every phrase of the corpus has some hundreds of bits for each
+# pattern, in 64-bit words; at most so many that it takes 128 MB.
+_SIEVE_WORDS_PER_PATTERN = 8
+_MOST_SIEVE_WORDS = 1 << 24
 
 # Ordinary words precede a seed now and then. This share of the corpus shows up most of them.
 PILOT_SHARE = 0.005
@@ -53,7 +61,7 @@ def _count_patterns(
 ) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"][part] for batch in batches for part in chunks(batch["text"])):
         patterns = context_patterns(split_words(encoded(texts), CONTEXT_ALPHABET)).ravel()
-        passed = sieve.value[patterns >> 6 & _SIEVE_WORDS - 1] >> (patterns & 63) & 1
+        passed = sieve.value[patterns >> 6 & len(sieve.value) - 1] >> (patterns & 63) & 1
         counted = np.unique(patterns[passed.astype(bool)], return_counts=True)
         yield pa.record_batch(list(counted), ["pattern", "n"])
 
@@ -61,12 +69,14 @@ def _count_patterns(
 def _occurrences(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """How often any word follows each of the ``patterns``, and a few others, in ``documents``.
 
-    There may be too many patterns to broadcast, so a bit set of fixed size stands in for them. It
-    lets all of them through, and ever more others the fuller it is.
+    There may be too many patterns to broadcast, so a bit set of bounded size stands in for them.
+    It lets all of them through, and ever more others the fuller it is.
     """
-    bits = patterns.groupBy(F.shiftright("pattern", 6).bitwiseAND(_SIEVE_WORDS - 1))
+    wanted = patterns.count() * _SIEVE_WORDS_PER_PATTERN
+    n_words = min(1 << wanted.bit_length(), _MOST_SIEVE_WORDS)
+    bits = patterns.groupBy(F.shiftright("pattern", 6).bitwiseAND(n_words - 1))
     words, values = bits.agg(F.expr("bit_or(shiftleft(1L, int(pattern & 63)))")).toArrow().columns
-    sieve = np.zeros(_SIEVE_WORDS, np.int64)
+    sieve = np.zeros(n_words, np.int64)
     sieve[words.to_numpy()] = values.to_numpy()
     count = partial(_count_patterns, sieve=documents.sparkSession.sparkContext.broadcast(sieve))
     counts = documents.select(whole_text().alias("text")).mapInArrow(count, "pattern long, n long")
@@ -96,8 +106,8 @@ def _hopeful_patterns(
 
 def _bootstrap(
     edges: DataFrame, patterns: DataFrame, seeds: DataFrame, least: float, steps: int, keep: Keep
-) -> tuple[DataFrame, DataFrame]:
-    """The trusted values and the confident patterns, once a step finds no more of the former."""
+) -> DataFrame:
+    """The confident patterns, once a step finds no further value to trust."""
     trusted = seeds
     for _ in range(steps):
         support = edges.join(trusted, "value").groupBy("pattern").agg(F.sum("trust").alias("trust"))
@@ -109,7 +119,7 @@ def _bootstrap(
         trusted = keep(seeds.union(vouched).groupBy("value").agg(F.max("trust").alias("trust")))
         if trusted.count() == before.count():
             break
-    return trusted, confident
+    return confident
 
 
 def _ordered_spans(mentions: DataFrame) -> DataFrame:
@@ -125,6 +135,7 @@ def find_personal_data(
     steps: int = 5,
     known: DataFrame | None = None,
     pilot_share: float = PILOT_SHARE,
+    hint_format: str | None = KEY_FORMAT,
 ) -> PersonalData:
     """Add ``spans`` to ``documents``: a ``kind``, ``start`` and exclusive ``end`` in code points.
 
@@ -135,6 +146,7 @@ def find_personal_data(
     over all its occurrences in the corpus; copies of a document add no evidence. Trust travels at
     most ``steps`` patterns away from a seed, and weakens with each. ``known`` may list further
     seeds in a column ``value``, such as customer numbers; their case and nulls are ignored.
+    Look-alikes in which the Java pattern ``hint_format`` is found are hints; with None, none is.
     ``pilot_share`` of the documents are read once more to save work; it never changes the result.
 
     Texts are read whole. Each row gets the spans of its own text, also if its ``doc_id`` is null or
@@ -158,12 +170,15 @@ def find_personal_data(
         patterns = _hopeful_patterns(documents, patterns, least_confidence, pilot_share, keep)
 
         edges = keep(edges.join(patterns, "pattern", "left_semi").select("pattern", "value"))
-        seeds = keep(seeds.distinct().withColumn("trust", F.lit(1.0)))
-        trusted, confident = _bootstrap(edges, patterns, seeds, least_confidence, steps, keep)
-        spans = materialise(_ordered_spans(mentions.join(trusted, "value", "left_semi")))
+        hints = mentions.where(F.rlike("value", F.lit(hint_format))).select("value")
+        starts = keep(seeds.union(hints).distinct().withColumn("trust", F.lit(1.0)))
+        confident = _bootstrap(edges, patterns, starts, least_confidence, steps, keep)
+        vouched = edges.join(confident, "pattern").select("value")
+        marked = keep(seeds.union(vouched).distinct())
+        spans = materialise(_ordered_spans(mentions.join(marked, "value", "left_semi")))
         learned = materialise(confident.select("phrase", "confidence", "n_instances"))
-    marked = attach(documents, spans, **row_key())
-    return PersonalData(marked.withColumn("spans", F.coalesce("spans", F.array())), learned)
+    joined = attach(documents, spans, **row_key())
+    return PersonalData(joined.withColumn("spans", F.coalesce("spans", F.array())), learned)
 
 
 def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -1,13 +1,15 @@
 """Ready-made corpus queries: each takes a session and the folder of the input tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text).
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url).
 """
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from formcast.llm.columns import whole_text
 from formcast.llm.decontamination import with_contamination
@@ -26,6 +28,7 @@ from formcast.llm.token_archive import write_token_archive
 from formcast.llm.token_counts import length_histogram, with_token_count
 from formcast.llm.topics import with_topic
 from formcast.llm.toxicity import fit_toxicity_model
+from formcast.llm.urls import fit_url_model, with_url_verdicts
 from formcast.sources.scratch import materialise, new_folder
 from formcast.sources.tables import spread, table_path
 
@@ -66,13 +69,30 @@ def _predictions(documents: DataFrame, held_out: Column, score: Column, least: f
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
 
 
+def with_topic_and_tokens(documents: DataFrame) -> DataFrame:
+    """``documents`` with their own ``topic`` and numeric ``n_tokens``, or else with stand-ins."""
+    types = {field.name: field.dataType for field in documents.schema}
+    if not isinstance(types.get("n_tokens"), NumericType):
+        documents = documents.withColumn("n_tokens", word_count())
+    return documents if "topic" in types else with_topic(documents)
+
+
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's chance of being drawn into a balanced mixture, and whether it was."""
-    documents = with_topic(read_corpus_table(spark, tables, "documents"))
-    described = documents.select("doc_id", *MIXTURE_TARGETS, word_count().alias("n_tokens"))
+    documents = with_topic_and_tokens(read_corpus_table(spark, tables, "documents"))
+    described = documents.select("doc_id", *MIXTURE_TARGETS, "n_tokens")
     return with_mixture(materialise(described), MIXTURE_TARGETS, fraction=MIXTURE_FRACTION)
 
 
+def url_verdicts(
+    spark: SparkSession, tables: str, labelled: DataFrame, rules: Mapping[str, str]
+) -> DataFrame:
+    """Allow or block every page: by ``rules``, or by a model of the ``labelled`` URLs."""
+    pages = read_corpus_table(spark, tables, "pages")
+    judged = with_url_verdicts(pages, fit_url_model(labelled), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     benchmark = read_corpus_table(spark, tables, "benchmark")
@@ -126,6 +146,7 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_FORMATS),
         F.sha2(listed(of_kind(*KNOWN_FORMATS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -1,6 +1,9 @@
 """All addresses, numbers and identifiers here are made up for the tests."""
 
+import hashlib
+import random
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
@@ -87,6 +90,57 @@ def test_given_seeds_lead_to_others_of_their_kind(spark):
     assert spans == [[(LEARNED_KIND, 15, 22)]] * 8 + [[]]
 
 
+def test_random_keys_teach_their_context_and_are_marked_only_there(spark):
+    keys = [hashlib.sha1(bytes([n])).hexdigest() for n in range(9)]
+    texts = [f'The secret = "{key}"' for key in [*keys[:8], "hunter-2000"]] + [f"At {keys[8]}"]
+    found = find_personal_data(documents(spark, enumerate(texts))).documents.orderBy("doc_id")
+    marked = [row.text[span.start : span.end] for row in found.collect() for span in row.spans]
+    assert marked == [*keys[:8], "hunter-2000"]
+
+
+def plain_confidences(texts, least=0.7):
+    """The graph scoring, for texts of plain words and of values, which all have a digit."""
+    followers = defaultdict(list)
+    for words in map(str.split, texts):
+        for place, word in enumerate(words):
+            for start in range(max(place - 3, 0), place):
+                followers[" ".join(words[start:place])].append(word)
+    seeds = {word: 1.0 for text in texts for word in text.split() if "@" in word}
+    trusted = seeds
+    while True:
+        confident, vouched = {}, dict(seeds)
+        for phrase, words in followers.items():
+            values = {word for word in words if not word.isalpha()}
+            trust, ordinary = sum(trusted.get(v, 0) for v in values), sum(map(str.isalpha, words))
+            confidence = trust / (trust + 0.25 * (len(values) - trust) + ordinary + 1)
+            if len(values) >= 3 and confidence >= least:
+                confident[phrase] = confidence
+                vouched |= {value: max(confidence, vouched.get(value, 0)) for value in values}
+        if len(vouched) == len(trusted):
+            return confident
+        trusted = vouched
+
+
+def test_confidences_are_those_of_a_plain_graph(spark):
+    rng = random.Random(19)
+    mails, codes = [f"u{n}@mail.example" for n in range(60)], [f"kd-{n}000" for n in range(30)]
+    pools = {
+        "write to": mails + codes[:12] + ["nobody"],
+        "member": codes[:15],
+        "badge": codes[5:20],
+        "go to": codes + ["bed", "town"] * 9,
+    }
+    texts = [
+        f"{rng.choice(['so', 'now'])} {phrase} {rng.choice(pool)}"
+        for phrase, pool in pools.items()
+        for _ in range(150)
+    ]
+    patterns = find_personal_data(documents(spark, enumerate(texts))).patterns
+    expected = plain_confidences(texts)
+    assert dict(patterns.select("phrase", "confidence").collect()) == pytest.approx(expected)
+    assert "badge" in expected and "go to" not in expected
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [
         (1, None, ""),

@@ -32,6 +32,25 @@ def test_trees_learn_an_interaction_and_the_arrays_are_walked_like_trees():
         assert chance == pytest.approx(1 / (1 + np.exp(-total)))
 
 
+def test_each_stump_is_the_best_of_all_splits():
+    rng = np.random.default_rng(20)
+    rows = rng.normal(size=(120, 2)).round(1)
+    truth = (rows @ [1, 0.7] + rng.normal(size=120) > 0.4).astype(float)
+    model = fit_boosted_trees(rows, truth, n_trees=6, depth=1)
+    margins = np.full(120, model.base)
+    for (column,), (threshold,), leaves in zip(*model[1:]):
+        chances = 1 / (1 + np.exp(-margins))
+
+        def sums(right, gradients=chances - truth, hessians=chances * (1 - chances)):
+            return [(gradients[side].sum(), hessians[side].sum() + 1) for side in (~right, right)]
+
+        splits = [values > cut for values in rows.T for cut in np.unique(values)]
+        best = max(splits, key=lambda right: sum(g * g / h for g, h in sums(right)))
+        assert list(rows[:, column] > threshold) == list(best)
+        assert leaves == pytest.approx([-0.2 * g / h for g, h in sums(best)])
+        margins += leaves[best.astype(int)]
+
+
 def test_statistics_of_a_worked_text_do_not_depend_on_its_neighbours():
     found = text_statistics([b"go", b"Go go on.\nGo go on.\n#1", b"", b"go"])
     expected = {

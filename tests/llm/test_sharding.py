@@ -1,6 +1,8 @@
+import hashlib
 from collections import Counter
 
 import pytest
+import xxhash
 
 from formcast.llm.sharding import TABLE_SIZE, lookup_table, with_shard, write_shards
 from tests.llm.corpus import collect_intact, documents, plan_of
@@ -40,6 +42,23 @@ def test_rows_are_placed_by_the_table_and_survive_being_written(spark, tmp_path)
     assert len(list((tmp_path / "shards").glob("shard=*"))) == 4
 
 
+def test_placement_equals_a_draft_over_written_out_preference_lists(spark):
+    def preferences(shard):
+        digest = hashlib.sha256(f"shard {shard}".encode()).hexdigest()
+        first, stride = int(digest[:32], 16), int(digest[32:], 16) % 52 + 1
+        return [slot % 53 for slot in range(first, first + 53 * stride, stride)]
+
+    shards, free, owner = [2, 5, 11], set(range(53)), {}
+    for turn in range(53):
+        shard = shards[turn % len(shards)]
+        free.remove(slot := min(free, key=preferences(shard).index))
+        owner[slot] = shard
+    placed = with_shard(documents(spark, [(n, "") for n in range(-9, 400)]), shards, table_size=53)
+    for row in placed.collect():
+        hashed = int.from_bytes(xxhash.xxh64_digest(str(row.doc_id).encode(), seed=42), signed=True)
+        assert row.shard == owner[hashed % 53]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     placed = with_shard(documents(spark, []), range(4), table_size=101)
     assert collect_intact(write_shards(placed, str(tmp_path / "shards"))) == []

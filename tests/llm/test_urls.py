@@ -1,8 +1,14 @@
 """All URLs here are made up for the tests."""
 
+import math
+import re
+from urllib.parse import urlsplit
+
 import numpy as np
 import pytest
 
+from formcast.llm import queries
+from formcast.llm.convergence import NotConverged
 from formcast.llm.logistic import LinearModel, fit_logistic
 from formcast.llm.urls import fit_url_model, with_url_verdicts
 from formcast.sources.tables import local_table
@@ -22,13 +28,16 @@ def test_logistic_regression_reaches_the_optimum_that_newton_steps_find(spark):
     targets, weights = rng.random(60), rng.integers(1, 4, 60)
     rows = zip([np.flatnonzero(row).tolist() for row in present], values, targets, weights)
     schema = "features array<int>, value double, label double, weight long"
-    model = fit_logistic(local_table(spark, rows, schema), width=5, penalty=0.5)
+    examples = local_table(spark, rows, schema)
+    model = fit_logistic(examples, width=5, penalty=0.5)
     design, best = np.column_stack([present * values[:, None], np.ones(60)]), np.zeros(6)
     for _ in range(20):
         chances = 1 / (1 + np.exp(-design @ best))
         curvature = design.T * (weights * chances * (1 - chances)) @ design + 0.5 * np.eye(6)
         best -= np.linalg.solve(curvature, design.T @ (weights * (chances - targets)) + 0.5 * best)
     assert [*model.weights, model.intercept] == pytest.approx(best, abs=0.01)
+    with pytest.warns(NotConverged, match="log loss"):
+        fit_logistic(examples, width=5, penalty=0.5, passes=2)
 
 
 def test_hosts_paths_and_rules(spark):
@@ -69,6 +78,38 @@ def test_the_model_judges_unseen_urls_by_host_and_by_path(spark):
     assert dict(judged.select("url", "verdict").collect()) == expected
 
 
+def test_scores_are_those_of_plainly_listed_grams(spark):
+    model = LinearModel(np.random.default_rng(21).normal(size=97), 0.3)
+    urls = ["http://Cheap-Pills.example/buy__NOW/é.html?x=1", "http://a/", "no url"]
+    for row in with_url_verdicts(pages(spark, urls), model, {}).collect():
+        parts = {own: re.sub("[-_./]+", ".", f".{row[own].lower()}.") for own in ("host", "path")}
+        grams = [
+            (name, text[start : start + length])
+            for name, text in parts.items()
+            for length in (3, 4, 5)
+            for start in range(len(text) - length + 1)
+        ]
+        hashes = local_table(spark, grams, "part string, gram string").selectExpr("hash(*)")
+        total = sum(model.weights[hashed % 97] for (hashed,) in hashes.collect())
+        margin = 0.3 + total / math.sqrt(3 * (len(row.host + row.path) + 1))
+        assert row.block_score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_every_supplied_page_gets_the_verdict_of_its_rule_or_of_the_model(spark, season_tables):
+    examples = [("http://casino.example/", True), ("http://library.example/", False)]
+    labelled = local_table(spark, examples, "url string, blocked boolean")
+    rules = {"net/": "block", "example.net/en/": "allow"}
+    judged = queries.url_verdicts(spark, season_tables, labelled, rules)
+    found = {row.page_id: row for row in judged.collect()}
+    supplied = queries.read_corpus_table(spark, season_tables, "pages").select("page_id", "url")
+    assert len(found) == supplied.count()
+    for page_id, url in supplied.collect():
+        row, (_, host, path, *_) = found[page_id], urlsplit(url)
+        rule = max((own for own in rules if f".{own}" in f".{host}{path}"), key=len, default=None)
+        assert (row.host, row.path, row.rule) == (host.lower(), path, rule)
+        assert row.verdict == rules.get(rule, "block" if row.block_score > 0.5 else "allow")
+
+
 def test_empty_tables(spark):
     model = fit_url_model(local_table(spark, [], "url string, blocked boolean"), width=8)
     row = with_url_verdicts(pages(spark, ["http://a.example/"]), model, RULES).first()
