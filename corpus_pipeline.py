@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.columns import rows_where
 from formcast.llm.decontamination import with_contamination
-from formcast.llm.mixing import with_mixture, word_count
+from formcast.llm.mixing import with_mixture
 from formcast.llm.near_copies import drop_near_copies
 from formcast.llm.quality import fit_quality_model, quality_score
 from formcast.llm.queries import (
@@ -26,9 +26,9 @@ from formcast.llm.queries import (
     SHARDS,
     read_corpus_table,
     read_labels,
+    with_topic_and_tokens,
 )
 from formcast.llm.sharding import arrange_by_shard, with_shard, write_shards
-from formcast.llm.topics import with_topic
 from formcast.session import start_session
 from formcast.sources.scratch import materialise, workspace
 
@@ -52,11 +52,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the words, to the target shares of sources, languages and topics."""
+    """Draw half of the tokens, to the target shares of sources, languages and topics.
+
+    Documents without their own ``topic`` or ``n_tokens`` get keyword topics or word counts.
+    """
 
     def drawn(rows: DataFrame) -> DataFrame:
-        described = with_topic(rows).withColumn("n_tokens", word_count())
-        return with_mixture(described, MIXTURE_TARGETS, fraction=MIXTURE_FRACTION)
+        return with_mixture(with_topic_and_tokens(rows), MIXTURE_TARGETS, fraction=MIXTURE_FRACTION)
 
     return rows_where(docs, drawn, F.col("sampled"))
 
