@@ -9,6 +9,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,10 +29,11 @@ _WORD_SPLITTERS = [
 # A byte-level model spells the bytes that Latin-1 cannot print with the code points from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
+_LATIN_SPELLING = [chr(n).encode().decode("latin-1").translate(_BYTE_SPELLING) for n in range(256)]
 
-# A task forgets its words when they take about this much memory.
-_REMEMBERED_BYTES = 192 << 20
-_ENTRY_BYTES = 130
+# A task starts afresh when it has so many pieces, which take about 100 MB.
+_REMEMBERED_PIECES = 750_000
+_LONGEST_REMEMBERED = 64
 
 # The ``array`` type of an id, by its width in bytes.
 ID_TYPES = {2: "H", 4: "I"}
@@ -47,18 +49,33 @@ def _is_by_word(settings: dict) -> bool:
     )
 
 
-class _Remembered(dict):
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode, self._bytes = encode, 0
+class _Merged(dict):
+    """The packed ids that a ``model`` gives the pieces that have been asked for lately."""
 
-    def __missing__(self, word: str) -> bytes:
-        if self._bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self._bytes = 0
-        packed = self[word] = self._encode(word)
-        self._bytes += _ENTRY_BYTES + len(word) + len(packed)
+    def __init__(self, model, id_type: str):
+        self._tokenize, self._id_type = model.tokenize, id_type
+
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() else piece.translate(_LATIN_SPELLING)
+        packed = array(self._id_type, [token.id for token in self._tokenize(spelled)]).tobytes()
+        if len(piece) <= _LONGEST_REMEMBERED:
+            self[piece] = packed
         return packed
 
+    def of_all(self, pieces: pa.Array) -> pa.Array:
+        if len(self) > _REMEMBERED_PIECES:
+            self.clear()
+        packed = list(map(self.__getitem__, pieces.to_numpy(zero_copy_only=False)))
+        return pa.array(packed, pa.binary())
+
+
+def _by_parts(texts: pa.Array, encode_all: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode each distinct run between white space once, and join up the results by text."""
+    parts = pc.ascii_split_whitespace(texts)
+    coded = pc.dictionary_encode(parts.values)
+    packed = encode_all(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, packed), b"")
+
 
 class Encoder:
     """Gives the ids of the tokenizer in ``vocabulary``, without added special tokens or cuts.
@@ -68,7 +85,6 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: bytes, end_id: int, literal_specials: bool = False):
-        import regex
         import tokenizers
 
         self._tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary)
@@ -79,39 +95,29 @@ class Encoder:
         self._end = self._packed([end_id])
 
         settings = json.loads(vocabulary)
-        self._words = _Remembered(self._word) if _is_by_word(settings) else None
-        self._merge = self._tokenizer.model.tokenize
-        self._split = regex.compile(_WORD_PATTERN).findall
+        self._by_word = _is_by_word(settings)
+        self._merged = _Merged(self._tokenizer.model, ID_TYPES[self.id_bytes])
         specials = (re.escape(token["content"]) for token in settings["added_tokens"])
-        self._is_unusual = re.compile("|".join([r"[^!-~\xC0-\xFF]", *specials])).search
+        self._unusual = "|".join([r"[^!-~\xC0-\xFF]", *specials])
 
     def _packed(self, ids: list[int]) -> bytes:
         return array(ID_TYPES[self.id_bytes], ids).tobytes()
 
-    def _whole(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return self._packed(encoding.ids)
-
-    def _word(self, word: str) -> bytes:
-        """Normalising printable Latin-1 only lower-cases it, so it can go straight to the model."""
-        if self._is_unusual(word):
-            return self._whole(word)
-        if not word.isalpha() and len(pieces := self._split(word.lower())) > 1:
-            return b"".join(map(self._merged, pieces))
-        return self._merged(word.lower())
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        packed = [self._packed(encode([text])[0].ids) for text in texts.to_pylist()]
+        return pa.array(packed, pa.binary())
 
-    def _merged(self, piece: str) -> bytes:
-        if not piece.isascii():
-            piece = piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return self._packed([token.id for token in self._merge(piece)])
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Normalising printable Latin-1 only lower-cases it, so Arrow can prepare such words."""
+        unusual = pc.match_substring_regex(words, self._unusual)
+        plain = pc.utf8_lower(pc.if_else(unusual, "", words))
+        mixed = pc.invert(pc.utf8_is_alpha(plain))
+        spaced = pc.replace_substring_regex(plain.filter(mixed), _WORD_PATTERN, r"\0 ")
+        packed = _by_parts(pc.replace_with_mask(plain, mixed, spaced), self._merged.of_all)
+        return pc.replace_with_mask(packed, unusual, self._whole(words.filter(unusual)))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each of some non-null ``texts``."""
-        if self._words is None:
-            return [self._whole(text) + self._end for text in texts.to_pylist()]
-        words = pc.ascii_split_whitespace(texts)
-        coded = pc.dictionary_encode(words.values)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._words.__getitem__, distinct)), pa.binary())
-        by_text = pa.ListArray.from_arrays(words.offsets, known.take(coded.indices))
-        return [packed + self._end for packed in pc.binary_join(by_text, b"").to_pylist()]
+        packed = _by_parts(texts, self._words) if self._by_word else self._whole(texts)
+        return [ids + self._end for ids in packed.to_pylist()]

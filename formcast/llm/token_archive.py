@@ -47,7 +47,7 @@ FILE_TEXT_BYTES = 128 << 20
 # Longer texts gain next to nothing from a dictionary, and are no examples for it.
 _SHORT_TEXT_BYTES = 8 << 10
 
-_ENCODED_AT_ONCE = 4 << 20
+_ENCODED_AT_ONCE = 8 << 20
 _READ_AT_ONCE = 4 << 20
 _LEVEL = 3
 _SKIPPABLE_FRAME = 0x184D2A50

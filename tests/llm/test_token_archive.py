@@ -49,7 +49,7 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(both, pieces):
 
 
 def test_every_latin_character_in_every_setting_even_if_words_are_forgotten(both, monkeypatch):
-    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 1000)
+    monkeypatch.setattr(encoding, "_REMEMBERED_PIECES", 10)
     assert_same_ids(*both, [f"{c} a{c}B {c}{c}. '{c} 1{c}" for c in map(chr, range(0x250))])
 
 
