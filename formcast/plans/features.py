@@ -78,20 +78,18 @@ def written_sources(
     return documents.repartition("player_id"), keep(season_totals(documents, players))
 
 
-def _season_form(documents: DataFrame, totals: DataFrame, players: DataFrame) -> DataFrame:
-    """The ``totals`` tell the length of the season."""
+def season_of(totals: DataFrame) -> range:
+    """The gameweeks from the first to the last in the written ``totals``."""
     first, last = totals.agg(F.min("gameweek"), F.max("gameweek")).first()
-    longest = 0 if last is None else last - first + 1
-    return with_player_form(gameweek_entries(documents, players), longest)
+    return range(0) if last is None else range(first, last + 1)
 
 
 def _with_clubs(
-    rows: DataFrame, totals: DataFrame, teams: DataFrame, carry_across_groups: bool = False
+    rows: DataFrame, totals: DataFrame, teams: DataFrame, season: range, carry: bool = False
 ) -> DataFrame:
     """Complete the players' form by the coming fixtures and the rates in the written ``totals``."""
-    rows = with_next_fixture(rows, teams, totals.agg(F.max("gameweek")).scalar())
-    rows = with_shrunk_estimates(with_group_rates(rows, totals, carry_across_groups))
-    return conform(rows, FEATURES)
+    rows = with_next_fixture(rows, teams, F.lit(season.stop - 1))
+    return conform(with_shrunk_estimates(with_group_rates(rows, totals, carry)), FEATURES)
 
 
 def build_features(
@@ -102,7 +100,9 @@ def build_features(
     ``carry_across_groups`` gives the legacy club rates.
     """
     documents, totals = written_sources(with_history_fields(documents, form.MATCH_FIELDS), players)
-    return _with_clubs(_season_form(documents, totals, players), totals, teams, carry_across_groups)
+    season = season_of(totals)
+    rows = with_player_form(gameweek_entries(documents, players), season.stop - season.start)
+    return _with_clubs(rows, totals, teams, season, carry_across_groups)
 
 
 def by_gameweek(features: DataFrame) -> DataFrame:
@@ -111,12 +111,13 @@ def by_gameweek(features: DataFrame) -> DataFrame:
 
 
 def publish_with_clubs(
-    store: Store, rows: DataFrame, totals: DataFrame, teams: DataFrame
+    store: Store, rows: DataFrame, totals: DataFrame, teams: DataFrame, season: range
 ) -> DataFrame:
     """Publish ``rows`` of player form as the feature table, and export their written ``totals``."""
 
     def write_features() -> DataFrame:
-        return store.write_table(FEATURE_TABLE, by_gameweek(_with_clubs(rows, totals, teams)))
+        features = _with_clubs(rows, totals, teams, season)
+        return store.write_table(FEATURE_TABLE, by_gameweek(features))
 
     def export_totals() -> None:
         store.export(TOTALS_EXPORT, group_totals(totals, TEAM_POSITION))
@@ -131,4 +132,6 @@ def publish_features(
     with workspace(store.spark) as keep:
         documents = with_history_fields(documents, form.MATCH_FIELDS)
         documents, totals = written_sources(documents, players, keep)
-        return publish_with_clubs(store, _season_form(documents, totals, players), totals, teams)
+        season = season_of(totals)
+        rows = with_player_form(gameweek_entries(documents, players), season.stop - season.start)
+        return publish_with_clubs(store, rows, totals, teams, season)

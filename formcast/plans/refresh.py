@@ -18,7 +18,7 @@ from formcast.operators.form import MATCH_FIELDS
 from formcast.operators.group_rates import gameweek_totals
 from formcast.operators.latest import unsurpassed
 from formcast.operators.unions import union_all
-from formcast.plans.features import FEATURE_TABLE, publish_with_clubs, with_player_form
+from formcast.plans.features import FEATURE_TABLE, publish_with_clubs, season_of, with_player_form
 from formcast.schemas import FEATURES, subset
 from formcast.sources.keyed import KeyedTable
 from formcast.sources.scratch import workspace
@@ -76,7 +76,8 @@ def _publish(store: Store, players: DataFrame, teams: DataFrame) -> None:
     whole = scores.withColumns({name: F.col(name).cast("long") for name in SCORING_FIELDS})
     with workspace(store.spark) as keep:
         totals = keep(gameweek_totals(whole))
-        publish_with_clubs(store, _stored_entries(store, players, _OWN_FEATURES), totals, teams)
+        rows = _stored_entries(store, players, _OWN_FEATURES)
+        publish_with_clubs(store, rows, totals, teams, season_of(totals))
 
 
 def _fingerprint(*tables: DataFrame) -> int:
