@@ -2,9 +2,8 @@
 
 Ordering needs the document frequency of every shingle in the corpus, which is far too much to
 broadcast and wasteful to shuffle row by row. Instead the documents are dealt into *blocks* of a few
-megabytes and the shingles into as many *buckets*. Each block tells each bucket, in one row of
-arrays, how many of its documents hold each shingle. The bucket adds these up, and answers only for
-shingles of more than one document. A shingle that is everywhere costs one entry per block.
+megabytes, which learn the frequencies of their own shingles through
+:mod:`~formcast.llm.frequencies`. A shingle that seems too frequent there costs work but no link.
 """
 
 import math
@@ -13,11 +12,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.columns import whole_text
+from formcast.llm.frequencies import MAX_FAN_OUT, MESSAGES, Butterfly, butterfly_for
 from formcast.llm.words import (
     ODD_CONSTANT,
     SPACED_WORDS,
@@ -31,9 +30,7 @@ from formcast.llm.words import (
 
 BLOCK_BYTES = 4 << 20
 
-_COUNTS = "block int, bucket int, keys array<int>, counts array<int>"
 _PROFILES = "doc_id long, size long, set_key binary, group_key binary, shared array<long>"
-_MAX_COUNT = np.iinfo(np.int32).max
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,53 +51,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_text(hashes, offsets)[:2]
 
 
-def _counters(shingles: np.ndarray, buckets: int) -> np.ndarray:
-    """Where shingles are counted: a bucket in the upper 32 bits, a key in it in the lower ones.
-
-    Two shingles may share a counter. Both then seem more frequent, which costs work but no link.
-    """
-    bucket = ((shingles >> 32) * np.uint64(buckets)) >> 32
-    return (bucket << 32 | shingles & 0xFFFFFFFF).view(np.int64)
-
-
-def _count_rows(blocks, buckets, offsets, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    def lists(values: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))
-
-    blocks, buckets = (ids.astype(np.int32) for ids in np.broadcast_arrays(blocks, buckets))
-    rows = {"block": blocks, "bucket": buckets, "keys": lists(keys), "counts": lists(counts)}
-    return pa.table(rows).filter(np.diff(offsets) > 0)
-
-
-def _flat(rows: pa.Table, column: str) -> np.ndarray:
-    return pc.list_flatten(rows[column]).to_numpy()
-
-
-def _count_block(block: pa.Table, width: int, buckets: int) -> pa.Table:
+def _count_block(block: pa.Table, width: int, network: Butterfly) -> pa.Table:
     texts = block["text"].combine_chunks()
-    counters = [_counters(shingle_sets(texts[part], width)[0], buckets) for part in chunks(texts)]
-    counters, counts = np.unique(np.concatenate(counters), return_counts=True)
-    firsts = np.flatnonzero(np.diff(counters >> 32, prepend=-1))
-    offsets = np.append(firsts, len(counters))
-    return _count_rows(block["block"][0].as_py(), counters[firsts] >> 32, offsets, counters, counts)
-
-
-def _total_bucket(bucket: pa.Table) -> pa.Table:
-    keys = _flat(bucket, "keys")
-    _, counter = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(counter, _flat(bucket, "counts")), _MAX_COUNT)[counter]
-    shared = np.flatnonzero(totals > 1)
-    offsets = np.searchsorted(shared, offsets_of(pc.list_value_length(bucket["keys"]).to_numpy()))
-    ids = bucket["block"].to_numpy(), bucket["bucket"].to_numpy()
-    return _count_rows(*ids, offsets, keys[shared], totals[shared])
-
-
-def _frequency_lookup(totals: pa.Table):
-    """A function from counters to their totals, which is 0 for those of only one document."""
-    buckets = np.repeat(totals["bucket"].to_numpy(), pc.list_value_length(totals["keys"]))
-    known = pa.array(buckets.astype(np.int64) << 32 | _flat(totals, "keys").view(np.uint32))
-    counts = np.append(_flat(totals, "counts"), 0)
-    return lambda counters: counts[pc.index_in(counters, known).fill_null(-1).to_numpy()]
+    counters = [network.counters(shingle_sets(texts[part], width)[0]) for part in chunks(texts)]
+    counted = np.unique(np.concatenate(counters), return_counts=True)
+    return network.send(block["block"][0].as_py(), *counted)
 
 
 def _digest(size: int, shingles: np.ndarray) -> bytes:
@@ -108,14 +63,14 @@ def _digest(size: int, shingles: np.ndarray) -> bytes:
 
 
 def _profile_block(
-    block: pa.Table, totals: pa.Table, width: int, buckets: int, percent: int
+    block: pa.Table, totals: pa.Table, width: int, network: Butterfly, percent: int
 ) -> pa.Table:
-    frequency_of = _frequency_lookup(totals)
+    frequency_of = network.lookup(totals)
     texts = block["text"].combine_chunks()
     profiles = []
     for part in chunks(texts):
         shingles, offsets = shingle_sets(texts[part], width)
-        frequencies = frequency_of(_counters(shingles, buckets))
+        frequencies = frequency_of(network.counters(shingles))
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
             size, n_shared = end - start, np.count_nonzero(frequencies[start:end])
             least_overlap = -(-percent * size // 100)
@@ -138,7 +93,11 @@ def block_number(n_blocks: int) -> Column:
 
 
 def shingle_profiles(
-    documents: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    width: int,
+    percent: int,
+    block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """What a prefix join at a similarity of ``percent`` needs to know of each document.
 
@@ -153,9 +112,9 @@ def shingle_profiles(
     n_blocks = max(math.ceil(n_bytes / block_bytes), cores)
     blocks = texts.withColumn("block", block_number(n_blocks)).groupBy("block")
 
-    count = partial(_count_block, width=width, buckets=n_blocks)
-    profile = partial(_profile_block, width=width, buckets=n_blocks, percent=percent)
-    counts = blocks.applyInArrow(lambda block: count(block), _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, _COUNTS)
-    answered = blocks.cogroup(totals.groupBy("block"))
+    network = butterfly_for(n_blocks, max_fan_out)
+    count = partial(_count_block, width=width, network=network)
+    profile = partial(_profile_block, width=width, network=network, percent=percent)
+    totals = network.answers(blocks.applyInArrow(lambda block: count(block), MESSAGES))
+    answered = blocks.cogroup(totals.groupBy("sender"))
     return answered.applyInArrow(lambda block, answers: profile(block, answers), _PROFILES)
