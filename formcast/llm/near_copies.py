@@ -11,11 +11,13 @@ shingle. That is linear, and joins up most of every cluster. The second takes al
 the filter, except those that are connected already. So no link that matters is ever skipped.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcast.llm.bloom import MAX_FILTER_BYTES, may_be_among
 from formcast.llm.columns import attach, unused_name
 from formcast.llm.components import connected_components
+from formcast.llm.frequencies import MAX_FAN_OUT
 from formcast.llm.shingles import BLOCK_BYTES, shingle_profiles
 from formcast.sources.scratch import Keep, materialise, workspace
 
@@ -117,7 +119,11 @@ def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFr
 
 
 def near_copy_components(
-    documents: DataFrame, width: int = 5, percent: int = 75, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
 
@@ -133,7 +139,7 @@ def near_copy_components(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and a similarity of 1 to 100 percent")
     with workspace(documents.sparkSession) as keep:
-        profiles = keep(shingle_profiles(documents, width, percent, block_bytes))
+        profiles = keep(shingle_profiles(documents, width, percent, block_bytes, max_fan_out))
         linkable = profiles.dropna(subset=["doc_id", "set_key"])
         same = [F.first(name).alias(name) for name in ("size", "group_key", "shared")]
         sets = keep(linkable.groupBy("set_key").agg(F.min("doc_id").alias("node"), *same))
@@ -159,18 +165,23 @@ def near_copy_components(
         return materialise(placed.toDF("doc_id", "n_shingles", "component_id"))
 
 
-def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """One whole row of each of the :func:`near_copy_components`: that with the smallest ``doc_id``.
+def drop_near_copies(
+    documents: DataFrame, width: int = 5, percent: int = 75, filter_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
+    """Of each of the :func:`near_copy_components`, the whole row with the smallest ``doc_id``.
+
+    Rows that share this id, and rows without an id, stay once for each different text.
 
-    Of rows that share this id, the one whose text sorts last stays. All rows without an id stay.
+    Most rows are neither dropped nor repeated. A Bloom filter of the other ids, of at most
+    ``filter_bytes``, lets them pass where they are read. Only the rest go through an exact join.
     """
-    repeats, place = unused_name(documents, "repeats"), unused_name(documents, "place")
-    leaders = near_copy_components(documents, width, percent).where("doc_id = component_id")
-    leaders = materialise(leaders.groupBy("doc_id").agg(F.count("*").alias(repeats)))
-    marked = attach(documents, leaders, doc_id=F.col("doc_id").cast("long"))
-    kept = marked.where(F.col("doc_id").isNull() | (F.col(repeats) == 1))
-    if leaders.where(F.col(repeats) > 1).isEmpty():
-        return kept.drop(repeats)
-    order = Window.partitionBy("doc_id").orderBy(F.desc("text"))
-    repeated = marked.where(F.col(repeats) > 1).withColumn(place, F.row_number().over(order))
-    return kept.union(repeated.where(F.col(place) == 1).drop(place)).drop(repeats)
+    stays, doc_id = unused_name(documents, "stays"), F.col("doc_id").cast("long")
+    by_id = near_copy_components(documents, width, percent).groupBy("doc_id", "component_id")
+    contested = by_id.count().where("count > 1 OR doc_id != component_id")
+    contested = materialise(contested.selectExpr("doc_id", f"doc_id <=> component_id AS {stays}"))
+    suspect = may_be_among(doc_id, contested.select("doc_id"), filter_bytes)
+    settled = attach(documents.where(suspect), contested, doc_id=doc_id)
+    settled = settled.where(f"nvl({stays}, true)").drop(stays)
+    if not contested.where(stays).isEmpty():
+        settled = settled.dropDuplicates(["doc_id", "text"])
+    return documents.where(~suspect).union(settled)

@@ -1,13 +1,18 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formcast.llm import near_copies
+from formcast.llm.bloom import MAX_FILTER_BYTES, may_be_among
 from formcast.llm.components import connected_components
+from formcast.llm.frequencies import MAX_FAN_OUT, butterfly_for
 from formcast.llm.near_copies import drop_near_copies, near_copy_components
-from formcast.llm.shingles import block_number
-from formcast.sources.scratch import workspace
+from formcast.llm.shingles import BLOCK_BYTES, block_number, shingle_profiles
+from formcast.session import sql_settings
+from formcast.sources.scratch import materialise, workspace
 from formcast.sources.tables import local_table
 from tests.comparing import rows_of
 from tests.llm.corpus import collect_intact, documents, invented_words
@@ -90,12 +95,60 @@ def test_a_long_chain_is_one_component(spark):
     assert found == [(node, min(nodes)) for node in sorted(nodes)[1:]]
 
 
-def test_one_whole_row_of_each_component_stays(spark):
-    kept = collect_intact(drop_near_copies(documents(spark, ODD_ROWS)))
-    expected = [None, -(2**40), 1, 2, 3, 4, 5, 7, 8, 9, 11, 12, 13, 20, 23]
+def test_three_levels_of_counting_give_the_profiles_of_one(spark):
+    rows = families(random.Random(7), 150)
+    block_bytes = sum(len(text.encode()) + 64 for _, text in rows) // 64 + 1
+    direct, routed = (
+        sorted(shingle_profiles(documents(spark, rows), 5, 75, block_bytes, fan_out).collect())
+        for fan_out in (64, 5)
+    )
+    assert butterfly_for(64, 5) == (4, 3)
+    assert routed == direct and any(row.shared for row in routed)
+
+
+@pytest.mark.parametrize("terabytes", [0.001, 1, 100])
+def test_a_block_sends_few_rows_however_large_the_corpus(terabytes):
+    n_blocks = int(terabytes * 2**40 / BLOCK_BYTES)
+    network, hashes = butterfly_for(n_blocks), np.random.default_rng(0).bit_generator.random_raw
+    counters = np.unique(network.counters(hashes(600_000)))
+    rows = network.send(n_blocks - 1, counters, np.full(len(counters), 2))
+    assert len(rows) <= MAX_FAN_OUT and network.radix**network.levels >= n_blocks
+    assert (network.lookup(rows)(counters) == 2).all()
+
+
+@pytest.mark.parametrize("filter_bytes", [8, MAX_FILTER_BYTES])
+def test_one_whole_row_of_each_component_stays(spark, filter_bytes):
+    repeats = [(None, "two words"), (None, "no id either"), (1, "a second text"), (1, None)]
+    copies = [(1000 + n, "one text") for n in range(200)]
+    rows = documents(spark, ODD_ROWS + repeats + copies)
+    kept = collect_intact(drop_near_copies(rows, filter_bytes=filter_bytes))
+    expected = [None, None, -(2**40), 1, 1, 2, 3, 4, 5, 7, 8, 9, 11, 12, 13, 20, 23]
     assert sorted((row.doc_id for row in kept), key=repr) == sorted(expected, key=repr)
 
 
+def test_the_bloom_filter_passes_all_its_keys_and_few_others(spark):
+    keys = spark.range(0, 100_000, 10).select(F.nullif("id", F.lit(0)))
+    asked = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("id"))
+    passed = asked.where(may_be_among(F.col("id"), keys))
+    assert keys.exceptAll(passed).isEmpty() and passed.count() < 11_000
+
+
+def shuffled_texts(node):
+    children = (node.children().apply(n) for n in range(node.children().size()))
+    has_text = node.nodeName() == "Exchange" and "text#" in node.output().toString()
+    own = node.metrics().apply("shuffleRecordsWritten").value() if has_text else 0
+    return own + sum(map(shuffled_texts, children))
+
+
+def test_most_texts_bypass_the_last_join(spark):
+    rows = materialise(spark.range(5000).selectExpr("id AS doc_id", "sha(string(id % 4500)) text"))
+    kept = drop_near_copies(rows)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with sql_settings(spark, settings):
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(4500))
+        assert 500 <= shuffled_texts(kept._jdf.queryExecution().executedPlan()) < 600
+
+
 def test_no_documents_give_no_rows(spark):
     found = near_copy_components(documents(spark, []))
     assert found.columns == ["doc_id", "n_shingles", "component_id"] and found.isEmpty()
