@@ -5,12 +5,12 @@ null below all its bins and once with null above them. Both copies have the same
 threshold is tried with the nulls on either side, and the copy that a split takes tells the side.
 """
 
+import json
 import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,12 @@ NO_THRESHOLD = 1e30
 # So far from all bins that a split halfway to the nulls has every bin on its other side.
 _NULL_BIN = 1000
 
+# SQL for the number of sorted ``cuts`` below a ``value``.
+_STRIDES = ", ".join(str(BINS >> halvings) for halvings in range(1, BINS.bit_length()))
+_BINARY_SEARCH = f"""if(value IS NULL, NULL, aggregate(
+    array({_STRIDES}), 0, (n, stride) -> if(value > cuts[n + stride - 1], n + stride, n)
+))"""
+
 
 class Split(NamedTuple):
     """Values up to ``threshold`` go left, and so do nulls if ``null_left``."""
@@ -59,21 +65,18 @@ class BinnedInputs(StoredModel):
     def with_bins(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` as an array of short integers, a quarter of the vector's size."""
         cuts = self.learned["cuts"]
-        binned = [f"_bin_of_{name}" for name in cuts]
-        # A bucket begins at its border, whereas a bin ends at its cut.
-        borders = [
-            [-math.inf, *(math.nextafter(cut + TOLERANCE, math.inf) for cut in own), math.inf]
-            for own in cuts.values()
-        ]
-        bucketizer = Bucketizer(
-            splitsArray=borders, inputCols=list(cuts), outputCols=binned, handleInvalid="keep"
-        )
-        values = ", ".join(
-            f"nvl(`_bin_of_{name}`, {-_NULL_BIN if null_left else _NULL_BIN})"
+        values = ", ".join(f"double(`{name}`)" for name in cuts)
+        padded = [[cut + TOLERANCE for cut in own] + [NO_THRESHOLD] * BINS for own in cuts.values()]
+        # As one text, the cuts are one constant in the plan and not a thousand expressions.
+        table = f"from_json('{json.dumps([own[:BINS] for own in padded])}', 'array<array<double>>')"
+        bins = F.expr(f"zip_with(array({values}), {table}, (value, cuts) -> {_BINARY_SEARCH})")
+        place = {name: number for number, name in enumerate(cuts)}
+        copies = ", ".join(
+            f"nvl(features[{place[name]}], {-_NULL_BIN if null_left else _NULL_BIN})"
             for name, null_left in self.copies
         )
-        features = F.expr(f"cast(array({values}) AS array<short>)")
-        return bucketizer.transform(rows).withColumn("features", features).drop(*binned)
+        features = F.expr(f"cast(array({copies}) AS array<short>)")
+        return rows.withColumn("features", bins).withColumn("features", features)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.with_bins(dataset).withColumn("features", array_to_vector("features"))
