@@ -6,6 +6,7 @@ output again replaces their contents and never has to remove a file.
 
 import csv
 import uuid
+from collections.abc import Iterable
 from functools import partial
 from itertools import zip_longest
 
@@ -35,22 +36,36 @@ _DIALECT = {
 _STATE_FILE = "_STATE"
 _REPLACING, _COMPLETE = b"replacing\n", b"complete\n"
 
+# An output of up to this size is not worth a job to copy.
+_SMALL_OUTPUT_BYTES = 32 << 20
+
 
 def _staged_parts(rows: DataFrame, staging: str, name: str) -> list[str]:
     rows.write.options(**_DIALECT).csv(f"{staging}/{name}")
     return [f"/{name}/{part}" for part in files.names(rows.sparkSession, f"{staging}/{name}")]
 
 
+def _copy(spark: SparkSession, staging: str, path: str, names: Iterable[tuple[str, str]]) -> None:
+    if files.size(spark, staging) <= _SMALL_OUTPUT_BYTES:
+        for part, target in names:
+            files.copy(spark, staging + part, path + target)
+        return
+    source_uri, target_uri = files.qualified(spark, staging), files.qualified(spark, path)
+    copy = partial(copy_files, source_uri=source_uri, target_uri=target_uri)
+    work = local_table(spark, names, "path string, target string")
+    work.mapInArrow(copy, work.schema).write.format("noop").mode("append").save()
+
+
 def write_csv(rows: DataFrame, path: str, index: str | None = None) -> None:
     """Make ``rows`` all that the output at ``path`` holds. Null is an empty field, no text ``""``.
 
     The column ``index`` comes first, under an empty name.
 
-    The rows are written in full to the scratch folder before the executors copy them into place, so
-    a job that fails leaves the previous output as it was. Parts that are not needed any more keep
-    only their header. ``_STATE`` reads ``complete`` except during the copy; if that is cut short,
-    :func:`read_csv` refuses the output until it has been written again. A folder that holds
-    anything but such an output is never written to.
+    The rows are written in full to the scratch folder and then copied into place, by the executors
+    unless they are few. So a job that fails leaves the previous output as it was. Parts that are
+    not needed any more keep only their header. ``_STATE`` reads ``complete`` except during the
+    copy; if that is cut short, :func:`read_csv` refuses the output until it has been written again.
+    A folder that holds anything but such an output is never written to.
     """
     spark, state = rows.sparkSession, f"{path}/{_STATE_FILE}"
     present = files.names(spark, path)
@@ -63,13 +78,8 @@ def write_csv(rows: DataFrame, path: str, index: str | None = None) -> None:
         n_parts = max(len(parts), sum(name.startswith("part-") for name in present))
         blank = _staged_parts(rows.limit(0), staging, "header")[0] if n_parts > len(parts) else None
         targets = (f"/part-{number:06d}.csv" for number in range(n_parts))
-        copies = zip_longest(parts, targets, fillvalue=blank)
-        source_uri, target_uri = files.qualified(spark, staging), files.qualified(spark, path)
-        copy = partial(copy_files, source_uri=source_uri, target_uri=target_uri)
-
         files.write_bytes(spark, state, _REPLACING)
-        work = local_table(spark, copies, "path string, target string")
-        work.mapInArrow(copy, work.schema).write.format("noop").mode("append").save()
+        _copy(spark, staging, path, zip_longest(parts, targets, fillvalue=blank))
         files.write_bytes(spark, state, _COMPLETE)
 
 

@@ -46,6 +46,19 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Give ``target`` the bytes of a small file, without a checksum file that could go stale."""
+    file_system, location = locate(spark, target)
+    if file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    source_system, source_location = locate(spark, source)
+    with (
+        closing(source_system.open(source_location)) as content,
+        closing(file_system.create(location, True)) as stream,
+    ):
+        content.transferTo(stream)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)

@@ -22,10 +22,14 @@ def numbered(spark, count, name, parts=1):
     return spark.range(count, numPartitions=parts).selectExpr("id", f"{name} AS name")
 
 
-def test_plain_readers_see_only_the_last_run_and_no_file_is_removed(spark, tmp_path):
+@pytest.mark.parametrize("small_bytes", [0, 1 << 20], ids=["by executors", "directly"])
+def test_plain_readers_see_only_the_last_run_and_no_file_is_removed(
+    spark, tmp_path, monkeypatch, small_bytes
+):
     output = tmp_path / "a b%20" / "out.csv"
     write_csv(numbered(spark, 40, "'old'", parts=4), str(output))
     before = set(output.iterdir())
+    monkeypatch.setattr(csv, "_SMALL_OUTPUT_BYTES", small_bytes)
     write_csv(numbered(spark, 2, "'new'"), str(output))
     assert set(output.iterdir()) == before
     assert rows_of(spark.read.csv(str(output), header=True)) == [("0", "new"), ("1", "new")]
@@ -41,8 +45,8 @@ def test_a_failed_job_keeps_the_output_and_a_stopped_copy_is_noticed(spark, tmp_
         write_csv(numbered(spark, 1, "string(raise_error('stop'))"), output)
     assert rows_of(read_csv(spark, output, COLUMNS)) == [(0, "old")]
 
-    with monkeypatch.context() as stopped, pytest.raises(PySparkException, match="ZeroDivision"):
-        stopped.setattr(csv, "copy_files", lambda batches, **_: 1 / 0)
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(csv.files, "copy", lambda *_: 1 / 0)
         write_csv(numbered(spark, 1, "'new'"), output)
     with pytest.raises(OSError, match="cut short"):
         read_csv(spark, output, COLUMNS)
