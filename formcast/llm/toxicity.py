@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.columns import whole_text
@@ -132,9 +132,10 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int, keep: Keep
     """
     sample = labelled_texts(documents, labels, max_rows)
     sketched = sample.withColumn("sketch", text_function(_least_shingles, "long")("text"))
-    texts = sketched.groupBy("sketch", "text").agg(F.avg("label").alias("label"))
-    texts = texts.withColumn("relatives", F.count("*").over(Window.partitionBy("sketch")))
-    return keep(texts.withColumn("family", F.expr("if(relatives > 1, sketch, 0)")).drop("sketch"))
+    texts = keep(sketched.groupBy("sketch", "text").agg(F.avg("label").alias("label")))
+    families = texts.groupBy("sketch").count().where("count > 1").toDF(*_FAMILY)
+    related = texts.join(keep(families), F.expr("sketch = family"), "left")
+    return related.fillna({"family": 0, "relatives": 1}).drop("sketch")
 
 
 def _posterior(model: LabelModel) -> Column:
