@@ -17,6 +17,7 @@ from formcast.llm import queries
 from formcast.session import run_together, start_session
 
 settings = {"spark.sql.shuffle.partitions": 2, "spark.driver.memory": "3g"}
+settings["spark.driver.extraJavaOptions"] = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 spark = start_session("local[*]", settings | {"spark.checkpoint.dir": shared})
 assert spark.sparkContext.parallelize([0], 1).map(lambda _: find_spec("formcast")).first() is None
 
