@@ -1,19 +1,22 @@
-"""Logistic regression on sparse features, fitted and applied with DataFrame functions alone."""
+"""Logistic regression on sparse features, fitted by MLlib and applied as a column expression."""
 
 import math
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formcast.llm.convergence import check_converged
 from formcast.sources.scratch import cached
 
 _FEATURES_PER_TASK = 1_000_000
-_REMEMBERED_STEPS = 10
-_INTERCEPT = -1
+
+# MLlib stops by its own measures, on scaled features, so it is asked for more than is needed.
+_STOP_MARGIN = 0.1
 
 
 class LinearModel(NamedTuple):
@@ -40,76 +43,71 @@ class LinearModel(NamedTuple):
         return 0.5 + 0.5 * F.tanh(0.5 * self.margin(features, value))
 
 
-def _loss_and_gradient(examples: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray]:
-    """One pass over the examples; ``point`` holds the weights and then the intercept."""
-    model = LinearModel(point[:-1], float(point[-1]))
-    scored = examples.withColumn("margin", model.margin(F.col("features"), F.col("value")))
-    slope = "weight * (0.5 + 0.5 * tanh(0.5 * margin) - label)"
-    loss = "weight * (greatest(margin, 0) + log1p(exp(-abs(margin))) - label * margin)"
-    number = f"explode(array_append(features, {_INTERCEPT})) AS number"
-    cells = scored.selectExpr("features", "value", f"{slope} AS slope", f"{loss} AS loss")
-    cells = cells.selectExpr("*", number)
-    sums = cells.groupBy("number").agg(
-        F.expr(f"sum(slope * if(number = {_INTERCEPT}, 1, value))"),
-        F.expr(f"sum(if(number = {_INTERCEPT}, loss, 0))"),
+def _sparse_rows(examples: DataFrame, width: int) -> DataFrame:
+    """Each example's distinct ``indices`` and their ``values``; the intercept has ``width``."""
+    numbers = F.expr(f"sort_array(array_append(features, {width}))")
+    ends = F.expr("filter(sequence(1, size(numbers)), n -> NOT get(numbers, n) <=> numbers[n - 1])")
+    value = f"if(numbers[n - 1] = {width}, 1D, value * (n - nvl(get(ends, run - 1), 0)))"
+    runs = examples.withColumn("numbers", numbers).withColumn("ends", ends)
+    return runs.selectExpr(
+        "transform(ends, n -> numbers[n - 1]) AS indices",
+        f"transform(ends, (n, run) -> {value}) AS values",
+        "double(label) AS label",
+        "double(weight) AS weight",
     )
-    total, gradient = 0.0, np.zeros(len(point))
-    for number, slope, own_loss in sums.collect():
-        total, gradient[number] = total + own_loss, slope
-    return total, gradient
-
-
-def _direction(gradient: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The L-BFGS step, from the latest moves and the changes of the gradient along them."""
-    if not history:
-        return -gradient / np.linalg.norm(gradient)
-    direction, shares = -gradient, []
-    for move, change in reversed(history):
-        shares.append(move @ direction / (move @ change))
-        direction = direction - shares[-1] * change
-    move, change = history[-1]
-    direction = direction * (move @ change) / (change @ change)
-    for (move, change), share in zip(history, reversed(shares), strict=True):
-        direction = direction + (share - change @ direction / (move @ change)) * move
-    return direction
-
-
-def _minimise(objective: Callable, point: np.ndarray, passes: int, tolerance: float) -> np.ndarray:
-    """L-BFGS with backtracking; ``objective`` gives a strictly convex loss and its gradient."""
-    loss, gradient = objective(point)
-    history, length = [], 1.0
-    for _ in range(passes - 1):
-        if np.abs(gradient).max() <= tolerance:
-            break
-        move = length * _direction(gradient, history[-_REMEMBERED_STEPS:])
-        new_loss, new_gradient = objective(point + move)
-        if new_loss > loss + 1e-4 * move @ gradient:
-            length /= 3
-            continue
-        history.append((move, new_gradient - gradient))
-        point, loss, gradient, length = point + move, new_loss, new_gradient, 1.0
-    check_converged("The steepest slope of the log loss", np.abs(gradient).max(), tolerance)
-    return point
+
+
+def _binary_rows(rows: DataFrame, size: int) -> DataFrame:
+    """Rows for MLlib, which knows only the labels 0 and 1: a fraction shares out the weight."""
+    sparse = F.expr(f"struct(struct(0 AS type, {size} AS size, indices, values) AS vector)")
+    # JSON is the one way from columns to a sparse vector that needs no Python worker.
+    vector = F.from_json(F.to_json(sparse), StructType().add("vector", VectorUDT()))["vector"]
+    sides = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+    return rows.withColumn("features", vector).selectExpr("features", sides).where("weight > 0")
+
+
+def _steepest_slope(examples: DataFrame, model: LinearModel, penalty: float) -> float:
+    """The largest derivative of the penalised loss at ``model``, by magnitude."""
+    error = model.probability(F.col("features"), F.col("value")) - F.col("label")
+    scored = examples.select("features", "value", (F.col("weight") * error).alias("slope"))
+    cells = scored.withColumn("number", F.explode(F.array_append("features", -1)))
+    sums = cells.groupBy("number").agg(F.expr("sum(slope * if(number = -1, 1, value))"))
+    gradient = penalty * np.append(model.weights, model.intercept)
+    for number, slope in sums.collect():
+        gradient[number] += slope
+    return np.abs(gradient).max()
 
 
 def fit_logistic(
-    examples: DataFrame, width: int, penalty: float, passes: int = 30, tolerance: float = 0.01
+    examples: DataFrame, width: int, penalty: float, passes: int = 200, tolerance: float = 0.01
 ) -> LinearModel:
     """The model of least log loss plus ``penalty / 2`` times its squared weights and intercept.
 
     An example has ``features``, an array of numbers below ``width``; the ``value`` that each of
-    them has; a ``label`` from 0 to 1, which may be a fraction; and a ``weight``. Each pass is one
-    aggregation, of which at most ``width + 1`` sums are collected. The fit ends when no slope
-    exceeds ``tolerance``, or with a warning after ``passes``. Without examples every probability is
-    one half.
+    them has; a ``label`` from 0 to 1, which may be a fraction; and a ``weight``. There is a warning
+    if a slope of the loss still exceeds ``tolerance`` after at most ``passes`` steps. Without
+    examples every probability is one half.
     """
     with cached(examples):
-        n_features = examples.agg(F.sum(F.size("features") + 1)).first()[0] or 1
-        with cached(examples.repartition(math.ceil(n_features / _FEATURES_PER_TASK))) as packed:
-
-            def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-                loss, gradient = _loss_and_gradient(packed, point)
-                return loss + penalty / 2 * point @ point, gradient + penalty * point
-
-            best = _minimise(objective, np.zeros(width + 1), passes, tolerance)
-    return LinearModel(best[:-1], float(best[-1]))
+        n_features, total = examples.agg(F.sum(F.size("features") + 1), F.sum("weight")).first()
+        if not total:
+            return LinearModel(np.zeros(width), 0.0)
+        # MLlib gives no weight to a feature that never varies, as the intercept's does. A row that
+        # has no feature at all makes every one vary, and its own loss is constant.
+        blank = examples.sparkSession.range(1, numPartitions=1)
+        blank = blank.select(F.array(), F.array(), F.lit(0.5), F.lit(float(total)))
+        rows = _binary_rows(_sparse_rows(examples, width).union(blank), width + 1)
+        regression = LogisticRegression(
+            weightCol="weight",
+            regParam=penalty / (2 * total),
+            tol=_STOP_MARGIN * tolerance / (2 * total),
+            maxIter=passes,
+            fitIntercept=False,
+            standardization=False,
+        )
+        fitted = regression.fit(rows.repartition(math.ceil(n_features / _FEATURES_PER_TASK)))
+        best = fitted.coefficients.toArray()
+        model = LinearModel(best[:-1], float(best[-1]))
+        slope = _steepest_slope(examples, model, penalty)
+    check_converged("The steepest slope of the log loss", slope, tolerance)
+    return model

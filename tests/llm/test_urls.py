@@ -40,6 +40,13 @@ def test_logistic_regression_reaches_the_optimum_that_newton_steps_find(spark):
         fit_logistic(examples, width=5, penalty=0.5, passes=2)
 
 
+def test_repeated_and_constant_features_count_also_if_all_labels_are_alike(spark):
+    schema = "features array<int>, value double, label double, weight long"
+    model = fit_logistic(local_table(spark, [([2, 0, 2], 0.5, 1.0, 4)], schema), 3, penalty=1)
+    pull = 4 / (1 + math.exp(model.weights @ [0.5, 0, 1] + model.intercept))
+    assert [*model.weights, model.intercept] == pytest.approx([pull / 2, 0, pull, pull], abs=0.01)
+
+
 def test_hosts_paths_and_rules(spark):
     expected = {
         None: ("", "", None, "allow"),
