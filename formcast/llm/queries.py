@@ -70,11 +70,14 @@ def _predictions(documents: DataFrame, held_out: Column, score: Column, least: f
 
 
 def with_topic_and_tokens(documents: DataFrame) -> DataFrame:
-    """``documents`` with their own ``topic`` and numeric ``n_tokens``, or else with stand-ins."""
+    """``documents`` with a ``topic`` and numeric ``n_tokens`` in place of their ``text``.
+
+    Where they have none of their own, topics are learned and words are counted.
+    """
     types = {field.name: field.dataType for field in documents.schema}
     if not isinstance(types.get("n_tokens"), NumericType):
         documents = documents.withColumn("n_tokens", word_count())
-    return documents if "topic" in types else with_topic(documents)
+    return documents.drop("text") if "topic" in types else with_topic(documents, keep_text=False)
 
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
