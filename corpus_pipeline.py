@@ -54,7 +54,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, to the target shares of sources, languages and topics.
 
-    Documents without their own ``topic`` or ``n_tokens`` get keyword topics or word counts.
+    Documents without their own ``topic`` or ``n_tokens`` get learned topics or word counts.
     """
 
     def drawn(rows: DataFrame) -> DataFrame:
