@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from formcast.ml.base import FoldEstimator
 from formcast.ml.folds import Fold, backtest_folds, usable_folds
-from formcast.ml.trees import BoostedTrees, first_trees, fits_at_once
+from formcast.ml.trees import BoostedTrees, Examples, first_trees, fits_at_once
 from formcast.operators.unions import union_all
 from formcast.session import run_together
 from formcast.sources.folders import checked_name
@@ -62,9 +62,16 @@ def fit_models(
             others.append(partial(_fit_folds, rows, name, estimator, due, deliver))
         else:
             others += [partial(_fit_folds, rows, name, estimator, [fold], deliver) for fold in due]
-    # The boosted models take longest, so they start first.
-    slow = [partial(_grow_together, rows, own, fold, deliver) for (fold, _), own in boosted.items()]
-    run_together(spark, slow + others, fits_at_once(spark, rows.count() * len(folds)))
+
+    def prepare(fold: Fold, own: Mapping[str, BoostedTrees]) -> Callable[[], None]:
+        examples = next(iter(own.values())).prepare(rows.where(fold.train))
+        return partial(_grow_together, examples, own, fold, deliver)
+
+    # Boosting is the longest chain of stages. Its rows are prepared before anything competes with
+    # them, and the other models then fill the gaps between its stages.
+    at_once = fits_at_once(spark, rows.count() * len(folds))
+    preparations = [partial(prepare, fold, own) for (fold, _), own in boosted.items()]
+    run_together(spark, run_together(spark, preparations, at_once) + others, at_once)
     return [fits[name, fold] for name in estimators for fold in folds if (name, fold) in fits]
 
 
@@ -79,10 +86,9 @@ def _fit_folds(
 
 
 def _grow_together(
-    rows: DataFrame, estimators: Mapping[str, BoostedTrees], fold: Fold, deliver: Deliver
+    examples: Examples, estimators: Mapping[str, BoostedTrees], fold: Fold, deliver: Deliver
 ) -> None:
-    spark, cut_from = rows.sparkSession, defaultdict(list)
-    examples = next(iter(estimators.values())).prepare(rows.where(fold.train))
+    spark, cut_from = examples.rows.sparkSession, defaultdict(list)
     for name, estimator in estimators.items():
         longest = max(filter(estimator.begins, estimators.values()), key=lambda other: other.trees)
         cut_from[longest].append(name)

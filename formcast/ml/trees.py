@@ -65,7 +65,7 @@ class BoostedTrees(Estimator):
     """
 
     # The fewest rows that are worth a task of their own, since every level of a tree is a stage.
-    min_task_rows = 50_000
+    min_task_rows = 16_000
 
     def __init__(
         self, trees: int, depth: int, rate: float = 0.1, inputs: Sequence[str] = MODEL_INPUTS
