@@ -8,12 +8,15 @@ pass are expanded into their members and verified.
 To keep a cluster of n near copies from costing n² checks, pairs are taken in two passes. The first
 checks each member against its group's leader, and each group against one central group per prefix
 shingle. That is linear, and joins up most of every cluster. The second takes all pairs that pass
-the filter, except those that are connected already. So no link that matters is ever skipped.
+the filter, except those that are connected already. So no link that matters is ever skipped. Most
+of these are near misses, such as pages of one template; their :mod:`~formcast.llm.bitmaps` rule
+them out before any shingles are fetched.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcast.llm.bitmaps import least_difference
 from formcast.llm.bloom import MAX_FILTER_BYTES, may_be_among
 from formcast.llm.columns import attach, unused_name
 from formcast.llm.components import connected_components
@@ -24,6 +27,12 @@ from formcast.sources.scratch import Keep, materialise, workspace
 # The groups of a frequent prefix shingle are compared in lanes of about this many.
 _LANE_GROUPS = 500
 
+# The members of a large group are expanded in lanes of about this many.
+LANE_MEMBERS = 500
+
+# The members of a group that are connected so far, and the number of lanes that they fill.
+_PART = ("leader", "component", "n_lanes")
+
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """One row per group, led by its smallest member."""
@@ -47,7 +56,7 @@ def _postings(groups: DataFrame, *others: str) -> DataFrame:
 
 def _reaches(overlap: Column, sizes: Column, percent: int) -> Column:
     """Whether sets of these ``sizes`` together are similar enough if they share ``overlap``."""
-    return 100 * overlap >= percent * (sizes - overlap)
+    return (100 + percent) * overlap >= percent * sizes
 
 
 def _may_link(left: Column, right: Column, percent: int) -> Column:
@@ -85,7 +94,7 @@ def _unconnected_group_pairs(groups: DataFrame, percent: int, keep: Keep) -> Dat
     has a lane in which insiders never meet each other. More lanes share out a frequent shingle.
     Groups that also share the previous shingle have met there, and are not paired again.
     """
-    postings = _postings(groups, "component")
+    postings = _postings(groups, "component", "n_lanes")
     per_component = postings.groupBy("shingle", "at.component").count()
     contested = per_component.groupBy("shingle").agg(
         F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n")
@@ -103,7 +112,7 @@ def _unconnected_group_pairs(groups: DataFrame, percent: int, keep: Keep) -> Dat
     smaller = smaller.select("shingle", own_lane.alias("lane"), F.col("at").alias("left"))
     larger = postings.select("shingle", F.explode(visited), "at").toDF("shingle", "lane", "right")
 
-    first, second = (F.struct(f"{side}.leader", f"{side}.component") for side in ("left", "right"))
+    first, second = (F.struct(*(f"{side}.{name}" for name in _PART)) for side in ("left", "right"))
     pairs = smaller.join(larger, ["shingle", "lane"]).where(
         F.expr("left.component != right.component AND nvl(left.previous != right.previous, true)")
         & (F.expr("left.size < right.size") | F.expr("left.size = right.size") & (first < second))
@@ -118,12 +127,34 @@ def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFr
     return joined.withColumn("component", F.coalesce("found", node)).drop("found")
 
 
+def _with_lanes(members: DataFrame, lane_members: int, keep: Keep) -> DataFrame:
+    """``members`` with the ``n_lanes`` that those of their group and component fill."""
+    lanes = F.ceil(F.count("*") / lane_members).alias("n_lanes")
+    large = keep(members.groupBy("leader", "component").agg(lanes).where("n_lanes > 1"))
+    return members.join(large, ["leader", "component"], "left").fillna({"n_lanes": 1})
+
+
+def _member_pairs(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The members ``left`` and ``right`` of ``pairs`` of groups, if their bitmaps allow a link."""
+    own_lane = F.pmod(F.xxhash64("node"), "n_lanes").alias("lane")
+    summary = F.struct("node", "size", "n_shared", "bitmap")
+    for end, side in (("first", "left"), ("second", "right")):
+        lanes = pairs.withColumn("lane", F.explode(F.expr(f"sequence(0, {end}.n_lanes - 1)")))
+        own = members.select(F.struct(*_PART).alias(end), own_lane, summary.alias(side))
+        pairs = lanes.join(own, [end, "lane"]).drop("lane")
+    apart = least_difference(F.col("left.bitmap"), F.col("right.bitmap"))
+    most_overlap = F.shiftright(F.expr("bigint(left.n_shared) + right.n_shared") - apart, 1)
+    hopeful = pairs.where(_reaches(most_overlap, F.expr("left.size + right.size"), percent))
+    return hopeful.withColumns({side: F.col(f"{side}.node") for side in ("left", "right")})
+
+
 def near_copy_components(
     documents: DataFrame,
     width: int = 5,
     percent: int = 75,
     block_bytes: int = BLOCK_BYTES,
     max_fan_out: int = MAX_FAN_OUT,
+    lane_members: int = LANE_MEMBERS,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
 
@@ -134,29 +165,28 @@ def near_copy_components(
 
     A null or blank text has no shingles and no links. A row without ``doc_id`` has no links and a
     null component. Rows that share a ``doc_id`` share a component, reached by any of their texts.
-    Other columns are ignored.
+    Other columns are ignored. The last three arguments size the tasks and do not change the result.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and a similarity of 1 to 100 percent")
     with workspace(documents.sparkSession) as keep:
         profiles = keep(shingle_profiles(documents, width, percent, block_bytes, max_fan_out))
         linkable = profiles.dropna(subset=["doc_id", "set_key"])
-        same = [F.first(name).alias(name) for name in ("size", "group_key", "shared")]
+        same = [F.first(name).alias(name) for name in ("size", "group_key", "shared", "bitmap")]
         sets = keep(linkable.groupBy("set_key").agg(F.min("doc_id").alias("node"), *same))
         copies = linkable.join(sets, "set_key").select("doc_id", "node")
         groups = keep(_groups(sets, percent))
-        members = sets.join(groups, "group_key").select("node", "leader")
+        members = sets.select("group_key", "node", "bitmap").join(groups, "group_key")
+        members = members.select("node", "leader", "size", "n_shared", "bitmap")
 
-        likely = _central_pairs(groups, percent, keep).union(members)
+        likely = _central_pairs(groups, percent, keep).union(members.select("node", "leader"))
         likely = keep(likely.where("left != right").distinct())
         found = connected_components(_verified(likely, sets, percent).union(copies), keep)
 
-        members = keep(_with_component(members, "node", found))
-        parts = keep(groups.join(members.select("leader", "component").distinct(), "leader"))
+        members = _with_lanes(keep(_with_component(members, "node", found)), lane_members, keep)
+        parts = keep(groups.join(members.select(*_PART).distinct(), "leader"))
         pairs = keep(_unconnected_group_pairs(parts, percent, keep))
-        part = F.struct("leader", "component")
-        for end, side in (("first", "left"), ("second", "right")):
-            pairs = pairs.join(members.select(part.alias(end), F.col("node").alias(side)), end)
+        pairs = _member_pairs(pairs, members, percent)
         bridges = _verified(pairs, sets, percent).select("first.component", "second.component")
         merged = connected_components(bridges.toDF("left", "right"), keep)
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcast.llm.bitmaps import parity_bitmap
 from formcast.llm.columns import whole_text
 from formcast.llm.frequencies import MAX_FAN_OUT, MESSAGES, Butterfly, butterfly_for
 from formcast.llm.words import (
@@ -30,7 +31,10 @@ from formcast.llm.words import (
 
 BLOCK_BYTES = 4 << 20
 
-_PROFILES = "doc_id long, size long, set_key binary, group_key binary, shared array<long>"
+_PROFILES = (
+    "doc_id long, size long, set_key binary, group_key binary, shared array<long>,"
+    " bitmap array<long>"
+)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,15 +79,16 @@ def _profile_block(
             size, n_shared = end - start, np.count_nonzero(frequencies[start:end])
             least_overlap = -(-percent * size // 100)
             if n_shared == 0 or n_shared < least_overlap:
-                profiles.append((size, None, None, None))
+                profiles.append((size, None, None, None, None))
                 continue
             order = np.argsort(frequencies[start:end], kind="stable")[size - n_shared :]
             own = shingles[start:end].view(np.int64)
-            prefix = own[order[: n_shared - least_overlap + 1]]
-            profiles.append((size, _digest(size, own), _digest(size, prefix), own[order]))
-    types = pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())
+            shared = own[order]
+            keys = _digest(size, own), _digest(size, shared[: n_shared - least_overlap + 1])
+            profiles.append((size, *keys, shared, parity_bitmap(shared)))
+    types = pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())
     columns = map(pa.array, zip(*profiles, strict=True), types)
-    names = ["doc_id", "size", "set_key", "group_key", "shared"]
+    names = ["doc_id", "size", "set_key", "group_key", "shared", "bitmap"]
     return pa.table([block["doc_id"], *columns], names)
 
 
@@ -103,8 +108,9 @@ def shingle_profiles(
 
     ``size`` counts its distinct shingles, and ``shared`` lists those that other documents hold too,
     rarest first. The private ones come before these in the order, but can match nothing and are
-    left out. ``set_key`` is equal for equal sets, and ``group_key`` for sets of equal size and
-    prefix. All three are null if too much of the document is private for it to link with any other.
+    left out. ``bitmap`` sums up the shared ones. ``set_key`` is equal for equal sets, and
+    ``group_key`` for sets of equal size and prefix. All four are null if too much of the document
+    is private for it to link with any other.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0] or 0
