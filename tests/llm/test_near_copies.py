@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.llm import near_copies
+from formcast.llm.bitmaps import parity_bitmap
 from formcast.llm.bloom import MAX_FILTER_BYTES, may_be_among
 from formcast.llm.components import connected_components
 from formcast.llm.frequencies import MAX_FAN_OUT, butterfly_for
@@ -75,10 +76,28 @@ def test_the_second_pass_alone_finds_every_link(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "_central_pairs", lambda *_: no_pairs)
     monkeypatch.setattr(near_copies, "_LANE_GROUPS", 2)
     rows = families(random.Random(2), 120)
-    found = near_copy_components(documents(spark, rows), width=3, percent=85)
+    found = near_copy_components(documents(spark, rows), width=3, percent=85, lane_members=1)
     assert rows_of(found) == sorted(brute_force(rows, width=3, percent=85))
 
 
+def test_a_large_group_is_expanded_in_lanes_and_only_hopeful_pairs_are_left(spark):
+    """Group 0 has 60 sets that are alike. Of group 100, only the leader is like them."""
+    hashes = np.random.default_rng(1).bit_generator.random_raw((66, 200)).view(np.int64)
+    sizes = {**dict.fromkeys([*range(60), 100], 190), **dict.fromkeys(range(101, 105), 130)}
+    rows = []
+    for (node, common), own in zip(sizes.items(), hashes[1:], strict=True):
+        bitmap = parity_bitmap(np.append(hashes[0, :common], own[common:]))
+        rows.append((node, node // 100 * 100, node // 100 * 100, 200, 200, bitmap.tolist()))
+    schema = "node long, leader long, component long, size long, n_shared int, bitmap array<long>"
+    members = near_copies._with_lanes(local_table(spark, rows, schema), 10, materialise)
+    assert rows_of(members.select("leader", "n_lanes").distinct()) == [(0, 6), (100, 1)]
+
+    part = F.struct("leader", "component", "n_lanes")
+    groups = materialise(members.agg(F.min(part).alias("first"), F.max(part).alias("second")))
+    pairs = near_copies._member_pairs(groups, members, 75)
+    assert rows_of(pairs, "left", "right") == [(node, 100) for node in range(60)]
+
+
 @pytest.mark.parametrize("hot", ["id", "null id", "text"])
 def test_no_block_gathers_the_rows_of_a_hot_id_or_text(spark, hot):
     ids = {"id": [7] * 2000, "null id": [None] * 2000, "text": range(2000)}[hot]
