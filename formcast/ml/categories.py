@@ -9,10 +9,14 @@ from formcast.operators.ranking import with_rank
 CATEGORIES = {"opponent": "target_team", "team": "team_code", "position": "element_type"}
 MISSING_LEVEL = 999
 
+# A category of its own only for the models that ask for it.
+PLAYER = "player"
+_COLUMNS = {**CATEGORIES, PLAYER: "id"}
+
 
 def level_sql(category: str) -> str:
     """SQL for a row's level of a category, as a whole number."""
-    return f"coalesce(bigint({CATEGORIES[category]}), {MISSING_LEVEL}L)"
+    return f"coalesce(bigint({_COLUMNS[category]}), {MISSING_LEVEL}L)"
 
 
 def level(category: str) -> Column:

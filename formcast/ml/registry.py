@@ -13,6 +13,9 @@ from formcast.sources.folders import checked_name
 BOOSTED_MODELS = ("xgb", "xgb2", "xgb3")
 SHRINKAGE_MODELS = ("simple_mean", "bayes_global_prior", "bayes_team_prior", "bayes_position_prior")
 
+# A player has only a season's matches to learn from, so far stronger penalties are worth trying.
+PLAYER_PENALTIES = (1.0, 10.0, 100.0, 1000.0)
+
 # Reports have a column per model beside these.
 _RESERVED_NAMES = ("fold", "id", "target", "prediction")
 
@@ -69,3 +72,9 @@ def standard_models(max_terms: int = MAX_TERMS) -> ModelRegistry:
             "bayes_position_prior": Shrinkage("position"),
         }
     )
+
+
+def player_models() -> ModelRegistry:
+    """``linear_players``: the linear model with an effect of every player's own."""
+    ridge = Ridge(one_hot=True, per_player=True, penalties=PLAYER_PENALTIES)
+    return ModelRegistry({"linear_players": ridge})

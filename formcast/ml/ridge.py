@@ -39,6 +39,8 @@ class Ridge(FoldEstimator):
     ``max_terms`` guards that memory: more terms are an error, and none is ever left out. Beyond
     ``dense_levels`` indicators, a model without ``products`` and ``keep`` fits its widest category
     sparsely. That gives the same model, and the category may have any number of levels.
+
+    ``per_player`` adds an indicator for every player, and makes the players that sparse category.
     """
 
     def __init__(
@@ -50,32 +52,36 @@ class Ridge(FoldEstimator):
         inputs: Sequence[str] = MODEL_INPUTS,
         max_terms: int = terms.MAX_TERMS,
         dense_levels: int = terms.DENSE_LEVELS,
+        per_player: bool = False,
     ):
         super().__init__()
         if min(penalties) <= 0:
             raise ValueError("Penalties must be positive")
         self.one_hot = one_hot
+        self.per_player = per_player
         self.products = products
         self.keep = keep
         self.penalties = [float(penalty) for penalty in penalties]
         self.inputs = inputs
         self.max_terms = max_terms
-        self.dense_levels = dense_levels if keep is None and not products else None
+        self.dense_levels = None if keep is not None or products or per_player else dense_levels
 
     def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
-        inputs, indicators, widest = self.inputs, [], None
+        inputs, indicators, sparse = self.inputs, [], None
         if self.one_hot:
             inputs = [name for name in inputs if name not in categories.CATEGORIES.values()]
-            indicators, widest = terms.indicator_levels(rows, self.max_terms, self.dense_levels)
+            indicators, sparse = terms.indicator_levels(rows, self.max_terms, self.dense_levels)
+        if self.per_player:
+            sparse = categories.PLAYER
         designs = terms.designs(rows, folds, inputs, indicators, self.products, self.max_terms)
         if self.keep is not None:
             designs = terms.keep_strongest(rows, designs, self.keep)
         moments = terms.moments(rows, designs, all_pairs=True)
         problems = {fold: (designs[fold], moments[fold], self.penalties) for fold in folds}
-        if widest:
-            levels = materialise(rows.select(categories.level(widest).alias("level")).distinct())
+        if sparse:
+            levels = materialise(rows.select(categories.level(sparse).alias("level")).distinct())
             return {
-                fold: _sparse_model(rows.where(fold.train), widest, levels, *problem)
+                fold: _sparse_model(rows.where(fold.train), sparse, levels, *problem)
                 for fold, problem in problems.items()
             }
         paths = {fold: _PenaltyPath(*problem) for fold, problem in problems.items()}

@@ -35,8 +35,7 @@ SELECT model, count(*) AS scored, sqrt(avg(pow(prediction - target, 2))) AS pool
 FROM predictions WHERE prediction IS NOT NULL GROUP BY model
 """
 
-CUSTOM_MODEL_BACKTEST = f"""
-WITH {ENTRIES}, {FOLDS},
+_YARDSTICK_SCORES = f"""{ENTRIES}, {FOLDS},
 overall AS (SELECT fold, avg(target) AS anywhere FROM train GROUP BY ALL),
 venues AS (SELECT fold, target_home, avg(target) AS there FROM train GROUP BY ALL),
 predictions AS (
@@ -44,6 +43,12 @@ predictions AS (
         unnest([total_points, coalesce(there, anywhere)]) AS prediction
     FROM test JOIN overall USING (fold) LEFT JOIN venues USING (fold, target_home)
 ),
-{_SCORES}
-SELECT * FROM scores
+{_SCORES}"""
+
+CUSTOM_MODEL_BACKTEST = f"WITH {_YARDSTICK_SCORES} SELECT * FROM scores"
+
+RESUMED_VALIDATION = f"""
+WITH {_YARDSTICK_SCORES}
+SELECT *, (dense_rank() OVER (ORDER BY model != 'venue_mean' OR fold > 24))::INT AS attempt
+FROM scores
 """

@@ -17,7 +17,7 @@ from formcast.ml.folds import (
 )
 from formcast.ml.importances import importances, top_features
 from formcast.ml.nodes import NODES, node_table
-from formcast.ml.registry import BOOSTED_MODELS, standard_models
+from formcast.ml.registry import BOOSTED_MODELS, player_models, standard_models
 from formcast.ml.shrinkage import PRIOR_KEYS, prior_means
 from formcast.ml.training import Fit, fit_models
 from formcast.operators.documents import SCORING_FIELDS, gameweek_entries
@@ -30,7 +30,8 @@ from formcast.sources.tables import local_table, read_table
 
 def _fit_last_fold(rows: DataFrame, names: Sequence[str], min_train: int = 1) -> list[Fit]:
     folds = usable_folds(rows, [backtest_fold(LAST_BACKTEST_WEEK)], min_train, min_test=0)
-    return fit_models(rows, standard_models().only(*names), folds)
+    known = {**standard_models(), **player_models()}
+    return fit_models(rows, {name: known[name] for name in names}, folds)
 
 
 def group_prior_means(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,6 +75,19 @@ def ridge_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     return coefficients
 
 
+def player_effects(spark: SparkSession, tables: str) -> DataFrame:
+    """The points a match that each player scores beyond what form, club and position explain.
+
+    Players without a labelled match have no row, and those without one before the last fold get 0.
+    """
+    rows = model_rows(spark, tables, labelled())
+    effects = [
+        fit.model.table.toDF("id", "effect").withColumn("alpha", F.lit(fit.model.penalty))
+        for fit in _fit_last_fold(rows, ["linear_players"], min_train=2)
+    ]
+    return union_all([local_table(spark, [], "id long, effect double, alpha double"), *effects])
+
+
 def tree_split_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Export how often each boosted model of the last fold splits on each input."""
     fits = _fit_last_fold(model_rows(spark, tables, labelled()), BOOSTED_MODELS)

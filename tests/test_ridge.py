@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from formcast.ml.folds import BACKTEST_WEEKS
+from formcast.ml.registry import PLAYER_PENALTIES
 from formcast.ml.ridge import PENALTIES, Ridge
 from formcast.queries import backtests, design, inspection
 from formcast.queries.features_sql import FEATURE_TABLE
@@ -61,8 +62,8 @@ def left_out_error(terms, target, penalty):
     return np.mean(((target - hat @ target) / (1 - np.diag(hat))) ** 2)
 
 
-def tuned(terms, target):
-    penalty = min(PENALTIES, key=lambda penalty: left_out_error(terms, target, penalty))
+def tuned(terms, target, penalties=PENALTIES):
+    penalty = min(penalties, key=lambda penalty: left_out_error(terms, target, penalty))
     return penalty, solver(terms, penalty) @ target
 
 
@@ -98,6 +99,34 @@ def test_coefficients_and_penalty_search(spark, awkward_tables, everything):
     ]
 
 
+def fitted_with_players(rows, week):
+    """The penalty, the named coefficients and the test predictions, with a column per player."""
+    train, target, test = matrices(rows, week, one_hot=True)
+    players = pd.get_dummies(rows.id[rows.target.notna() & (rows.target_minutes > 60)], dtype=float)
+    train, test = train.join(players), test.join(players)
+    penalty, weights = tuned(train, target, PLAYER_PENALTIES)
+    effects = dict(zip(players.columns, weights[-players.shape[1] :], strict=True))
+    return penalty, effects, weights[0] + test @ weights[1:]
+
+
+def test_player_effects(spark, awkward_tables, empty_tables, everything):
+    penalty, expected, _ = fitted_with_players(everything, 36)
+    found = inspection.player_effects(spark, awkward_tables).collect()
+    assert {row.alpha for row in found} == {penalty}
+    assert {row.id: row.effect for row in found} == pytest.approx(expected, abs=1e-8)
+    assert inspection.player_effects(spark, empty_tables).isEmpty()
+
+
+def test_backtest_with_player_effects(spark, awkward_tables, everything):
+    expected = {
+        (week, everything.id[row]): value
+        for week in BACKTEST_WEEKS
+        for row, value in fitted_with_players(everything, week)[2].items()
+    }
+    found = backtests.backtest_player_ridge(spark, awkward_tables).collect()
+    assert {(r.fold, r.id): r.prediction for r in found} == pytest.approx(expected, abs=1e-7)
+
+
 def test_best_terms(spark, awkward_tables, everything):
     train, target, _ = matrices(everything, 36, products=True)
     shares = explained(train, target)
