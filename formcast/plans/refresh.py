@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from formcast.functions.arrays import entry_count
 from formcast.operators.cleaning import conform
 from formcast.operators.documents import PLAYER_DETAILS, SCORING_FIELDS, gameweek_entries
 from formcast.operators.form import MATCH_FIELDS
@@ -65,6 +66,22 @@ def refresh_form(store: Store) -> None:
     store.run_once(f"{_FORM_STEPS}/{due:010d}", catch_up)
 
 
+def refresh_form_with_changes(store: Store, feature: str = "total_points_mean_all") -> DataFrame:
+    """Run :func:`refresh_form`, and give a row for each player whom it computed again.
+
+    A row names the new document and has its ``matches`` and the ``latest`` value of ``feature``,
+    beside ``matches_before`` and ``latest_before``. A new player had no matches and a null value.
+    """
+    form = form_table(store, ["gameweek", feature])
+    before, version = form.read(), form.version()
+    refresh_form(store)
+    rerun = unsurpassed(form.written_since(version), before, form.keys, form.recency, False)
+    summary = {"matches": entry_count("entries"), "latest": F.array_max("entries")[feature]}
+    old = before.select("player_id", *(own.alias(f"{n}_before") for n, own in summary.items()))
+    changes = rerun.withColumns(summary).drop("entries").join(old, "player_id", "left")
+    return changes.fillna({"matches_before": 0})
+
+
 def _stored_entries(store: Store, players: DataFrame, names: list[str]) -> DataFrame:
     form = form_table(store, names).read().select(F.col("player_id").alias("id"), "entries")
     described = form.join(players.select("id", *PLAYER_DETAILS), "id", "left")

@@ -8,13 +8,15 @@ from formcast.functions.arrays import entry_count
 from formcast.functions.json import read_member
 from formcast.ml.folds import labelled
 from formcast.ml.registry import standard_models
+from formcast.operators.cleaning import conform
 from formcast.operators.documents import SCORING_FIELDS, history_summary
 from formcast.plans.features import scoring_rates
 from formcast.plans.forecast import latest_gameweek
+from formcast.plans.refresh import refresh_form, refresh_form_with_changes
 from formcast.queries.inputs import current_documents
 from formcast.schemas import INPUT_TABLES
 from formcast.sources.scratch import materialise
-from formcast.sources.store import Store
+from formcast.sources.store import STORED_DOCUMENT, Store
 from formcast.sources.tables import read_table, table_path
 from formcast.streaming import ingest
 from formcast.streaming.feeds import replay_table
@@ -41,6 +43,20 @@ def incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
     return features.select("id", "gameweek", "total_points", "target", *rates)
 
 
+def refreshed_players(spark: SparkSession, tables: str) -> DataFrame:
+    """Land responses on a store whose form is current, and show whose form is computed again.
+
+    Each such player has the matches and the latest points rate, from after and from before.
+    """
+    store = Store.scratch(spark)
+    store.documents.upsert(conform(read_table(spark, tables, "player_data"), STORED_DOCUMENT))
+    refresh_form(store)
+    ingest.follow_responses(store, _replay(spark, tables, "player_fetches")).awaitTermination()
+    return refresh_form_with_changes(store).select(
+        "player_id", "fetch_id", "matches_before", "matches", "latest_before", "latest"
+    )
+
+
 def stream_document_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Keep each player's newest document while the log of documents streams in."""
     store = Store.scratch(spark)

@@ -21,6 +21,20 @@ SELECT id, gameweek, e.total_points::DOUBLE AS total_points, target::DOUBLE AS t
 FROM entries e LEFT JOIN clubs USING (team_code, gameweek)
 """
 
+_LATEST_FORM = "count(gameweek) AS matches, last(m ORDER BY gameweek) AS latest"
+
+REFRESHED_PLAYERS = f"""
+WITH stored AS (WITH {ENTRIES} SELECT id AS player_id, {_LATEST_FORM} FROM entries GROUP BY ALL),
+refreshed AS (
+    WITH {UPSERTED_DOCUMENTS}, {NUMBERED_ENTRIES}
+    SELECT player_id, fetch_id, {_LATEST_FORM}
+    FROM documents LEFT JOIN entries ON id = player_id WHERE fetched GROUP BY ALL
+)
+SELECT player_id, fetch_id, coalesce(s.matches, 0) AS matches_before, r.matches,
+    s.latest AS latest_before, r.latest
+FROM refreshed r LEFT JOIN stored s USING (player_id)
+"""
+
 STREAM_DOCUMENT_UPSERT = f"""
 WITH {DOCUMENTS} SELECT player_id, doc_id, retrieval_date, {HISTORY_SUMMARY} FROM documents
 """

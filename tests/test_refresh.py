@@ -6,7 +6,12 @@ from formcast.operators.cleaning import conform
 from formcast.operators.form import MATCH_FIELDS
 from formcast.plans import refresh
 from formcast.plans.features import TOTALS_EXPORT, publish_features
-from formcast.plans.refresh import form_table, refresh_feature_table, refresh_form
+from formcast.plans.refresh import (
+    form_table,
+    refresh_feature_table,
+    refresh_form,
+    refresh_form_with_changes,
+)
 from formcast.sources.store import STORED_DOCUMENT, Store
 from formcast.sources.tables import read_table
 from tests.comparing import assert_same_table, rows_of
@@ -74,3 +79,18 @@ def test_a_merged_store_or_a_stop_reruns_nobody_else(store, rerun, upsert, monke
     assert rerun == [[0, 1, 2, 3, 4], [3]]
     points = rows_of(form_table(store).read(), "player_id", "entries.total_points")
     assert points == [(0, [0]), (1, [1]), (2, [2]), (3, [90]), (4, [4])]
+
+
+def test_a_refresh_reports_grown_emptied_and_new_players_but_not_late_documents(store, upsert):
+    upsert(*(document(n, n, 5, [match(1, 90, 4)]) for n in range(4)))
+    refresh_form(store)
+    longer = [match(1, 90, 4), match(2, 90, 8)]
+    arrivals = [(0, 6, longer), (1, 6, []), (2, 4, longer), (9, 0, longer)]
+    upsert(*(document(10 + player, player, when, history) for player, when, history in arrivals))
+    columns = "player_id", "matches_before", "matches", "latest_before", "latest"
+    assert rows_of(refresh_form_with_changes(store), *columns) == [
+        (0, 1, 2, 2.0, 4.0),
+        (1, 1, 0, 2.0, None),
+        (9, 0, 2, None, 4.0),
+    ]
+    assert refresh_form_with_changes(store).isEmpty()
