@@ -38,6 +38,12 @@ def full_name(first: str = "first_name", second: str = "second_name") -> Column:
     return F.concat(first, F.lit(" "), second)
 
 
+def utc_clock(moment: str) -> Column:
+    """What a clock in UTC showed at an instant, as a zone-less time, in any session's zone."""
+    elapsed = F.unix_micros(moment) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
+
+
 def calendar_parts(moment: str) -> list[Column]:
     """The ``year``, ``month`` and ``day`` of a date or zone-less time, as it is written."""
     return [

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.arrays import entry_count
+from formcast.functions.scalars import utc_clock
 from formcast.operators import catalogue, documents, matches
 from formcast.operators.form import MATCH_FIELDS
 from formcast.operators.latest import newest
@@ -65,6 +66,18 @@ def player_catalogue_history(spark: SparkSession, tables: str) -> DataFrame:
     return Store.scratch(spark).write_table("catalogue_periods", periods)
 
 
+def catalogue_as_of_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Every current match entry with the club, position and price that were known at its kickoff.
+
+    Retrieval times are taken as UTC. Without a kickoff or an earlier listing, all three are null.
+    """
+    names = ["kickoff_time", "total_points"]
+    entries = documents.flatten(current_documents(spark, tables, names))
+    timed = entries.select("player_id", "pos", *names, utc_clock("kickoff_time").alias("clock"))
+    periods = player_catalogue_history(spark, tables)
+    return catalogue.with_known_values(timed, periods, "player_id", "clock").drop("clock")
+
+
 def catalogues_with_active_players(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue snapshots in which someone has played over a minute, with all their players."""
     snapshots = read_table(spark, tables, "player_details")

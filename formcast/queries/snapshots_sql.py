@@ -78,6 +78,13 @@ SELECT id, min(retrieval_date) AS valid_from,
 FROM islands GROUP BY id, team_code, element_type, now_cost, island
 """
 
+CATALOGUE_AS_OF_MATCHES = f"""
+SELECT player_id, pos, kickoff_time, total_points, team_code, element_type, now_cost
+FROM ({FLATTEN_HISTORY}) LEFT JOIN ({PLAYER_CATALOGUE_HISTORY})
+    ON id = player_id AND epoch_us(valid_from) <= epoch_us(kickoff_time)
+QUALIFY row_number() OVER (PARTITION BY player_id, pos ORDER BY valid_from DESC) = 1
+"""
+
 CATALOGUES_WITH_ACTIVE_PLAYERS = """
 SELECT snapshot_id, retrieval_date, len(elements) AS entries,
     list_transform(elements, lambda e: e.id) AS player_ids
