@@ -19,7 +19,8 @@ from formcast.ml.folds import Fold
 from formcast.ml.inputs import filled
 from formcast.ml.sparse_ridge import fit_sparse
 from formcast.schemas import MODEL_INPUTS
-from formcast.sources.scratch import materialise
+from formcast.session import run_together
+from formcast.sources.scratch import workspace
 from formcast.sources.tables import local_table
 
 PENALTIES = (0.1, 1.0, 10.0)
@@ -79,11 +80,7 @@ class Ridge(FoldEstimator):
         moments = terms.moments(rows, designs, all_pairs=True)
         problems = {fold: (designs[fold], moments[fold], self.penalties) for fold in folds}
         if sparse:
-            levels = materialise(rows.select(categories.level(sparse).alias("level")).distinct())
-            return {
-                fold: _sparse_model(rows.where(fold.train), sparse, levels, *problem)
-                for fold, problem in problems.items()
-            }
+            return _sparse_models(rows, sparse, problems)
         paths = {fold: _PenaltyPath(*problem) for fold, problem in problems.items()}
         # A single row has no others to be predicted from.
         work = {fold: (p.design, p.left_out_errors()) for fold, p in paths.items() if p.count > 1}
@@ -112,9 +109,17 @@ def _learned(
     }
 
 
-def _sparse_model(train: DataFrame, category: str, levels: DataFrame, *problem) -> "RidgeModel":
-    effects, *found = fit_sparse(train, category, levels, *problem)
-    return SparseRidgeModel(effects, category=category, **_learned(*problem, *found))
+def _sparse_models(rows: DataFrame, category: str, problems: dict) -> dict[Fold, Model]:
+    """Fit the folds side by side, each with an effect for every level in ``rows``."""
+
+    def fit(fold: Fold, levels: DataFrame) -> Model:
+        effects, *found = fit_sparse(rows.where(fold.train), category, levels, *problems[fold])
+        return SparseRidgeModel(effects, category=category, **_learned(*problems[fold], *found))
+
+    with workspace(rows.sparkSession) as keep:
+        known = keep(rows.select(categories.level(category).alias("level")).distinct())
+        models = run_together(rows.sparkSession, [partial(fit, fold, known) for fold in problems])
+    return dict(zip(problems, models, strict=True))
 
 
 class _PenaltyPath:
