@@ -1,4 +1,4 @@
-"""Binned inputs from which MLlib's trees can learn on which side of a split the nulls belong.
+"""Binned inputs by which MLlib's trees can tell on which side of a split the nulls belong.
 
 MLlib knows no missing values. An input that has some in training therefore enters twice: once with
 null below all its bins and once with null above them. Both copies have the same bins, so each
@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.ml.base import StoredModel
-
-BINS = 32
+from formcast.ml.histograms import BINS
 
 # Bins come from a sample of the training rows, of the size that MLlib itself would draw.
 SAMPLE_ROWS = 10_000
@@ -62,6 +61,14 @@ class BinnedInputs(StoredModel):
         bins_left = min(max(math.floor(bound) + 1, 0), len(thresholds) - 1)
         return Split(name, thresholds[bins_left], null_left)
 
+    @property
+    def bounds(self) -> dict[str, np.ndarray]:
+        """For each input, the greatest value of every bin but the last."""
+        return {
+            name: np.array([*(cut + TOLERANCE for cut in own), *[NO_THRESHOLD] * BINS][: BINS - 1])
+            for name, own in self.learned["cuts"].items()
+        }
+
     def with_bins(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` as an array of short integers, a quarter of the vector's size."""
         cuts = self.learned["cuts"]

@@ -1,12 +1,20 @@
-"""MLlib's tree ensembles, with two gaps in their Python wrappers closed.
+"""MLlib's tree ensembles, which score and save the trees, with gaps in their wrappers closed.
 
 PySpark finds a model's parameters by reading all its attributes, which wraps every single tree and
-takes seconds per model. And it does not expose MLlib's way to shorten a boosted model.
+takes seconds per model. And it does not expose MLlib's ways to assemble or shorten a model.
 """
 
+import math
+from collections.abc import Callable, Sequence
+
 from pyspark.ml import regression
 from pyspark.sql import SparkSession
 
+from formcast.ml.histograms import Tree
+
+# Gives a split's place in the vector of features, and the greatest value there that goes left.
+Locate = Callable[[int, int, bool], tuple[int, float]]
+
 
 class _TreesOnDemand:
     @property
@@ -34,11 +42,54 @@ class RandomForestRegressionModel(_TreesOnDemand, regression.RandomForestRegress
     """A forest that is quick to create."""
 
 
-class GBTRegressor(regression.GBTRegressor):
-    """Gives a :class:`GBTRegressionModel`."""
+def _array(spark: SparkSession, kind, items: Sequence):
+    array = spark.sparkContext._gateway.new_array(kind, len(items))
+    for place, item in enumerate(items):
+        array[place] = item
+    return array
+
+
+def _trees(spark: SparkSession, trees: Sequence[Tree], locate: Locate, width: int):
+    """Every node counts as one row and has the gain of all its rows, which keeps importances."""
+    jvm, package = spark._jvm, spark._jvm.org.apache.spark
+    leaf, fork = package.ml.tree.LeafNode, package.ml.tree.InternalNode
+    split = package.ml.tree.ContinuousSplit
+    model = package.ml.regression.DecisionTreeRegressionModel
+    one_row = package.mllib.tree.impurity.VarianceCalculator(
+        _array(spark, jvm.double, [1.0, 0.0, 0.0]), 1
+    )
+
+    def below(tree: Tree, node: int):
+        if node not in tree.splits:
+            return leaf(tree.values[node], math.nan, one_row)
+        children = below(tree, 2 * node), below(tree, 2 * node + 1)
+        rule = split(*locate(*tree.splits[node]))
+        return fork(tree.values[node], math.nan, tree.gains[node], *children, rule, one_row)
+
+    return _array(spark, model, [model(below(tree, 1), width) for tree in trees])
+
+
+def _for_target(model, **settings):
+    model._set(labelCol="target", **settings)._transfer_params_to_java()
+    return model
+
 
-    def _create_model(self, java_model) -> GBTRegressionModel:
-        return GBTRegressionModel(java_model)
+def boosted_model(
+    spark: SparkSession,
+    trees: Sequence[Tree],
+    weights: Sequence[float],
+    locate: Locate,
+    width: int,
+    **settings,
+) -> GBTRegressionModel:
+    """The weighted sum of ``trees`` over a vector of ``width`` features."""
+    whole = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+        GBTRegressionModel._randomUID(),
+        _trees(spark, trees, locate, width),
+        _array(spark, spark._jvm.double, [float(weight) for weight in weights]),
+        width,
+    )
+    return _for_target(GBTRegressionModel(whole), maxIter=len(trees), **settings)
 
 
 class RandomForestRegressor(regression.RandomForestRegressor):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from formcast.ml.base import FoldEstimator
 from formcast.ml.folds import Fold, backtest_folds, usable_folds
-from formcast.ml.trees import BoostedTrees, Examples, first_trees, fits_at_once
+from formcast.ml.trees import BoostedTrees, Examples, boost_together, first_trees, fits_at_once
 from formcast.operators.unions import union_all
 from formcast.session import run_together
 from formcast.sources.folders import checked_name
@@ -41,7 +41,7 @@ def fit_models(
     """Fit every estimator on the training rows of every fold, side by side.
 
     The ``finished`` pairs of a name and a fold's gameweek are left out. ``on_fitted`` gets the fits
-    as they become ready, while others still run. Boosted models share their prepared rows, and one
+    as they become ready, while others still run. Boosted models share their passes, and one
     that is the beginning of a longer one is cut from that one, not grown again.
     """
     spark, fits = rows.sparkSession, {}
@@ -52,26 +52,20 @@ def fit_models(
             on_fitted(ready)
         fits.update(zip(models, ready, strict=True))
 
-    boosted, others = defaultdict(dict), []
+    boosted, others = defaultdict(lambda: defaultdict(dict)), []
     for name, estimator in estimators.items():
         due = [fold for fold in folds if (name, fold.gameweek) not in finished]
         if type(estimator) is BoostedTrees:
             for fold in due:
-                boosted[fold, estimator.inputs][name] = estimator
+                boosted[estimator.inputs][fold][name] = estimator
         elif isinstance(estimator, FoldEstimator) and due:
             others.append(partial(_fit_folds, rows, name, estimator, due, deliver))
         else:
             others += [partial(_fit_folds, rows, name, estimator, [fold], deliver) for fold in due]
 
-    def prepare(fold: Fold, own: Mapping[str, BoostedTrees]) -> Callable[[], None]:
-        examples = next(iter(own.values())).prepare(rows.where(fold.train))
-        return partial(_grow_together, examples, own, fold, deliver)
-
-    # Boosting is the longest chain of stages. Its rows are prepared before anything competes with
-    # them, and the other models then fill the gaps between its stages.
-    at_once = fits_at_once(spark, rows.count() * len(folds))
-    preparations = [partial(prepare, fold, own) for (fold, _), own in boosted.items()]
-    run_together(spark, run_together(spark, preparations, at_once) + others, at_once)
+    # Boosting is the longest chain of stages, and the other models fill the gaps between them.
+    boosting = [partial(_grow_together, rows, own, deliver) for own in boosted.values()]
+    run_together(spark, boosting + others, fits_at_once(spark, rows.count() * len(folds)))
     return [fits[name, fold] for name in estimators for fold in folds if (name, fold) in fits]
 
 
@@ -86,18 +80,25 @@ def _fit_folds(
 
 
 def _grow_together(
-    examples: Examples, estimators: Mapping[str, BoostedTrees], fold: Fold, deliver: Deliver
+    rows: DataFrame, work: Mapping[Fold, Mapping[str, BoostedTrees]], deliver: Deliver
 ) -> None:
-    spark, cut_from = examples.rows.sparkSession, defaultdict(list)
-    for name, estimator in estimators.items():
-        longest = max(filter(estimator.begins, estimators.values()), key=lambda other: other.trees)
-        cut_from[longest].append(name)
-
-    def grow(longest: BoostedTrees, names: Sequence[str]) -> None:
-        model = longest.grow(examples)
-        deliver({(name, fold): first_trees(spark, model, estimators[name].trees) for name in names})
-
-    run_together(spark, [partial(grow, *chain) for chain in cut_from.items()])
+    spark, cut_from = rows.sparkSession, {fold: defaultdict(list) for fold in work}
+    for fold, own in work.items():
+        for name, estimator in own.items():
+            longest = max(filter(estimator.begins, own.values()), key=lambda other: other.trees)
+            cut_from[fold][longest].append(name)
+
+    def prepare(fold: Fold) -> Examples:
+        return next(iter(cut_from[fold])).prepare(rows.where(fold.train))
+
+    def finish(fold: Fold, longest: BoostedTrees) -> None:
+        model, names = longest.grow(examples[fold]), cut_from[fold][longest]
+        deliver({(name, fold): first_trees(spark, model, work[fold][name].trees) for name in names})
+
+    prepared = run_together(spark, [partial(prepare, fold) for fold in work])
+    examples = dict(zip(work, prepared, strict=True))
+    boost_together(rows, examples, cut_from)
+    run_together(spark, [partial(finish, fold, own) for fold in work for own in cut_from[fold]])
 
 
 def predictions(rows: DataFrame, fits: Sequence[Fit], keep: Sequence[str] = ()) -> DataFrame:

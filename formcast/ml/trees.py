@@ -1,11 +1,12 @@
-"""Boosted trees and random forests on the feature table, grown by MLlib.
+"""Boosted trees and random forests on the feature table, as MLlib's models.
 
-MLlib draws its samples by partition and position. The layout of a fit's rows depends on nothing but
-those rows, so the same rows give the same trees on any cluster.
+MLlib's own training takes a Spark job for every level of every tree of every fold. Here all folds
+and models share their passes. Samples depend on nothing but the rows and sums are exact, so the
+same rows give the same trees on any cluster.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
@@ -13,22 +14,26 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.ml import mllib
 from formcast.ml.base import StoredModel
-from formcast.ml.bins import BINS, BinnedInputs, fit_bins
-from formcast.ml.folds import ALL_ROWS
+from formcast.ml.bins import BinnedInputs, fit_bins
+from formcast.ml.blocks import plain_blocks
+from formcast.ml.folds import ALL_ROWS, Fold
+from formcast.ml.growth import Chain, grow
+from formcast.ml.histograms import BINS
 from formcast.ml.inputs import InputVector, profiles
-from formcast.ml.mllib import GBTRegressor, RandomForestRegressor
+from formcast.ml.mllib import RandomForestRegressor
 from formcast.schemas import MODEL_INPUTS
 from formcast.session import MAX_CONCURRENT_JOBS
 from formcast.sources.scratch import shared_folder
 
 SEED = 7
 
-# MLlib keeps the binned rows of a fit in memory; this many take about half a gigabyte.
+# This many rows keep a core busy.
 MAX_TASK_ROWS = 1_000_000
 
-# Up to this many tasks, a fit has small ones; beyond, they fill up before any is added.
-_SMALL_TASKS = 64
+# Up to this many parts, a forest's rows lie in small ones; beyond, they fill up first.
+_SMALL_PARTS = 64
 
 _NO_ROWS = "There are no training rows"
 
@@ -39,22 +44,14 @@ def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(MAX_CONCURRENT_JOBS, capacity // max(n_rows, 1)))
 
 
-def _laid_out(rows: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:
-    """Only ``features`` and ``target``, in a fixed layout.
-
-    Each of a fit's hundreds of stages ships its lineage to every task, so that is cut here.
-    """
-    shared_folder(rows.sparkSession)
-    small = min(math.ceil(n_rows / min_task_rows), _SMALL_TASKS)
-    dealt = rows.repartition(max(small, math.ceil(n_rows / MAX_TASK_ROWS)), "id", "gameweek")
-    return dealt.sortWithinPartitions("id", "gameweek").select("features", "target").checkpoint()
-
-
 class Examples(NamedTuple):
-    """Training ``rows`` that are ready for MLlib, and the ``bins`` that they were put in."""
+    """Training ``rows``, their ``bins`` and ``largest`` target, and the trees ``grown`` on them."""
 
     bins: BinnedInputs
     rows: DataFrame
+    n_rows: int
+    largest: float
+    grown: dict["BoostedTrees", Chain]
 
 
 class BoostedTrees(Estimator):
@@ -82,30 +79,62 @@ class BoostedTrees(Estimator):
         """What :meth:`grow` needs, of this model and of any other with the same inputs."""
         train = train.dropna(subset="target")
         counts = ", ".join(f"count(`{name}`)" for name in ("target", *self.inputs))
-        n_rows, *n_values = train.selectExpr(f"array({counts})").first()[0]
+        summary = train.selectExpr(f"array({counts})", "double(max(abs(target)))")
+        (n_rows, *n_values), largest = summary.first()
         if n_rows == 0:
             raise ValueError(_NO_ROWS)
         bins = fit_bins(train, n_rows, dict(zip(self.inputs, n_values, strict=True)))
-        rows = _laid_out(bins.with_bins(train), n_rows, self.min_task_rows)
-        return Examples(bins, rows.withColumn("features", array_to_vector("features")))
+        return Examples(bins, train, n_rows, largest, {})
 
     def grow(self, examples: Examples) -> PipelineModel:
-        """A pipeline of the bins and an MLlib model."""
-        # MLlib fits trees to the gradient of the squared error, which is twice the residual.
-        regressor = GBTRegressor(
-            labelCol="target",
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            maxBins=BINS + 1,
-            stepSize=self.rate / 2,
-            seed=SEED,
-        )
-        return PipelineModel([examples.bins, regressor.fit(examples.rows)])
+        """A pipeline of the bins and an MLlib model; trees from :func:`boost_together` are kept."""
+        if self not in examples.grown:
+            boost_together(examples.rows, {ALL_ROWS: examples}, {ALL_ROWS: [self]})
+        spark, copies = examples.rows.sparkSession, examples.bins.copies
+
+        def locate(number: int, last: int, null_left: bool) -> tuple[int, float]:
+            return copies.index((copies[number][0], null_left)), last - 0.5
+
+        # MLlib states its step for the gradient of the squared error, which is twice the residual.
+        settings = {"maxDepth": self.depth, "maxBins": BINS + 1, "stepSize": self.rate / 2}
+        own = examples.grown[self]
+        model = mllib.boosted_model(spark, own.trees, own.weights, locate, len(copies), **settings)
+        return PipelineModel([examples.bins, model])
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         return self.grow(self.prepare(dataset))
 
 
+def boost_together(
+    rows: DataFrame,
+    examples: Mapping[Fold, Examples],
+    estimators: Mapping[Fold, Iterable[BoostedTrees]],
+) -> None:
+    """Grow the trees of each fold's estimators into that fold's ``examples`` of the ``rows``."""
+    shared_folder(rows.sparkSession)
+    train, cuts, chains = rows.dropna(subset="target"), {}, []
+    for fold, (bins, _, n_rows, largest, _) in examples.items():
+        cuts[fold] = {name: (bounds, None) for name, bounds in bins.bounds.items()}
+        own = estimators[fold]
+        chains.append({one: Chain(one.trees, one.depth, one.rate, n_rows, largest) for one in own})
+    models, total = [range(len(own)) for own in chains], sum(e.n_rows for e in examples.values())
+    blocks = plain_blocks(train, cuts, models, total, BoostedTrees.min_task_rows)
+    grow(blocks, [list(own.values()) for own in chains])
+    for prepared, own in zip(examples.values(), chains, strict=True):
+        prepared.grown.update(own)
+
+
+def _laid_out(rows: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:
+    """Only ``features`` and ``target``, in a fixed layout.
+
+    Each of a fit's hundreds of stages ships its lineage to every task, so that is cut here.
+    """
+    shared_folder(rows.sparkSession)
+    small = min(math.ceil(n_rows / min_task_rows), _SMALL_PARTS)
+    dealt = rows.repartition(max(small, math.ceil(n_rows / MAX_TASK_ROWS)), "id", "gameweek")
+    return dealt.sortWithinPartitions("id", "gameweek").select("features", "target").checkpoint()
+
+
 class Forest(Estimator):
     """The mean of trees grown on bootstrap samples, trying all inputs at every split.
 
