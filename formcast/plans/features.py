@@ -22,7 +22,7 @@ from formcast.operators.group_rates import (
     with_shrunk_estimates,
 )
 from formcast.schemas import FEATURES
-from formcast.session import run_together
+from formcast.session import run_together, task_count
 from formcast.sources.scratch import Keep, materialise, workspace
 from formcast.sources.store import Store
 
@@ -73,9 +73,12 @@ def written_sources(
     """The documents, written once and dealt by player, and their written :func:`season_totals`.
 
     Choosing the documents from a log is costly, and both the totals and the features read them.
+    The number of tasks follows the entries that the documents unfold into.
     """
     documents = keep(documents.select("player_id", "history"))
-    return documents.repartition("player_id"), keep(season_totals(documents, players))
+    totals = keep(season_totals(documents, players))
+    n_entries = totals.agg(F.sum("entries")).first()[0] or 0
+    return documents.repartition(task_count(totals.sparkSession, n_entries), "player_id"), totals
 
 
 def season_of(totals: DataFrame) -> range:

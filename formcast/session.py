@@ -1,5 +1,6 @@
 """Starting a session, and sharing one between jobs that can run side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,12 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 24
 
+# So many feature rows take about 200 MB in the sorts of one task.
+TASK_ROWS = 250_000
+
+# Tasks may be this many times smaller, if that gives every core one.
+_MOST_SHRINKAGE = 10
+
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the command line and tests; without ``master`` the launcher's one applies."""
@@ -55,6 +62,16 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+def task_count(spark: SparkSession, n_rows: int, task_rows: int | None = None) -> int:
+    """How many partitions ``n_rows`` need, to have at most ``task_rows`` each on average.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory of unpacked rows.
+    """
+    needed = n_rows / (task_rows or TASK_ROWS)
+    spread = min(spark.sparkContext.defaultParallelism, _MOST_SHRINKAGE * needed)
+    return math.ceil(max(needed, spread, 1))
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:

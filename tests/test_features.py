@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from formcast import session
 from formcast.operators import group_rates
 from formcast.operators.group_rates import TEAM
 from formcast.plans.features import FEATURE_TABLE, TOTALS_EXPORT, build_features, publish_features
@@ -92,3 +93,10 @@ def test_weighted_form_stays_finite_in_an_endless_document(spark):
     rows = build_features(documents, table(spark, "players", []), table(spark, "teams", []))
     smoothed = rows.selectExpr("round(total_points_ewma + total_points_mean_all, 9) AS points")
     assert rows_of(smoothed.groupBy("points").count()) == [(4.0, 12_000)]
+
+
+def test_more_entries_give_more_tasks(spark, awkward_tables, features, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", features.count() // 12)
+    dealt = build_features(*feature_sources(spark, awkward_tables))
+    assert dealt.rdd.getNumPartitions() >= 12
+    assert_same_table(dealt, features)
