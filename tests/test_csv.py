@@ -99,3 +99,11 @@ def test_features_are_handed_over_under_an_unnamed_index(spark, features, tmp_pa
     export_by_name(loaded, f"{tmp_path}/named")
     named = read_csv(spark, f"{tmp_path}/named", FEATURES, "name", StringType())
     assert_same_table(named, features.selectExpr("web_name AS name", "*"))
+
+
+def test_a_large_partition_with_line_breaks_is_written_in_short_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "_PART_RECORDS", 10)
+    rows, path = numbered(spark, 35, "concat('a', char(10), id)"), tmp_path / "out"
+    write_csv(rows, str(path))
+    assert [len(pd.read_csv(part)) for part in sorted(path.glob("part-*"))] == [10, 10, 10, 5]
+    assert_same_table(read_csv(spark, str(path), COLUMNS), rows)
