@@ -204,11 +204,77 @@ def level_errors(
     """As :func:`left_out_errors`, for rows that come with the ``sums`` of their level."""
     errors = np.zeros(len(penalties))
     for rows, values in (chunk for batch in batches for chunk in scaled.chunks(batch)):
-        sums = _sums(rows)
-        for number, penalty in enumerate(penalties):
-            own_share = 1 / (sums[0] + penalty)
-            rest = values - sums * own_share
-            leverage = own_share + (inverses[number] @ rest[:-1] * rest[:-1]).sum(axis=0)
-            residuals = rest[-1] - solutions[number] @ rest[:-1]
-            errors[number] += np.square(residuals / (1 - leverage)).sum()
+        errors += _row_errors(values, _sums(rows), penalties, inverses, solutions).sum(axis=1)
     yield from pieces({(0, "errors"): errors})
+
+
+def _row_errors(
+    values: np.ndarray,
+    sums: np.ndarray,
+    penalties: Sequence[float],
+    inverses: Sequence[np.ndarray],
+    solutions: Sequence[np.ndarray],
+) -> np.ndarray:
+    errors = []
+    for penalty, inverse, solution in zip(penalties, inverses, solutions, strict=True):
+        own_share = 1 / (sums[0] + penalty)
+        rest = values - sums * own_share
+        leverage = own_share + np.einsum("ij,ij->j", inverse @ rest[:-1], rest[:-1])
+        errors.append(np.square((rest[-1] - solution @ rest[:-1]) / (1 - leverage)))
+    return np.array(errors)
+
+
+def _whole_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``level``, in short runs that cut through no level."""
+    rest = []
+    for batch in batches:
+        for start in range(0, len(batch), _CHUNK_ROWS):
+            rows = pa.concat_batches([*rest, batch[start : start + _CHUNK_ROWS]])
+            levels = rows["level"].to_numpy()
+            end = levels.searchsorted(levels[-1])
+            yield rows[:end]
+            rest = [rows[end:]]
+    yield from rest
+
+
+def _fold_levels(scalings: Sequence[Scaled], batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """For runs of a fold's rows: its number, their values, and the levels, starts and sums."""
+    for batch in _whole_levels(batches):
+        for fold, scaled in enumerate(scalings):
+            if len(rows := batch.filter(batch[f"fold_{fold}"])):
+                values = np.hstack([own for _, own in scaled.chunks(rows)])
+                levels, starts = np.unique(rows["level"].to_numpy(), return_index=True)
+                yield fold, values, levels, starts, np.add.reduceat(values, starts, axis=1)
+
+
+def sorted_level_products(
+    scalings: Sequence[Scaled], penalties: Sequence[float], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The :func:`level_products` of all folds, from rows that are dealt and sorted by level."""
+    totals = {}
+    for fold, *_, sums in _fold_levels(scalings, batches):
+        for number, penalty in enumerate(penalties):
+            key = fold, f"pairs_{number}"
+            totals[key] = totals.get(key, 0) + sums / (sums[0] + penalty) @ sums.T
+    yield from pieces(totals)
+
+
+def sorted_level_trials(
+    scalings: Sequence[Scaled],
+    penalties: Sequence[float],
+    solved: Sequence[tuple[Sequence[np.ndarray], Sequence[np.ndarray]]],
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """By fold and level of such rows, its ``effects`` and left-out ``errors`` for each penalty."""
+    for fold, values, levels, starts, sums in _fold_levels(scalings, batches):
+        inverses, solutions = solved[fold]
+        of_rows = np.repeat(sums, sums[0].astype(int), axis=1)
+        errors = _row_errors(values, of_rows, penalties, inverses, solutions)
+        unexplained = sums[-1] - np.array(solutions) @ sums[:-1]
+        found = {
+            "effects": unexplained / np.add.outer(penalties, sums[0]),
+            "errors": np.add.reduceat(errors, starts, axis=1),
+        }
+        ends = np.arange(len(levels) + 1, dtype=np.int32) * len(penalties)
+        lists = {name: pa.ListArray.from_arrays(ends, own.T.ravel()) for name, own in found.items()}
+        yield pa.record_batch({"fold": np.full(len(levels), fold), "level": levels} | lists)

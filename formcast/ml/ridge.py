@@ -17,7 +17,7 @@ from formcast.ml.base import FoldEstimator, StoredModel, TableModel
 from formcast.ml.batches import Design, Summariser
 from formcast.ml.folds import Fold
 from formcast.ml.inputs import filled
-from formcast.ml.sparse_ridge import fit_sparse
+from formcast.ml.sparse_ridge import fit_small_levels, fit_sparse
 from formcast.schemas import MODEL_INPUTS
 from formcast.session import run_together
 from formcast.sources.scratch import workspace
@@ -79,6 +79,12 @@ class Ridge(FoldEstimator):
             designs = terms.keep_strongest(rows, designs, self.keep)
         moments = terms.moments(rows, designs, all_pairs=True)
         problems = {fold: (designs[fold], moments[fold], self.penalties) for fold in folds}
+        if self.per_player:
+            fits = fit_small_levels(rows, sparse, designs, moments, self.penalties)
+            return {
+                fold: SparseRidgeModel(effects, category=sparse, **_learned(*problems[fold], *rest))
+                for fold, (effects, *rest) in fits.items()
+            }
         if sparse:
             return _sparse_models(rows, sparse, problems)
         paths = {fold: _PenaltyPath(*problem) for fold, problem in problems.items()}

@@ -6,7 +6,7 @@ other terms. Those stay in a table, and so do the levels' coefficients. The fit
 leave-one-out errors are exactly those of a model with one dense column per level.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from formcast.ml import batches, categories, terms
 from formcast.ml.batches import Design, Scaled
+from formcast.ml.folds import Fold, any_training
+from formcast.session import task_count
 from formcast.sources.scratch import materialise, workspace
 
 
@@ -41,6 +43,31 @@ def _level_sums(rows: DataFrame, scaled: Scaled) -> DataFrame:
     return parts.groupBy("level").agg(total.alias("sums"))
 
 
+def _scaled(design: Design, moments: terms.Moments) -> Scaled:
+    return Scaled(design, moments.means, np.append(moments.scales, 1))
+
+
+def _solve(
+    moments: terms.Moments, penalties: Sequence[float], explained: Sequence[np.ndarray]
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Per penalty, the inverse and the solution of the equations without what levels explain."""
+    scales = np.append(moments.scales, 1)
+    products = np.pad(moments.pairs * np.outer(scales, scales), (1, 0))
+    products[0, 0] = moments.count
+    penalised = np.diag(np.arange(len(scales)) > 0)
+    inverses, solutions = [], []
+    for penalty, taken in zip(penalties, explained, strict=True):
+        left = products - terms.symmetric(taken, len(products))
+        inverses.append(_inverse(left[:-1, :-1] + penalty * penalised))
+        solutions.append(inverses[-1] @ left[:-1, -1])
+    return inverses, solutions
+
+
+def _unscaled(moments: terms.Moments, solution: np.ndarray) -> tuple[np.ndarray, float]:
+    weights = solution[1:] * moments.scales
+    return weights, solution[0] + moments.means[-1] - weights @ moments.means[:-1]
+
+
 def fit_sparse(
     train: DataFrame,
     category: str,
@@ -53,25 +80,18 @@ def fit_sparse(
 
     A ``known`` level that no training row has gets an effect of 0.
     """
-    scales = np.append(moments.scales, 1)
-    scaled, width = Scaled(design, moments.means, scales), len(scales) + 1
+    scaled = _scaled(design, moments)
     rows = train.select(
         *terms.factor_columns([design]),
         F.expr("double(target) AS target"),
         categories.level(category).alias("level"),
     )
-    products = np.pad(moments.pairs * np.outer(scales, scales), (1, 0))
-    products[0, 0] = moments.count
-    penalised = np.diag(np.arange(width - 1) > 0)
 
     with workspace(train.sparkSession) as keep:
         levels = keep(_level_sums(rows, scaled))
         taken = terms.add_up(levels, partial(batches.level_products, penalties))
-        inverses, solutions = [], []
-        for number, penalty in enumerate(penalties):
-            left = products - terms.symmetric(taken[number]["pairs"], width)
-            inverses.append(_inverse(left[:-1, :-1] + penalty * penalised))
-            solutions.append(inverses[-1] @ left[:-1, -1])
+        explained = [taken[number]["pairs"] for number in range(len(penalties))]
+        inverses, solutions = _solve(moments, penalties, explained)
 
         errors = None
         if moments.count > 1:
@@ -84,6 +104,59 @@ def fit_sparse(
         effect /= F.col("sums")[0] + penalties[best]
         effects = known.join(levels.select("level", effect.alias("effect")), "level", "left")
         effects = materialise(effects.fillna(0.0))
-    weights = solutions[best][1:] * moments.scales
-    intercept = solutions[best][0] + moments.means[-1] - weights @ moments.means[:-1]
-    return SparseFit(effects, errors, weights, intercept)
+    return SparseFit(effects, errors, *_unscaled(moments, solutions[best]))
+
+
+def fit_small_levels(
+    rows: DataFrame,
+    category: str,
+    designs: Mapping[Fold, Design],
+    moments: Mapping[Fold, terms.Moments],
+    penalties: Sequence[float],
+) -> dict[Fold, SparseFit]:
+    """As :func:`fit_sparse` for all folds in two passes, if a level has few rows, as a player has.
+
+    A task then sees whole levels, so their sums are neither stored nor joined to every row.
+    """
+    spark, folds, numbers = rows.sparkSession, list(designs), range(len(penalties))
+    level = categories.level(category).alias("level")
+    train = any_training(rows, folds).select(
+        *terms.factor_columns(designs.values()),
+        F.expr("double(target) AS target"),
+        level,
+        *[F.expr(f"({fold.train}) AS fold_{index}") for index, fold in enumerate(folds)],
+    )
+    train = train.repartition(task_count(spark, train.count()), "level")
+    train = train.sortWithinPartitions("level")
+    scalings = [_scaled(designs[fold], moments[fold]) for fold in folds]
+    taken = terms.add_up(train, partial(batches.sorted_level_products, scalings, penalties))
+    solved = [
+        _solve(moments[fold], penalties, [taken[index][f"pairs_{n}"] for n in numbers])
+        for index, fold in enumerate(folds)
+    ]
+    with workspace(spark) as keep:
+        schema = "fold long, level long, effects array<double>, errors array<double>"
+        try_all = partial(batches.sorted_level_trials, scalings, penalties, solved)
+        trials = keep(train.mapInArrow(try_all, schema))
+        sums = F.array(*(F.sum(F.col("errors")[number]) for number in numbers))
+        totals = dict(trials.groupBy("fold").agg(sums).collect())
+        # A single row has no others to be predicted from.
+        errors = [
+            np.array(totals[index]) if moments[fold].count > 1 else None
+            for index, fold in enumerate(folds)
+        ]
+        best = [0 if own is None else int(own.argmin()) for own in errors]
+        chosen = [
+            F.expr(f"nvl(max(if(fold = {index}, effects[{number}], NULL)), 0D) AS effect_{index}")
+            for index, number in enumerate(best)
+        ]
+        everyone = trials.unionByName(rows.select(level), allowMissingColumns=True)
+        effects = materialise(everyone.groupBy("level").agg(*chosen))
+    return {
+        fold: SparseFit(
+            effects.selectExpr("level", f"effect_{index} AS effect"),
+            errors[index],
+            *_unscaled(moments[fold], solved[index][1][best[index]]),
+        )
+        for index, fold in enumerate(folds)
+    }

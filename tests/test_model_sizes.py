@@ -64,3 +64,16 @@ def test_the_standard_linear_model_fits_saves_and_applies_5000_clubs(spark, stor
     assert len(repr(model.learned)) < 2000 and model.penalty == 0.1
     assert model.coefficient_table(spark).where("feature LIKE 'team%'").count() == 5000
     assert model.transform(rows).where("abs(prediction - target) < 0.05").count() == 60_000
+
+
+def test_player_effects_need_no_join_and_equal_those_of_a_joined_category(spark, monkeypatch):
+    columns = "id div 21 AS id", "id % 21 gameweek", "id % 91 minutes", "90 target_minutes"
+    rows = spark.range(6300, numPartitions=1).selectExpr(*columns, "sin(id) + id div 900 AS target")
+    rows, folds = conform(rows, FEATURES), [backtest_fold(9), backtest_fold(20)]
+    by_club = Ridge(one_hot=True, inputs=["minutes"], dense_levels=9)
+    clubs = by_club.fit_folds(rows.withColumn("team_code", F.col("id")), folds)
+    monkeypatch.setattr(type(rows), "join", None)
+    for fold, model in Ridge(per_player=True, inputs=["minutes"]).fit_folds(rows, folds).items():
+        assert model.left_out_errors == pytest.approx(clubs[fold].left_out_errors, rel=1e-9)
+        expected = dict(rows_of(clubs[fold].table))
+        assert dict(rows_of(model.table)) == pytest.approx(expected, abs=1e-7)
