@@ -28,6 +28,18 @@ def newest(
     return kept.select(*keys, "_newest.*", *kept.columns[len(keys) + 1 :])
 
 
+def newest_in_parts(
+    rows: DataFrame, keys: Sequence[str], recency: Sequence[str], n_parts: int
+) -> DataFrame:
+    """:func:`newest` for long rows, of which no task sorts more than one of ``n_parts`` shares.
+
+    The versions of a key are first spread over all parts, so that a much-polled one fills none.
+    """
+    spread = rows.withColumn("_lane", F.pmod(F.xxhash64(*recency), F.lit(n_parts)))
+    best = newest(spread.repartition(n_parts, *keys, "_lane"), [*keys, "_lane"], recency)
+    return newest(best.drop("_lane").repartition(n_parts, *keys), keys, recency)
+
+
 def unsurpassed(
     rows: DataFrame, rivals: DataFrame, keys: Sequence[str], recency: Sequence[str], keep_ties: bool
 ) -> DataFrame:

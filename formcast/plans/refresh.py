@@ -21,9 +21,10 @@ from formcast.operators.latest import unsurpassed
 from formcast.operators.unions import union_all
 from formcast.plans.features import FEATURE_TABLE, publish_with_clubs, season_of, with_player_form
 from formcast.schemas import FEATURES, subset
+from formcast.session import task_count
 from formcast.sources.keyed import KeyedTable
 from formcast.sources.scratch import workspace
-from formcast.sources.store import DOCUMENT_RECENCY, STORED_DOCUMENT, Store
+from formcast.sources.store import DOCUMENT_RECENCY, DOCUMENTS_PER_TASK, STORED_DOCUMENT, Store
 
 _FORM_STEPS = "refresh/form"
 
@@ -38,12 +39,14 @@ _OWN_FEATURES = [
 def form_table(store: Store, names: list[str] = _OWN_FEATURES) -> KeyedTable:
     """Each player's own features by gameweek as ``entries``, and the document they come from."""
     schema = StructType(list(_DOCUMENT)).add("entries", ArrayType(subset(FEATURES, names)))
-    return store.keyed_table("player_form", schema, ["player_id"], DOCUMENT_RECENCY)
+    return store.table_per_player("player_form", schema)
 
 
 def _form_rows(documents: DataFrame, longest: int) -> DataFrame:
     """A document without entries gets a row too, so that it replaces the form of the last one."""
-    rows = with_player_form(gameweek_entries(documents.repartition("player_id")), longest)
+    n_tasks = task_count(documents.sparkSession, documents.count(), DOCUMENTS_PER_TASK)
+    documents = documents.repartition(n_tasks, "player_id")
+    rows = with_player_form(gameweek_entries(documents), longest)
     own = subset(FEATURES, _OWN_FEATURES)
     typed = conform(rows, StructType([FEATURES["id"], *own]))
     packed = typed.groupBy("id").agg(F.collect_list(F.struct(*own.names)))

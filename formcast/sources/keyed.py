@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formcast.operators.latest import newest, unsurpassed
+from formcast.operators.latest import newest, newest_in_parts, unsurpassed
+from formcast.session import task_count
 from formcast.sources import files
 from formcast.sources.buckets import Buckets
 from formcast.sources.folders import ParquetFolders, Versions
@@ -37,12 +38,16 @@ class KeyedTable(ParquetFolders):
     had shuffle partitions, or fewer if it is small. A table that is mostly read a few keys at a
     time sets ``buckets`` instead: every version then has that many folders, by a hash of the first
     key, and a lookup opens only those of its keys.
+
+    A table of long rows sets ``task_rows``. A larger upsert is then dealt over as many tasks, and a
+    base over as many buckets, as keep each below that.
     """
 
     keys: Sequence[str]
     recency: Sequence[str]
     buckets: int | None = None
     max_change_sets: int = 8
+    task_rows: int | None = None
 
     @property
     def _versions(self) -> Versions:
@@ -66,11 +71,22 @@ class KeyedTable(ParquetFolders):
         outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= _MERGE_SHARE * size)
         return next(outgrown, len(live) - 1)
 
-    def _write_base(self, rows: DataFrame) -> None:
+    def _part_count(self, rows: DataFrame) -> int | None:
+        """How many tasks have to share ``rows``; None if one could hold them."""
+        if self.task_rows and (n_rows := rows.count()) > self.task_rows:
+            return task_count(self.spark, n_rows, self.task_rows)
+        return None
+
+    def _winners(self, rows: DataFrame, keys: Sequence[str], n_parts: int | None) -> DataFrame:
+        if n_parts:
+            return newest_in_parts(rows, keys, self.recency, n_parts)
+        return newest(rows, keys, self.recency)
+
+    def _write_base(self, rows: DataFrame, n_parts: int | None) -> None:
         expected_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        count = min(expected_bytes // _LEAST_BUCKET_BYTES + 1, partitions)
-        winners = newest(self._with_row_key(rows), [_ROW_KEY], self.recency)
+        count = n_parts or min(expected_bytes // _LEAST_BUCKET_BYTES + 1, partitions)
+        winners = self._winners(self._with_row_key(rows), [_ROW_KEY], n_parts)
         write = partial(Buckets(_ROW_KEY, count, self.partition_by).write, winners)
         self._versions.add(write, note=f"-in-{count}-buckets")
 
@@ -83,10 +99,12 @@ class KeyedTable(ParquetFolders):
         live = self._versions.live()
         keeping = self._large_versions(live) if len(live) > self.max_change_sets else len(live)
         rows = rows.select(self.schema.names).unionByName(self._scan(live[keeping:]))
+        n_parts = self._part_count(rows)
         if keeping == 0 and not self.buckets:
-            self._write_base(rows)
+            self._write_base(rows, n_parts)
             return
-        winners, folders = self._merged(rows), list(self.partition_by)
+        winners = self._winners(rows, self.keys, n_parts).select(self.schema.names)
+        folders = list(self.partition_by)
         if self.buckets:
             folders.append(_LOOKUP_BUCKET)
             winners = winners.withColumn(_LOOKUP_BUCKET, self._lookup_bucket())

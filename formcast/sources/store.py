@@ -33,6 +33,9 @@ RESPONSE_RECENCY = ("retrieval_date", "fetch_id", "file_name")
 DOCUMENT_RECENCY = (*RESPONSE_RECENCY, "doc_id")
 ENTRY_RECENCY = (*RESPONSE_RECENCY, "entry_index")
 
+# The documents of so many whole seasons take about 150 MB once they are unpacked.
+DOCUMENTS_PER_TASK = 8000
+
 ORIGIN = RETRIEVAL_DATE + fields(LongType(), "fetch_id") + fields(StringType(), "file_name")
 _ENTRY_ORIGIN = ORIGIN + fields(IntegerType(), "entry_index")
 STORED_DOCUMENT = StructType(fields(LongType(), "player_id doc_id") + ORIGIN + HISTORY)
@@ -105,10 +108,15 @@ class Store:
             spark=self.spark, path=self.path(name), schema=schema, partition_by=partition_by
         )
 
+    def table_per_player(self, name: str, schema: StructType) -> KeyedTable:
+        """A keyed table with one long row for the newest document of each player."""
+        table = self.keyed_table(name, schema, ["player_id"], DOCUMENT_RECENCY)
+        return replace(table, task_rows=DOCUMENTS_PER_TASK)
+
     @property
     def documents(self) -> KeyedTable:
         """Each player's newest document."""
-        return self.keyed_table("documents", STORED_DOCUMENT, ["player_id"], DOCUMENT_RECENCY)
+        return self.table_per_player("documents", STORED_DOCUMENT)
 
     @property
     def collections(self) -> KeyedTable:

@@ -76,3 +76,12 @@ def test_rows_written_since_a_version_come_from_the_later_files_alone(spark, sto
     assert rows_of(since, "id", "time") == [(1, 1), (2, 2), (3, 2)]
     assert not any("-from-1" in name for name in since.inputFiles())
     assert table.written_since(3).isEmpty() and table.written_since(0).count() == 9
+
+
+def test_large_upserts_of_long_rows_are_dealt_by_their_number(spark, store):
+    table = replace(store.keyed_table("table", ROW, ["id"], ["time"]), task_rows=10)
+    log = spark.range(200).selectExpr("'a' kind", "nullif(id % 50, 7) id", "id time", "'' day")
+    table.upsert(log.where("time < 170"))
+    assert int(re.search(r"-in-(\d+)-buckets", table.read().inputFiles()[0])[1]) >= 17
+    table.upsert(log.where("time >= 160"))
+    assert rows_of(table.read(), "time") == [(time,) for time in range(150, 200)]
