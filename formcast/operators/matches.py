@@ -9,16 +9,23 @@ from formcast.operators.cleaning import without_nans
 from formcast.operators.latest import newest
 from formcast.operators.timeline import Timeline
 from formcast.schemas import SEASON_ROUNDS
+from formcast.session import task_count
 
 MATCH_KEY = ("element", "pos")
 MATCH_RECENCY = ("retrieval_date",)
 MATCH_TIMELINE = Timeline(*MATCH_KEY)
 
+# A whole match takes a kilobyte while its newest download is chosen, many times its size on disk.
+_WHOLE_ROWS_PER_TASK = 100_000
+
 
 def current_matches(downloads: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """The newest download of each player's match: whole, or with only the named fields."""
     if names is not None:
         downloads = downloads.select(*MATCH_KEY, *MATCH_RECENCY, *dict.fromkeys(names))
+    elif (n_rows := downloads.count()) > _WHOLE_ROWS_PER_TASK:
+        n_tasks = task_count(downloads.sparkSession, n_rows, _WHOLE_ROWS_PER_TASK)
+        downloads = downloads.repartition(n_tasks, *MATCH_KEY)
     return without_nans(newest(downloads, MATCH_KEY, MATCH_RECENCY))
 
 
