@@ -8,6 +8,7 @@ threshold is tried with the nulls on either side, and the copy that a split take
 import json
 import math
 from collections.abc import Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -118,3 +119,24 @@ def fit_bins(train: DataFrame, n_rows: int, n_values: Mapping[str, int]) -> Binn
         cuts={name: _cuts(sample[name].to_numpy().astype(float)) for name in inputs},
         nullable=[name for name in inputs if 0 < n_values[name] < n_rows],
     )
+
+
+def midpoint_cuts(sample: np.ndarray, n_rows: int) -> np.ndarray:
+    """Cuts halfway between values, for bins of about equal size, as in MLlib's forests.
+
+    Whatever the ``sample`` of the ``n_rows`` lacks of its expected size counts as zeros.
+    """
+    expected, n_bins = min(SAMPLE_ROWS / n_rows, 1) * n_rows, min(BINS, n_rows)
+    values, counts = np.unique(sample[sample != 0], return_counts=True)
+    if (zeros := expected - counts.sum()) > TOLERANCE:
+        place = values.searchsorted(0)
+        values, counts = np.insert(values, place, 0), np.insert(counts.astype(float), place, zeros)
+    middles = (values[:-1] + values[1:]) / 2
+    if len(values) <= n_bins:
+        return middles
+    chosen, goal = [], expected / n_bins
+    for place, (below, above) in enumerate(pairwise(counts.cumsum().tolist())):
+        if abs(below - goal) < abs(above - goal):
+            chosen.append(place)
+            goal += expected / n_bins
+    return middles[chosen]

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from formcast.ml import histograms
 from formcast.ml.folds import Fold, any_training
-from formcast.ml.histograms import BLOCK_ROWS, PACKED, encode, pack
+from formcast.ml.histograms import BLOCK_ROWS, DRAWS, PACKED, encode, pack, pack_draws
+from formcast.ml.mllib import bootstrap_sample
+from formcast.operators.unions import union_all
+from formcast.sources.scratch import Keep
 
 Cuts = Mapping[Fold, histograms.Cuts]
 
@@ -20,6 +23,9 @@ _MAX_TASK_ROWS = 4_000_000
 # Rows travel in packs of this many, which are small enough to be dealt evenly.
 _PACK_ROWS = BLOCK_ROWS // 8
 
+# The rows of all folds meet their draws in blocks of this many.
+_DRAWN_ROWS = BLOCK_ROWS // 2
+
 
 def _task_count(spark: SparkSession, n_rows: int, min_task_rows: int) -> int:
     """Whole waves of tasks, as few as can hold the rows."""
@@ -48,3 +54,44 @@ def plain_blocks(
     )
     dealt = packed.repartition(_task_count(rows.sparkSession, n_rows, min_task_rows))
     return dealt.rdd.mapPartitions(partial(histograms.merged_blocks, models))
+
+
+def laid_out(rows: DataFrame, n_parts: int) -> DataFrame:
+    """The rows in ``n_parts`` partitions and an order that depend on nothing but the rows."""
+    return rows.repartition(n_parts, "id", "gameweek").sortWithinPartitions("id", "gameweek")
+
+
+def bootstrap_blocks(
+    rows: DataFrame, cuts: Cuts, n_parts: Sequence[int], trees: int, seed: int, keep: Keep
+) -> RDD:
+    """The training rows of all folds, with how often each of the ``trees`` draws each row.
+
+    A draw depends on the row's place when its fold is :func:`laid_out` in its ``n_parts``. So the
+    draws are made once, for the places of the largest fold.
+    """
+    spark, flagged = rows.sparkSession, _flagged(rows, cuts, "struct(id, gameweek)")
+    key = flagged.schema["key"].dataType.simpleString()
+    schema = f"fold int, codes binary, target double, key {key}"
+    encoded = flagged.mapInArrow(partial(encode, list(cuts.values())), schema)
+    encoded = keep(encoded.select("fold", "codes", "target", "key.*"))
+    part = F.pmod(F.hash("id", "gameweek"), F.lit(list(n_parts))[F.col("fold")])
+    sizes = encoded.groupBy("fold", part).count()
+    longest, n_rows = sizes.agg(F.max("count"), F.sum("count")).first()
+
+    def slotted(blocks: DataFrame) -> DataFrame:
+        return blocks.withColumn("slot", F.col("block") * max(n_parts) + F.spark_partition_id())
+
+    def packed(index: int, count: int) -> DataFrame:
+        own = laid_out(encoded.where(F.col("fold") == index), count).drop("id", "gameweek")
+        return slotted(own.mapInArrow(partial(pack, _DRAWN_ROWS), PACKED))
+
+    places = spark.range(0, max(n_parts) * longest * trees, 1, max(n_parts))
+    count_draws = partial(pack_draws, longest * trees, _DRAWN_ROWS * trees)
+    draws = slotted(bootstrap_sample(places, seed).mapInArrow(count_draws, DRAWS))
+    folds = union_all([packed(*fold) for fold in enumerate(n_parts)])
+    both = folds.unionByName(draws, allowMissingColumns=True)
+    n_slots = max(n_parts) * math.ceil(longest / _DRAWN_ROWS)
+    # The draws take up to twice the room of the rows.
+    dealt = both.repartitionById(min(_task_count(spark, 3 * n_rows, 1), n_slots), "slot")
+    ordered = dealt.sortWithinPartitions("slot", F.asc_nulls_first("fold"))
+    return ordered.rdd.mapPartitions(partial(histograms.drawn_blocks, trees))

@@ -8,7 +8,8 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import regression
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.ml.histograms import Tree
 
@@ -42,6 +43,13 @@ class RandomForestRegressionModel(_TreesOnDemand, regression.RandomForestRegress
     """A forest that is quick to create."""
 
 
+class RandomForestRegressor(regression.RandomForestRegressor):
+    """Gives a :class:`RandomForestRegressionModel`."""
+
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return RandomForestRegressionModel(java_model)
+
+
 def _array(spark: SparkSession, kind, items: Sequence):
     array = spark.sparkContext._gateway.new_array(kind, len(items))
     for place, item in enumerate(items):
@@ -92,8 +100,30 @@ def boosted_model(
     return _for_target(GBTRegressionModel(whole), maxIter=len(trees), **settings)
 
 
-class RandomForestRegressor(regression.RandomForestRegressor):
-    """Gives a :class:`RandomForestRegressionModel`."""
-
-    def _create_model(self, java_model) -> RandomForestRegressionModel:
-        return RandomForestRegressionModel(java_model)
+def forest_model(
+    spark: SparkSession, trees: Sequence[Tree], locate: Locate, width: int, **settings
+) -> RandomForestRegressionModel:
+    """The mean of ``trees`` over a vector of ``width`` features."""
+    whole = spark._jvm.org.apache.spark.ml.regression.RandomForestRegressionModel(
+        RandomForestRegressionModel._randomUID(), _trees(spark, trees, locate, width), width
+    )
+    return _for_target(RandomForestRegressionModel(whole), numTrees=len(trees), **settings)
+
+
+def split_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """The rows that MLlib takes a forest's thresholds from, chosen by partition and position."""
+    spark = rows.sparkSession
+    own_seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    sample = rows._jdf.javaRDD().sample(False, fraction, own_seed)
+    return DataFrame(spark._jsparkSession.createDataFrame(sample, rows._jdf.schema()), spark)
+
+
+def bootstrap_sample(places: DataFrame, seed: int) -> DataFrame:
+    """Each ``id`` as often as MLlib's forests draw the pair of a row and a tree at its position."""
+    spark = places.sparkSession
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    strata = getattr(places.select(F.lit(0))._jdf, "as")(encoders.INT()).javaRDD()
+    ids = getattr(places._jdf, "as")(encoders.LONG()).javaRDD()
+    drawn = strata.zip(ids).sampleByKey(True, {0: 1.0}, seed + 1).values()
+    sample = spark._jsparkSession.createDataset(drawn.rdd(), encoders.LONG())
+    return DataFrame(sample.toDF(), spark).toDF("id")

@@ -1,31 +1,30 @@
 """Boosted trees and random forests on the feature table, as MLlib's models.
 
-MLlib's own training takes a Spark job for every level of every tree of every fold. Here all folds
-and models share their passes. Samples depend on nothing but the rows and sums are exact, so the
-same rows give the same trees on any cluster.
+MLlib's own training takes a Spark job for every level of every tree of every fold. Here boosted
+models and large forests share their passes among folds. Samples depend on nothing but the rows, so
+the same rows give the same trees on any cluster.
 """
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.ml import mllib
-from formcast.ml.base import StoredModel
-from formcast.ml.bins import BinnedInputs, fit_bins
-from formcast.ml.blocks import plain_blocks
+from formcast.ml.base import FoldEstimator, StoredModel
+from formcast.ml.bins import SAMPLE_ROWS, BinnedInputs, fit_bins, midpoint_cuts
+from formcast.ml.blocks import bootstrap_blocks, laid_out, plain_blocks
 from formcast.ml.folds import ALL_ROWS, Fold
 from formcast.ml.growth import Chain, grow
-from formcast.ml.histograms import BINS
-from formcast.ml.inputs import InputVector, profiles
-from formcast.ml.mllib import RandomForestRegressor
+from formcast.ml.histograms import BINS, Cuts
+from formcast.ml.inputs import InputVector, Profile, filled, profiles
 from formcast.schemas import MODEL_INPUTS
-from formcast.session import MAX_CONCURRENT_JOBS
-from formcast.sources.scratch import shared_folder
+from formcast.session import MAX_CONCURRENT_JOBS, run_together
+from formcast.sources.scratch import shared_folder, temporary_tables
 
 SEED = 7
 
@@ -124,49 +123,110 @@ def boost_together(
         prepared.grown.update(own)
 
 
-def _laid_out(rows: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:
-    """Only ``features`` and ``target``, in a fixed layout.
-
-    Each of a fit's hundreds of stages ships its lineage to every task, so that is cut here.
-    """
-    shared_folder(rows.sparkSession)
-    small = min(math.ceil(n_rows / min_task_rows), _SMALL_PARTS)
-    dealt = rows.repartition(max(small, math.ceil(n_rows / MAX_TASK_ROWS)), "id", "gameweek")
-    return dealt.sortWithinPartitions("id", "gameweek").select("features", "target").checkpoint()
-
-
-class Forest(Estimator):
+class Forest(FoldEstimator):
     """The mean of trees grown on bootstrap samples, trying all inputs at every split.
 
-    Nulls take the training mean.
+    Nulls take the training mean. MLlib grows the forests of small folds. Large folds share their
+    passes, with MLlib's thresholds and samples; of equally good splits they take the first.
     """
 
     # A stage grows one level of all trees, so even a small task has much to do.
     min_task_rows = 8_000
 
+    # Up to this many rows in a fold, sharing passes saves no time.
+    max_separate_rows = 100_000
+
     def __init__(self, trees: int = 100, depth: int = 3, inputs: Sequence[str] = MODEL_INPUTS):
         super().__init__()
         self.trees, self.depth, self.inputs = trees, depth, tuple(inputs)
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        found = profiles(dataset, [ALL_ROWS], ["target", *self.inputs])[ALL_ROWS]
-        if not found:
+    def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
+        spark, rows = rows.sparkSession, rows.where(ALL_ROWS.train)
+        found = profiles(rows, folds, ["target", *self.inputs])
+        if not all(found.values()):
             raise ValueError(_NO_ROWS)
-        regressor = RandomForestRegressor(
+        small = [fold for fold in found if found[fold]["target"].count <= self.max_separate_rows]
+        fits = [partial(self._fit_alone, rows.where(fold.train), found.pop(fold)) for fold in small]
+        models = dict(zip(small, run_together(spark, fits), strict=True))
+        return models | (self._fit_together(rows, found) if found else {})
+
+    def _fit_alone(self, train: DataFrame, found: dict[str, Profile]) -> PipelineModel:
+        regressor = mllib.RandomForestRegressor(
             labelCol="target",
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="all",
             seed=SEED,
         )
-        # The last digits of a mean depend on how its sum was split among tasks.
-        means = {name: float(f"{profile.mean:.10g}") for name, profile in found.items()}
+        means = {name: _rounded(profile.mean) for name, profile in found.items()}
         # Of very few rows a tree may draw none and then predicts 0, so 0 is made to mean "average".
         average = means.pop("target")
-        centred = dataset.where(ALL_ROWS.train).withColumn("target", F.col("target") - average)
         vector = InputVector(fills=list(means.items()))
-        rows = _laid_out(vector.transform(centred), found["target"].count, self.min_task_rows)
-        return PipelineModel([vector, regressor.fit(rows), Offset(amount=average)])
+        centred = vector.transform(train.withColumn("target", F.col("target") - average))
+        rows = laid_out(centred, self._part_count(found["target"].count))
+        shared_folder(rows.sparkSession)
+        forest = regressor.fit(rows.select("features", "target").checkpoint())
+        return PipelineModel([vector, forest, Offset(amount=average)])
+
+    def _fit_together(
+        self, rows: DataFrame, found: Mapping[Fold, dict[str, Profile]]
+    ) -> dict[Fold, Model]:
+        spark, folds = rows.sparkSession, list(found)
+        targets = {fold: found[fold].pop("target") for fold in folds}
+        fills = {fold: [(n, _rounded(p.mean)) for n, p in found[fold].items()] for fold in folds}
+        samplers = [
+            partial(self._cuts, rows.where(fold.train), fills[fold], targets[fold].count)
+            for fold in folds
+        ]
+        cuts = dict(zip(folds, run_together(spark, samplers), strict=True))
+        sizes = [(own.count, max(abs(own.low), abs(own.high))) for own in targets.values()]
+        chains = [[Chain(1, self.depth, 1, *own) for _ in range(self.trees)] for own in sizes]
+        n_parts = [self._part_count(own.count) for own in targets.values()]
+        with temporary_tables(spark) as keep:
+            grow(bootstrap_blocks(rows, cuts, n_parts, self.trees, SEED, keep), chains)
+        return {
+            fold: self._model(spark, fills[fold], cuts[fold], own, _rounded(targets[fold].mean))
+            for fold, own in zip(folds, chains, strict=True)
+        }
+
+    def _part_count(self, n_rows: int) -> int:
+        small = min(math.ceil(n_rows / self.min_task_rows), _SMALL_PARTS)
+        return max(small, math.ceil(n_rows / MAX_TASK_ROWS))
+
+    def _cuts(self, train: DataFrame, fills: Sequence, n_rows: int) -> Cuts:
+        """Each input's thresholds. Only keys are laid out to draw the sample that gives them."""
+        values = F.array(*(F.expr(filled(*fill)) for fill in fills))
+        sample = train.select("id", "gameweek", values.alias("values"))
+        if n_rows > SAMPLE_ROWS:
+            marked = sample.withColumn("mark", F.xxhash64("id", "gameweek"))
+            marks = laid_out(marked.drop("values"), self._part_count(n_rows)).select("mark")
+            drawn = mllib.split_sample(marks, SAMPLE_ROWS / n_rows, SEED).toArrow()
+            drawn = F.broadcast(train.sparkSession.createDataFrame(drawn))
+            chosen = marked.join(drawn, "mark", "left_semi").groupBy("mark")
+            sample = chosen.agg(F.min("values").alias("values")).join(drawn, "mark")
+        flat = sample.select("values").toArrow()["values"].combine_chunks().flatten()
+        columns = zip(fills, flat.to_numpy().reshape(-1, len(fills)).T, strict=True)
+        return {name: (midpoint_cuts(own, n_rows), fill) for (name, fill), own in columns}
+
+    def _model(
+        self, spark: SparkSession, fills: list, cuts: Cuts, chains: list[Chain], average: float
+    ) -> PipelineModel:
+        def locate(number: int, last: int, _null_left: bool) -> tuple[int, float]:
+            thresholds, _ = cuts[fills[number][0]]
+            return number, float(thresholds[last - 1])
+
+        trees = [
+            tree._replace(values={node: value - average for node, value in tree.values.items()})
+            for (tree,) in (chain.trees for chain in chains)
+        ]
+        shape = {"maxDepth": self.depth, "featureSubsetStrategy": "all", "seed": SEED}
+        forest = mllib.forest_model(spark, trees, locate, len(fills), **shape)
+        return PipelineModel([InputVector(fills=fills), forest, Offset(amount=average)])
+
+
+def _rounded(mean: float) -> float:
+    """The last digits of a mean depend on how its sum was split among tasks."""
+    return float(f"{mean:.10g}")
 
 
 class Offset(StoredModel):

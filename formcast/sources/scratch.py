@@ -64,6 +64,13 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function like :func:`materialise` whose tables lie in a :func:`temporary_folder`."""
+    with temporary_folder(spark) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """A function like :func:`materialise` whose tables last only as long as the block.
@@ -71,8 +78,8 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
     They lie in a :func:`temporary_folder`. Within the block, each step also gives up its shuffle
     files as soon as it has ended.
     """
-    with temporary_folder(spark) as folder, sql_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    with temporary_tables(spark) as keep, sql_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
+        yield keep
 
 
 @contextmanager
