@@ -69,7 +69,8 @@ def task_count(spark: SparkSession, n_rows: int, task_rows: int | None = None) -
     """
     needed = n_rows / (task_rows or TASK_ROWS)
     spread = min(spark.sparkContext.defaultParallelism, _MOST_SHRINKAGE * needed)
-    return math.ceil(max(needed, spread, 1))
+    # Spark forgets the key of a single partition, and may then shuffle its rows again for a join.
+    return math.ceil(max(needed, spread, 2))
 
 
 def run_together(
