@@ -2,9 +2,13 @@
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from formcast.ml.folds import backtest_folds
+from formcast.ml.histograms import CODES, Block, Request, Tree, summarise
+from formcast.ml.mllib import bootstrap_draws
 from formcast.ml.trees import SEED, Forest
 from tests.test_tree_passes import assert_same_predictions
 
@@ -21,3 +25,27 @@ def test_the_forests_of_all_folds_equal_those_of_mllib(spark, monkeypatch):
         train = train.repartition(math.ceil(train.count() / Forest.min_task_rows), "id", "gameweek")
         examples = model.stages[0].transform(train.sortWithinPartitions("id", "gameweek"))
         assert_same_predictions(regressor.fit(examples).transform(model.transform(rows)))
+
+
+@pytest.mark.parametrize("trees", [2, 5, 100])
+def test_the_draws_of_all_trees_travel_as_one_row(spark, trees):
+    rows = bootstrap_draws(spark.range(0, 60_000, 1, 3), trees, SEED).collect()
+    draws = np.array([np.frombuffer(row.draws, ">i4") for row in rows])
+    assert draws.shape == (60_000, trees)
+    assert [draws.mean(), draws.var()] == pytest.approx([1, 1], abs=0.02)
+
+
+@pytest.mark.parametrize(("step", "sweeps"), [(1, 1), (0.1, 2)])
+def test_whole_targets_are_counted_and_summed_in_one_sweep(monkeypatch, step, sweeps):
+    random, unit, bincount, calls = np.random.default_rng(1), 2.0**-32, np.bincount, []
+    codes = random.integers(0, CODES, (2, 9000), np.uint8)
+    target = random.integers(-9, 20, 9000) * float(step)
+    draws = random.poisson(1, (1, 9000)).astype(np.uint8)
+    request = Request([], Tree({1: (0, 20, True)}, {}, {}), [2], unit, True)
+    monkeypatch.setattr(np, "bincount", lambda *given: calls.append(1) or bincount(*given))
+    (found,) = summarise({0: {0: request}}, [[Block(0, codes, {0: target}, draws)]])
+    drawn = draws[0] * (codes[0] <= 20)
+    weights = drawn, drawn * np.rint(target / unit)
+    expected = [[[bincount(own, weight, CODES) for own in codes]] for weight in weights]
+    np.testing.assert_array_equal(found[0, 0], expected)
+    assert len(calls) == sweeps
