@@ -5,6 +5,8 @@ import pytest
 from pyspark.ml import regression
 
 from formcast.ml.folds import backtest_folds
+from formcast.ml.growth import Chain
+from formcast.ml.histograms import Block, summarise
 from formcast.ml.training import fit_models
 from formcast.ml.trees import BoostedTrees
 from formcast.sources.scratch import materialise
@@ -39,3 +41,22 @@ def test_boosted_folds_share_their_jobs(spark, rows):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert 24 <= len(context.statusTracker().getJobIdsForGroup("boosting")) < 3 * 24
+
+
+@pytest.mark.parametrize("depth", [2, 4])
+def test_foreseen_splits_save_passes_and_never_change_a_tree(depth):
+    random = np.random.default_rng(2)
+    codes = random.integers(0, 33, (5, 20_000), np.uint8)
+    target = np.sin(codes[0] / 5) * codes[1] / 8 + codes[2] / 9 + random.normal(size=20_000)
+
+    def grown(sample):
+        chain, passes = Chain(40, depth, 0.1, len(target), np.abs(target).max(), sample), 0
+        while len(chain.trees) < chain.length:
+            (totals,) = summarise({0: {0: chain.request()}}, [[Block(0, codes, {0: target})]])
+            chain.extend(totals[0, 0])
+            passes += 1
+        return chain.trees, passes
+
+    plain, guided, misled = map(grown, (None, codes[:, :2000], codes[:, :3]))
+    assert plain[0] == guided[0] == misled[0]
+    assert plain[1] == 40 * depth and guided[1] <= plain[1] - 30 and guided[1] < misled[1]
