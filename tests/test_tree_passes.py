@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import regression
+from pyspark.sql import functions as F
 
 from formcast.ml.folds import backtest_folds
 from formcast.ml.growth import Chain
@@ -60,3 +61,19 @@ def test_foreseen_splits_save_passes_and_never_change_a_tree(depth):
     plain, guided, misled = map(grown, (None, codes[:, :2000], codes[:, :3]))
     assert plain[0] == guided[0] == misled[0]
     assert plain[1] == 40 * depth and guided[1] <= plain[1] - 30 and guided[1] < misled[1]
+
+
+def test_more_folds_do_not_read_the_inputs_more_often(spark, rows):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(values):
+        reads.add(len(values))
+        return values
+
+    watched = rows.withColumn("b", F.arrow_udf(counted, "double")("b"))
+    estimator, folds = BoostedTrees(1, 1, inputs="abc"), backtest_folds([8, 15, 19, 20])
+    fits = fit_models(watched, {"trees": estimator}, folds)
+    assert reads.value <= 4 * rows.count()
+    for fit in fits:
+        alone = estimator.prepare(rows.where(fit.fold.train))
+        assert fit.model.stages[0].learned == alone.bins.learned
