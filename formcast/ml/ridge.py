@@ -16,7 +16,7 @@ from formcast.ml import batches, categories, terms
 from formcast.ml.base import FoldEstimator, StoredModel, TableModel
 from formcast.ml.batches import Design, Summariser
 from formcast.ml.folds import Fold
-from formcast.ml.inputs import filled
+from formcast.ml.inputs import Profiles, filled
 from formcast.ml.sparse_ridge import fit_small_levels, fit_sparse
 from formcast.schemas import MODEL_INPUTS
 from formcast.session import run_together
@@ -67,14 +67,18 @@ class Ridge(FoldEstimator):
         self.max_terms = max_terms
         self.dense_levels = None if keep is not None or products or per_player else dense_levels
 
-    def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
+    def fit_folds(
+        self, rows: DataFrame, folds: Sequence[Fold], known: Profiles | None = None
+    ) -> dict[Fold, Model]:
         inputs, indicators, sparse = self.inputs, [], None
         if self.one_hot:
             inputs = [name for name in inputs if name not in categories.CATEGORIES.values()]
             indicators, sparse = terms.indicator_levels(rows, self.max_terms, self.dense_levels)
         if self.per_player:
             sparse = categories.PLAYER
-        designs = terms.designs(rows, folds, inputs, indicators, self.products, self.max_terms)
+        designs = terms.designs(
+            rows, folds, inputs, indicators, self.products, self.max_terms, known
+        )
         if self.keep is not None:
             designs = terms.keep_strongest(rows, designs, self.keep)
         moments = terms.moments(rows, designs, all_pairs=True)

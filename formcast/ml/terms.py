@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from formcast.ml import batches, categories
 from formcast.ml.batches import Design, Statistics, Summariser
 from formcast.ml.folds import Fold, any_training
-from formcast.ml.inputs import profiles
+from formcast.ml.inputs import Profiles, profiles
 from formcast.schemas import MODEL_INPUTS
 from formcast.sources.tables import collect_at_most, local_table
 
@@ -89,6 +89,7 @@ def designs(
     indicators: Sequence[tuple[str, int]] = (),
     products: bool = False,
     max_terms: int = MAX_TERMS,
+    known: Profiles | None = None,
 ) -> dict[Fold, Design]:
     """Each fold's terms: the inputs that have training values, filled with their training mean.
 
@@ -96,7 +97,7 @@ def designs(
     squares. More than ``max_terms`` terms are an error.
     """
     planned = {}
-    for fold, found in profiles(rows, folds, inputs).items():
+    for fold, found in profiles(rows, folds, inputs, known).items():
         factors = range(1, 1 + len(found) + len(indicators))
         terms = [(0, factor) for factor in factors]
         if products:

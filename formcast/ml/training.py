@@ -12,8 +12,10 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from formcast.ml.base import FoldEstimator
-from formcast.ml.folds import Fold, backtest_folds, usable_folds
-from formcast.ml.trees import BoostedTrees, boost_together, first_trees, fits_at_once
+from formcast.ml.folds import ALL_ROWS, Fold, backtest_folds, usable_folds
+from formcast.ml.inputs import Profiles, profiles
+from formcast.ml.ridge import Ridge
+from formcast.ml.trees import BoostedTrees, Forest, boost_together, first_trees, fits_at_once
 from formcast.operators.unions import union_all
 from formcast.session import run_together
 from formcast.sources.folders import checked_name
@@ -42,7 +44,8 @@ def fit_models(
 
     The ``finished`` pairs of a name and a fold's gameweek are left out. ``on_fitted`` gets the fits
     as they become ready, while others still run. Boosted models share their passes, and one
-    that is the beginning of a longer one is cut from that one, not grown again.
+    that is the beginning of a longer one is cut from that one, not grown again. The models
+    that fill nulls with training means share the pass that finds those.
     """
     spark, fits = rows.sparkSession, {}
 
@@ -52,17 +55,24 @@ def fit_models(
             on_fitted(ready)
         fits.update(zip(models, ready, strict=True))
 
-    boosted, others = defaultdict(lambda: defaultdict(dict)), []
+    boosted, filling, others = defaultdict(lambda: defaultdict(dict)), [], []
     for name, estimator in estimators.items():
         due = [fold for fold in folds if (name, fold.gameweek) not in finished]
         if type(estimator) is BoostedTrees:
             for fold in due:
                 boosted[estimator.inputs][fold][name] = estimator
+        elif type(estimator) in (Forest, Ridge) and due:
+            filling.append((name, estimator, due))
         elif isinstance(estimator, FoldEstimator) and due:
             others.append(partial(_fit_folds, rows, name, estimator, due, deliver))
         else:
             others += [partial(_fit_folds, rows, name, estimator, [fold], deliver) for fold in due]
 
+    if filling:
+        columns = dict.fromkeys(c for _, own, _ in filling for c in ("target", *own.inputs))
+        known = profiles(rows.where(ALL_ROWS.train), list(dict.fromkeys(folds)), list(columns))
+        others = [partial(_fit_folds, rows, *fit, deliver, known) for fit in filling] + others
+
     # Boosting is the longest chain of stages, and the other models fill the gaps between them.
     boosting = [partial(_grow_together, rows, own, deliver) for own in boosted.values()]
     run_together(spark, boosting + others, fits_at_once(spark, rows.count() * len(folds)))
@@ -70,9 +80,16 @@ def fit_models(
 
 
 def _fit_folds(
-    rows: DataFrame, name: str, estimator: Estimator, folds: Sequence[Fold], deliver: Deliver
+    rows: DataFrame,
+    name: str,
+    estimator: Estimator,
+    folds: Sequence[Fold],
+    deliver: Deliver,
+    known: Profiles | None = None,
 ) -> None:
-    if isinstance(estimator, FoldEstimator):
+    if known is not None:
+        models = estimator.fit_folds(rows, folds, known)
+    elif isinstance(estimator, FoldEstimator):
         models = estimator.fit_folds(rows, folds)
     else:
         models = {fold: estimator.fit(rows.where(fold.train)) for fold in folds}

@@ -31,7 +31,7 @@ from formcast.ml.blocks import bootstrap_blocks, laid_out, plain_blocks
 from formcast.ml.folds import ALL_ROWS, Fold, any_training
 from formcast.ml.growth import Chain, grow
 from formcast.ml.histograms import BINS, Cuts, input_codes
-from formcast.ml.inputs import InputVector, Profile, filled, profiles
+from formcast.ml.inputs import InputVector, Profile, Profiles, filled, profiles
 from formcast.schemas import MODEL_INPUTS
 from formcast.session import MAX_CONCURRENT_JOBS, run_together
 from formcast.sources.scratch import shared_folder, temporary_tables
@@ -184,9 +184,11 @@ class Forest(FoldEstimator):
         super().__init__()
         self.trees, self.depth, self.inputs = trees, depth, tuple(inputs)
 
-    def fit_folds(self, rows: DataFrame, folds: Sequence[Fold]) -> dict[Fold, Model]:
+    def fit_folds(
+        self, rows: DataFrame, folds: Sequence[Fold], known: Profiles | None = None
+    ) -> dict[Fold, Model]:
         spark, rows = rows.sparkSession, rows.where(ALL_ROWS.train)
-        found = profiles(rows, folds, ["target", *self.inputs])
+        found = profiles(rows, folds, ["target", *self.inputs], known)
         if not all(found.values()):
             raise ValueError(_NO_ROWS)
         small = [fold for fold in found if found[fold]["target"].count <= self.max_separate_rows]
