@@ -4,7 +4,10 @@ This module is sent to the executors by value, so they need numpy and Arrow but
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +16,15 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The terms of this many rows exist at a time: 13 MB for 800 terms.
-_CHUNK_ROWS = 2048
+# The terms of this many rows exist at a time: 13 MB for 800 terms. With a power of two, the same row
+# of all terms would compete for the same few places in the processor's cache.
+_CHUNK_ROWS = 2000
+
+# Rows that lack the same inputs are looked for among this many at a time: 20 MB for 40 inputs.
+_GATHERED_ROWS = 60_000
+
+# Fewer such rows cost less to sum for each fold than their moments cost to hand on.
+_SHARED_ROWS = 400
 
 # Statistics leave a task in pieces of this many numbers, so that many tasks can add them up.
 _PIECE_SIZE = 4096
@@ -23,6 +33,8 @@ _PIECE_SIZE = 4096
 MERGE_RULES = {"low": np.minimum, "high": np.maximum}
 
 Statistics = dict[str, np.ndarray]
+
+# Takes a matrix of terms by rows, which it may write over, and the targets of those rows.
 Summariser = Callable[[np.ndarray, np.ndarray], Statistics]
 
 
@@ -48,17 +60,41 @@ class Design(NamedTuple):
         factors = [1.0, *(value for _, value in self.fills), *(0.0 for _ in self.indicators)]
         return self._products(np.array(factors))
 
+    def centre(self) -> np.ndarray:
+        """What the :func:`moments` of the terms and the target are taken around."""
+        return np.append(self.typical(), 0.0)
+
+    def gap_scales(self, gaps: Container[str]) -> np.ndarray:
+        """For each term and the target, the product of its stand-ins for the inputs in ``gaps``."""
+        own = (value if name in gaps else 1.0 for name, value in self.fills)
+        return np.append(self._products(np.array([1.0, *own, *(1.0 for _ in self.indicators)])), 1)
+
     def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
-        """Consecutive runs of the batch's rows, each with its matrix of terms by rows."""
+        """Consecutive runs of the batch's rows, each with its matrix of terms by rows.
+
+        The matrices share their memory, so each is valid only until the next one is made.
+        """
         factors = np.ones((1 + len(self.fills) + len(self.indicators), len(batch)))
         for index, (name, value) in enumerate(self.fills, 1):
             values = batch[name].to_numpy(zero_copy_only=False)
             factors[index] = np.where(np.isnan(values), value, values)
         for index, (name, level) in enumerate(self.indicators, 1 + len(self.fills)):
             factors[index] = batch[name].to_numpy() == level
+        series, room = self._series(), np.empty((len(self.terms), min(len(batch), _CHUNK_ROWS)))
         for start in range(0, len(batch), _CHUNK_ROWS):
-            rows = slice(start, start + _CHUNK_ROWS)
-            yield rows, self._products(factors[:, rows])
+            rows, products = slice(start, start + _CHUNK_ROWS), room[:, : len(batch) - start]
+            for terms, left, right in series:
+                np.multiply(factors[left, rows], factors[right, rows], out=products[terms])
+            yield rows, products
+
+    def _series(self) -> list[tuple[slice, int, slice]]:
+        """The stretches of terms that multiply one factor by consecutive ones, with those."""
+        left, right = np.array(self.terms, dtype=int).reshape(-1, 2).T
+        starts = (np.diff(left, prepend=-1) != 0) | (np.diff(right, prepend=-1) != 1)
+        return [
+            (slice(first, end), left[first], slice(right[first], right[end - 1] + 1))
+            for first, end in pairwise([*np.flatnonzero(starts), len(left)])
+        ]
 
     def _products(self, factors: np.ndarray) -> np.ndarray:
         left, right = np.array(self.terms, dtype=int).reshape(-1, 2).T
@@ -74,10 +110,12 @@ def moments(
 
     Summing distances from a ``centre`` near the means keeps large values from swamping a variance.
     """
-    values = np.vstack([terms, target])
-    found = {"low": values.min(axis=1), "high": values.max(axis=1)}
-    values -= centre[:, None]
-    found |= {
+    values = np.empty((len(centre), len(target)))
+    np.subtract(terms, centre[:-1, None], out=values[:-1])
+    values[-1] = target - centre[-1]
+    found = {
+        "low": np.append(terms.min(axis=1), target.min()),
+        "high": np.append(terms.max(axis=1), target.max()),
         "count": np.array([float(len(target))]),
         "sums": values.sum(axis=1),
         "squares": np.einsum("ij,ij->i", values, values),
@@ -98,12 +136,33 @@ def left_out_errors(
     """Per penalty, the summed squared error of predicting each row from all other rows.
 
     That error is the row's ordinary residual divided by one minus its leverage, so nothing is
-    refitted. ``gains`` and ``weights`` have one line per penalty.
+    refitted. ``gains`` and ``weights`` have one line per penalty. Leverages have the precision of
+    the ``axes``, and ``slopes`` tell how far a relative change in all of them moves the errors.
     """
-    centred = terms - means[:-1, None]
-    leverage = 1 / count + gains @ np.square(axes @ centred)
-    residuals = target - means[-1] - weights @ centred
-    return {"errors": np.square(residuals / (1 - leverage)).sum(axis=1)}
+    terms -= means[:-1, None]
+    along = axes @ terms.astype(axes.dtype, copy=False)
+    leverage = 1 / count + (gains.astype(axes.dtype) @ np.square(along, out=along)).astype(float)
+    errors = np.square((target - means[-1] - weights @ terms) / (1 - leverage))
+    slopes = 2 * errors * leverage / np.abs(1 - leverage)
+    return {"errors": errors.sum(axis=1), "slopes": slopes.sum(axis=1)}
+
+
+def _merge(total: Statistics, more: Statistics) -> None:
+    for name, part in more.items():
+        if total.setdefault(name, part) is not part:
+            MERGE_RULES.get(name, np.add)(total[name], part, out=total[name])
+
+
+def _take_in(
+    total: Statistics, design: Design, summarise: Summariser, rows: pa.RecordBatch
+) -> None:
+    target = rows["target"].to_numpy(zero_copy_only=False)
+    for part, terms in design.chunks(rows):
+        _merge(total, summarise(terms, target[part]))
+
+
+def _fold_pieces(totals: Sequence[Statistics]) -> Iterator[pa.RecordBatch]:
+    return pieces({(fold, name): own[name] for fold, own in enumerate(totals) for name in own})
 
 
 def summarise_partition(
@@ -113,17 +172,92 @@ def summarise_partition(
 
     The flag ``fold_<n>`` marks the rows that belong to the n-th item of ``work``.
     """
-    totals: dict[tuple[int, str], np.ndarray] = {}
+    totals = [{} for _ in work]
     for batch in batches:
         for fold, (design, summarise) in enumerate(work):
-            members = batch.filter(batch[f"fold_{fold}"])
-            target = members["target"].to_numpy(zero_copy_only=False)
-            for rows, terms in design.chunks(members):
-                for name, part in summarise(terms, target[rows]).items():
-                    total = totals.setdefault((fold, name), part)
-                    if total is not part:
-                        MERGE_RULES.get(name, np.add)(total, part, out=total)
-    yield from pieces(totals)
+            _take_in(totals[fold], design, summarise, batch.filter(batch[f"fold_{fold}"]))
+    yield from _fold_pieces(totals)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _GATHERED_ROWS:
+            whole, waiting = pa.concat_batches(waiting), []
+            yield whole
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _alike_rows(
+    batch: pa.RecordBatch, folds: Sequence[int], inputs: Sequence[str]
+) -> Iterator[tuple[np.ndarray, list[int], set[str]]]:
+    """The large groups of rows that train the same folds and lack the same inputs, with those."""
+    marks = [batch[f"fold_{fold}"].fill_null(False) for fold in folds]
+    marks += [batch[name].is_null(nan_is_null=True) for name in inputs]
+    marks = np.array([own.to_numpy(zero_copy_only=False) for own in marks])
+    keys = np.packbits(marks, axis=0)
+    order = np.lexsort(keys)
+    for rows in np.split(order, np.flatnonzero(np.diff(keys[:, order]).any(axis=0)) + 1):
+        if len(rows) >= _SHARED_ROWS:
+            trains, lacks = np.split(marks[:, rows[0]], [len(folds)])
+            yield rows, list(compress(folds, trains)), set(compress(inputs, lacks))
+
+
+def _rescaled(found: Statistics, scales: np.ndarray, shifts: np.ndarray) -> Statistics:
+    """The :func:`moments` of values times ``scales``, whose distances then grow by ``shifts``."""
+    bounds, scaled = (scales * found["low"], scales * found["high"]), scales * found["sums"]
+    sums = scaled + found["count"] * shifts
+    moved = {
+        "low": np.minimum(*bounds),
+        "high": np.maximum(*bounds),
+        "count": found["count"].copy(),
+        "sums": sums,
+        "squares": scales * scales * found["squares"] + shifts * (scaled + sums),
+        "with_target": scales * found["with_target"] + shifts * sums[-1],
+    }
+    if "pairs" in found:
+        moved["pairs"] = found["pairs"] * scales
+        moved["pairs"] *= scales[:, None]
+        moved["pairs"] += np.stack([scaled, shifts], 1) @ np.stack([shifts, sums])
+    return moved
+
+
+def partition_moments(
+    designs: Sequence[Design], all_pairs: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """As :func:`summarise_partition` for the :func:`moments`, but folds share their common rows.
+
+    Folds with the same terms differ only in their stand-ins for null. Among rows that lack the same
+    inputs those are constant factors, so such rows are summed once, with 1 for what they lack.
+    """
+    totals, centres = [{} for _ in designs], [design.centre() for design in designs]
+    alike = defaultdict(list)
+    for fold, design in enumerate(designs):
+        alike[tuple(name for name, _ in design.fills), tuple(design.names())].append(fold)
+
+    def share(rows: pa.RecordBatch, folds: Sequence[int], gaps: set[str]) -> None:
+        fills = [(name, 1.0 if name in gaps else fill) for name, fill in designs[folds[0]].fills]
+        common, found = designs[folds[0]]._replace(fills=fills), {}
+        centre = common.centre()
+        _take_in(found, common, partial(moments, centre, all_pairs), rows)
+        for fold in folds:
+            scales = designs[fold].gap_scales(gaps)
+            _merge(totals[fold], _rescaled(found, scales, scales * centre - centres[fold]))
+
+    for batch in _gathered(batches):
+        for (inputs, _), folds in alike.items():
+            unshared = np.ones(len(batch), bool)
+            for rows, trained, gaps in _alike_rows(batch, folds, inputs) if folds[1:] else ():
+                if len(trained) > 1:
+                    share(batch.take(rows), trained, gaps)
+                    unshared[rows] = False
+            rest = batch if unshared.all() else batch.filter(unshared)
+            for fold in folds:
+                summarise = partial(moments, centres[fold], all_pairs)
+                _take_in(totals[fold], designs[fold], summarise, rest.filter(rest[f"fold_{fold}"]))
+    yield from _fold_pieces(totals)
 
 
 def pieces(totals: Mapping[tuple[int, str], np.ndarray]) -> Iterator[pa.RecordBatch]:

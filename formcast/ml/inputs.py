@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -14,6 +15,8 @@ from formcast.ml.base import FoldEstimator, StoredModel
 from formcast.ml.folds import Fold, any_training
 from formcast.schemas import MODEL_INPUTS
 
+_WORD_BITS = 63
+
 
 class Profile(NamedTuple):
     """The mean, the bounds and the number of a column's training values."""
@@ -38,19 +41,25 @@ def profiles(
     if known is not None:
         return {fold: {n: known[fold][n] for n in columns if n in known[fold]} for fold in folds}
     values = ", ".join(f"double(`{name}`)" for name in columns)
-    trained = ", ".join(f"if({fold.train}, 'y', 'n')" for fold in folds)
+    # Every value is grouped by its row's set, which costs less as bits than as a text.
+    trained = {
+        f"folds_{word}": " | ".join(f"if({f.train}, {1 << bit}L, 0L)" for bit, f in enumerate(own))
+        for word, own in enumerate(batched(folds, _WORD_BITS))
+    }
+    sets = [f"{bits} AS {name}" for name, bits in trained.items()]
     summaries = (
         any_training(rows, folds)
-        .selectExpr(f"concat({trained}) AS folds", f"posexplode(array({values})) AS (place, value)")
+        .selectExpr(*sets, f"posexplode(array({values})) AS (place, value)")
         .dropna()
-        .groupBy("place", "folds")
+        .groupBy("place", *trained)
         .agg(F.sum("value"), F.min("value"), F.max("value"), F.count("*"))
     )
     parts = {fold: defaultdict(list) for fold in folds}
-    for place, flags, *statistics in sorted(summaries.collect()):
-        for fold, flag in zip(folds, flags, strict=True):
-            if flag == "y":
-                parts[fold][columns[place]].append(statistics)
+    for place, *words, total, low, high, count in sorted(summaries.collect()):
+        for index, fold in enumerate(folds):
+            word, bit = divmod(index, _WORD_BITS)
+            if words[word] >> bit & 1:
+                parts[fold][columns[place]].append((total, low, high, count))
     return {fold: {name: _profile(own) for name, own in parts[fold].items()} for fold in folds}
 
 

@@ -28,6 +28,12 @@ PENALTIES = (0.1, 1.0, 10.0)
 # A sum of more terms is too long for Spark to compile well, and is computed with numpy instead.
 _MAX_EXPRESSION_TERMS = 128
 
+# With so many terms and rows, leverages are most of the work, and small beside 1.
+_WIDE_TERMS, _MANY_ROWS = 400, 10_000
+
+# Leverages in single precision are trusted to this share of their size, 1,000 times its resolution.
+_LEVERAGE_MARGIN = 1000 * float(np.finfo(np.float32).eps)
+
 
 class Ridge(FoldEstimator):
     """Minimises squared error plus a penalty times the squared coefficients; the intercept is free.
@@ -92,13 +98,31 @@ class Ridge(FoldEstimator):
         if sparse:
             return _sparse_models(rows, sparse, problems)
         paths = {fold: _PenaltyPath(*problem) for fold, problem in problems.items()}
-        # A single row has no others to be predicted from.
-        work = {fold: (p.design, p.left_out_errors()) for fold, p in paths.items() if p.count > 1}
-        found = terms.summarise(rows, work) if work else {}
-        return {
-            fold: path.best_model(found[fold]["errors"] if fold in work else None)
-            for fold, path in paths.items()
-        }
+        errors = _left_out_errors(rows, paths)
+        return {fold: path.best_model(errors.get(fold)) for fold, path in paths.items()}
+
+
+def _left_out_errors(rows: DataFrame, paths: dict[Fold, "_PenaltyPath"]) -> dict[Fold, np.ndarray]:
+    """Each fold's summed error per penalty. A single row has no others to be predicted from.
+
+    Large fits take their leverages, and nothing else, in single precision, which is twice as fast.
+    If its rounding could decide between two penalties, the fold is scored again in double.
+    """
+    errors = {}
+    due = {fold: path.first_precision for fold, path in paths.items() if path.count > 1}
+    while due:
+        work = {fold: (paths[fold].design, paths[fold].left_out_errors(due[fold])) for fold in due}
+        found = terms.summarise(rows, work)
+        errors |= {fold: own["errors"] for fold, own in found.items()}
+        rough = [fold for fold, precision in due.items() if precision is np.float32]
+        due = {fold: np.float64 for fold in rough if not _is_decided(**found[fold])}
+    return errors
+
+
+def _is_decided(errors: np.ndarray, slopes: np.ndarray) -> bool:
+    best, doubts = errors.argmin(), _LEVERAGE_MARGIN * slopes
+    rivals = np.delete(errors - doubts, best)
+    return bool(np.isfinite(doubts).all() and (errors[best] + doubts[best] < rivals).all())
 
 
 def _learned(
@@ -143,9 +167,15 @@ class _PenaltyPath:
         self.gains = 1 / np.add.outer(penalties, spreads.clip(min=0))
         self.weights = (self.gains * (self.axes @ moments.with_target[:-1])) @ self.axes
 
-    def left_out_errors(self) -> Summariser:
+    @property
+    def first_precision(self) -> type:
+        is_large = len(self.axes) >= _WIDE_TERMS and self.count >= _MANY_ROWS
+        return np.float32 if is_large else np.float64
+
+    def left_out_errors(self, precision: type) -> Summariser:
+        axes = self.axes.astype(precision)
         return partial(
-            batches.left_out_errors, self.means, self.axes, self.gains, self.weights, self.count
+            batches.left_out_errors, self.means, axes, self.gains, self.weights, self.count
         )
 
     def best_model(self, errors: np.ndarray | None) -> "RidgeModel":

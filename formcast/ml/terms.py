@@ -122,13 +122,20 @@ def summarise(
     rows: DataFrame, work: Mapping[Fold, tuple[Design, Summariser]]
 ) -> dict[Fold, Statistics]:
     """Apply each fold's summariser to the terms of its training rows, in one pass over ``rows``."""
-    folds = list(work)
+    planned = {fold: design for fold, (design, _) in work.items()}
+    return _by_fold(rows, planned, partial(batches.summarise_partition, list(work.values())))
+
+
+def _by_fold(
+    rows: DataFrame, planned: Mapping[Fold, Design], summarise_partition: Callable
+) -> dict[Fold, Statistics]:
+    folds = list(planned)
     inputs = any_training(rows, folds).select(
-        *factor_columns(design for design, _ in work.values()),
+        *factor_columns(planned.values()),
         F.expr("double(target) AS target"),
         *[F.expr(f"({fold.train}) AS fold_{index}") for index, fold in enumerate(folds)],
     )
-    found = add_up(inputs, partial(batches.summarise_partition, list(work.values())))
+    found = add_up(inputs, summarise_partition)
     if empty := [fold.gameweek for index, fold in enumerate(folds) if index not in found]:
         raise ValueError(f"There are no training rows for folds {empty}")
     return {fold: found[index] for index, fold in enumerate(folds)}
@@ -161,12 +168,9 @@ def moments(
     rows: DataFrame, planned: Mapping[Fold, Design], all_pairs: bool = False
 ) -> dict[Fold, Moments]:
     """The moments of each fold's terms; with ``all_pairs``, those between any two terms as well."""
-    centres = {fold: np.append(design.typical(), 0.0) for fold, design in planned.items()}
-    work = {
-        fold: (design, partial(batches.moments, centres[fold], all_pairs))
-        for fold, design in planned.items()
-    }
-    return {fold: _central(raw, centres[fold]) for fold, raw in summarise(rows, work).items()}
+    shared = partial(batches.partition_moments, list(planned.values()), all_pairs)
+    found = _by_fold(rows, planned, shared)
+    return {fold: _central(raw, planned[fold].centre()) for fold, raw in found.items()}
 
 
 def _central(raw: Statistics, centre: np.ndarray) -> Moments:

@@ -21,3 +21,10 @@ def test_models_share_their_profiles_and_equal_those_fitted_alone(spark, monkeyp
         alone = estimator.fit(rows.where(fold.train)).transform(rows.where(fold.test))
         own = together.where(f"model = '{name}'")
         assert_same_table(own.select("id", "prediction"), alone.select("id", "prediction"))
+
+
+def test_any_number_of_folds_have_their_own_profiles(spark):
+    rows = spark.range(70).selectExpr("id gameweek", "1 target", "90 target_minutes")
+    found = inputs.profiles(rows, backtest_folds(range(1, 67)), ["gameweek"])
+    expected = [((week - 1) / 2, 0, week - 1, week) for week in range(1, 67)]
+    assert [own["gameweek"] for own in found.values()] == expected
