@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # of all terms would compete for the same few places in the processor's cache.
 _CHUNK_ROWS = 2000
 
+# So many terms of those rows stay in the processor's cache while all their sums are taken.
+_BAND_TERMS = 24
+
 # Rows that lack the same inputs are looked for among this many at a time: 20 MB for 40 inputs.
 _GATHERED_ROWS = 60_000
 
@@ -110,18 +113,23 @@ def moments(
 
     Summing distances from a ``centre`` near the means keeps large values from swamping a variance.
     """
-    values = np.empty((len(centre), len(target)))
-    np.subtract(terms, centre[:-1, None], out=values[:-1])
-    values[-1] = target - centre[-1]
-    found = {
-        "low": np.append(terms.min(axis=1), target.min()),
-        "high": np.append(terms.max(axis=1), target.max()),
-        "count": np.array([float(len(target))]),
-        "sums": values.sum(axis=1),
-        "squares": np.einsum("ij,ij->i", values, values),
-        "with_target": values @ values[-1],
-    }
-    return found | ({"pairs": values @ values.T} if all_pairs else {})
+    distances = target - centre[-1]
+
+    def band(values: np.ndarray, start: int) -> np.ndarray:
+        bounds = values.min(axis=1), values.max(axis=1)
+        values -= centre[start : start + len(values), None]
+        squares = np.einsum("ij,ij->i", values, values)
+        return np.array([*bounds, values.sum(axis=1), squares, values @ distances])
+
+    bands = [band(terms[n : n + _BAND_TERMS], n) for n in range(0, len(terms), _BAND_TERMS)]
+    by_term = np.hstack([*bands, band(np.array([target]), len(terms))])
+    found = dict(zip(("low", "high", "sums", "squares", "with_target"), by_term, strict=True))
+    found["count"] = np.array([float(len(target))])
+    if all_pairs:
+        found["pairs"] = pairs = np.empty((len(centre), len(centre)))
+        np.matmul(terms, terms.T, out=pairs[:-1, :-1])
+        pairs[-1] = pairs[:, -1] = found["with_target"]
+    return found
 
 
 def left_out_errors(

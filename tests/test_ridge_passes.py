@@ -1,5 +1,6 @@
 """Large linear models save work in their passes, and still give the same models."""
 
+import tracemalloc
 from functools import partial
 from itertools import combinations_with_replacement
 
@@ -62,3 +63,19 @@ def test_folds_with_their_own_stand_ins_sum_their_common_rows_once(monkeypatch):
     for (fold, name), values in found.items():
         tolerance = 0 if name in ("low", "high", "count") else 1e-9
         np.testing.assert_allclose(values, expected[fold, name], rtol=tolerance)
+
+
+def test_moments_are_taken_without_a_copy_of_the_terms():
+    values = np.random.default_rng(4).normal(5, 1, (101, 2000))
+    centre, given = values[:, 0].copy(), values.copy()
+    tracemalloc.start()
+    try:
+        found = batches.moments(centre, True, given[:-1], given[-1])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    distances = values - centre[:, None]
+    np.testing.assert_allclose(found["pairs"], distances @ distances.T, atol=1e-8)
+    np.testing.assert_allclose(found["sums"], distances.sum(axis=1))
+    np.testing.assert_array_equal([found["low"], found["high"]], [values.min(1), values.max(1)])
+    assert peak < values.nbytes / 4
