@@ -334,6 +334,15 @@ def leaf_sizes(trees: Sequence[Tree], codes: np.ndarray, _rows: pa.RecordBatch)
     return np.array(sizes, float)
 
 
+def squared_errors(trees: Sequence[Tree], codes: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+    """The summed squares of what is left of the rows' ``target`` after each of the trees."""
+    residuals, errors = rows["target"].to_numpy(), []
+    for tree in trees:
+        residuals = residuals - tree.predict(codes)
+        errors.append(np.square(residuals).sum())
+    return np.array(errors)
+
+
 def measured(
     cuts: Cuts, measure: Measure, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

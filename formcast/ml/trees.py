@@ -30,8 +30,9 @@ from formcast.ml.bins import (
 from formcast.ml.blocks import bootstrap_blocks, laid_out, plain_blocks
 from formcast.ml.folds import ALL_ROWS, Fold, any_training
 from formcast.ml.growth import Chain, grow
-from formcast.ml.histograms import BINS, Cuts, input_codes
+from formcast.ml.histograms import BINS, Cuts, input_codes, squared_errors
 from formcast.ml.inputs import InputVector, Profile, Profiles, filled, profiles
+from formcast.ml.nodes import coded_trees
 from formcast.schemas import MODEL_INPUTS
 from formcast.session import MAX_CONCURRENT_JOBS, run_together
 from formcast.sources.scratch import shared_folder, temporary_tables
@@ -303,8 +304,8 @@ def first_trees(spark: SparkSession, model: PipelineModel, count: int) -> Pipeli
 
 def error_curve(model: PipelineModel, rows: DataFrame) -> list[float | None]:
     """A boosted model's root mean squared error on ``rows`` after each of its trees."""
-    bins, boosted = model.stages
-    if rows.isEmpty():
-        return [None] * boosted.getNumTrees
-    examples = bins.transform(rows).selectExpr("features", f"target AS {boosted.getLabelCol()}")
-    return [math.sqrt(error) for error in boosted.evaluateEachIteration(examples, "squared")]
+    trees, n_rows = coded_trees(model), rows.count()
+    if n_rows == 0:
+        return [None] * len(trees)
+    errors = model.stages[0].totals(rows, partial(squared_errors, trees), "target")
+    return [math.sqrt(error / n_rows) for error in errors]

@@ -5,7 +5,7 @@ import pytest
 
 from formcast.ml.bins import BinnedInputs
 from formcast.ml.nodes import node_table
-from formcast.ml.trees import BoostedTrees
+from formcast.ml.trees import BoostedTrees, error_curve
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +31,10 @@ def test_leaves_count_the_rows_that_scoring_sends_there(spark, rows, model, monk
         own = own.sort_values("node", key=lambda numbers: numbers.map(bin))
         assert list(own.entries) == list(np.bincount(reached[:, tree - 1], minlength=len(own)))
     assert {row.entries for row in node_table(model, rows.limit(0)).collect()} == {0}
+
+
+def test_the_error_curve_equals_that_of_mllib(rows, model, monkeypatch):
+    bins, boosted = model.stages
+    expected = np.sqrt(boosted.evaluateEachIteration(bins.transform(rows), "squared"))
+    monkeypatch.setattr(BinnedInputs, "with_bins", None)
+    assert error_curve(model, rows) == pytest.approx(list(expected), rel=1e-12)
