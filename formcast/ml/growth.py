@@ -13,7 +13,6 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import count
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -21,11 +20,12 @@ from pyspark import RDD, StorageLevel
 from formcast.ml import histograms
 from formcast.ml.histograms import CODES, UNIT_BITS, Request, Tree
 
-# The stored residuals catch up after this many passes; in between, tasks apply the newer trees.
-_CATCH_UP_PASSES = 16
+# Tasks apply the newest trees in every pass. Once a model's have this many splits, which one deep
+# tree has by itself, the stored residuals catch up. A tree without a split counts as one.
+_CATCH_UP_SPLITS = 24
 
-# Every catching up lengthens the lineage, which is cut after this many passes.
-_CHECKPOINT_PASSES = 20 * _CATCH_UP_PASSES
+# Every catching up lengthens the lineage, which is cut after this many.
+_CHECKPOINT_CATCH_UPS = 40
 
 # The histograms of more tasks are added up by the executors before they are collected.
 _COLLECTED_TASKS = 48
@@ -82,6 +82,11 @@ class Chain:
         """What the values of each tree are multiplied by."""
         return [1.0] + [self.rate] * (len(self.trees) - 1)
 
+    @property
+    def backlog(self) -> int:
+        """The work of applying the ``unapplied`` trees, in splits."""
+        return sum(max(len(tree.splits), 1) for tree in self.unapplied)
+
     def _begin_tree(self) -> None:
         self._tree, self._parents = Tree({}, {}, {}), {1: None}
 
@@ -155,15 +160,17 @@ def grow(blocks: RDD, by_fold: Sequence[Sequence[Chain]]) -> None:
     """Complete each fold's chains, on lists of those folds' ``blocks``."""
     chains = {(fold, n): chain for fold, own in enumerate(by_fold) for n, chain in enumerate(own)}
     held = [blocks.persist(_STORAGE)]
+    catch_ups = 0
     try:
-        for passes in count():
+        while True:
             growing = {key: own for key, own in chains.items() if len(own.trees) < own.length}
             if not growing:
                 return
-            if passes and passes % _CATCH_UP_PASSES == 0:
+            if max(chain.backlog for chain in growing.values()) >= _CATCH_UP_SPLITS:
                 blocks = blocks.map(partial(histograms.advanced, _requests(growing)))
                 held.append(blocks.persist(_STORAGE))
-                if passes % _CHECKPOINT_PASSES == 0:
+                catch_ups += 1
+                if catch_ups % _CHECKPOINT_CATCH_UPS == 0:
                     blocks.checkpoint()
                 for chain in growing.values():
                     chain.unapplied = []

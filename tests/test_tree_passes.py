@@ -77,3 +77,15 @@ def test_more_folds_do_not_read_the_inputs_more_often(spark, rows):
     for fit in fits:
         alone = estimator.prepare(rows.where(fit.fold.train))
         assert fit.model.stages[0].learned == alone.bins.learned
+
+
+def test_a_deep_tree_is_applied_to_the_residuals_only_once(rows, monkeypatch):
+    extend, reapplied = Chain.extend, []
+
+    def watched(chain, counted):
+        reapplied.append(len(chain.unapplied))
+        extend(chain, counted)
+
+    monkeypatch.setattr(Chain, "extend", watched)
+    model = BoostedTrees(3, 6, inputs="abc").fit(rows)
+    assert model.stages[1].getNumTrees == 3 and set(reapplied) == {0}
