@@ -1,10 +1,11 @@
 """Ridge regression whose penalty is chosen by exact leave-one-out error.
 
 MLlib's regression can only be tuned by k-fold refits. Here one pass gathers the terms' moments and
-a second scores every penalty, and both passes serve all folds.
+a second scores every penalty, and both passes serve all folds of the models fitted together.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -76,6 +77,12 @@ class Ridge(FoldEstimator):
     def fit_folds(
         self, rows: DataFrame, folds: Sequence[Fold], known: Profiles | None = None
     ) -> dict[Fold, Model]:
+        return fit_ridges(rows, [(self, folds)], known)[0]
+
+    def plan(
+        self, rows: DataFrame, folds: Sequence[Fold], known: Profiles | None = None
+    ) -> tuple[dict[Fold, Design], str | None]:
+        """Each fold's terms before any are selected, and the category that is fitted sparsely."""
         inputs, indicators, sparse = self.inputs, [], None
         if self.one_hot:
             inputs = [name for name in inputs if name not in categories.CATEGORIES.values()]
@@ -85,21 +92,71 @@ class Ridge(FoldEstimator):
         designs = terms.designs(
             rows, folds, inputs, indicators, self.products, self.max_terms, known
         )
-        if self.keep is not None:
-            designs = terms.keep_strongest(rows, designs, self.keep)
-        moments = terms.moments(rows, designs, all_pairs=True)
-        problems = {fold: (designs[fold], moments[fold], self.penalties) for fold in folds}
-        if self.per_player:
-            fits = fit_small_levels(rows, sparse, designs, moments, self.penalties)
-            return {
-                fold: SparseRidgeModel(effects, category=sparse, **_learned(*problems[fold], *rest))
-                for fold, (effects, *rest) in fits.items()
-            }
+        return designs, sparse
+
+
+@dataclass(frozen=True)
+class _ModelFold(Fold):
+    """A fold as one of the models in a shared pass has it."""
+
+    model: int
+
+    @classmethod
+    def of(cls, fold: Fold, model: int) -> "_ModelFold":
+        return cls(fold.gameweek, fold.train, fold.test, model)
+
+
+def fit_ridges(
+    rows: DataFrame, work: Sequence[tuple[Ridge, Sequence[Fold]]], known: Profiles | None = None
+) -> list[dict[Fold, Model]]:
+    """Each estimator's models of its folds, from passes over ``rows`` that all of them share."""
+    plans = [ridge.plan(rows, folds, known) for ridge, folds in work]
+    planned = {
+        _ModelFold.of(fold, number): design
+        for number, (designs, _) in enumerate(plans)
+        for fold, design in designs.items()
+    }
+    found = _kept_moments(rows, planned, [ridge.keep for ridge, _ in work])
+    models, paths = {}, {}
+    for number, ((ridge, _), (_, sparse)) in enumerate(zip(work, plans, strict=True)):
+        problems = {key: (*found[key], ridge.penalties) for key in planned if key.model == number}
         if sparse:
-            return _sparse_models(rows, sparse, problems)
-        paths = {fold: _PenaltyPath(*problem) for fold, problem in problems.items()}
-        errors = _left_out_errors(rows, paths)
-        return {fold: path.best_model(errors.get(fold)) for fold, path in paths.items()}
+            fit = _player_models if ridge.per_player else _sparse_models
+            models |= fit(rows, sparse, problems)
+        else:
+            paths |= {key: _PenaltyPath(*problem) for key, problem in problems.items()}
+    errors = _left_out_errors(rows, paths)
+    models |= {key: path.best_model(errors.get(key)) for key, path in paths.items()}
+    return [
+        {fold: models[_ModelFold.of(fold, number)] for fold in folds}
+        for number, (_, folds) in enumerate(work)
+    ]
+
+
+def _kept_moments(
+    rows: DataFrame, planned: dict[_ModelFold, Design], keep: Sequence[int | None]
+) -> dict[_ModelFold, tuple[Design, terms.Moments]]:
+    """The terms that each model has after it chose as many as it may ``keep``, with moments.
+
+    If another model uses all the terms that one chooses from, that model's moments serve both.
+    """
+    whole = {key: design for key, design in planned.items() if keep[key.model] is None}
+    lenders = {
+        key: other
+        for key, design in planned.items()
+        for other in whole
+        if key not in whole and other == _ModelFold.of(key, other.model) and whole[other] == design
+    }
+    summed = {key: design for key, design in planned.items() if key not in lenders}
+    for number, count in enumerate(keep):
+        own = {key: design for key, design in summed.items() if key.model == number}
+        if own and count is not None:
+            summed |= terms.keep_strongest(rows, own, count)
+    moments = terms.moments(rows, summed, all_pairs=True)
+    found = {key: (design, moments[key]) for key, design in summed.items()}
+    for key, other in lenders.items():
+        found[key] = moments[other].strongest(planned[key], keep[key.model])
+    return found
 
 
 def _left_out_errors(rows: DataFrame, paths: dict[Fold, "_PenaltyPath"]) -> dict[Fold, np.ndarray]:
@@ -143,6 +200,17 @@ def _learned(
     }
 
 
+def _player_models(rows: DataFrame, category: str, problems: dict) -> dict[Fold, Model]:
+    """Fit all folds in shared passes, for a category whose levels have few rows each."""
+    designs, moments, penalties = zip(*problems.values(), strict=True)
+    by_fold = (dict(zip(problems, own, strict=True)) for own in (designs, moments))
+    fits = fit_small_levels(rows, category, *by_fold, penalties[0])
+    return {
+        fold: SparseRidgeModel(effects, category=category, **_learned(*problems[fold], *rest))
+        for fold, (effects, *rest) in fits.items()
+    }
+
+
 def _sparse_models(rows: DataFrame, category: str, problems: dict) -> dict[Fold, Model]:
     """Fit the folds side by side, each with an effect for every level in ``rows``."""
 

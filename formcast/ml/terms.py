@@ -62,6 +62,15 @@ class Moments:
         explained = self.with_target[terms] ** 2 / (self.squares[terms] * self.squares[-1])
         return sorted(zip(terms.tolist(), explained.tolist()), key=lambda term: -term[1])
 
+    def strongest(self, design: Design, count: int) -> tuple[Design, "Moments"]:
+        """The ``count`` terms of ``design`` that correlate most with the target, with moments."""
+        best = sorted(index for index, _ in self.ranked_terms()[:count])
+        own = [*best, -1]
+        by_term = self.means[own], self.ranges[own], self.squares[own], self.with_target[own]
+        pairs = None if self.pairs is None else self.pairs[np.ix_(own, own)]
+        kept = design._replace(terms=[design.terms[index] for index in best])
+        return kept, Moments(self.count, *by_term, pairs)
+
 
 def indicator_levels(
     rows: DataFrame, max_terms: int = MAX_TERMS, dense_levels: int | None = None
@@ -194,11 +203,8 @@ def keep_strongest(
     rows: DataFrame, planned: Mapping[Fold, Design], count: int = STRONGEST_TERMS
 ) -> dict[Fold, Design]:
     """Cut each design down to the ``count`` terms that correlate most with the training target."""
-    kept = {}
-    for fold, found in moments(rows, planned).items():
-        best = sorted(index for index, _ in found.ranked_terms()[:count])
-        kept[fold] = planned[fold]._replace(terms=[planned[fold].terms[index] for index in best])
-    return kept
+    found = moments(rows, planned)
+    return {fold: found[fold].strongest(design, count)[0] for fold, design in planned.items()}
 
 
 def term_scores(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from formcast.ml.base import FoldEstimator
 from formcast.ml.folds import ALL_ROWS, Fold, backtest_folds, usable_folds
 from formcast.ml.inputs import Profiles, profiles
-from formcast.ml.ridge import Ridge
+from formcast.ml.ridge import Ridge, fit_ridges
 from formcast.ml.trees import BoostedTrees, Forest, boost_together, first_trees, fits_at_once
 from formcast.operators.unions import union_all
 from formcast.session import run_together
@@ -45,7 +45,8 @@ def fit_models(
     The ``finished`` pairs of a name and a fold's gameweek are left out. ``on_fitted`` gets the fits
     as they become ready, while others still run. Boosted models share their passes, and one
     that is the beginning of a longer one is cut from that one, not grown again. The models
-    that fill nulls with training means share the pass that finds those.
+    that fill nulls with training means share the pass that finds those, and ridge regressions
+    share their other passes too.
     """
     spark, fits = rows.sparkSession, {}
 
@@ -68,17 +69,30 @@ def fit_models(
         else:
             others += [partial(_fit_folds, rows, name, estimator, [fold], deliver) for fold in due]
 
-    if filling:
-        columns = dict.fromkeys(c for _, own, _ in filling for c in ("target", *own.inputs))
-        known = profiles(rows.where(ALL_ROWS.train), list(dict.fromkeys(folds)), list(columns))
-        others = [partial(_fit_folds, rows, *fit, deliver, known) for fit in filling] + others
-
+    others = _filling_steps(rows, filling, folds, deliver) + others
     # Boosting is the longest chain of stages, and the other models fill the gaps between them.
     boosting = [partial(_grow_together, rows, own, deliver) for own in boosted.values()]
     run_together(spark, boosting + others, fits_at_once(spark, rows.count() * len(folds)))
     return [fits[name, fold] for name in estimators for fold in folds if (name, fold) in fits]
 
 
+def _filling_steps(
+    rows: DataFrame,
+    work: Sequence[tuple[str, Forest | Ridge, Sequence[Fold]]],
+    folds: Sequence[Fold],
+    deliver: Deliver,
+) -> list[Callable[[], None]]:
+    """Find the training means, and give the steps that fit the models which fill nulls by them."""
+    if not work:
+        return []
+    columns = dict.fromkeys(c for _, own, _ in work for c in ("target", *own.inputs))
+    known = profiles(rows.where(ALL_ROWS.train), list(dict.fromkeys(folds)), list(columns))
+    ridges = {name: (own, due) for name, own, due in work if type(own) is Ridge}
+    forests = [(name, own, due) for name, own, due in work if name not in ridges]
+    steps = [partial(_fit_folds, rows, *forest, deliver, known) for forest in forests]
+    return [partial(_solve_together, rows, ridges, deliver, known), *steps] if ridges else steps
+
+
 def _fit_folds(
     rows: DataFrame,
     name: str,
@@ -96,6 +110,16 @@ def _fit_folds(
     deliver({(name, fold): model for fold, model in models.items()})
 
 
+def _solve_together(
+    rows: DataFrame,
+    work: Mapping[str, tuple[Ridge, Sequence[Fold]]],
+    deliver: Deliver,
+    known: Profiles,
+) -> None:
+    fitted = zip(work, fit_ridges(rows, list(work.values()), known), strict=True)
+    deliver({(name, fold): model for name, own in fitted for fold, model in own.items()})
+
+
 def _grow_together(
     rows: DataFrame, work: Mapping[Fold, Mapping[str, BoostedTrees]], deliver: Deliver
 ) -> None:

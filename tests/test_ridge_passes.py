@@ -10,7 +10,9 @@ import pytest
 
 from formcast.ml import batches, ridge, terms
 from formcast.ml.batches import Design
+from formcast.ml.folds import backtest_folds
 from formcast.ml.ridge import Ridge
+from formcast.ml.training import fit_models
 
 
 @pytest.mark.parametrize(
@@ -79,3 +81,26 @@ def test_moments_are_taken_without_a_copy_of_the_terms():
     np.testing.assert_allclose(found["sums"], distances.sum(axis=1))
     np.testing.assert_array_equal([found["low"], found["high"]], [values.min(1), values.max(1)])
     assert peak < values.nbytes / 4
+
+
+def test_ridges_share_two_passes_and_equal_those_fitted_alone(spark, monkeypatch):
+    values = "if(id % 7 = 0, NULL, sin(id)) a", "cos(3 * id) b", "id % 11 c"
+    levels = "id % 3 team_code", "id % 4 target_team", "id % 2 element_type"
+    rows = spark.range(0, 900, 1, 2).selectExpr("id", "id % 5 gameweek", *values, *levels)
+    rows = rows.selectExpr("*", "90 target_minutes", "nvl(a, 0.6) * b + b + sin(9 * id) target")
+    models = {
+        "selected": Ridge(products=True, keep=4, inputs="abc"),
+        "linear": Ridge(one_hot=True, inputs="abc"),
+        "products": Ridge(products=True, inputs="abc"),
+    }
+    add_up, passes = terms.add_up, []
+    monkeypatch.setattr(terms, "add_up", lambda *given: passes.append(1) or add_up(*given))
+    folds = backtest_folds([2, 4])
+    fits = fit_models(rows, models, folds)
+    assert len(passes) == 2 and len(fits) == 6
+    alone = {name: estimator.fit_folds(rows, folds) for name, estimator in models.items()}
+    for name, _, fold, model in fits:
+        expected = alone[name][fold]
+        assert model.penalty == expected.penalty
+        assert model.left_out_errors == pytest.approx(expected.left_out_errors, rel=1e-10)
+        assert model.coefficients == pytest.approx(expected.coefficients, abs=1e-10)
