@@ -17,7 +17,7 @@ from formcast.ml.inputs import Profiles, profiles
 from formcast.ml.ridge import Ridge, fit_ridges
 from formcast.ml.trees import BoostedTrees, Forest, boost_together, first_trees, fits_at_once
 from formcast.operators.unions import union_all
-from formcast.session import run_together
+from formcast.session import run_together, wide_steps_apart
 from formcast.sources.folders import checked_name
 
 
@@ -69,10 +69,11 @@ def fit_models(
         else:
             others += [partial(_fit_folds, rows, name, estimator, [fold], deliver) for fold in due]
 
-    others = _filling_steps(rows, filling, folds, deliver) + others
-    # Boosting is the longest chain of stages, and the other models fill the gaps between them.
-    boosting = [partial(_grow_together, rows, own, deliver) for own in boosted.values()]
-    run_together(spark, boosting + others, fits_at_once(spark, rows.count() * len(folds)))
+    with wide_steps_apart(spark):
+        others = _filling_steps(rows, filling, folds, deliver) + others
+        # Boosting is the longest chain of stages, and the other models fill the gaps between them.
+        boosting = [partial(_grow_together, rows, own, deliver) for own in boosted.values()]
+        run_together(spark, boosting + others, fits_at_once(spark, rows.count() * len(folds)))
     return [fits[name, fold] for name in estimators for fold in folds if (name, fold) in fits]
 
 

@@ -19,6 +19,9 @@ TASK_ROWS = 250_000
 # Tasks may be this many times smaller, if that gives every core one.
 _MOST_SHRINKAGE = 10
 
+# Spark's generated method for a scan of some 30 columns has this many bytes.
+_FUSED_METHOD_BYTES = 2500
+
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the command line and tests; without ``master`` the launcher's one applies."""
@@ -62,6 +65,19 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def wide_steps_apart(spark: SparkSession) -> Iterator[None]:
+    """Within a block, run steps over many columns one by one, unless the session has its own limit.
+
+    Spark would fuse them into one long method. That runs several times slower until the JVM has
+    compiled it, which takes every executor many seconds for every new plan.
+    """
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    is_set = spark.conf.get(setting, None) is not None
+    with sql_settings(spark, {} if is_set else {setting: str(_FUSED_METHOD_BYTES)}):
+        yield
+
+
 def task_count(spark: SparkSession, n_rows: int, task_rows: int | None = None) -> int:
     """How many partitions ``n_rows`` need, to have at most ``task_rows`` each on average.
 
