@@ -7,6 +7,7 @@ dealt. This module is sent to the executors by value, so they need only numpy an
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from itertools import count, groupby
 from typing import NamedTuple
 
@@ -236,39 +237,63 @@ def advanced(requests: Requests, blocks: list[Block]) -> list[Block]:
     return [own._replace(residuals=residuals(own)) for own in blocks if own.fold in requests]
 
 
+def _cell_sums(cells: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    if weights.dtype != complex:
+        return np.bincount(cells, weights, size)
+    sums = np.zeros(size, complex)
+    np.add.at(sums, cells, weights)
+    return sums
+
+
 class _Counter:
     """Adds up the weights of a block's rows by their ``codes``, for any number of models."""
 
     def __init__(self, codes: np.ndarray):
-        half = len(codes) // 2
-        self.codes, self.pairs = codes, codes[:half] * np.uint16(CODES)
-        self.pairs += codes[half : 2 * half]
+        self.codes = codes
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """The joint codes of two inputs each, which the small nodes of deep levels never need."""
+        half = len(self.codes) // 2
+        pairs = self.codes[:half] * np.uint16(CODES)
+        pairs += self.codes[half : 2 * half]
+        return pairs
 
     def totals(
         self, weights: Sequence, rows: np.ndarray | None, slots: np.ndarray | None, n_nodes: int
     ) -> np.ndarray:
-        """By weight, node, input and code, of all rows or of the ``rows`` that are listed."""
+        """By weight, node, input and code, of all rows or of the ``rows`` that are listed.
+
+        A complex weight stands for two: its real and then its imaginary part.
+        """
 
         def counted(cells: np.ndarray, width: int) -> np.ndarray:
-            tables = np.empty((len(weights), n_nodes, len(cells), width))
+            tables = np.empty((len(weights), n_nodes, len(cells), width), weights[0].dtype)
             starts = None if slots is None else slots * width
             for number, own in enumerate(cells):
                 own = own if rows is None else own.take(rows, mode="wrap")
                 own = own.astype(np.intp) if starts is None else starts + own
                 for table, weight in zip(tables, weights, strict=True):
-                    table[:, number] = np.bincount(own, weight, n_nodes * width).reshape(-1, width)
+                    table[:, number] = _cell_sums(own, weight, n_nodes * width).reshape(-1, width)
             return tables
 
-        half = len(self.pairs) if len(weights[-1]) >= _PAIRED_ROWS * n_nodes else 0
-        both, ones = counted(self.pairs[:half], CODES * CODES), np.ones(CODES)
-        both = both.reshape(len(weights), n_nodes, half, CODES, CODES)
-        parts = [both @ ones, ones @ both, counted(self.codes[2 * half :], CODES)]
-        return np.concatenate(parts, 2).astype(np.int64)
+        if len(weights[0]) < _PAIRED_ROWS * n_nodes:
+            found = counted(self.codes, CODES)
+        else:
+            half, ones = len(self.pairs), np.ones(CODES, weights[0].dtype)
+            both = counted(self.pairs, CODES * CODES)
+            both = both.reshape(len(weights), n_nodes, half, CODES, CODES)
+            parts = [both @ ones, ones @ both, counted(self.codes[2 * half :], CODES)]
+            found = np.concatenate(parts, 2)
+        if found.dtype == complex:
+            found = np.concatenate([found.real, found.imag])
+        return found.astype(np.int64)
 
     def histogram(self, amounts: np.ndarray, draws: np.ndarray | None, *where) -> np.ndarray:
         """The :meth:`totals` of the rows' ``draws``, and of their ``amounts`` as often as drawn."""
         if draws is None:
-            return self.totals([None, amounts], *where)
+            # As the parts of one number, the count and the sum take a single sweep over the rows.
+            return self.totals([1 + 1j * amounts], *where)
         if np.bitwise_or.reduce(amounts.astype(np.int64)) & _DRAWS_MASK:
             return self.totals([draws.astype(float), amounts * draws], *where)
         # Whole targets leave the low bits of their amounts free, so one sum can carry the count.

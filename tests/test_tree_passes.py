@@ -5,9 +5,10 @@ import pytest
 from pyspark.ml import regression
 from pyspark.sql import functions as F
 
+from formcast.ml import histograms
 from formcast.ml.folds import backtest_folds
 from formcast.ml.growth import Chain
-from formcast.ml.histograms import Block, summarise
+from formcast.ml.histograms import CODES, Block, Request, Tree, summarise
 from formcast.ml.training import fit_models
 from formcast.ml.trees import BoostedTrees
 from formcast.sources.scratch import materialise
@@ -89,3 +90,20 @@ def test_a_deep_tree_is_applied_to_the_residuals_only_once(rows, monkeypatch):
     monkeypatch.setattr(Chain, "extend", watched)
     model = BoostedTrees(3, 6, inputs="abc").fit(rows)
     assert model.stages[1].getNumTrees == 3 and set(reapplied) == {0}
+
+
+@pytest.mark.parametrize(("n_rows", "sweeps"), [(900, 3), (60_000, 2)])
+def test_residuals_are_counted_and_summed_exactly_in_one_sweep(monkeypatch, n_rows, sweeps):
+    random, unit, calls = np.random.default_rng(5), 2.0**-32, []
+    codes = random.integers(0, CODES, (3, n_rows), np.uint8)
+    target, cell_sums = random.uniform(-9, 30, n_rows), histograms._cell_sums
+    request = Request([], Tree({1: (0, 20, True)}, {}, {}), [2, 3], unit, True)
+    monkeypatch.setattr(histograms, "_cell_sums", lambda *a: calls.append(1) or cell_sums(*a))
+    (found,) = summarise({0: {0: request}}, [[Block(0, codes, {0: target})]])
+    sides = codes[0] <= 20, codes[0] > 20
+    expected = [
+        [[np.bincount(own, side * weight, CODES) for own in codes] for side in sides]
+        for weight in (1.0, np.rint(target / unit))
+    ]
+    np.testing.assert_array_equal(found[0, 0], expected)
+    assert len(calls) == sweeps
