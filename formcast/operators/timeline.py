@@ -122,7 +122,8 @@ class Timeline:
         rows = self.with_running_sums(rows, {"_step": F.lit(1)})
         rows = rows.withColumn("_step", F.col("_step") - 1)
         rows = rows.withColumn("_weight", F.pow(2.0, F.col("_step") % span / halflife))
-        weight, frame = F.col("_weight"), so_far(steps._window)
+        # Steps rise with the order column, but Spark cannot know, and would sort by each in turn.
+        weight, frame = F.col("_weight"), so_far((steps if self._segmented else self)._window)
         sums = {
             name: (F.sum(weight * F.col(value)), F.sum(F.when(F.col(value).isNotNull(), weight)))
             for name, value in values.items()

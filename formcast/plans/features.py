@@ -22,7 +22,7 @@ from formcast.operators.group_rates import (
     with_shrunk_estimates,
 )
 from formcast.schemas import FEATURES
-from formcast.session import run_together, task_count
+from formcast.session import run_together, task_count, wide_steps_apart
 from formcast.sources.scratch import Keep, materialise, workspace
 from formcast.sources.store import Store
 
@@ -120,7 +120,8 @@ def publish_with_clubs(
 
     def write_features() -> DataFrame:
         features = _with_clubs(rows, totals, teams, season)
-        return store.write_table(FEATURE_TABLE, by_gameweek(features))
+        with wide_steps_apart(store.spark):
+            return store.write_table(FEATURE_TABLE, by_gameweek(features))
 
     def export_totals() -> None:
         store.export(TOTALS_EXPORT, group_totals(totals, TEAM_POSITION))

@@ -8,6 +8,7 @@ from formcast.operators.documents import SCORING_FIELDS, newest_documents
 from formcast.operators.form import MATCH_FIELDS
 from formcast.plans.features import build_features, by_gameweek, scoring_rates
 from formcast.schemas import PLAYER_DOCUMENT, with_history_of
+from formcast.session import wide_steps_apart
 from formcast.sources.scratch import materialise
 from formcast.sources.tables import read_table
 
@@ -33,7 +34,9 @@ def feature_sources(
 
 def model_rows(spark: SparkSession, tables: str, needed: str = "true") -> DataFrame:
     """The ``needed`` rows of the feature table, written once for the many passes of a fit."""
-    return materialise(by_gameweek(build_features(*feature_sources(spark, tables)).where(needed)))
+    features = build_features(*feature_sources(spark, tables))
+    with wide_steps_apart(spark):
+        return materialise(by_gameweek(features.where(needed)))
 
 
 def rate_rows(spark: SparkSession, tables: str, needed: str = "true") -> DataFrame:

@@ -35,6 +35,11 @@ def test_features_stay_in_the_jvm_and_shuffle_players_once(spark, season_tables,
     assert "goals_scored" not in text and "player_data" not in text
 
 
+def test_features_sort_each_players_entries_once(spark, awkward_tables, plan):
+    text = plan(build_features(*feature_sources(spark, awkward_tables)))
+    assert len(re.findall(r"Arguments: \[id#\w+ ASC NULLS FIRST, ", text)) == 1
+
+
 def test_a_much_polled_player_is_reduced_before_the_shuffle(spark, season_tables, plan):
     text = plan(newest_documents(read_table(spark, season_tables, "player_data"), ["minutes"]))
     assert "partial_max_by" in text and "Window" not in text
